@@ -1,0 +1,101 @@
+"""How the units of an order respond to its discount, and which discount pays best."""
+
+from collections.abc import Sequence
+from fractions import Fraction
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderkiln.operators.lookup import join_lookup
+from orderkiln.schemas import PERCENT
+from orderkiln.sources.scratch import Sized, materialize_sized
+
+_FIT = "intercept double, units_per_discount_point double, units_per_usd double, r_squared double"
+OFFER = ["brand", "model_name", "sales_channel", "country"]
+
+
+def discount_response_fit(silver: DataFrame, min_orders: int = 30) -> DataFrame:
+    """Per brand, the least-squares fit of units on discount and list price, without returns.
+
+    Spark reduces each brand to nine exact sums. Solving these in rational numbers tells for
+    certain when the fit is not unique; its figures are then null.
+    """
+    sales = silver.dropna(subset=["brand", "discount_percent"]).where("base_price_usd > 0 AND units_sold > 0")
+    values = {"d": F.col("discount_percent"), "p": F.col("base_price_usd"), "u": F.col("units_sold").cast("decimal(10,0)")}
+    products = {a + b: values[a] * values[b] for a, b in combinations_with_replacement(values, 2)}
+    sums = F.struct(*[F.sum(value.cast("decimal(38,8)")).alias(name) for name, value in (values | products).items()])
+    brands = sales.groupBy("brand").agg(F.count("*").alias("order_count"), sums.alias("sums"))
+
+    @F.udf(_FIT, useArrow=True)
+    def solve(n, sums):
+        total = {name: Fraction(value) for name, value in sums.asDict().items()}
+        dd, dp, du, pp, pu, uu = (total[a + b] - total[a] * total[b] / n for a, b in ("dd", "dp", "du", "pp", "pu", "uu"))
+        if not (determinant := dd * pp - dp * dp):
+            return None
+        per_point, per_usd = (du * pp - pu * dp) / determinant, (pu * dd - du * dp) / determinant
+        intercept = (total["u"] - per_point * total["d"] - per_usd * total["p"]) / n
+        explained = float((per_point * du + per_usd * pu) / uu) if uu else None
+        return float(intercept), float(per_point), float(per_usd), explained
+
+    fitted = brands.where(F.col("order_count") >= min_orders).withColumn("fit", solve("order_count", "sums"))
+    return fitted.select("brand", "order_count", "fit.*")
+
+
+def discount_recommendation(
+    silver: DataFrame, choices: Sequence[int] = (0, 5, 10, 15, 20, 25, 30), max_units: int = 10, prior_orders: int = 1000
+) -> DataFrame:
+    """For each model, channel and country, the discount with the highest expected revenue per order.
+
+    Units are taken to rise linearly with the discount. Most offers have too few orders for a line
+    of their own, so each starts from its model's line, as if that rested on `prior_orders` orders;
+    a model starts from its brand's in the same way, and a brand from the overall one. Returns,
+    bulk orders, give-aways and orders without a positive price are no evidence. Orders that a
+    discount attracts in the first place cannot be seen in sales, so the advice is cautious.
+    """
+    discount, units = F.col("discount_percent").cast("double"), F.col("units_sold")
+    ordinary = units.between(1, max_units) & (F.col("base_price_usd") > 0) & (discount >= 0) & (discount < 100)
+    moments = {"n": F.lit(1), "d": discount, "u": units, "dd": discount * discount, "du": discount * units}
+    offers, size_bytes = materialize_sized(
+        silver.dropna(subset=OFFER)
+        .where(ordinary)
+        .groupBy(OFFER)
+        .agg(
+            *[F.sum(value).alias(name) for name, value in moments.items()],
+            F.exp(F.avg(F.log("base_price_usd"))).alias("typical_price_usd"),
+        )
+    )
+    totals = [F.sum(name).alias(name) for name in moments]
+    overall = offers.agg(*totals).select(F.struct(*[(F.col(name) / F.col("n")).alias(name) for name in moments]))
+    blended = F.struct(
+        *[((F.col(name) + F.col("prior")[name] * prior_orders) / (F.col("n") + prior_orders)).alias(name) for name in moments]
+    )
+
+    # Brands and models are roll-ups of the offers, so the size of the offers bounds theirs.
+    brands = offers.groupBy("brand").agg(*totals).withColumn("prior", overall.scalar()).select("brand", blended.alias("prior"))
+    models = join_lookup(offers.groupBy(OFFER[:2]).agg(*totals), Sized(brands, size_bytes), ["brand"])
+    models = models.select(*OFFER[:2], blended.alias("prior"))
+    mean = F.col("mean")
+    spread = mean["dd"] - mean["d"] * mean["d"]
+    lines = (
+        join_lookup(offers, Sized(models, size_bytes), OFFER[:2])
+        .withColumn("mean", blended)
+        .withColumn("slope", F.when(spread > 1e-6, (mean["du"] - mean["d"] * mean["u"]) / spread).otherwise(0.0))
+    )
+
+    def revenue_at(percent: Column) -> Column:
+        expected_units = F.greatest(mean["u"] + F.col("slope") * (percent - mean["d"]), F.lit(0.0))
+        return F.col("typical_price_usd") * (1 - percent / 100) * expected_units
+
+    current = F.col("d") / F.col("n")
+    options = [F.struct((-revenue_at(F.lit(choice))).alias("loss"), F.lit(choice).alias("percent")) for choice in choices]
+    return lines.withColumn("best", F.array_min(F.array(*options))).select(
+        *OFFER,
+        F.col("n").alias("order_count"),
+        "typical_price_usd",
+        F.col("slope").alias("units_per_discount_point"),
+        current.alias("current_discount_percent"),
+        revenue_at(current).alias("current_revenue_per_order_usd"),
+        F.col("best.percent").cast(PERCENT).alias("recommended_discount_percent"),
+        (-F.col("best.loss")).alias("expected_revenue_per_order_usd"),
+    )

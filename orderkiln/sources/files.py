@@ -1,0 +1,73 @@
+"""Small file operations through Hadoop's file system API, so any path Spark reads will do."""
+
+import json
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_files(spark: SparkSession, source: str) -> list[str]:
+    """The data files that Spark finds at a file, folder or pattern."""
+    found = spark.read.text(source, recursiveFileLookup=True).inputFiles()
+    return sorted(unquote(uri) for uri in found)
+
+
+def literal_path(path: str) -> str:
+    """Escape a file's path so that readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+class LineReader:
+    """Fetches the first line of text files without reading the rest."""
+
+    def __init__(self, spark: SparkSession):
+        jvm = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._decoded = jvm.java.io.InputStreamReader
+        self._buffered = jvm.java.io.BufferedReader
+
+    def first_line(self, path: str) -> str | None:
+        """The first line that is not blank, or None if there is none."""
+        location = self._path(path)
+        stream = location.getFileSystem(self._settings).open(location)
+        try:
+            if codec := self._codecs.getCodec(location):
+                stream = codec.createInputStream(stream)
+            lines = iter(self._buffered(self._decoded(stream, "UTF-8")).readLine, None)
+            return next((line for line in lines if line.strip()), None)
+        finally:
+            stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """The note that `write_note` left at the path, or None."""
+    return json.loads(LineReader(spark).first_line(path)) if exists(spark, path) else None
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store a few values as JSON. Readers see the old note or the new one, never a part."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, draft = _locate(spark, f"{path}.draft")
+    stream = file_system.create(draft, True)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, hadoop.Path(path), options)

@@ -1,0 +1,66 @@
+"""Working space in the cluster's shared checkpoint folder.
+
+Intermediate results are written there as tables, so they outlive any executor.
+"""
+
+import tempfile
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType
+
+_SLOT_BYTES = 16
+
+
+class Sized(NamedTuple):
+    """Rows with an upper estimate of the bytes they take in memory."""
+
+    rows: DataFrame
+    size_bytes: int
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not is_local(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderkiln-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and return them as a stored table, without their lineage."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_sized(rows: DataFrame) -> Sized:
+    """Like `materialize`, measuring the uncompressed size during the same pass."""
+    widths = [_value_bytes(rows[field.name], field.dataType) for field in rows.schema]
+    size = Observation()
+    stored = materialize(rows.observe(size, F.sum(sum(widths, F.lit(_SLOT_BYTES))).alias("bytes")))
+    return Sized(stored, size.get["bytes"] or 0)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if not isinstance(kind, AtomicType):
+        value = F.to_json(value)
+    elif not isinstance(kind, (StringType, BinaryType)):
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(F.octet_length(value), F.lit(0)) + _SLOT_BYTES
