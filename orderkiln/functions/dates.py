@@ -11,7 +11,7 @@ _WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 
 def month_name(date: Column) -> Column:
     """The full English name of the month."""
-    return F.element_at(F.split(F.lit(_MONTHS), " "), F.month(date))
+    return F.get(F.split(F.lit(_MONTHS), " "), F.month(date) - 1)
 
 
 def weekday_name(date: Column) -> Column:
