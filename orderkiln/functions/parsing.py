@@ -27,18 +27,32 @@ MISSING_TOKENS = (
     "null",
 )
 
-_MANTISSA = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = _MANTISSA + r" *+\z"
-_ANY_NUMBER = _MANTISSA + r"(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_MANTISSA = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_ZERO_WITH_EXPONENT = r"[0.]++[eE]"
 _DAY_FIRST_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[1-9][0-9]{3}\z"
 
-# No decimal type tells a magnitude below the first from zero, or holds one above the second.
-_NEGLIGIBLE, _UNREPRESENTABLE = 1e-40, 1e40
 
+def _signed_and_padded(unsigned: str) -> str:
+    return rf"\A *+[+-]?+(?:{unsigned}) *+\z"
 
-def unless_missing(text: Column) -> Column:
-    """The text unchanged, or null where it is a missing token."""
-    return F.when(F.find_in_set(text, F.lit(",".join(MISSING_TOKENS))) == 0, text)
+
+_ANY_NUMBER = _signed_and_padded(_MANTISSA + r"(?:[eE][+-]?+[0-9]++)?+")
+
+# Spark's decimal cast takes '0e99' for an overflow and tries to write out '1e-999999999'. So it
+# gets neither: such numbers are zero, and any other exponent of six digits is an overflow.
+_CASTABLE = _signed_and_padded(rf"(?!{_ZERO_WITH_EXPONENT}){_MANTISSA}(?:[eE][+-]?+0*[0-9]{{1,5}})?")
+_AS_GOOD_AS_ZERO = _signed_and_padded(
+    rf"(?={_ZERO_WITH_EXPONENT}){_MANTISSA}[eE][+-]?+[0-9]++|{_MANTISSA}[eE]-0*+[0-9]{{6,}}"
+)
+
+
+def unless_missing(name: str) -> Column:
+    """The text of a column unchanged, or null where it is a missing token.
+
+    Written as SQL because `Column.isin` calls the JVM once per token, for each of many columns.
+    """
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    return F.expr(f"CASE WHEN `{name}` NOT IN ({tokens}) THEN `{name}` END")
 
 
 def is_number(text: Column) -> Column:
@@ -54,14 +68,8 @@ def fit_number(value: Column, kind: DataType) -> Column:
 
 
 def parse_number(text: Column, kind: DataType) -> Column:
-    """Read a number exactly and fit it to `kind`; null for any other text.
-
-    Exponents are screened as doubles first, because an exact cast of '1e-999999999' would try
-    to write out all its digits.
-    """
-    magnitude = F.abs(text.try_cast("double"))
-    screened = F.when(magnitude < _NEGLIGIBLE, "0").when(magnitude < _UNREPRESENTABLE, text)
-    return fit_number(F.when(text.rlike(_PLAIN_NUMBER), text).when(is_number(text), screened), kind)
+    """Read a number exactly and fit it to `kind`; null for any other text."""
+    return fit_number(F.when(text.rlike(_CASTABLE), text).when(text.rlike(_AS_GOOD_AS_ZERO), "0"), kind)
 
 
 def parse_day_first_date(text: Column) -> Column:

@@ -37,11 +37,11 @@ def model_segments(silver: DataFrame, segments: int = 4, restarts: int = 3) -> D
     result is kept.
     """
     profiles = materialize(model_profiles(silver))
-    if profiles.isEmpty():
+    if profiles.select(TRAITS).distinct().count() < 2:
         return profiles.withColumn("segment_id", F.lit(0))
     vectors = VectorAssembler(inputCols=TRAITS, outputCol="traits").transform(profiles)
     points = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(vectors).transform(vectors)
-    kmeans = KMeans(k=segments, maxIter=100, tol=1e-3, predictionCol="segment_id")
+    kmeans = KMeans(k=segments, initSteps=segments, maxIter=100, tol=1e-3, predictionCol="segment_id")
     fits = {f"seed {seed}": partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(restarts)}
     best = min(run_together(silver.sparkSession, fits).values(), key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*profiles.columns, "segment_id")

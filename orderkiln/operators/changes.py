@@ -93,9 +93,13 @@ def version_history(feed: DataFrame) -> DataFrame:
     A sound copy opens a version if it differs from the copy before it. The placeholder id has
     about as many versions as rows, so the window steps run on slices of an order's history.
     """
-    copies = enrich(sound_rows(feed)).select("order_id", "arrived_at", "row_id", F.struct(*KPI_VALUES).alias("now"))
+    position = ["arrived_at", "row_id"]
+
+    def with_values(copies: DataFrame) -> DataFrame:
+        return enrich(copies).select("order_id", *position, F.struct(*KPI_VALUES).alias("now"))
+
     versions = (
-        OrderedGroups.of(copies, ["order_id"], ["arrived_at", "row_id"])
+        OrderedGroups.of(sound_rows(feed), ["order_id"], position, with_values)
         .with_columns(before=previous("now"))
         .where(~F.col("now").eqNullSafe(F.col("before")))
         .with_columns(version_number=running_total(F.lit(1)), valid_to=following("arrived_at"))

@@ -32,7 +32,7 @@ def typed_value(rows: DataFrame, name: str, kind: DataType) -> Column:
 
 def null_missing(rows: DataFrame, columns: Iterable[str] = SOURCE) -> DataFrame:
     """Replace missing tokens by null. After this step, null is the only missing value."""
-    return rows.withColumns({name: unless_missing(F.col(name)) for name in columns if is_text(rows, name)})
+    return rows.withColumns({name: unless_missing(name) for name in columns if is_text(rows, name)})
 
 
 def coerce_numeric(rows: DataFrame, types: dict[str, DataType] = NUMBERS) -> DataFrame:

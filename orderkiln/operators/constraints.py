@@ -11,7 +11,10 @@ from pyspark.sql.types import DataType, NumericType, VarcharType
 
 from orderkiln.functions.parsing import is_number
 from orderkiln.operators.coercion import typed_value
-from orderkiln.schemas import SOURCE, Columns
+from orderkiln.schemas import SOURCE, TEXT, Columns
+from orderkiln.sources.scratch import materialize
+
+PROBLEMS = "problems"
 
 
 class KeyViolationError(ValueError):
@@ -25,49 +28,51 @@ class Conformance(NamedTuple):
     problems: DataFrame
 
 
-def type_problem(rows: DataFrame, name: str, kind: DataType) -> Column:
+def _problem(received: Column, typed: Column, kind: DataType) -> Column:
     """Why a value does not fit its declared type; null if it does. Null and rounding are fine."""
-    value = F.col(name)
     if isinstance(kind, VarcharType):
-        return F.when(F.length(value) > kind.length, "too long")
-    lost = value.isNotNull() & typed_value(rows, name, kind).isNull()
+        # Counting bytes is free and rules out nearly every value before characters are counted.
+        return F.when((F.octet_length(typed) > kind.length) & (F.length(typed) > kind.length), "too long")
+    lost = received.isNotNull() & typed.isNull()
     if isinstance(kind, NumericType):
-        return F.when(lost, F.when(is_number(value.cast("string")), "overflow").otherwise("not a number"))
+        return F.when(lost, F.when(is_number(received.cast("string")), "overflow").otherwise("not a number"))
     return F.when(lost, "bad date")
 
 
-def has_type_problem(rows: DataFrame, columns: Columns = SOURCE) -> Column:
-    """Whether any value of a row does not fit its declared type."""
-    return F.coalesce(*[type_problem(rows, name, kind) for name, kind in columns.items()]).isNotNull()
+def check_types(rows: DataFrame, columns: Columns = SOURCE, keep: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The columns in `keep`, the declared ones in their types, and `problems`, null if all fit.
+
+    Each problem has the `column_name`, the `problem` and the `raw_value`.
+    """
+    read = {f"_{name}": typed_value(rows, name, kind) for name, kind in columns.items()}
+    found = {name: _problem(F.col(name), F.col(f"_{name}"), kind) for name, kind in columns.items()}
+    checks = [
+        F.struct(F.lit(name).alias("column_name"), problem.alias("problem"), F.col(name).cast(TEXT).alias("raw_value"))
+        for name, problem in found.items()
+    ]
+    failed = F.filter(F.array(*checks), lambda check: check["problem"].isNotNull())
+    return rows.withColumns(read).select(
+        *keep,
+        *[F.col(f"_{name}").alias(name) for name in columns],
+        F.when(F.coalesce(*found.values()).isNotNull(), failed).alias(PROBLEMS),
+    )
 
 
 def conform_schema(rows: DataFrame, columns: Columns = SOURCE, keep: Sequence[str] = ("row_id",)) -> Conformance:
-    """Hold rows to the declared columns. `keep` names the columns that identify a row."""
-    typed = [typed_value(rows, name, kind).alias(name) for name, kind in columns.items()]
-    found = F.array(*[type_problem(rows, name, kind) for name, kind in columns.items()])
-    received = F.array(*[F.col(name).cast("string") for name in columns])
-    faulty = F.array_max(found).isNotNull()
-    problems = (
-        rows.where(faulty)
-        .select(*keep, received.alias("received"), F.posexplode(found).alias("place", "problem"))
-        .where(F.col("problem").isNotNull())
-        .select(
-            *keep,
-            F.get(F.lit(list(columns)), "place").alias("column_name"),
-            "problem",
-            F.get("received", "place").alias("raw_value"),
-        )
-    )
-    return Conformance(rows.where(~faulty).select(*keep, *typed), problems)
+    """Hold rows to the declared columns, reading each value once. `keep` identifies a row."""
+    checked = materialize(check_types(rows, columns, keep))
+    conforming = checked.where(F.col(PROBLEMS).isNull()).drop(PROBLEMS)
+    return Conformance(conforming, checked.select(*keep, F.inline(PROBLEMS)))
 
 
 def enforce_schema(rows: DataFrame, columns: Columns) -> DataFrame:
     """Exactly the declared columns and types. A value that does not fit fails the job."""
 
     def enforced(name: str, kind: DataType) -> Column:
-        problem = type_problem(rows, name, kind)
+        typed = typed_value(rows, name, kind)
+        problem = _problem(F.col(name), typed, kind)
         failure = F.raise_error(F.concat(F.lit(f"{name} is no {kind.simpleString()}: "), problem))
-        return F.when(problem.isNull(), typed_value(rows, name, kind)).otherwise(failure).alias(name)
+        return F.when(problem.isNull(), typed).otherwise(failure).alias(name)
 
     return rows.select(*[enforced(name, kind) for name, kind in columns.items()])
 

@@ -1,14 +1,16 @@
 """Joining rows to a table with one row per key, when a few keys may hold most of the rows."""
 
+import math
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderkiln.sources.scratch import Sized, materialize, materialize_sized
+from orderkiln.sources.scratch import Sized, materialize_sized
 
-HOT_KEYS = 10_000
+# A key is hot if it has at least one row in this many, so there are never more hot keys than this.
+MAX_HOT_KEYS = 10_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -18,27 +20,30 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame | Sized,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot_keys: int = HOT_KEYS,
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which no task receives all rows of a hot key.
 
-    The lookup is measured, unless it comes with a size, and broadcast if it is within the
-    session's limit. Otherwise only its rows for the `hot_keys` most frequent keys are broadcast
-    and the rest is joined by a shuffle, where no key has more than 1 / `hot_keys` of the rows.
-    Both ways give the result of a plain join.
+    The lookup is broadcast if it is within the session's limit, for which it is measured unless
+    it comes with a bound that settles it. Otherwise only its rows for hot keys are broadcast, and
+    the rest is joined by a shuffle. Both ways give the result of a plain join.
     """
-    keys = list(keys)
-    table, size_bytes = lookup if isinstance(lookup, Sized) else materialize_sized(lookup)
-    if size_bytes <= broadcast_limit(rows.sparkSession):
+    keys, limit = list(keys), broadcast_limit(rows.sparkSession)
+    table, size_bytes = lookup if isinstance(lookup, Sized) else (lookup, math.inf)
+    if size_bytes > limit:
+        table, size_bytes = materialize_sized(table)
+    if size_bytes <= limit:
         return rows.join(F.broadcast(table), keys, how)
 
-    key = F.struct(*keys)
-    frequent = rows.groupBy(key.alias("_hot")).count().orderBy(F.desc("count")).limit(hot_keys)
-    hot, is_hot = F.broadcast(materialize(frequent.select("_hot"))), key == F.col("_hot")
-    hot_part = rows.join(hot, is_hot, "left_semi").join(F.broadcast(table.join(hot, is_hot, "left_semi")), keys, how)
+    hot_keys = materialize_sized(_hot_keys(rows, keys))
+    if not hot_keys.size_bytes:
+        return rows.join(table, keys, how)
+    hot, is_hot = F.broadcast(hot_keys.rows), F.struct(*keys) == F.col("_hot")
+    hot_lookup = F.broadcast(table.join(hot, is_hot, "left_semi"))
+    hot_part = rows.join(hot, is_hot, "left_semi").join(hot_lookup, keys, how)
     return hot_part.unionByName(rows.join(hot, is_hot, "left_anti").join(table, keys, how))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = rows.groupBy(*keys).count()
+    total = rows.agg(F.count("*")).scalar()
+    return counts.where(F.col("count") * MAX_HOT_KEYS >= total).select(F.struct(*keys).alias("_hot"))

@@ -84,16 +84,20 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], slices: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order_by: Sequence[str],
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> "OrderedGroups":
         """Group rows by `keys`, or all together without keys.
 
-        `order_by` is ascending and must be unique within a group. Spark chooses the number of
-        slices unless it is given.
+        `order_by` is ascending and must be unique within a group. Spark reads `rows` twice, first
+        to sample the ranges, so costly row-wise steps belong in `prepare`, which runs once.
         """
         if not keys:
             rows, keys = rows.withColumn(_WHOLE, F.lit(True)), [_WHOLE]
-        ranged = rows.repartitionByRange(*([slices] if slices else []), *keys, *order_by)
+        ranged = rows.repartitionByRange(*keys, *order_by).transform(prepare)
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
         ends = sliced.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("_last_group"))
         return cls(sliced, tuple(keys), tuple(order_by), ends.select("_last_group"))

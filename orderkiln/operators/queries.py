@@ -43,11 +43,6 @@ def tag_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.tag_rejected(read_feed(spark, data_dir)).select("row_id", "order_id", REASON)
 
 
-def validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the export with the reason for its rejection, or null if it is valid."""
-    return validation.tag_orders(read_feed(spark, data_dir)).select("row_id", "order_id", REASON)
-
-
 def union_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """All faults of every row of the export, not only the first."""
     return validation.union_rejected(read_feed(spark, data_dir))
@@ -139,11 +134,6 @@ def transform_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.transform_silver(read_feed(spark, data_dir).drop("file_name", "arrived_at"))
 
 
-def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value of the export that is too long, too large or unreadable for its declared type."""
-    return constraints.conform_schema(read_feed(spark, data_dir)).problems
-
-
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated order ids of bronze, silver and the warehouse copy."""
     findings = [

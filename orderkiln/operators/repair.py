@@ -59,7 +59,7 @@ def triage_fixed_letters(letters: DataFrame, fixes: DataFrame, silver: DataFrame
     Of the sound letters of an order that silver lacks, the highest is recovered and the others
     are superseded.
     """
-    fixed = materialize(tag_rejected(null_missing(apply_fixes(letters, fixes))))
+    fixed = tag_rejected(null_missing(materialize(apply_fixes(letters, fixes))))
     orders = (
         fixed.where(F.col(REASON).isNull())
         .groupBy("order_id")

@@ -1,4 +1,4 @@
-WITH judged AS (${validate_split}),
+WITH judged AS (${cleaned_feed}),
 steps (step_number, label, row_count) AS (
     SELECT 0, 'read', count(*) FROM judged
     UNION ALL

@@ -78,14 +78,12 @@ def union_rejected(rows: DataFrame, position: str = "row_id") -> DataFrame:
         for place, rule in enumerate(ORDER_RULES, 1)
         if rule.column in rows.columns
     ]
-    checked = mark_repeats(rows, position=position).select(position, F.array(*numbers).alias("broken"))
-    faults = checked.select(position, F.array_min("broken").alias("first"), F.explode("broken").alias("rule_number"))
+    checked = mark_repeats(rows, position=position).select(position, F.array_compact(F.array(*numbers)).alias("broken"))
+    # An inner explode would be preceded by an inferred filter that evaluates every rule again.
+    faults = checked.select(position, F.posexplode_outer("broken").alias("place", "rule_number"))
     number = F.col("rule_number")
     return faults.where(number.isNotNull()).select(
-        position,
-        number,
-        reason_of(number, ORDER_RULES).alias(REASON),
-        (number == F.col("first")).alias("is_first"),
+        position, number, reason_of(number, ORDER_RULES).alias(REASON), (F.col("place") == 0).alias("is_first")
     )
 
 

@@ -15,9 +15,9 @@ from orderkiln.sources.scratch import materialize
 def import_dead_letters(history: DataFrame, lake: Lake) -> int:
     """Make an existing history the lake's dead letters, repeated rows included.
 
-    Rebalancing gathers a small run in one file and spreads a large one over many tasks.
+    Ranges of run and row hash gather a small run in one file and spread a large one over tasks.
     """
-    return lake.dead_letters.replace(history.hint("rebalance", "run_id"))
+    return lake.dead_letters.replace(history.repartitionByRange("run_id", F.hash(*history.columns)))
 
 
 def next_run_id(letters: DataFrame) -> int:

@@ -66,6 +66,11 @@ def gold_publish(
     return written
 
 
+def republish(lake: Lake) -> dict[str, int]:
+    """Publish gold from all of the lake's silver, as is due after a backfill or a recovery."""
+    return gold_publish(kpis.kpi_totals(lake.silver.read()), lake.gold)
+
+
 def publish_and_report(silver: DataFrame, gold: GoldLayer, refuse_null_keys: bool = False) -> DataFrame:
     """Try a publication and report on each table, instead of raising if it is refused.
 

@@ -1,6 +1,6 @@
 """The whole load: an export to bronze, dead letters, silver, the warehouse copy and gold."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,11 @@ from orderkiln.plans.bronze import ingest_export
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import Publication
 from orderkiln.plans.silver import silver_load, warehouse_copy
-from orderkiln.session import cached
 from orderkiln.sources import files
 from orderkiln.sources.csv_files import read_export
 from orderkiln.sources.jdbc import JdbcTable
 from orderkiln.sources.lake import Lake
+from orderkiln.sources.scratch import staged
 
 _GOLD_STAGES = ("gold_key_check", *(table.name for table in kpis.GOLD_TABLES), "gold_switch")
 STAGES = ("bronze", "dead_letters", "silver", "warehouse", *_GOLD_STAGES)
@@ -59,7 +59,7 @@ class RunLog:
 
 def run_medallion(
     spark: SparkSession,
-    source: str | DataFrame,
+    source: str | Callable[[], DataFrame],
     target: str,
     run_id: int,
     at: datetime,
@@ -70,7 +70,7 @@ def run_medallion(
 ) -> dict[str, int]:
     """Load an export into the tables under `target`; return the rows of each finished stage.
 
-    `source` is where the CSV files are, or their records if they have been read already. Bronze,
+    `source` is where the CSV files are, or a function that reads them in another way. Bronze,
     silver, the warehouse copy and gold are replaced, and the rejects join the dead letters under
     `run_id`. Called again with the same `run_id`, the load goes on at its first unfinished stage.
 
@@ -82,12 +82,12 @@ def run_medallion(
     run = RunLog(lake, run_id, stop_after)
 
     if run.is_due("bronze"):
-        records = read_export(spark, source) if isinstance(source, str) else source
+        records = read_export(spark, source) if isinstance(source, str) else source()
         run.record({"bronze": ingest_export(records, lake, at, typed=strict, all_or_nothing=strict)})
 
     if run.is_due("dead_letters", "silver"):
         bronze = lake.typed_bronze if strict else lake.bronze
-        with cached(tag_orders(bronze.read())) as tagged:
+        with staged(tag_orders(bronze.read())) as tagged:
             valid, rejected = split_tagged(tagged, at)
             if run.is_due("dead_letters"):
                 run.record({"dead_letters": dead_letter_append(rejected, lake, run_id)})

@@ -9,15 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderkiln.operators import kpis
+from orderkiln.operators import constraints, kpis, validation
 from orderkiln.operators.changes import version_history
 from orderkiln.operators.repair import RECOVERED, compact_letters
-from orderkiln.operators.validation import REASON, validate_split
+from orderkiln.operators.validation import REASON
 from orderkiln.plans import bronze, dead_letters, gold, silver
 from orderkiln.schemas import TOTAL_MONEY
 from orderkiln.sources import csv_lines
 from orderkiln.sources.dataset import RUN_TIME, read_feed, read_silver, read_table
 from orderkiln.sources.lake import Lake
+from orderkiln.sources.scratch import staged
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,24 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.csv_scan(bronze.parse_and_quarantine(lines, Lake.scratch(spark)))
 
 
+def validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the export from the two stored sides of its split; valid ones have no reason."""
+    lake = Lake.scratch(spark)
+    sides = lake.table("valid_rows"), lake.table("rejected_rows")
+    with staged(validation.tag_orders(read_feed(spark, data_dir))) as tagged:
+        for table, rows in zip(sides, validation.split_tagged(tagged, RUN_TIME)):
+            table.replace(rows)
+    valid, rejected = (table.read() for table in sides)
+    return valid.unionByName(rejected, allowMissingColumns=True).select("row_id", "order_id", REASON)
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of the export that do not fit their types. The rows without any are stored, typed."""
+    conforming, problems = constraints.conform_schema(read_feed(spark, data_dir))
+    Lake.scratch(spark).table("conforming_rows").replace(conforming)
+    return problems
+
+
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after it has been replaced by the acceptable files of the export."""
     lake = Lake.scratch(spark)
@@ -114,7 +133,7 @@ def dead_letter_append(spark: SparkSession, data_dir: str, attempts: int = 2) ->
     lake, history = Lake.scratch(spark), read_table(spark, data_dir, "dead_letters")
     dead_letters.import_dead_letters(history, lake)
     run_id = dead_letters.next_run_id(history)
-    rejected = validate_split(read_feed(spark, data_dir), RUN_TIME).rejected
+    rejected = validation.validate_split(read_feed(spark, data_dir), RUN_TIME).rejected
     for _ in range(attempts):
         dead_letters.dead_letter_append(rejected, lake, run_id)
     return lake.dead_letters.read()
@@ -162,7 +181,7 @@ def gold_publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five gold tables, stacked, after a merge of bronze has updated them from its changes."""
     lake = _lake_with_silver(spark, data_dir)
-    gold.gold_publish(kpis.kpi_totals(lake.silver.read()), lake.gold)
+    gold.republish(lake)
     gold.merge_and_refresh(read_table(spark, data_dir, "bronze_orders"), lake, 1, RUN_TIME)
     return lake.gold.read_stacked()
 

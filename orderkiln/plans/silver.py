@@ -12,11 +12,10 @@ from orderkiln.operators.constraints import require_key
 from orderkiln.operators.enrichment import silver_rows
 from orderkiln.operators.validation import split_tagged, tag_orders, valid_rows
 from orderkiln.plans.dead_letters import dead_letter_append
-from orderkiln.session import cached
 from orderkiln.sources.jdbc import JdbcTable
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.parquet import ParquetTable
-from orderkiln.sources.scratch import materialize
+from orderkiln.sources.scratch import materialize, staged
 from orderkiln.sources.silver_layer import SilverLayer, years_of
 
 log = logging.getLogger(__name__)
@@ -38,7 +37,7 @@ def silver_load(orders: DataFrame, silver: SilverLayer) -> int:
 
 def clean_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> RowCounts:
     """Send bronze's bad rows to the dead letters and replace silver with the enriched rest."""
-    with cached(tag_orders(bronze)) as tagged:
+    with staged(tag_orders(bronze)) as tagged:
         valid, rejected = split_tagged(tagged, at)
         rejected_rows = dead_letter_append(rejected, lake, run_id)
         written_rows = silver_load(silver_rows(valid, at), lake.silver)
@@ -56,7 +55,7 @@ def merge_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> Da
     """
     change_log = lake.silver_changes.partition("run_id", run_id)
     if not change_log.is_complete():
-        with cached(tag_orders(bronze)) as tagged:
+        with staged(tag_orders(bronze)) as tagged:
             valid, rejected = split_tagged(tagged, at)
             require_key(valid, ["order_id"], "silver")
             dead_letter_append(rejected, lake, run_id)

@@ -7,7 +7,7 @@ task reads them, and only each file's header is sent to them, so one huge file i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderkiln.functions.parsing import unless_missing
+from orderkiln.functions.parsing import MISSING_TOKENS
 from orderkiln.operators.lookup import join_lookup
 from orderkiln.schemas import LONG, SOURCE, TEXT, Columns
 
@@ -48,6 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     is_record = F.col("line_id") != F.col("_header_id")
     surplus = F.array_size("_fields") - F.array_size("header")
+    present = F.transform("_fields", lambda field: F.when(~field.isin(*MISSING_TOKENS), field))
     checked = (
         join_lookup(filled, headers, ["file_name"])
         .withColumn("_fields", split_fields(F.col("_line")))
@@ -56,14 +57,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                 "is_header": ~is_record,
                 "malformed": is_record & F.coalesce(surplus > 0, F.lit(True)),
                 "is_short": is_record & F.coalesce(surplus < 0, F.lit(False)),
-                "_values": F.when(is_record & (surplus <= 0), F.col("_fields")),
+                "_values": F.when(is_record & (surplus <= 0), present),
             }
         )
     )
-    bound = [
-        unless_missing(F.get("_values", F.col("_places")[place])).alias(name) for place, name in enumerate(SOURCE)
-    ]
-    return checked.select(*lines.columns, "header", "is_header", "malformed", "is_short", *bound)
+    bound = [f"get(_values, get(_places, {place})) AS {name}" for place, name in enumerate(SOURCE)]
+    return checked.selectExpr(*lines.columns, "header", "is_header", "malformed", "is_short", *bound)
 
 
 def is_well_formed() -> Column:

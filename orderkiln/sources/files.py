@@ -7,14 +7,15 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as its methods take it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -61,7 +62,7 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Store a few values as JSON. Readers see the old note or the new one, never a part."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    file_system, draft = _locate(spark, f"{path}.draft")
+    file_system, draft = locate(spark, f"{path}.draft")
     stream = file_system.create(draft, True)
     try:
         stream.write(json.dumps(note).encode())

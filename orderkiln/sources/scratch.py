@@ -5,12 +5,16 @@ Intermediate results are written there as tables, so they outlive any executor.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType
 
+from orderkiln.sources.files import locate
+
 _SLOT_BYTES = 16
 
 
@@ -44,10 +48,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them as a stored table, without their lineage."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that only a block needs. Its own new folder is removed after it."""
+    folder = new_folder(rows.sparkSession, "staged")
+    try:
+        yield _store(rows, folder)
+    finally:
+        file_system, location = locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
 
 
 def materialize_sized(rows: DataFrame) -> Sized:
@@ -58,6 +70,11 @@ def materialize_sized(rows: DataFrame) -> Sized:
     return Sized(stored, size.get["bytes"] or 0)
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column:
     if not isinstance(kind, AtomicType):
         value = F.to_json(value)

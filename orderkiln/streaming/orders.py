@@ -16,9 +16,9 @@ from orderkiln.operators.validation import REASON, split_tagged, tag_rejected
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import advance_gold
 from orderkiln.schemas import LONG, SOURCE, TEXT, UTC_TIME, Columns
-from orderkiln.session import cached
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.releases import Releases
+from orderkiln.sources.scratch import staged
 from orderkiln.streaming.merged_table import MergedTable
 from orderkiln.streaming.runner import batch_time, start_batches
 from orderkiln.streaming.tagging import start_tagged
@@ -30,9 +30,9 @@ LATEST_ORDERS: Columns = {"order_id": TEXT, **_LATEST_COPY, "sound_copies": LONG
 def route_orders(orders: DataFrame, lake: Lake, every: str | None = None, at: datetime | None = None) -> StreamingQuery:
     """Send each row once to silver or to the dead letters, where its batch counts as its run."""
 
-    def route(tagged: DataFrame, batch_id: int) -> None:
+    def route(batch: DataFrame, batch_id: int) -> None:
         now = batch_time(at)
-        with cached(tagged):
+        with staged(batch) as tagged:
             valid, rejected = split_tagged(tagged, now)
             dead_letter_append(rejected, lake, batch_id)
             lake.silver.batch(batch_id).replace(silver_rows(valid, now, keep=lake.trace))
@@ -77,8 +77,8 @@ def maintain_latest_orders(
 ) -> StreamingQuery:
     """Let re-sent orders update `latest_orders`, in any order. Unsound rows become dead letters."""
 
-    def upsert(tagged: DataFrame, batch_id: int) -> None:
-        with cached(tagged):
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as tagged:
             sound, rejected = split_tagged(tagged, batch_time(at))
             dead_letter_append(rejected, lake, batch_id)
             copies = enrich(sound).selectExpr("order_id", *_LATEST_COPY, "1L AS sound_copies")

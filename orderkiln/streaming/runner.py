@@ -17,6 +17,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job emits rows when only its watermark moves, so batches without data would be wasted.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -18,10 +18,10 @@ from orderkiln.plans.bronze import bronze_load
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.silver import silver_load
 from orderkiln.schemas import LONG, TEXT, TOTAL_MONEY, UTC_TIME, Columns
-from orderkiln.session import cached
 from orderkiln.sources.csv_lines import as_export, parse_lines, quarantined_lines
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.parquet import ParquetTable
+from orderkiln.sources.scratch import staged
 from orderkiln.streaming.runner import batch_time, start_batches
 
 SNAPSHOT_LOG: Columns = {"file_name": TEXT, "arrived_at": UTC_TIME, "status": TEXT, "batch_id": LONG}
@@ -46,7 +46,7 @@ def follow_snapshots(lines: DataFrame, lake: Lake, every: str | None = None, at:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         now = batch_time(at)
-        with cached(parse_lines(batch)) as parsed:
+        with staged(parse_lines(batch)) as parsed:
             lake.quarantine.partition("batch_id", batch_id).replace(quarantined_lines(parsed))
             accepted, report = screen_files(as_export(parsed), is_malformed_date(F.col("order_date")))
             arrivals = batch.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderkiln.operators.dedup import mark_all_but
 from orderkiln.operators.rules import ORDER_RULES
 from orderkiln.operators.validation import tag_rejected
-from orderkiln.session import cached
+from orderkiln.sources.scratch import staged
 from orderkiln.streaming.runner import BatchHandler, start_batches
 
 _SEEN = "_rows_so_far"
@@ -24,10 +24,9 @@ def start_tagged(orders: DataFrame, handle: BatchHandler, checkpoint: str, every
     """Start a query that hands `handle` each batch with its rows' `rejection_reason`."""
     counts = orders.groupBy("order_id").agg(F.count("*").alias(_SEEN))
 
-    def tag(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # The state must advance even if `handle` skips a batch that it has seen before.
-            batch.count()
+    def tag(updates: DataFrame, batch_id: int) -> None:
+        # Staging advances the state exactly once, whether `handle` reads the batch twice or never.
+        with staged(updates) as batch:
             ids = batch.groupBy("order_id").agg(
                 F.min("row_id").alias("row_id"), (F.count("row_id") == F.max(_SEEN)).alias("is_new")
             )

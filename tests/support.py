@@ -1,9 +1,7 @@
 """Building small DataFrames and comparing results."""
 
-import inspect
 import math
 from collections.abc import Callable, Iterable
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -39,12 +37,6 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def queries_in(module: ModuleType) -> list[Callable]:
-    """The public functions that a module defines."""
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return [query for name, query in functions if query.__module__ == module.__name__ and not name.startswith("_")]
-
-
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -68,3 +60,12 @@ def _same(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)
     return ours == theirs
+
+
+def connected_sets(groups: Iterable[Iterable]) -> list[set]:
+    """The unions of groups that overlap, directly or through others."""
+    sets = []
+    for group in map(set, groups):
+        touching = [known for known in sets if known & group]
+        sets = [known for known in sets if not known & group] + [group.union(*touching)]
+    return sets
