@@ -17,10 +17,11 @@ from orderkiln.plans.medallion import STAGES, run_medallion
 from orderkiln.plans.silver import backfill_year
 from orderkiln.reports.inventory import stored_totals
 from orderkiln.session import build_session
-from orderkiln.sources.csv_files import read_export, read_lines
+from orderkiln.sources.csv_files import read_export
 from orderkiln.sources.csv_lines import as_export
 from orderkiln.sources.jdbc import Database, JdbcTable
 from orderkiln.sources.lake import Lake
+from orderkiln.sources.text_lines import read_lines
 from orderkiln.streaming.arrival import watch_folder
 
 
@@ -119,9 +120,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     export.add_argument(
         "--reader",
-        choices=("multiline", "splittable", "by-line"),
+        choices=("multiline", "single-line", "by-line"),
         default="multiline",
-        help="allow line breaks in values; split large files; or split them and quarantine broken lines",
+        help="values may hold line breaks; they never do, which is faster; or broken lines are quarantined",
     )
 
     load = command(run, source, target, numbered, export)

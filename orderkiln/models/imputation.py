@@ -7,8 +7,8 @@ every result carries its own held-out test.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,24 +38,14 @@ class AttributeModel:
         self._attributes, self._cutoff = attributes, cutoff
         cells = materialize(
             training.groupBy(*attributes, F.trunc("order_date", "year").alias("order_date")).agg(
-                F.count("*").alias("orders"), F.avg("label").alias("label"), F.min("label").alias("low"), F.max("label").alias("high")
+                F.count("*").alias("orders"),
+                F.avg("label").alias("label"),
+                F.min("label").alias("low"),
+                F.max("label").alias("high"),
             )
         )
         orders, self._low, self._high = cells.agg(F.sum("orders"), F.min("low"), F.max("high")).first()
-        self._fitted = None
-        if self._low != self._high:
-            stages = [
-                CountVectorizer(inputCol="_values", outputCol="_flags", vocabSize=_MODELLED_VALUES),
-                VectorAssembler(inputCols=["_flags", "_years"], outputCol="_features"),
-                GeneralizedLinearRegression(
-                    family=family,
-                    featuresCol="_features",
-                    weightCol="orders",
-                    regParam=_PRIOR_ORDERS / orders,
-                    tol=1e-3,
-                ),
-            ]
-            self._fitted = Pipeline(stages=stages).fit(self._with_inputs(cells))
+        self._fitted = _fit(self._with_inputs(cells), orders, family) if self._low != self._high else None
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """The orders with a `prediction`."""
@@ -74,6 +64,19 @@ class AttributeModel:
         return orders.withColumns({"_values": values, "_years": years})
 
 
+def _fit(cells: DataFrame, orders: int, family: str) -> PipelineModel:
+    values = cells.withColumn("value", F.explode("_values")).groupBy("value").agg(F.sum("orders").alias("n"))
+    common = [row.value for row in values.orderBy(F.desc("n"), "value").take(_MODELLED_VALUES)]
+    stages = [
+        CountVectorizerModel.from_vocabulary(common, inputCol="_values", outputCol="_flags"),
+        VectorAssembler(inputCols=["_flags", "_years"], outputCol="_features"),
+        GeneralizedLinearRegression(
+            family=family, featuresCol="_features", weightCol="orders", regParam=_PRIOR_ORDERS / orders, tol=1e-3
+        ),
+    ]
+    return Pipeline(stages=stages).fit(cells)
+
+
 def predict_ratings(silver: DataFrame, cutoff: date) -> DataFrame:
     """A `predicted_rating` for each order that is unrated, undated, or dated from `cutoff` on.
 

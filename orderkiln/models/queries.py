@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderkiln.models import discounts, forecast, imputation, segments
+from orderkiln.models import forecast, imputation, recommendation, response, segments
 from orderkiln.sources.dataset import read_silver
 
 HELD_OUT_FROM = date(2025, 1, 1)
@@ -17,12 +17,12 @@ def brand_orders_forecast(spark: SparkSession, data_dir: str, year: int = HELD_O
 
 def discount_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each brand's units per order respond to the discount, allowing for list price."""
-    return discounts.discount_response_fit(read_silver(spark, data_dir))
+    return response.discount_response_fit(read_silver(spark, data_dir))
 
 
 def discount_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount expected to bring the most revenue for each model, channel and country."""
-    return discounts.discount_recommendation(read_silver(spark, data_dir))
+    return recommendation.discount_recommendation(read_silver(spark, data_dir))
 
 
 def model_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,13 @@ TRAITS = ["mean_price", "mean_discount", "online_share"]
 
 def model_profiles(silver: DataFrame, min_orders: int = 5) -> DataFrame:
     """The three traits of every model with enough priced orders."""
-    orders = F.count("*")
+    orders, discount = F.count("*"), F.col("discount_percent").cast("decimal(8,2)")
     profiles = (
         silver.dropna(subset=["brand", "model_name", "base_price_usd", "discount_percent"])
         .groupBy("brand", "model_name")
         .agg(
             exact_mean(F.sum("base_price_usd"), orders).cast("double").alias("mean_price"),
-            exact_mean(F.sum(F.col("discount_percent").cast("decimal(8,2)")), orders).cast("double").alias("mean_discount"),
+            exact_mean(F.sum(discount), orders).cast("double").alias("mean_discount"),
             (F.count_if(F.col("sales_channel") == "Online") / orders).alias("online_share"),
             orders.alias("orders"),
         )

@@ -1,25 +1,18 @@
 """Joining rows to a table with one row per key, when a few keys may hold most of the rows."""
 
 import math
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderkiln.session import byte_setting
 from orderkiln.sources.scratch import Sized, materialize_sized
 
 # A key is hot if it has at least one row in this many, so there are never more hot keys than this.
 MAX_HOT_KEYS = 10_000
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit on broadcast tables, in bytes; negative if they are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which no task receives all rows of a hot key.
 
@@ -27,7 +20,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str],
     it comes with a bound that settles it. Otherwise only its rows for hot keys are broadcast, and
     the rest is joined by a shuffle. Both ways give the result of a plain join.
     """
-    keys, limit = list(keys), broadcast_limit(rows.sparkSession)
+    keys, limit = list(keys), byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     table, size_bytes = lookup if isinstance(lookup, Sized) else (lookup, math.inf)
     if size_bytes > limit:
         table, size_bytes = materialize_sized(table)

@@ -89,9 +89,8 @@ def reject_hotspots(
     """
     dimensions = HOTSPOT_DIMENSIONS
     judged = feed.select("row_id", "order_id", *dimensions, first_broken(feed, ROW_RULES).alias("broken"))
-    cells = materialize(
-        dedup_keep_first(judged).groupBy(*dimensions).agg(F.count("*").alias("rows"), F.count("broken").alias("rejects"))
-    )
+    firsts = dedup_keep_first(judged).groupBy(*dimensions)
+    cells = materialize(firsts.agg(F.count("*").alias("rows"), F.count("broken").alias("rejects")))
     fixed_sets = [list(names) for size in range(1, max_fixed + 1) for names in combinations(dimensions, size)]
     fixes_missing = F.greatest(*[(F.grouping(name) == 0) & F.col(name).isNull() for name in dimensions])
     patterns = cells.groupingSets(fixed_sets, *dimensions).agg(

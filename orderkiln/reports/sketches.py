@@ -38,7 +38,9 @@ def distinct_orders_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def order_value_quantiles(silver: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001) -> DataFrame:
+def order_value_quantiles(
+    silver: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
+) -> DataFrame:
     """Quantiles of order revenue per country and year, each a real revenue of about that rank."""
     fractions = [percent / 100 for percent in percents]
     groups = (

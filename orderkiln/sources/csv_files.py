@@ -6,25 +6,31 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderkiln.operators.coercion import null_missing
 from orderkiln.operators.lookup import join_lookup
-from orderkiln.operators.ordered import OrderedGroups, running_total
-from orderkiln.schemas import EXPORT, LINES, TEXT, struct_of
+from orderkiln.schemas import EXPORT, TEXT
+from orderkiln.session import byte_setting
 from orderkiln.sources import files
+from orderkiln.sources.csv_lines import without_return
+from orderkiln.sources.csv_records import join_continued_lines
 from orderkiln.sources.parquet import no_rows
-from orderkiln.sources.scratch import materialize
+from orderkiln.sources.text_lines import PATH, number_in_file_order, scan_lines, scanned_file_name, scanned_split
 
 # Quotes are escaped by doubling them, and white space belongs to the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _HEADER_THREADS = 8
+_STRAGGLER_FACTOR = 2
+
+# The paths of the files that share a header, by the column names of that header.
+Layouts = dict[tuple[str, ...], list[str]]
 
 
 def write_export(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a new folder of CSV files from which `read_export` gets every value back."""
-    rows.write.partitionBy(*partition_by).options(**_DIALECT).csv(path)
+    rows.write.partitionBy(*partition_by).options(header=True, **_DIALECT).csv(path)
 
 
 def read_export(spark: SparkSession, source: str, multiline: bool = True) -> DataFrame:
@@ -41,69 +47,79 @@ def read_export_files(
     values are null. An export may bring its own unique `row_id` and its own `file_name`, which
     lets one delivery span many files; otherwise records are numbered by path and line.
 
-    A file whose values may hold line breaks has to be read by one task. Without `multiline`,
-    Spark splits large files among tasks.
+    `multiline` allows line breaks in quoted values. Spark's reader then needs one task per file,
+    so if a file is large enough to hold up the job, records are assembled from lines instead.
     """
-    layouts = _group_by_header(spark, paths)
+    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
+        heads = list(pool.map(files.HeadReader(spark).head, paths))
+    layouts = _group_by_header(heads)
     if not layouts:
         return no_rows(spark, EXPORT)
-    records = reduce(
-        DataFrame.union, [_read_layout(spark, header, group, multiline) for header, group in layouts.items()]
-    )
-    if all("row_id" in header for header in layouts):
-        row_id = F.coalesce(F.col("row_id").try_cast("long"), F.raise_error(F.lit("a record has no row_id")))
-        records = records.withColumn("row_id", row_id)
-    else:
-        records = _number_in_file_order(records, "row_id", first_row_id)
-    return null_missing(records.selectExpr(*EXPORT))
-
+    brings_row_ids = all("row_id" in header for header in layouts)
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The unparsed lines of files, numbered by path and position, for `csv_lines.csv_scan`."""
-    lines = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).select(
-        _file_name().alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("line_text"),
-        *_file_split(),
-    )
-    return _number_in_file_order(lines, "line_id", 1).selectExpr(*LINES)
+    if multiline and _has_straggler(spark, heads):
+        records = _parse_lines(spark, layouts, first_row_id)
+    else:
+        records = _parse_files(spark, layouts, multiline)
+        if not brings_row_ids:
+            records = number_in_file_order(records, "line_id", first_row_id)
+    own_id = F.coalesce(F.col("row_id").try_cast("long"), F.raise_error(F.lit("a record has no row_id")))
+    return null_missing(records.withColumn("row_id", own_id if brings_row_ids else F.col("line_id")).select(*EXPORT))
 
 
-def _group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+def _group_by_header(heads: Sequence[files.FileHead]) -> Layouts:
     """Spark binds a declared schema by position, so each distinct header needs its own scan."""
     layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-        for path, line in zip(paths, pool.map(files.LineReader(spark).first_line, paths)):
-            if line and (names := next(csv.reader([line.removeprefix("\ufeff")]))):
-                layouts[tuple(names)].append(path)
+    for head in heads:
+        header = next(csv.reader([head.first_line]))
+        names = [
+            name if name in EXPORT and header.index(name) == place else f"_ignored_{place}"
+            for place, name in enumerate(header)
+        ]
+        if names:
+            layouts[tuple(names)].append(head.path)
     return layouts
 
 
-def _read_layout(spark: SparkSession, header: Sequence[str], paths: Sequence[str], multiline: bool) -> DataFrame:
-    names = [
-        name if name in EXPORT and header.index(name) == place else f"_ignored_{place}"
-        for place, name in enumerate(header)
-    ]
-    reader = spark.read.schema(struct_of(dict.fromkeys(names, TEXT))).options(multiLine=multiline, **_DIALECT)
-    records = reader.csv([files.literal_path(path) for path in paths]).select("*", *_file_split())
-    file_name = F.coalesce("file_name", F.lit("")) if "file_name" in names else _file_name()
-    bound = [name if name in (*names, "file_name") else f"cast(NULL AS string) AS {name}" for name in EXPORT]
-    return records.withColumn("file_name", file_name).selectExpr(*bound, "_path", "_offset")
+def _has_straggler(spark: SparkSession, heads: Sequence[files.FileHead]) -> bool:
+    """Whether a file that could be split is far larger than a task's fair share of the bytes."""
+    fair_share = sum(head.size_bytes for head in heads) / spark.sparkContext.defaultParallelism
+    limit = _STRAGGLER_FACTOR * max(fair_share, byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    return any(head.size_bytes > limit and not head.is_compressed for head in heads)
+
 
+def _parse_files(spark: SparkSession, layouts: Layouts, multiline: bool) -> DataFrame:
+    scans = []
+    for header, paths in layouts.items():
+        reader = spark.read.schema(_text_schema(header)).options(header=True, multiLine=multiline, **_DIALECT)
+        scanned = reader.csv([files.literal_path(path) for path in paths])
+        fields = F.struct(*header).alias("_fields")
+        scans.append(_bind(scanned.select(fields, scanned_file_name().alias("file_name"), *scanned_split()), header))
+    return reduce(DataFrame.union, scans)
 
-def _file_name() -> Column:
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+def _parse_lines(spark: SparkSession, layouts: Layouts, first_line_id: int) -> DataFrame:
+    scans = [scan_lines(spark, paths).withColumn("_layout", F.lit(n)) for n, paths in enumerate(layouts.values())]
+    lines = number_in_file_order(reduce(DataFrame.union, scans), "line_id", first_line_id)
+    is_filled = F.col("line_text").rlike(r"\S")
+    header_ids = lines.where(is_filled).groupBy(PATH).agg(F.min("line_id").alias("_header_id"))
+    records = join_lookup(join_continued_lines(lines), header_ids, [PATH]).where(
+        is_filled & (F.col("line_id") > F.col("_header_id"))
+    )
+    text = without_return(F.col("line_text"))
+    parsed = []
+    for number, header in enumerate(layouts):
+        fields = F.from_csv(text, _text_schema(header), _DIALECT).alias("_fields")
+        parsed.append(_bind(records.where(F.col("_layout") == number).select(fields, "file_name", "line_id"), header))
+    return reduce(DataFrame.union, parsed)
 
 
-def _file_split() -> list[Column]:
-    return [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_offset")]
+def _text_schema(header: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in header)
 
 
-def _number_in_file_order(scanned: DataFrame, name: str, first: int) -> DataFrame:
-    """Number freshly scanned rows without moving them: only one count per file split is ordered."""
-    split = ["_path", "_offset"]
-    scanned = materialize(scanned.withColumn("_serial", F.monotonically_increasing_id()))
-    sizes = scanned.groupBy(*split).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-    ends = OrderedGroups.of(sizes, [], split).with_columns(_end=running_total("_rows")).rows
-    shifts = ends.select(*split, (F.col("_end") - F.col("_last") + (first - 1)).alias("_shift"))
-    return join_lookup(scanned, shifts, split).withColumn(name, F.col("_serial") + F.col("_shift"))
+def _bind(parsed: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Replace `_fields` by the export's columns. A `file_name` among them wins over the file's."""
+    bound = {name: F.col(f"_fields.{name}") if name in header else F.lit(None).cast(TEXT) for name in EXPORT}
+    bound["file_name"] = F.coalesce(bound["file_name"], F.lit("") if "file_name" in header else "file_name")
+    return parsed.withColumns(bound).drop("_fields")

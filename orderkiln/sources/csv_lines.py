@@ -13,7 +13,18 @@ from orderkiln.schemas import LONG, SOURCE, TEXT, Columns
 
 QUARANTINE: Columns = {"line_id": LONG, "file_name": TEXT, "line_text": TEXT}
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
+
+
+def without_return(line: Column) -> Column:
+    """The line without one trailing carriage return."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line is sound up to a last field whose quote is still open."""
+    return line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
 
 
 def split_fields(line: Column) -> Column:
@@ -36,8 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     and `is_short` if it is well-formed but has too few.
     """
     text = F.col("line_text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    filled = lines.where(~text.isin("", "\r")).withColumn("_line", without_return)
+    filled = lines.where(~text.isin("", "\r")).withColumn("_line", without_return(text))
 
     first_lines = filled.groupBy("file_name").agg(
         F.min("line_id").alias("_header_id"), F.min_by("_line", "line_id").alias("_line")

@@ -2,6 +2,7 @@
 
 import json
 import re
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -30,8 +31,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-class LineReader:
-    """Fetches the first line of text files without reading the rest."""
+class FileHead(NamedTuple):
+    """A text file's size and its first line that is not blank, which is empty if there is none."""
+
+    path: str
+    size_bytes: int
+    is_compressed: bool
+    first_line: str
+
+
+class HeadReader:
+    """Looks at the start of text files without reading the rest."""
 
     def __init__(self, spark: SparkSession):
         jvm = spark._jvm
@@ -41,22 +51,24 @@ class LineReader:
         self._decoded = jvm.java.io.InputStreamReader
         self._buffered = jvm.java.io.BufferedReader
 
-    def first_line(self, path: str) -> str | None:
-        """The first line that is not blank, or None if there is none."""
+    def head(self, path: str) -> FileHead:
+        """The head of one file, without a byte order mark."""
         location = self._path(path)
-        stream = location.getFileSystem(self._settings).open(location)
+        file_system, codec = location.getFileSystem(self._settings), self._codecs.getCodec(location)
+        stream = file_system.open(location)
         try:
-            if codec := self._codecs.getCodec(location):
+            if codec:
                 stream = codec.createInputStream(stream)
             lines = iter(self._buffered(self._decoded(stream, "UTF-8")).readLine, None)
-            return next((line for line in lines if line.strip()), None)
+            filled = filter(str.strip, (line.removeprefix("\ufeff") for line in lines))
+            return FileHead(path, file_system.getFileStatus(location).getLen(), codec is not None, next(filled, ""))
         finally:
             stream.close()
 
 
 def read_note(spark: SparkSession, path: str) -> dict | None:
     """The note that `write_note` left at the path, or None."""
-    return json.loads(LineReader(spark).first_line(path)) if exists(spark, path) else None
+    return json.loads(HeadReader(spark).head(path).first_line) if exists(spark, path) else None
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:

@@ -1,0 +1,53 @@
+"""Reading files as numbered lines, in as many tasks as they have splits."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderkiln.operators.lookup import join_lookup
+from orderkiln.operators.ordered import OrderedGroups, running_total
+from orderkiln.schemas import LINES
+from orderkiln.sources import files
+from orderkiln.sources.scratch import materialize
+
+PATH = "_path"
+SPLIT = (PATH, "_offset")
+
+
+def scanned_file_name() -> Column:
+    """The name of the file from which a row is being read."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def scanned_split() -> list[Column]:
+    """The columns of `SPLIT`: the path and byte offset of the file part that a row is read from."""
+    return [F.col(f"_metadata.{field}").alias(name) for field, name in zip(("file_path", "file_block_start"), SPLIT)]
+
+
+def number_in_file_order(scanned: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """Number rows that come straight from a scan, with `SPLIT`, by path and position.
+
+    The rows are not moved. Only one count per split is put in order.
+    """
+    scanned = materialize(scanned.withColumn("_serial", F.monotonically_increasing_id()))
+    sizes = scanned.groupBy(*SPLIT).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    ends = OrderedGroups.of(sizes, [], SPLIT).with_columns(_end=running_total("_rows")).rows
+    shifts = ends.select(*SPLIT, (F.col("_end") - F.col("_last") + (first - 1)).alias("_shift"))
+    numbered = join_lookup(scanned, shifts, SPLIT).withColumn(name, F.col("_serial") + F.col("_shift"))
+    return numbered.drop("_serial", "_shift")
+
+
+def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line of these files without its line feed, with `SPLIT` and not yet numbered."""
+    return spark.read.text([files.literal_path(path) for path in paths], lineSep="\n").select(
+        scanned_file_name().alias("file_name"),
+        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line_text"),
+        *scanned_split(),
+    )
+
+
+def read_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of all files at a file, folder or pattern, for `csv_lines.parse_lines`."""
+    return number_in_file_order(scan_lines(spark, files.list_files(spark, source)), "line_id").selectExpr(*LINES)

@@ -81,8 +81,8 @@ def maintain_fault_rates(
     broken, by_rule = F.col("broken"), F.col("by_rule")
     read, faulty = F.col("rows_read"), F.col("faulty_rows")
     days = (
-        orders.select(F.col("arrived_at").cast(DATE).alias("arrival_day"), first_broken(orders, ROW_RULES).alias("broken"))
-        .groupBy("arrival_day")
+        orders.withColumn("broken", first_broken(orders, ROW_RULES))
+        .groupBy(F.col("arrived_at").cast(DATE).alias("arrival_day"))
         .agg(
             F.count("*").alias("rows_read"),
             F.count(broken).alias("faulty_rows"),

@@ -36,7 +36,9 @@ def _newest_accepted() -> Column:
     return F.max(F.when(~F.col("status").eqNullSafe(REFUSED), arrival))
 
 
-def follow_snapshots(lines: DataFrame, lake: Lake, every: str | None = None, at: datetime | None = None) -> StreamingQuery:
+def follow_snapshots(
+    lines: DataFrame, lake: Lake, every: str | None = None, at: datetime | None = None
+) -> StreamingQuery:
     """Keep bronze and silver equal to the newest accepted file, and the rejects of all of them.
 
     A file with a malformed date is refused and changes nothing. The files of a batch are judged

@@ -53,9 +53,9 @@ def match_fixes(
         "letter_id = fixed_letter_id AND lane = fix_lane AND fixed_at >= rejected_at"
         f" AND fixed_at <= rejected_at + INTERVAL {within_hours:d} HOURS"
     )
-    wait = F.timestamp_diff("SECOND", "rejected_at", "fixed_at").alias("wait_seconds")
-    matches = waiting.join(made.withWatermark("fixed_at", disorder), in_time).select("letter_id", "fix_id", REASON, wait)
-    events = matches.unionByName(letters.drop("rejected_at"), allowMissingColumns=True)
+    wait = F.timestamp_diff("SECOND", "rejected_at", "fixed_at")
+    matches = waiting.join(made.withWatermark("fixed_at", disorder), in_time).withColumn("wait_seconds", wait)
+    events = matches.select(*FIX_EVENTS).unionByName(letters.drop("rejected_at"), allowMissingColumns=True)
     writer = events.writeStream.format("parquet").option("path", fix_events(lake).path)
     return start(lake.spark, writer, lake.checkpoint("fix_events"), every)
 

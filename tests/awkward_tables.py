@@ -30,14 +30,14 @@ USUAL_TEXT = {
     "customer_income_level": ["Low", "High"],
 }
 AWKWARD_TEXT = [
-    *[None, None, "", " ", "NA", "null", " NA", "alpha", "Alpha ", "Alpha ", "Élan", "ＡＬＰＨＡ", "👟", "￮"],
-    *['"', '""', '"a"b', "a,b", "back\\", "#1", "two\nlines", "cr\r\nlf", "tab\there", "﻿mark", "x" * 50],
+    *[None, None, "", " ", "NA", "null", " NA", "alpha", "Alpha ", "Alpha\u00a0", "E\u0301lan", "ＡＬＰＨＡ", "👟", "￮"],
+    *['"', '""', '"a"b', "a,b", "back\\", "#1", "two\nlines", "cr\r\nlf", "tab\there", "\ufeffmark", "x" * 50],
 ]
 AWKWARD_NUMBERS = [
-    *[None, "", "NaN", "two", "$120", "89,90", "1_0", "95d", "Infinity", "0x2", "２", "1\n", "\t1", ".", "-", "1e", "e1"],
+    *[None, "", "NaN", "two", "$120", "89,90", "1_0", "95d", "Infinity", "0x2", "２", "1\n", "\t1"],
     *["0", "-0", "2.5", "-2.5", "2.", ".5", "+2", " 3 ", "007", "1e2", "5E-1", "1e-30", "1e50", "100.004", "100.005"],
     *["-0.004", "-0.005", "9.995", "999.995", "1000", "2147483647", "2147483647.5", "-2147483648", "99999999999.9999"],
-    *["99999999999.99995", "19.99995", "33.33"],
+    *["99999999999.99995", "19.99995", "33.33", ".", "-", "1e", "e1"],
 ]
 ODD_DATES = [None, "", "N/A", "5/3/2024", "29/02/2024", "01/01/1000", "10/10/1582", "31/12/9000"]
 MALFORMED_DATES = ["31/02/2021", "2021-03-05", "05/03/21", " 05/03/2021", "01/01/0999", "0/1/2021", "05/03/2021\n"]
@@ -125,7 +125,7 @@ class Tables:
         for place, (name, header) in enumerate(zip(FILE_NAMES, headers)):
             records = [",".join(map(field, map(self.text_order().get, header))) for _ in range(40)]
             broken = ["", "\r", "\r\r", " ", ",", '"open', '"a"b,c', 'a"b,c', records[0] + ",", records[1][:20]]
-            lines = [""] * (place % 2) + ["﻿" * (place % 3 == 0) + ",".join(map(field, header))] + records + broken
+            lines = [""] * (place % 2) + ["\ufeff" * (place % 3 == 0) + ",".join(map(field, header))] + records + broken
             files[name] = [line + "\r" * (place == 1) for line in lines]
         # Files are interleaved: line n of every file comes before line n + 1 of any.
         return [
@@ -150,7 +150,7 @@ class Tables:
         return list(orders.values())
 
     def warehouse_orders(self, silver: list[dict]) -> list[dict]:
-        edits = [{"order_id": None}, {"order_id": "gone"}, {"brand": None}, {"color": "unchecked"}, {"units_sold": 2**40}]
+        edits = [{"order_id": None}, {"order_id": "gone"}, {"brand": None}, {"color": "any"}, {"units_sold": 2**40}]
         edits += [{"revenue_usd": value} for value in (None, float("nan"), float("inf"), 80.00004, 80.00006)]
         return [
             {name: float(value) if isinstance(value, Decimal) else value for name, value in order.items()}
@@ -159,7 +159,8 @@ class Tables:
         ]
 
     def dead_letters(self) -> list[dict]:
-        orders = [self.text_order() | {"order_id": self.pick([self.order_id()], ["N1", "N2", "N3"], 0.3)} for _ in range(150)]
+        ids = [self.pick([self.order_id()], ["N1", "N2", "N3"], 0.3) for _ in range(150)]
+        orders = [self.text_order() | {"order_id": order_id} for order_id in ids]
         letters = [
             self.random.choice(orders)
             | {

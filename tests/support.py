@@ -24,7 +24,7 @@ def frame(spark: SparkSession, columns: Columns, rows: Iterable[dict]) -> DataFr
 
 
 def _order(row: tuple) -> tuple:
-    return tuple((0, 0) if value is None else (1, round(value, 6) if isinstance(value, float) else value) for value in row)
+    return tuple((value is not None, round(value, 6) if isinstance(value, float) else value) for value in row)
 
 
 def rows_of(result: DataFrame, *names: str) -> list[tuple]:

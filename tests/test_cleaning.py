@@ -66,7 +66,8 @@ def test_own_rules_can_be_added(spark):
 
 
 def test_conforming_rows_are_typed_and_the_others_kept_out(spark):
-    rows = feed(spark, order("A", units_sold="2.5", gender="👟" * 50), order("B", customer_rating="9.995", gender=" " * 51))
+    fitting = order("A", units_sold="2.5", gender="👟" * 50)
+    rows = feed(spark, fitting, order("B", customer_rating="9.995", gender=" " * 51))
     conforming, problems = conform_schema(rows)
     assert conforming.drop("row_id").schema == struct_of(SOURCE)
     assert rows_of(conforming, "order_id", "units_sold") == [("A", 3)]
@@ -80,7 +81,11 @@ def test_enforcing_a_schema_orders_and_rounds_columns(spark):
 
 @pytest.mark.parametrize(
     ("columns", "problem"),
-    [({"brand": VarcharType(4)}, "too long"), ({"base_price_usd": RATING}, "overflow"), ({"brand": INT}, "not a number")],
+    [
+        ({"brand": VarcharType(4)}, "too long"),
+        ({"base_price_usd": RATING}, "overflow"),
+        ({"brand": INT}, "not a number"),
+    ],
 )
 def test_enforcing_a_schema_fails_on_a_misfit(spark, columns, problem):
     with pytest.raises(Exception, match=problem):
@@ -95,8 +100,8 @@ def test_a_broken_key_raises(spark, ids):
 
 def test_grouped_kpis_add_up_to_the_overall_row(spark, awkward_data):
     orders = read_silver(spark, awkward_data)
-    totals = {kpis.kpi_table(orders, table).agg(F.sum(kpis.REVENUE), F.sum(kpis.ORDERS)).first() for table in kpis.GOLD_TABLES}
-    assert len(totals) == 1
+    tables = [kpis.kpi_table(orders, table) for table in kpis.GOLD_TABLES]
+    assert len({table.agg(F.sum(kpis.REVENUE), F.sum(kpis.ORDERS)).first() for table in tables}) == 1
 
 
 def test_kpi_tables_come_sorted(spark):

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from orderkiln.plans.bronze import parse_and_quarantine
 from orderkiln.schemas import EXPORT, TEXT
 from orderkiln.session import session_settings
-from orderkiln.sources.csv_files import read_export, read_lines, write_export
+from orderkiln.sources.csv_files import read_export, write_export
 from orderkiln.sources.csv_lines import as_export, split_fields
 from orderkiln.sources.dataset import read_feed, read_table
+from orderkiln.sources.text_lines import read_lines
 from tests.support import frame, rows_of
 
 
@@ -22,8 +23,37 @@ def test_an_export_survives_the_trip_through_files(spark, awkward_data, tmp_path
     assert rows_of(read_export(spark, folder)) == rows_of(read_feed(spark, awkward_data), *EXPORT)
 
 
+def test_one_huge_file_with_line_breaks_is_read_by_many_tasks(spark, awkward_data, tmp_path):
+    several = F.when(F.col("row_id") % 9 == 0, '\n"quoted",\n\n \nend\n').otherwise(F.col("color"))
+    export = read_feed(spark, awkward_data).withColumn("color", several).select(*EXPORT)
+    write_export(export.coalesce(1), str(tmp_path / "export"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        records = read_export(spark, str(tmp_path / "export"))
+    assert records.select(F.spark_partition_id()).distinct().count() > 2
+    assert rows_of(records) == rows_of(export)
+
+
+def test_a_huge_file_keeps_its_place_and_header_among_small_ones(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("brand,order_id\nAlpha,first\n")
+    lines = ["\ufefforder_id,brand", *[f'{number},"two\nlines"' for number in range(500)], "", "last"]
+    (tmp_path / "b.csv").write_bytes("\r\n".join(lines).encode())
+    whole = rows_of(read_export(spark, str(tmp_path)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        split = rows_of(read_export(spark, str(tmp_path)))
+    assert len(whole) == 502
+    assert [row[1:] for row in split] == [row[1:] for row in whole]
+
+
+@pytest.mark.parametrize("broken", ['A,"never closed', 'A,5" heel\nB,6" heel'])
+def test_a_huge_file_with_an_unmatched_quote_fails_instead_of_losing_records(spark, tmp_path, broken):
+    (tmp_path / "a.csv").write_text(f"order_id,color\n{broken}\n" + "C,Red\n" * 500)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        with pytest.raises(Exception, match="a.csv has an unmatched quote"):
+            read_export(spark, str(tmp_path))
+
+
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a [1]+%.csv").write_bytes('﻿order_id,brand,color\r\nA,"Say ""hi"", ok",NA\r\nB\r\n'.encode())
+    (tmp_path / "a [1]+%.csv").write_bytes('\ufefforder_id,brand,color\r\nA,"Say ""hi"", ok",NA\r\nB\r\n'.encode())
     (tmp_path / "b.csv").write_text("\nBrand,color,brand,order_id,color\nno,Red,Beta,C,ignored\n")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b'order_id,color\nD,"two\nlines"\n'))
     (tmp_path / "empty.csv").write_text("")

@@ -60,5 +60,6 @@ def test_the_review_sample_is_full_even_and_repeatable(spark, data):
     for reason, own in ids.items():
         picked = {row.letter_id: row for row in drawn if row.rejection_reason == reason}
         assert len(picked) == min(50, len(own)) and set(picked) <= set(own)
-        assert {(row.reason_letters, row.sample_weight) for row in picked.values()} == {(len(own), len(own) / len(picked))}
+        weights = {(row.reason_letters, row.sample_weight) for row in picked.values()}
+        assert weights == {(len(own), len(own) / len(picked))}
         assert len(own) < 200 or 10 <= len(set(picked) & set(own[: len(own) // 2])) <= 40

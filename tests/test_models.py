@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderkiln.models.discounts import discount_recommendation, discount_response_fit
 from orderkiln.models.forecast import brand_orders_forecast
 from orderkiln.models.imputation import impute_channels, predict_ratings
+from orderkiln.models.recommendation import discount_recommendation
+from orderkiln.models.response import discount_response_fit
 from orderkiln.models.segments import TRAITS, model_segments
 from orderkiln.schemas import SILVER
 from orderkiln.sources.dataset import read_silver

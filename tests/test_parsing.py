@@ -46,14 +46,15 @@ def test_every_short_text_is_read_as_python_reads_it(spark):
 
 def test_extreme_and_foreign_numbers(spark):
     zeros = ["0e100", "-0.0E99999999999", "1e-99999", "1e-999999999", "1e-99999999999999999999", "0" * 4000]
-    others = ["1e2147483647", "1e99999999999", "9" * 4000, "2147483647.5", "1_0", "95d", "NaN", "２", "1\n", "\t1", "0..e1"]
+    others = ["1e2147483647", "1e99999999999", "9" * 4000, "2147483647.5"]
+    others += ["1_0", "95d", "NaN", "２", "1\n", "\t1", "0..e1"]
     expected = dict.fromkeys(zeros, 0) | dict.fromkeys(others) | {"2.5": 3, "-2.5": -3, "1e0000000002": 100}
     assert read(spark, parse_number(F.col("text"), INT), expected) == expected
 
 
 def test_dates_are_day_first_and_real(spark):
-    unreadable = ["31/02/2021", "29/02/1900", "2021-03-05", "05/03/21", "5/3/2021 ", "5/13/2021", "1/1/0999", "5/3/2021\n"]
-    expected = dict.fromkeys(unreadable) | {
+    unreadable = ["31/02/2021", "29/02/1900", "2021-03-05", "05/03/21", "5/13/2021", "1/1/0999"]
+    expected = dict.fromkeys([*unreadable, "5/3/2021 ", "5/3/2021\n"]) | {
         "5/3/2021": date(2021, 3, 5),
         "29/02/2000": date(2000, 2, 29),
         "10/10/1582": date(1582, 10, 10),

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from orderkiln.catalog import QUERIES
 from orderkiln.operators.components import components_by_shared_key
 from orderkiln.operators.dedup import mark_repeats
-from orderkiln.operators.lookup import broadcast_limit, join_lookup
+from orderkiln.operators.lookup import join_lookup
 from orderkiln.operators.ordered import OrderedGroups, following, group_total, previous, running_total
 from orderkiln.schemas import LONG
-from orderkiln.session import session_settings
+from orderkiln.session import byte_setting, session_settings
 from orderkiln.sources.scratch import materialize, shared_folder, staged
 from tests.support import connected_sets, frame, physical_plan, rows_of
 
@@ -26,7 +26,8 @@ def skewed(spark, rows=30_000):
 
 
 def largest_task_share(rows):
-    sizes = [size for _, size, _ in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()]
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
+    sizes = [size for _, size, _ in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -46,7 +47,7 @@ def test_a_lookup_is_measured_uncompressed(spark):
     rows, lookup = skewed(spark, 30), spark.range(100).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1000))
     for limit, limit_bytes, splits in [("1MB", 2**20, False), ("64k", 2**16, True)]:
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-            assert broadcast_limit(spark) == limit_bytes
+            assert byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold") == limit_bytes
             assert ("Union" in physical_plan(join_lookup(rows, lookup, ["key"]))) == splits
 
 
@@ -72,7 +73,8 @@ def test_components_of_long_chains_and_large_groups(spark):
     groups += [draw.sample(range(100, 500), 2) for _ in range(200)]
     memberships = [{"key": key, "node": node} for key, nodes in enumerate(groups) for node in nodes]
     found = components_by_shared_key(frame(spark, {"key": LONG, "node": LONG}, memberships))
-    assert rows_of(found) == sorted((node, min(nodes)) for nodes in connected_sets(groups) if len(nodes) > 1 for node in nodes)
+    linked = [nodes for nodes in connected_sets(groups) if len(nodes) > 1]
+    assert rows_of(found) == sorted((node, min(nodes)) for nodes in linked for node in nodes)
 
 
 @pytest.mark.parametrize(

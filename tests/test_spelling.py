@@ -25,7 +25,8 @@ def within_one_edit(first, second):
 
 def expected_clusters(silver):
     orders = Counter(rows_of(silver.dropna(subset=["brand", "model_name"]), "brand", "model_name"))
-    links = [(a, b) for a, b in combinations_with_replacement(orders, 2) if a[0] == b[0] and within_one_edit(a[1], b[1])]
+    pairs = combinations_with_replacement(orders, 2)
+    links = [(a, b) for a, b in pairs if a[0] == b[0] and within_one_edit(a[1], b[1])]
     clusters = [{model: orders[model] for model in models} for models in connected_sets(links)]
     return sorted((*model, most_ordered(own)[1], len(own), sum(own.values())) for own in clusters for model in own)
 
@@ -56,6 +57,7 @@ def test_clusters_of_swapped_empty_and_very_long_names(spark):
     long = "".join(draw.choices("abcdef", k=1500))
     names = ["".join(draw.choices("aAb👟 ", k=draw.randrange(5, 9))) for _ in range(200)]
     models = [(draw.choice("XY"), name) for name in names]
-    models += [("Z", name) for name in ["", " ", "q", "wxyz", "xwyz", long, long + "x", long + "yz", long[:-9] + "G" * 9]]
+    models += [("Z", name) for name in ("", " ", "q", "wxyz", "xwyz")]
+    models += [("Z", name) for name in (long, long + "x", long + "yz", long[:-9] + "G" * 9)]
     silver = frame(spark, SILVER, [{"brand": brand, "model_name": name} for brand, name in models])
     assert rows_of(model_name_clusters(silver)) == expected_clusters(silver)

@@ -164,14 +164,15 @@ def test_fixes_match_although_their_stream_runs_far_ahead(spark, lake, tmp_path)
     run_twice(start, lake)
     letters.send(first, second)
     start().awaitTermination()
-    report = turnaround.turnaround_report(lake)
-    assert rows_of(report, "letter_id", "fix_id", "wait_seconds") == [(1, 1, 0), (1, 2, 1), (1, 3, 604800), (2, None, None)]
+    report = turnaround.turnaround_report(lake).select("letter_id", "fix_id", "wait_seconds")
+    assert rows_of(report) == [(1, 1, 0), (1, 2, 1), (1, 3, 604800), (2, None, None)]
 
 
 def test_small_batches_do_not_rewrite_a_merged_table(spark, tmp_path):
-    table = MergedTable(
-        Releases(spark, str(tmp_path)), {"id": LONG, "n": LONG}, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
-    )
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = MergedTable(Releases(spark, str(tmp_path)), {"id": LONG, "n": LONG}, add_up)
     sizes, rewrites = [100, 10, 10, 10, 10, 10], []
     for batch_id, size in enumerate(sizes):
         table.merge(spark.range(size).withColumn("n", F.lit(1)), batch_id)
