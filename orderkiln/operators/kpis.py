@@ -161,9 +161,9 @@ def kpi_totals(silver: DataFrame, sign: str | None = None) -> DataFrame:
     return totals.selectExpr(*TOTALS)
 
 
-def add_totals(totals: DataFrame, change: DataFrame) -> DataFrame:
-    """The sum of two sets of totals. Groups that are left without orders disappear."""
-    added = totals.unionByName(change).groupBy("gold_table", *DIMENSIONS).agg(*_added_parts())
+def add_totals(*totals: DataFrame) -> DataFrame:
+    """The sum of all rows of each group. Groups that are left without orders disappear."""
+    added = reduce(DataFrame.unionByName, totals).groupBy("gold_table", *DIMENSIONS).agg(*_added_parts())
     return added.where(F.col("orders") != 0)
 
 
@@ -173,6 +173,12 @@ def has_null_key() -> Column:
     return F.coalesce(*lacking)
 
 
+def group_key() -> Column:
+    """The key of a row of totals as one text, as `stack_gold` spells it."""
+    parts = F.concat_ws(" ", *[F.col(name).cast(TEXT) for name in DIMENSIONS])
+    return F.when(F.col("gold_table") == OVERALL.name, "1").otherwise(parts)
+
+
 def gold_table(totals: DataFrame, table: GoldTable) -> DataFrame:
     """One table as published, without the groups that have a null key."""
     groups = totals.where((F.col("gold_table") == table.name) & ~any_null(table.group_by))

@@ -39,14 +39,19 @@ def compact_letters(letters: DataFrame) -> DataFrame:
     return compact.selectExpr("first_letter_id", *SOURCE, REASON, *history)
 
 
-def apply_fixes(letters: DataFrame, fixes: DataFrame) -> DataFrame:
-    """The letters that have a fix, with the latest fix of each column in place, even a null one."""
+def latest_fixes(fixes: DataFrame) -> DataFrame:
+    """The fix that counts for each letter and source column: the latest, then the highest id."""
     usable = fixes.where(F.col("letter_id").isNotNull() & F.col("column_name").isin(list(SOURCE)))
     latest = usable.groupBy("letter_id", "column_name").agg(
-        F.max_by("new_value", F.struct("fixed_at", "fix_id")).alias("new_value")
+        F.max(F.struct("fixed_at", "fix_id", "new_value")).alias("latest")
     )
-    # After the step above, a letter has at most one entry per source column.
-    patches = latest.groupBy("letter_id").agg(
+    return latest.select("letter_id", "column_name", "latest.*")
+
+
+def apply_fixes(letters: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The letters that have a fix, with the latest fix of each column in place, even a null one."""
+    # A letter's patch has at most one entry per source column.
+    patches = latest_fixes(fixes).groupBy("letter_id").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "new_value"))).alias("patch")
     )
     patched = [f"if(map_contains_key(patch, '{name}'), patch['{name}'], {name}) AS {name}" for name in SOURCE]

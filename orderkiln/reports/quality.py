@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from orderkiln.functions.measures import ratio, sum_or_zero
 from orderkiln.operators.dedup import dedup_keep_first
 from orderkiln.operators.enrichment import enrich
+from orderkiln.operators.lookup import join_lookup
 from orderkiln.operators.rules import ROW_RULES
 from orderkiln.operators.validation import first_broken, valid_rows
 from orderkiln.schemas import DOCUMENTED_RANGES, DOCUMENTED_VALUES, SOURCE, TOTAL_MONEY
-from orderkiln.sources.scratch import materialize
+from orderkiln.sources.scratch import Sized, materialize, materialize_sized
 
 HOTSPOT_DIMENSIONS = ("file_name", "country", "sales_channel", "payment_method", "category")
+DRIFT_COLUMNS = ("brand", "country", *DOCUMENTED_VALUES)
 CENT = Decimal("0.01")
 
 
@@ -106,3 +108,31 @@ def reject_hotspots(
         .where((rejected >= F.col("overall.rejects") * min_share) & (observed >= expected * min_lift))
         .select(*dimensions, "matching_rows", rejected, ratio(observed, expected).alias("lift"))
     )
+
+
+def delivery_drift(feed: DataFrame, columns: tuple[str, ...] = DRIFT_COLUMNS) -> DataFrame:
+    """How far each file's mix of values in each column is from that of the whole export.
+
+    A file can pass every rule and still be wrong, for example by holding one country only.
+    `distance` is the total variation: the share of the file's rows that would need another value
+    to match the overall mix. `inflated_value` is the one most in excess; null stands for missing.
+    """
+    # Empty text is free to stand for missing, and unlike null it matches in a join.
+    values = feed.fillna("", list(columns)).unpivot("file_name", list(columns), "column_name", "value")
+    counts, size_bytes = materialize_sized(values.groupBy(values.columns).agg(F.count("*").alias("rows")))
+    of_one_column = counts.where(F.col("column_name") == columns[0])
+    file_sizes = of_one_column.groupBy("file_name").agg(F.sum("rows").alias("rows_in_file"))
+    usual = counts.groupBy("column_name", "value").agg(F.sum("rows").alias("usual_rows"))
+
+    compared = join_lookup(counts, Sized(usual, size_bytes), ["column_name", "value"])
+    compared = join_lookup(compared, Sized(file_sizes, size_bytes), ["file_name"])
+    excess = F.col("rows") / F.col("rows_in_file") - F.col("usual_rows") / of_one_column.agg(F.sum("rows")).scalar()
+    return (
+        compared.withColumn("excess", F.greatest(excess, F.lit(0.0)))
+        .groupBy("file_name", "column_name", "rows_in_file")
+        .agg(
+            F.sum("excess").alias("distance"),
+            F.nullif(F.min_by("value", F.struct(-F.col("excess"), "value")), F.lit("")).alias("inflated_value"),
+            F.max("excess").alias("excess_share"),
+        )
+    )

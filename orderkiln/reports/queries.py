@@ -2,10 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderkiln.reports import assortment, deliveries, duplicates, quality, rejects, sketches, spelling, trends
+from orderkiln.operators import kpis
+from orderkiln.operators.enrichment import silver_rows
+from orderkiln.operators.validation import valid_rows
+from orderkiln.reports import (
+    assortment,
+    deliveries,
+    duplicates,
+    quality,
+    reconciliation,
+    rejects,
+    sketches,
+    spelling,
+    trends,
+)
 from orderkiln.sources.csv_lines import parse_lines
-from orderkiln.sources.dataset import read_feed, read_silver, read_table
+from orderkiln.sources.dataset import RUN_TIME, read_feed, read_silver, read_table
 from orderkiln.sources.lake import Lake
+from orderkiln.sources.scratch import materialize
 
 
 def monthly_brand_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +172,35 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = Lake.scratch(spark).table("monthly_id_sketches", sketches.MONTHLY_ID_SKETCHES)
     stored.replace(sketches.monthly_id_sketches(read_feed(spark, data_dir)))
     return sketches.distinct_orders_by_period(stored.read())
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each file's mix of brands, countries and other values is from the usual one."""
+    return quality.delivery_drift(read_feed(spark, data_dir))
+
+
+def reject_fix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each hand correction takes effect, and why not if it does not."""
+    return rejects.fix_audit(read_table(spark, data_dir, "dead_letters"), read_table(spark, data_dir, "reject_fixes"))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps from the revenue that the export claims to the revenue that reaches gold."""
+    return reconciliation.revenue_bridge(read_feed(spark, data_dir))
+
+
+def offline_till_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and revenue per year and country that are lost to the placeholder id."""
+    return reconciliation.offline_till_losses(read_feed(spark, data_dir))
+
+
+def merge_kpi_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How merging bronze into silver would move the orders and revenue of each gold group."""
+    batch = silver_rows(valid_rows(read_table(spark, data_dir, "bronze_orders")), RUN_TIME)
+    return reconciliation.merge_kpi_impact(read_silver(spark, data_dir), batch)
+
+
+def canonical_gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five gold tables, stacked, with the spellings of each brand, country and channel merged."""
+    totals = materialize(spelling.canonical_totals(read_silver(spark, data_dir)))
+    return kpis.stack_gold({table: kpis.gold_table(totals, table) for table in kpis.GOLD_TABLES})

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderkiln.functions.parsing import parse_number
+from orderkiln.operators.lookup import join_lookup
 from orderkiln.operators.ranking import top_rows
-from orderkiln.operators.repair import each_letter_once
+from orderkiln.operators.repair import each_letter_once, latest_fixes
 from orderkiln.operators.validation import REASON
-from orderkiln.schemas import DATE, MONEY
+from orderkiln.schemas import DATE, MONEY, SOURCE
 from orderkiln.sources.scratch import materialize
 
 
@@ -79,3 +80,26 @@ def review_sample(letters: DataFrame, per_reason: int = 50, seed: int = 0) -> Da
     sizes = letters.groupBy(REASON).agg(F.count_distinct("letter_id").alias("reason_letters"))
     weight = F.col("reason_letters") / F.least("reason_letters", F.lit(per_reason))
     return drawn.join(sizes, REASON).select(*once.columns, "reason_letters", weight.alias("sample_weight"))
+
+
+def fix_audit(letters: DataFrame, fixes: DataFrame) -> DataFrame:
+    """What reprocessing does with each hand correction, beside the value that it corrects.
+
+    `effect` is the first that applies of 'unknown letter', 'unknown column', 'overridden' by a
+    later fix, 'no change' and 'applied'.
+    """
+    target = ["letter_id", "column_name"]
+    received = F.try_element_at(F.map_from_arrays(F.lit(list(SOURCE)), F.array(*SOURCE)), "column_name")
+    winners = latest_fixes(fixes).select(*target, F.col("fix_id").alias("winning_fix_id"))
+    fixed_letters = each_letter_once(letters, *SOURCE).join(fixes.select("letter_id").distinct(), "letter_id")
+    matched = join_lookup(fixes, fixed_letters.withColumn("exists", F.lit(True)), ["letter_id"], "left")
+    matched = matched.select(*fixes.columns, "exists", received.alias("old_value"))
+    effect = (
+        F.when(F.col("exists").isNull(), "unknown letter")
+        .when(F.col("winning_fix_id").isNull(), "unknown column")
+        .when(F.col("winning_fix_id") != F.col("fix_id"), "overridden")
+        .when(F.col("new_value").eqNullSafe(F.col("old_value")), "no change")
+        .otherwise("applied")
+    )
+    audited = join_lookup(matched, winners, target, "left")
+    return audited.select("fix_id", *target, "old_value", "new_value", effect.alias("effect"))

@@ -4,8 +4,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderkiln.functions.comparison import fingerprint
+from orderkiln.functions.comparison import fingerprint, names_where
 from orderkiln.functions.measures import money_total
+from orderkiln.operators import kpis
 from orderkiln.operators.components import components_by_shared_key
 from orderkiln.operators.lookup import join_lookup
 from orderkiln.schemas import TEXT
@@ -48,6 +49,25 @@ def dimension_spelling_variants(silver: DataFrame, dimensions: tuple[str, ...] =
     return variants.select("column_name", "spelling", "canonical_spelling", "total_orders", "total_revenue_usd")
 
 
+def canonical_totals(silver: DataFrame) -> DataFrame:
+    """The totals of the gold tables with spelling variants merged, ready for `gold_publish`.
+
+    Totals are additive, so it is they that are respelled and added up, not the orders.
+    """
+    respellings = dimension_spelling_variants(silver).select("column_name", "spelling", "canonical_spelling")
+    # A row of totals has a value in at most one of these columns.
+    totals = kpis.kpi_totals(silver).withColumns(
+        {
+            "column_name": names_where({name: F.col(name).isNotNull() for name in DIMENSIONS}),
+            "spelling": F.coalesce(*DIMENSIONS),
+        }
+    )
+    respelled = join_lookup(totals, respellings, ["column_name", "spelling"], "left").withColumns(
+        {name: F.when(F.col(name).isNotNull(), F.coalesce("canonical_spelling", name)) for name in DIMENSIONS}
+    )
+    return kpis.add_totals(respelled)
+
+
 def one_edit_keys(names: DataFrame) -> DataFrame:
     """Keys that two `name`s of a `brand` share exactly if they are at most one edit apart.
 

@@ -6,7 +6,8 @@ import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations_with_replacement
 
-from orderkiln.reports.spelling import dimension_spelling_variants, model_name_clusters
+from orderkiln.operators.kpis import kpi_totals
+from orderkiln.reports.spelling import canonical_totals, dimension_spelling_variants, model_name_clusters
 from orderkiln.schemas import SILVER
 from orderkiln.sources.dataset import read_silver
 from tests.support import connected_sets, frame, rows_of
@@ -47,6 +48,15 @@ def test_variants_equal_a_direct_grouping(spark, any_data):
     )
 
 
+def test_canonical_totals_equal_those_of_respelled_orders(spark, awkward_data):
+    silver = respelled = read_silver(spark, awkward_data)
+    variants = dimension_spelling_variants(silver).collect()
+    for name in {row.column_name for row in variants}:
+        mapping = {row.spelling: row.canonical_spelling for row in variants if row.column_name == name}
+        respelled = respelled.replace(mapping, subset=name)
+    assert rows_of(canonical_totals(silver)) == rows_of(kpi_totals(respelled)) != rows_of(kpi_totals(silver))
+
+
 def test_clusters_equal_those_from_all_pairs(spark, any_data):
     silver = read_silver(spark, any_data)
     assert rows_of(model_name_clusters(silver)) == expected_clusters(silver)

@@ -17,7 +17,8 @@ def test_query_matches_its_statement(spark, name, any_data):
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))
 def test_other_queries_accept_empty_tables(spark, name, empty_data):
-    assert QUERIES[name](spark, empty_data).collect() == []
+    overall_row = ("gold_overall_metrics", "1", None, None, 0, None, None)
+    assert QUERIES[name](spark, empty_data).collect() == ([overall_row] if name == "canonical_gold_kpis" else [])
 
 
 @pytest.mark.parametrize(
@@ -25,12 +26,14 @@ def test_other_queries_accept_empty_tables(spark, name, empty_data):
     [
         "csv_scan",
         "dead_letter_reprocess",
+        "delivery_drift",
         "duplicate_order_conflicts",
         "list_price_outliers",
         "model_abc_classes",
         "order_value_percentiles",
         "order_version_history",
         "parse_source_date",
+        "reject_fix_audit",
     ],
 )
 def test_the_plan_for_large_data_gives_the_same(spark, name, awkward_data, as_if_large):
