@@ -1,7 +1,7 @@
 """Matching a stream of dead letters with the stream of their corrections."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,9 @@ from orderkiln.streaming.runner import start
 
 FIX_EVENTS: Columns = {"letter_id": LONG, "fix_id": LONG, REASON: TEXT, "wait_seconds": LONG}
 
+_MICROS_PER_HOUR = 3_600_000_000
+_TWO_MILLENNIA = 2000 * 366 * 24 * _MICROS_PER_HOUR
+
 
 def fix_events(lake: Lake) -> ParquetTable:
     """The log of letters seen, which have no `fix_id`, and of their timely fixes."""
@@ -38,7 +41,7 @@ def match_fixes(
     letters = letters.select("letter_id", REASON, "rejected_at")
     waiting = (
         _thin_copies(letters)
-        .withColumn("rejected_at", as_instant(F.col("rejected_at")))
+        .withColumn("rejected_at", _event_time("rejected_at"))
         .withWatermark("rejected_at", disorder)
         .dropDuplicates(["letter_id", "rejected_at"])
         .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
@@ -47,14 +50,19 @@ def match_fixes(
         "fix_id",
         F.col("letter_id").alias("fixed_letter_id"),
         F.pmod(F.hash("fix_id"), F.lit(lanes)).alias("fix_lane"),
-        as_instant(F.col("fixed_at")).alias("fixed_at"),
+        _event_time("fixed_at").alias("fixed_at"),
     )
-    in_time = F.expr(
+    # Intervals follow the session's clock changes, so this bound has slack and the filter is exact.
+    nearby = F.expr(
         "letter_id = fixed_letter_id AND lane = fix_lane AND fixed_at >= rejected_at"
-        f" AND fixed_at <= rejected_at + INTERVAL {within_hours:d} HOURS"
+        f" AND fixed_at <= rejected_at + INTERVAL {within_hours + 24:d} HOURS"
+    )
+    matches = (
+        waiting.join(made.withWatermark("fixed_at", disorder), nearby)
+        .withColumn("wait_micros", F.unix_micros("fixed_at") - F.unix_micros("rejected_at"))
+        .where(F.col("wait_micros") <= within_hours * _MICROS_PER_HOUR)
+        .withColumn("wait_seconds", F.expr("wait_micros div 1000000"))
     )
-    wait = F.timestamp_diff("SECOND", "rejected_at", "fixed_at")
-    matches = waiting.join(made.withWatermark("fixed_at", disorder), in_time).withColumn("wait_seconds", wait)
     events = matches.select(*FIX_EVENTS).unionByName(letters.drop("rejected_at"), allowMissingColumns=True)
     writer = events.writeStream.format("parquet").option("path", fix_events(lake).path)
     return start(lake.spark, writer, lake.checkpoint("fix_events"), every)
@@ -70,6 +78,11 @@ def turnaround_report(lake: Lake) -> DataFrame:
     return events.where(F.col("fix_id").isNotNull()).unionByName(unfixed.drop("fixes"), allowMissingColumns=True)
 
 
+def _event_time(name: str) -> Column:
+    """A time moved by a constant, because a watermark starts at 1970 and drops all up to then."""
+    return F.timestamp_micros(F.unix_micros(as_instant(F.col(name))) + _TWO_MILLENNIA)
+
+
 def _thin_copies(rows: DataFrame) -> DataFrame:
     """Drop exact copies within each Arrow batch, as streaming deduplication has no partial step."""
 

@@ -152,13 +152,14 @@ def test_the_last_good_snapshot_stays(spark, lake, tmp_path):
     assert deliver("3.csv") == ([("1.csv", "replaced", 1, 0, None), refused, ("3.csv", "current", 0, 0, None)], 0)
 
 
-def test_fixes_match_although_their_stream_runs_far_ahead(spark, lake, tmp_path):
+@pytest.mark.parametrize("time", [EARLIER, datetime(1970, 1, 1)])
+def test_fixes_match_although_their_stream_runs_far_ahead(spark, lake, tmp_path, time):
     letters, fixes = Inbox(spark, tmp_path / "letters", NUMBERED_DEAD_LETTERS), Inbox(spark, tmp_path / "fixes", FIXES)
     start = partial(turnaround.match_fixes, letters.stream, fixes.stream, lake)
     tick, week = timedelta(microseconds=1), timedelta(days=7)
     waits = [-tick, timedelta(0), timedelta(seconds=1.9), week, week + tick, week * 50]
-    first, second = ({"letter_id": number, "rejection_reason": "why", "rejected_at": EARLIER} for number in (1, 2))
-    fixes.send(*[{"fix_id": place, "letter_id": 1, "fixed_at": EARLIER + wait} for place, wait in enumerate(waits)])
+    first, second = ({"letter_id": number, "rejection_reason": "why", "rejected_at": time} for number in (1, 2))
+    fixes.send(*[{"fix_id": place, "letter_id": 1, "fixed_at": time + wait} for place, wait in enumerate(waits)])
     start().awaitTermination()
     letters.send(first, first)
     run_twice(start, lake)
