@@ -6,23 +6,36 @@ import logging
 from argparse import Namespace
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderkiln.catalog import QUERIES
+from orderkiln.operators.coercion import null_missing
 from orderkiln.plans import database
 from orderkiln.plans.bronze import ingest_export, parse_and_quarantine
 from orderkiln.plans.gold import merge_and_refresh, republish
 from orderkiln.plans.medallion import STAGES, run_medallion
 from orderkiln.plans.silver import backfill_year
 from orderkiln.reports.inventory import stored_totals
+from orderkiln.schemas import FEED
 from orderkiln.session import build_session
 from orderkiln.sources.csv_files import read_export
 from orderkiln.sources.csv_lines import as_export
 from orderkiln.sources.jdbc import Database, JdbcTable
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.text_lines import read_lines
+from orderkiln.streaming import monitors, orders
 from orderkiln.streaming.arrival import watch_folder
+from orderkiln.streaming.runner import parquet_stream
+
+STREAM_JOBS = {
+    "route": orders.route_orders,
+    "gold": orders.maintain_gold,
+    "latest": orders.maintain_latest_orders,
+    "weekly": monitors.maintain_weekly_sales,
+    "alerts": monitors.maintain_fault_rates,
+}
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
@@ -32,7 +45,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
         warehouse = JdbcTable(spark, _configured(database.WAREHOUSE_SETTINGS), options.warehouse_table)
     finished = run_medallion(
         spark,
-        lambda: _records(spark, options),
+        partial(_records, spark, options) if options.source else None,
         options.target,
         options.run_id,
         options.at,
@@ -63,6 +76,12 @@ def watch(spark: SparkSession, options: Namespace) -> None:
     watch_folder(options.source, Lake(spark, options.target), options.every).awaitTermination()
 
 
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job on the Parquet files of raw orders that land in a folder."""
+    arriving = null_missing(parquet_stream(spark, options.source, FEED))
+    STREAM_JOBS[options.job](arriving, Lake(spark, options.target), options.every).awaitTermination()
+
+
 def status(spark: SparkSession, options: Namespace) -> None:
     """Show the rows and revenue of every table of a target."""
     stored_totals(Lake(spark, options.target)).show(truncate=False)
@@ -111,10 +130,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    source, target, export, numbered = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    source.add_argument("--source", required=True, help="a CSV file, a folder of them or a pattern")
+    source, target, export, numbered, polling = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source.add_argument("--source", required=True, help="a file, a folder or a pattern")
     target.add_argument("--target", required=True, help="the folder of the tables")
     numbered.add_argument("--run-id", required=True, type=int, help="higher than any before, or the same to retry")
+    polling.add_argument("--every", help="an interval such as '30 seconds'; without it, stop when done")
     export.add_argument(
         "--at", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="the time to stamp on rows"
     )
@@ -125,13 +145,15 @@ def _parser() -> argparse.ArgumentParser:
         help="values may hold line breaks; they never do, which is faster; or broken lines are quarantined",
     )
 
-    load = command(run, source, target, numbered, export)
+    load = command(run, target, numbered, export)
+    load.add_argument("--source", help="CSV files; without it, start from the bronze that `watch` has loaded")
     load.add_argument("--strict", action="store_true", help="fail on a bad file or a null KPI key")
     load.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], metavar="STAGE", help="one of %(choices)s")
     load.add_argument("--warehouse-table", help="copy silver to this table of the warehouse database")
     command(merge, source, target, numbered, export)
     command(backfill, source, target, export).add_argument("--year", required=True, type=int)
-    command(watch, source, target).add_argument("--every", help="such as '30 seconds'; without it, stop when done")
+    command(watch, source, target, polling)
+    command(stream, source, target, polling).add_argument("job", choices=STREAM_JOBS)
     command(status, target)
 
     kpis = command(database_kpis)

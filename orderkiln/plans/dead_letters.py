@@ -36,6 +36,7 @@ def reprocess_dead_letters(letters: DataFrame, fixes: DataFrame, lake: Lake, run
     Letters that are still invalid become dead letters of this run, with their new reason. Stored
     orders are never changed, and a second run finds the recovered ones in silver already.
     """
+    lake.claim("dead_letters", "silver")
     triaged = materialize(triage_fixed_letters(letters, fixes, lake.silver.read()))
     dead_letter_append(split_tagged(triaged, at).rejected, lake, run_id)
     lake.silver.append(silver_rows(triaged.where(F.col("outcome") == RECOVERED), at))

@@ -15,6 +15,7 @@ from orderkiln.operators import kpis
 from orderkiln.operators.constraints import KeyViolationError
 from orderkiln.plans.silver import merge_bronze
 from orderkiln.session import run_together
+from orderkiln.sources import files
 from orderkiln.sources.gold_layer import GoldLayer
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.releases import Release
@@ -24,11 +25,17 @@ from orderkiln.sources.scratch import materialize
 class Publication:
     """The steps of the next publication, for jobs that stop and resume between them."""
 
-    def __init__(self, gold: GoldLayer):
+    def __init__(self, gold: GoldLayer, batch_id: int | None = None):
+        """`batch_id` is the last batch or run that the tables will include, if that changes."""
+        live = gold.live()
         self._gold = gold
-        self._live = gold.live()
-        self.number = self._live.number + 1
-        self.folder = gold.publication(self.number)
+        self._release = Release(live.number + 1, live.batch_id if batch_id is None else batch_id)
+        self.folder = gold.publication(self._release.number)
+        self._label = f"{self.folder.path}/release.json"
+
+    def is_begun(self) -> bool:
+        """Whether what the folder holds was written for this publication and no other."""
+        return files.read_note(self._gold.spark, self._label) == self._release._asdict()
 
     def prepare(self, totals: DataFrame, refuse_null_keys: bool = False) -> int:
         """Store the totals, check the keys of all five tables, and return the groups held back.
@@ -36,6 +43,7 @@ class Publication:
         Grouping makes keys unique, so only a null can break one. Such groups go to a side table,
         or with `refuse_null_keys` raise `KeyViolationError`.
         """
+        files.write_note(self._gold.spark, self._label, self._release._asdict())
         self.folder.totals.replace(totals)
         held_back = self.folder.held_back.replace(kpis.null_key_groups(self.folder.totals.read()))
         if held_back and refuse_null_keys:
@@ -50,24 +58,25 @@ class Publication:
         }
         return run_together(self._gold.spark, writes)
 
-    def go_live(self, batch_id: int | None = None) -> None:
-        """Switch readers to the written tables, which include all batches up to `batch_id`."""
-        self._gold.switch_to(Release(self.number, self._live.batch_id if batch_id is None else batch_id))
+    def go_live(self) -> None:
+        """Switch readers to the written tables."""
+        self._gold.switch_to(self._release)
 
 
 def gold_publish(
     totals: DataFrame, gold: GoldLayer, refuse_null_keys: bool = False, batch_id: int | None = None
 ) -> dict[str, int]:
     """Replace all five tables and return the rows of each. After any failure, none is replaced."""
-    publication = Publication(gold)
+    publication = Publication(gold, batch_id)
     publication.prepare(totals, refuse_null_keys)
     written = publication.write()
-    publication.go_live(batch_id)
+    publication.go_live()
     return written
 
 
 def republish(lake: Lake) -> dict[str, int]:
     """Publish gold from all of the lake's silver, as is due after a backfill or a recovery."""
+    lake.claim("gold")
     return gold_publish(kpis.kpi_totals(lake.silver.read()), lake.gold)
 
 
@@ -100,6 +109,7 @@ def merge_and_refresh(bronze: DataFrame, lake: Lake, run_id: int, at: datetime)
 
     A run that gold includes already does nothing.
     """
+    lake.claim("gold")
     if run_id > lake.gold.live().batch_id:
         changes = merge_bronze(bronze, lake, run_id, at)
         advance_gold(kpis.kpi_totals(changes, sign="sign"), lake.gold, run_id)

@@ -33,7 +33,7 @@ class RunLog:
         self._wanted = STAGES[: STAGES.index(last_stage) + 1]
         self._note = files.read_note(self._spark, self._path)
         if not self._note or self._note["run_id"] != run_id:
-            self._note = {"run_id": run_id, "publication": None, "finished": {}}
+            self._note = {"run_id": run_id, "finished": {}}
             self.record({})
 
     @property
@@ -50,16 +50,15 @@ class RunLog:
         self.finished.update(rows_by_stage)
         files.write_note(self._spark, self._path, self._note)
 
-    def aim_at(self, publication: int) -> None:
-        """Forget gold stages that were written for another publication than this one."""
-        if self._note["publication"] != publication:
-            kept = {stage: rows for stage, rows in self.finished.items() if stage not in _GOLD_STAGES}
-            self._note.update(publication=publication, finished=kept)
+    def forget(self, *stages: str) -> None:
+        """Make stages due again."""
+        self._note["finished"] = {stage: rows for stage, rows in self.finished.items() if stage not in stages}
+        self.record({})
 
 
 def run_medallion(
     spark: SparkSession,
-    source: str | Callable[[], DataFrame],
+    source: str | Callable[[], DataFrame] | None,
     target: str,
     run_id: int,
     at: datetime,
@@ -70,18 +69,20 @@ def run_medallion(
 ) -> dict[str, int]:
     """Load an export into the tables under `target`; return the rows of each finished stage.
 
-    `source` is where the CSV files are, or a function that reads them in another way. Bronze,
-    silver, the warehouse copy and gold are replaced, and the rejects join the dead letters under
-    `run_id`. Called again with the same `run_id`, the load goes on at its first unfinished stage.
+    `source` is where the CSV files are, a function that reads them in another way, or None to
+    start from bronze as it is. Bronze, silver, the warehouse copy and gold are replaced, and the
+    rejects join the dead letters under `run_id`. Called again with the same `run_id`, the load
+    goes on at its first unfinished stage.
 
     By default a bad file is left out and a KPI group with a null key is held back. With `strict`,
     bronze is typed and either of these stops the run before the layer is replaced. `warehouse`
     sends the copy to a database, and `stop_after` names the last of `STAGES` to run.
     """
     lake = Lake(spark, target)
+    lake.claim("dead_letters", "silver", "gold")
     run = RunLog(lake, run_id, stop_after)
 
-    if run.is_due("bronze"):
+    if source is not None and run.is_due("bronze"):
         records = read_export(spark, source) if isinstance(source, str) else source()
         run.record({"bronze": ingest_export(records, lake, at, typed=strict, all_or_nothing=strict)})
 
@@ -98,13 +99,14 @@ def run_medallion(
         run.record({"warehouse": warehouse_copy(lake.silver.read_as_stored(), warehouse or lake.warehouse)})
 
     if run.is_due(*_GOLD_STAGES):
-        publication = Publication(lake.gold)
-        run.aim_at(publication.number)
+        publication = Publication(lake.gold, run_id)
+        if not publication.is_begun():
+            run.forget(*_GOLD_STAGES)
         if run.is_due("gold_key_check"):
             run.record({"gold_key_check": publication.prepare(kpis.kpi_totals(lake.silver.read()), strict)})
         run.record(publication.write(table for table in kpis.GOLD_TABLES if run.is_due(table.name)))
         if run.is_due("gold_switch"):
-            publication.go_live(run_id)
+            publication.go_live()
             run.record({"gold_switch": 0})
 
     return run.finished

@@ -37,6 +37,7 @@ def silver_load(orders: DataFrame, silver: SilverLayer) -> int:
 
 def clean_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> RowCounts:
     """Send bronze's bad rows to the dead letters and replace silver with the enriched rest."""
+    lake.claim("dead_letters", "silver")
     with staged(tag_orders(bronze)) as tagged:
         valid, rejected = split_tagged(tagged, at)
         rejected_rows = dead_letter_append(rejected, lake, run_id)
@@ -53,6 +54,7 @@ def merge_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> Da
     again, so it returns the same changes even if silver has them already. Only years with a
     changed order are rewritten.
     """
+    lake.claim("dead_letters", "silver")
     change_log = lake.silver_changes.partition("run_id", run_id)
     if not change_log.is_complete():
         with staged(tag_orders(bronze)) as tagged:

@@ -21,9 +21,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_files(spark: SparkSession, source: str) -> list[str]:
-    """The data files that Spark finds at a file, folder or pattern."""
-    found = spark.read.text(source, recursiveFileLookup=True).inputFiles()
-    return sorted(unquote(uri) for uri in found)
+    """The data files at a file, folder or pattern. None is an error, not an empty export."""
+    if found := spark.read.text(source, recursiveFileLookup=True).inputFiles():
+        return sorted(unquote(uri) for uri in found)
+    raise FileNotFoundError(f"there are no files at {source}")
 
 
 def literal_path(path: str) -> str:

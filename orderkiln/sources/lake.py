@@ -3,12 +3,15 @@
 from pyspark.sql import SparkSession
 
 from orderkiln import schemas
+from orderkiln.sources import files
 from orderkiln.sources.csv_lines import QUARANTINE
 from orderkiln.sources.gold_layer import GoldLayer
 from orderkiln.sources.parquet import ParquetTable
 from orderkiln.sources.scratch import new_folder
 from orderkiln.sources.silver_layer import SilverLayer
 
+BATCH_JOBS = "batch jobs"
+
 
 class Lake:
     """The tables of one target, each in a sub-folder of the root.
@@ -40,6 +43,20 @@ class Lake:
         """The Parquet table of that name."""
         return ParquetTable(self.spark, f"{self.root}/{name}", columns, partition_by)
 
-    def checkpoint(self, job: str) -> str:
-        """The checkpoint folder of a streaming job that writes to this target."""
-        return f"{self.root}/checkpoints/{job}"
+    def claim(self, *tables: str, writer: str = BATCH_JOBS) -> None:
+        """Reserve tables for one kind of writer, or raise if another has them.
+
+        Batch runs and each stream number their work independently, so two of them on one table
+        would replace each other's partitions.
+        """
+        for table in tables:
+            path = f"{self.root}/writers/{table}.json"
+            if (note := files.read_note(self.spark, path)) is None:
+                files.write_note(self.spark, path, {"writer": writer})
+            elif note["writer"] != writer:
+                raise ValueError(f"{table} of {self.root} is written by {note['writer']}; use another target")
+
+    def checkpoint(self, stream: str, *tables: str) -> str:
+        """The checkpoint folder of a streaming job, which claims the shared tables that it writes."""
+        self.claim(*tables, writer=f"the {stream} stream")
+        return f"{self.root}/checkpoints/{stream}"

@@ -38,7 +38,7 @@ def watch_folder(
 
     listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
     arrivals = listing.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH).select("path")
-    return start_batches(arrivals, load, lake.checkpoint("arrival"), every)
+    return start_batches(arrivals, load, lake.checkpoint("arrival", "bronze"), every)
 
 
 def arrival_report(lake: Lake) -> DataFrame:

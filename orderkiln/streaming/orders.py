@@ -37,7 +37,7 @@ def route_orders(orders: DataFrame, lake: Lake, every: str | None = None, at: da
             dead_letter_append(rejected, lake, batch_id)
             lake.silver.batch(batch_id).replace(silver_rows(valid, now, keep=lake.trace))
 
-    return start_tagged(orders, route, lake.checkpoint("routing"), every)
+    return start_tagged(orders, route, lake.checkpoint("routing", "dead_letters", "silver"), every)
 
 
 def routing_report(lake: Lake) -> DataFrame:
@@ -56,7 +56,7 @@ def maintain_gold(orders: DataFrame, lake: Lake, every: str | None = None) -> St
     def refresh(tagged: DataFrame, batch_id: int) -> None:
         advance_gold(kpi_totals(enrich(tagged.where(F.col(REASON).isNull()))), lake.gold, batch_id)
 
-    return start_tagged(orders, refresh, lake.checkpoint("gold"), every)
+    return start_tagged(orders, refresh, lake.checkpoint("kpi", "gold"), every)
 
 
 def latest_orders(lake: Lake) -> MergedTable:
@@ -84,4 +84,4 @@ def maintain_latest_orders(
             copies = enrich(sound).selectExpr("order_id", *_LATEST_COPY, "1L AS sound_copies")
             latest_orders(lake).merge(copies, batch_id)
 
-    return start_batches(tag_rejected(orders), upsert, lake.checkpoint("latest_orders"), every)
+    return start_batches(tag_rejected(orders), upsert, lake.checkpoint("latest_orders", "dead_letters"), every)

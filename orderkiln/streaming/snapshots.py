@@ -61,7 +61,7 @@ def follow_snapshots(
                 bronze_load(coerce_date(accepted.where(is_newest)), lake.bronze, now)
                 silver_load(silver_rows(valid.where(is_newest), now, keep=lake.trace), lake.silver)
 
-    return start_batches(lines, apply, lake.checkpoint("snapshots"), every)
+    return start_batches(lines, apply, lake.checkpoint("snapshots", "bronze", "dead_letters", "silver"), every)
 
 
 def snapshot_report(lake: Lake) -> DataFrame:

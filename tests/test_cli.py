@@ -7,7 +7,7 @@ import pytest
 from orderkiln.cli import main
 from orderkiln.operators import kpis
 from orderkiln.sources.jdbc import Database, JdbcTable
-from tests.orders import export_file
+from tests.orders import export_file, feed, order
 from tests.support import rows_of
 
 
@@ -38,11 +38,25 @@ def test_silver_and_gold_can_live_in_databases(spark, lake, tmp_path, monkeypatc
     assert rows_of(JdbcTable(spark, derby, f"analytics.{kpis.BRAND.name}").read()) == [("Nova", 30, 3, 1, None)]
 
 
-def test_watch_loads_what_is_there_and_stops(lake, tmp_path):
-    export_file(tmp_path / "drop" / "export.csv", "A,1/1/2021")
+def test_a_run_can_start_from_watched_files_but_not_replace_them(lake, tmp_path):
+    source = export_file(tmp_path / "drop" / "export.csv", "A,1/1/2021,Nova,10,0,3")
     main(["watch", "--source", str(tmp_path / "drop"), "--target", lake.root])
     main(["status", "--target", lake.root])
-    assert lake.bronze.read().count() == 1
+    main(["run", "--target", lake.root, "--run-id", "1"])
+    assert rows_of(lake.gold.read()[kpis.BRAND]) == [("Nova", 30, 3, 1, None)]
+    with pytest.raises(ValueError, match="written by the arrival stream"):
+        main(["run", "--source", source, "--target", lake.root, "--run-id", "2"])
+
+
+def test_streams_share_a_target_unless_they_write_the_same_table(spark, lake, tmp_path):
+    feed(spark, order("A"), order("B", brand="N/A")).write.parquet(str(tmp_path / "orders"))
+    places = ["--source", str(tmp_path / "orders"), "--target", lake.root]
+    main(["stream", "route", *places])
+    main(["stream", "gold", *places])
+    with pytest.raises(ValueError, match="written by the routing stream"):
+        main(["stream", "latest", *places])
+    assert rows_of(lake.silver.read(), "order_id") == [("A",)]
+    assert rows_of(lake.gold.read()[kpis.BRAND]) == [("Alpha", 100, 1, 1, 4)]
 
 
 def test_a_query_writes_its_whole_result(spark, small_data, tmp_path):

@@ -8,7 +8,7 @@ from orderkiln.operators import kpis
 from orderkiln.operators.constraints import KeyViolationError
 from orderkiln.plans import medallion
 from orderkiln.plans.bronze import RefusedExportError
-from orderkiln.plans.gold import gold_publish
+from orderkiln.plans.gold import publish_and_report
 from orderkiln.plans.medallion import STAGES, run_medallion
 from orderkiln.reports.inventory import stored_slices, stored_totals
 from tests.orders import EDGE_EXPORT, NOW, data_files, export_file, order, silver
@@ -76,6 +76,12 @@ def test_an_export_without_records_gives_empty_tables_and_the_overall_row(spark,
     assert [name for name, rows, _ in rows_of(stored_totals(lake)) if rows] == [kpis.OVERALL.name]
 
 
+def test_a_folder_without_files_is_not_taken_for_an_empty_export(spark, lake, tmp_path):
+    (tmp_path / "drop").mkdir()
+    with pytest.raises(FileNotFoundError):
+        run_medallion(spark, str(tmp_path / "drop"), lake.root, 1, NOW)
+
+
 def test_a_new_export_replaces_all_but_the_dead_letters(spark, lake, edge_file, tmp_path):
     run_medallion(spark, edge_file, lake.root, 1, NOW)
     export_file(tmp_path / "new" / "good.csv", SOUND_RECORD, SOUND_RECORD)
@@ -118,9 +124,10 @@ def test_a_crashed_run_resumes_without_repeating_or_doubling(spark, lake, edge_f
     assert data_files(lake.root) == finished
 
 
-def test_gold_comes_from_one_run_even_if_another_publication_came_between(spark, lake, edge_file):
+@pytest.mark.parametrize("refused", [False, True])
+def test_gold_comes_from_one_run_even_if_another_publication_came_between(spark, lake, edge_file, refused):
     run_medallion(spark, edge_file, lake.root, 1, NOW, stop_after=kpis.MONTHLY.name)
-    gold_publish(kpis.kpi_totals(silver(spark, order("Z"))), lake.gold)
+    publish_and_report(silver(spark, order("Z", country=None)), lake.gold, refuse_null_keys=refused)
     run_medallion(spark, edge_file, lake.root, 1, NOW)
     orders = lake.gold.read_stacked().groupBy("gold_table").sum(kpis.ORDERS)
     assert [total for _, total in rows_of(orders)] == [7] * 5
