@@ -18,8 +18,8 @@ from orderkiln.plans.gold import merge_and_refresh, republish
 from orderkiln.plans.medallion import STAGES, run_medallion
 from orderkiln.plans.silver import backfill_year
 from orderkiln.reports.inventory import stored_totals
+from orderkiln.runtime.session import build_session
 from orderkiln.schemas import FEED
-from orderkiln.session import build_session
 from orderkiln.sources.csv_files import read_export
 from orderkiln.sources.csv_lines import as_export
 from orderkiln.sources.jdbc import Database, JdbcTable

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderkiln.functions.dates import month_number
 from orderkiln.functions.measures import ratio
-from orderkiln.sources.scratch import materialize
+from orderkiln.runtime.scratch import materialize
 
 
 def brand_orders_forecast(silver: DataFrame, year: int, min_months: int = 24, history_years: int = 5) -> DataFrame:

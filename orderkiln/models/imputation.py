@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderkiln.operators.lookup import join_lookup
-from orderkiln.sources.scratch import materialize
+from orderkiln.runtime.scratch import materialize
 
 ONLINE, RETAIL = "Online", "Retail Store"
 RATING_ATTRIBUTES = ("brand", "category", "sales_channel", "customer_income_level")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from orderkiln.functions.measures import ratio, sum_or_zero
 from orderkiln.operators.lookup import join_lookup
+from orderkiln.runtime.scratch import Sized, materialize_sized
 from orderkiln.schemas import PERCENT
-from orderkiln.sources.scratch import Sized, materialize_sized
 
 MODEL = ["brand", "model_name"]
 OFFER = [*MODEL, "sales_channel", "country"]

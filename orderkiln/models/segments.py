@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderkiln.functions.measures import exact_mean
-from orderkiln.session import run_together
-from orderkiln.sources.scratch import materialize
+from orderkiln.runtime.scratch import materialize
+from orderkiln.runtime.session import run_together
 
 TRAITS = ["mean_price", "mean_discount", "online_share"]
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderkiln.operators.lookup import join_lookup
-from orderkiln.sources.scratch import Sized, materialize, materialize_sized
+from orderkiln.runtime.scratch import Sized, materialize, materialize_sized
 
 
 def components_by_shared_key(memberships: DataFrame) -> DataFrame:

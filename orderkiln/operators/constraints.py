@@ -11,8 +11,8 @@ from pyspark.sql.types import DataType, NumericType, VarcharType
 
 from orderkiln.functions.parsing import is_number
 from orderkiln.operators.coercion import typed_value
+from orderkiln.runtime.scratch import materialize
 from orderkiln.schemas import SOURCE, TEXT, Columns
-from orderkiln.sources.scratch import materialize
 
 PROBLEMS = "problems"
 

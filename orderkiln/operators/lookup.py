@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderkiln.session import byte_setting
-from orderkiln.sources.scratch import Sized, materialize_sized
+from orderkiln.runtime.scratch import Sized, materialize_sized
+from orderkiln.runtime.session import byte_setting
 
 # A key is hot if it has at least one row in this many, so there are never more hot keys than this.
 MAX_HOT_KEYS = 10_000

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderkiln.sources.scratch import materialize
+from orderkiln.runtime.scratch import materialize
 
 _SLICE = "_slice"
 _WHOLE = "_whole"

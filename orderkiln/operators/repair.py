@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from orderkiln.operators.coercion import as_source_text, null_missing
 from orderkiln.operators.lookup import join_lookup
 from orderkiln.operators.validation import REASON, tag_rejected
+from orderkiln.runtime.scratch import materialize
 from orderkiln.schemas import SOURCE
-from orderkiln.sources.scratch import materialize
 
 RECOVERED = "recovered"
 

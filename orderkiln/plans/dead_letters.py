@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from orderkiln.operators.enrichment import silver_rows
 from orderkiln.operators.repair import RECOVERED, dead_letter_projection, triage_fixed_letters
 from orderkiln.operators.validation import split_tagged
+from orderkiln.runtime.scratch import materialize
 from orderkiln.sources.lake import Lake
-from orderkiln.sources.scratch import materialize
 
 
 def import_dead_letters(history: DataFrame, lake: Lake) -> int:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from orderkiln.operators import kpis
 from orderkiln.operators.constraints import KeyViolationError
 from orderkiln.plans.silver import merge_bronze
-from orderkiln.session import run_together
-from orderkiln.sources import files
+from orderkiln.runtime import files
+from orderkiln.runtime.scratch import materialize
+from orderkiln.runtime.session import run_together
 from orderkiln.sources.gold_layer import GoldLayer
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.releases import Release
-from orderkiln.sources.scratch import materialize
 
 
 class Publication:

@@ -12,11 +12,11 @@ from orderkiln.plans.bronze import ingest_export
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import Publication
 from orderkiln.plans.silver import silver_load, warehouse_copy
-from orderkiln.sources import files
+from orderkiln.runtime import files
+from orderkiln.runtime.scratch import staged
 from orderkiln.sources.csv_files import read_export
 from orderkiln.sources.jdbc import JdbcTable
 from orderkiln.sources.lake import Lake
-from orderkiln.sources.scratch import staged
 
 _GOLD_STAGES = ("gold_key_check", *(table.name for table in kpis.GOLD_TABLES), "gold_switch")
 STAGES = ("bronze", "dead_letters", "silver", "warehouse", *_GOLD_STAGES)

@@ -14,11 +14,11 @@ from orderkiln.operators.changes import version_history
 from orderkiln.operators.repair import RECOVERED, compact_letters
 from orderkiln.operators.validation import REASON
 from orderkiln.plans import bronze, dead_letters, gold, silver
+from orderkiln.runtime.scratch import staged
 from orderkiln.schemas import TOTAL_MONEY
 from orderkiln.sources import csv_lines
 from orderkiln.sources.dataset import RUN_TIME, read_feed, read_silver, read_table
 from orderkiln.sources.lake import Lake
-from orderkiln.sources.scratch import staged
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from orderkiln.operators.constraints import require_key
 from orderkiln.operators.enrichment import silver_rows
 from orderkiln.operators.validation import split_tagged, tag_orders, valid_rows
 from orderkiln.plans.dead_letters import dead_letter_append
+from orderkiln.runtime.scratch import materialize, staged
 from orderkiln.sources.jdbc import JdbcTable
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.parquet import ParquetTable
-from orderkiln.sources.scratch import materialize, staged
 from orderkiln.sources.silver_layer import SilverLayer, years_of
 
 log = logging.getLogger(__name__)

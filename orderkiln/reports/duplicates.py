@@ -12,8 +12,8 @@ from orderkiln.operators.enrichment import enrich
 from orderkiln.operators.lookup import join_lookup
 from orderkiln.operators.rules import ROW_RULES
 from orderkiln.operators.validation import first_broken, reason_of
+from orderkiln.runtime.scratch import materialize_sized
 from orderkiln.schemas import ORDER_DETAILS, PLACEHOLDER_ORDER_ID, SOURCE
-from orderkiln.sources.scratch import materialize_sized
 
 
 def duplicate_order_conflicts(feed: DataFrame) -> DataFrame:

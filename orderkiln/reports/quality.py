@@ -15,8 +15,8 @@ from orderkiln.operators.enrichment import enrich
 from orderkiln.operators.lookup import join_lookup
 from orderkiln.operators.rules import ROW_RULES
 from orderkiln.operators.validation import first_broken, valid_rows
+from orderkiln.runtime.scratch import Sized, materialize, materialize_sized
 from orderkiln.schemas import DOCUMENTED_RANGES, DOCUMENTED_VALUES, SOURCE, TOTAL_MONEY
-from orderkiln.sources.scratch import Sized, materialize, materialize_sized
 
 HOTSPOT_DIMENSIONS = ("file_name", "country", "sales_channel", "payment_method", "category")
 DRIFT_COLUMNS = ("brand", "country", *DOCUMENTED_VALUES)

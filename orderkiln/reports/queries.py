@@ -16,10 +16,10 @@ from orderkiln.reports import (
     spelling,
     trends,
 )
+from orderkiln.runtime.scratch import materialize
 from orderkiln.sources.csv_lines import parse_lines
 from orderkiln.sources.dataset import RUN_TIME, read_feed, read_silver, read_table
 from orderkiln.sources.lake import Lake
-from orderkiln.sources.scratch import materialize
 
 
 def monthly_brand_growth(spark: SparkSession, data_dir: str) -> DataFrame:

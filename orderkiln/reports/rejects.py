@@ -8,8 +8,8 @@ from orderkiln.operators.lookup import join_lookup
 from orderkiln.operators.ranking import top_rows
 from orderkiln.operators.repair import each_letter_once, latest_fixes
 from orderkiln.operators.validation import REASON
+from orderkiln.runtime.scratch import materialize
 from orderkiln.schemas import DATE, MONEY, SOURCE
-from orderkiln.sources.scratch import materialize
 
 
 def reason_trend(letters: DataFrame) -> DataFrame:

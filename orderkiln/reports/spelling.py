@@ -9,8 +9,8 @@ from orderkiln.functions.measures import money_total
 from orderkiln.operators import kpis
 from orderkiln.operators.components import components_by_shared_key
 from orderkiln.operators.lookup import join_lookup
+from orderkiln.runtime.scratch import materialize
 from orderkiln.schemas import TEXT
-from orderkiln.sources.scratch import materialize
 
 DIMENSIONS = ("brand", "country", "sales_channel")
 

@@ -7,8 +7,8 @@ from orderkiln.functions.dates import month_number
 from orderkiln.functions.measures import money_total, ratio
 from orderkiln.operators.enrichment import enrich
 from orderkiln.operators.validation import valid_rows
+from orderkiln.runtime.scratch import materialize
 from orderkiln.schemas import DATE, TOTAL_MONEY
-from orderkiln.sources.scratch import materialize
 
 
 def monthly_brand_growth(silver: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType
 
-from orderkiln.sources.files import locate
+from orderkiln.runtime.files import locate
 
 _SLOT_BYTES = 16
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from orderkiln.operators.coercion import null_missing
 from orderkiln.operators.lookup import join_lookup
+from orderkiln.runtime import files
+from orderkiln.runtime.session import byte_setting
 from orderkiln.schemas import EXPORT, TEXT
-from orderkiln.session import byte_setting
-from orderkiln.sources import files
 from orderkiln.sources.csv_lines import without_return
 from orderkiln.sources.csv_records import join_continued_lines
 from orderkiln.sources.parquet import no_rows

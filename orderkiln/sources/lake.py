@@ -3,11 +3,11 @@
 from pyspark.sql import SparkSession
 
 from orderkiln import schemas
-from orderkiln.sources import files
+from orderkiln.runtime import files
+from orderkiln.runtime.scratch import new_folder
 from orderkiln.sources.csv_lines import QUARANTINE
 from orderkiln.sources.gold_layer import GoldLayer
 from orderkiln.sources.parquet import ParquetTable
-from orderkiln.sources.scratch import new_folder
 from orderkiln.sources.silver_layer import SilverLayer
 
 BATCH_JOBS = "batch jobs"

@@ -6,8 +6,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderkiln.runtime import files
 from orderkiln.schemas import Columns, struct_of
-from orderkiln.sources import files
 
 log = logging.getLogger(__name__)
 

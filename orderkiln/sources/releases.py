@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from orderkiln.sources import files
+from orderkiln.runtime import files
 
 NO_BATCH = -1
 _SIDES = ("green", "blue")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from orderkiln.operators.lookup import join_lookup
 from orderkiln.operators.ordered import OrderedGroups, running_total
+from orderkiln.runtime import files
+from orderkiln.runtime.scratch import materialize
 from orderkiln.schemas import LINES
-from orderkiln.sources import files
-from orderkiln.sources.scratch import materialize
 
 PATH = "_path"
 SPLIT = (PATH, "_offset")

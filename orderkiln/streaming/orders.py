@@ -15,10 +15,10 @@ from orderkiln.operators.kpis import kpi_totals
 from orderkiln.operators.validation import REASON, split_tagged, tag_rejected
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import advance_gold
+from orderkiln.runtime.scratch import staged
 from orderkiln.schemas import LONG, SOURCE, TEXT, UTC_TIME, Columns
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.releases import Releases
-from orderkiln.sources.scratch import staged
 from orderkiln.streaming.merged_table import MergedTable
 from orderkiln.streaming.runner import batch_time, start_batches
 from orderkiln.streaming.tagging import start_tagged

@@ -6,9 +6,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderkiln.runtime.scratch import is_local
+from orderkiln.runtime.session import session_settings
 from orderkiln.schemas import Columns, struct_of
-from orderkiln.session import session_settings
-from orderkiln.sources.scratch import is_local
 
 BatchHandler = Callable[[DataFrame, int], None]
 

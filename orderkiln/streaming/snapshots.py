@@ -17,11 +17,11 @@ from orderkiln.operators.validation import split_tagged, tag_orders
 from orderkiln.plans.bronze import bronze_load
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.silver import silver_load
+from orderkiln.runtime.scratch import staged
 from orderkiln.schemas import LONG, TEXT, TOTAL_MONEY, UTC_TIME, Columns
 from orderkiln.sources.csv_lines import as_export, parse_lines, quarantined_lines
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.parquet import ParquetTable
-from orderkiln.sources.scratch import staged
 from orderkiln.streaming.runner import batch_time, start_batches
 
 SNAPSHOT_LOG: Columns = {"file_name": TEXT, "arrived_at": UTC_TIME, "status": TEXT, "batch_id": LONG}

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderkiln.operators.dedup import mark_all_but
 from orderkiln.operators.rules import ORDER_RULES
 from orderkiln.operators.validation import tag_rejected
-from orderkiln.sources.scratch import staged
+from orderkiln.runtime.scratch import staged
 from orderkiln.streaming.runner import BatchHandler, start_batches
 
 _SEEN = "_rows_so_far"

@@ -30,7 +30,7 @@ def match_fixes(
     every: str | None = None,
     within_hours: int = 168,
     disorder: str = "1 day",
-    lanes: int = 8,
+    lanes: int = 4,
 ) -> StreamingQuery:
     """Log every letter, and every fix made from its rejection to `within_hours` later.
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from orderkiln.session import build_session, session_settings
+from orderkiln.runtime.session import build_session, session_settings
 from orderkiln.sources.lake import Lake
 from tests.awkward_tables import Tables, write_tables
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderkiln.plans.bronze import parse_and_quarantine
+from orderkiln.runtime.session import session_settings
 from orderkiln.schemas import EXPORT, TEXT
-from orderkiln.session import session_settings
 from orderkiln.sources.csv_files import read_export, write_export
 from orderkiln.sources.csv_lines import as_export, split_fields
 from orderkiln.sources.dataset import read_feed, read_table

@@ -13,9 +13,9 @@ from orderkiln.operators.components import components_by_shared_key
 from orderkiln.operators.dedup import mark_repeats
 from orderkiln.operators.lookup import join_lookup
 from orderkiln.operators.ordered import OrderedGroups, following, group_total, previous, running_total
+from orderkiln.runtime.scratch import materialize, shared_folder, staged
+from orderkiln.runtime.session import byte_setting, session_settings
 from orderkiln.schemas import LONG
-from orderkiln.session import byte_setting, session_settings
-from orderkiln.sources.scratch import materialize, shared_folder, staged
 from tests.support import connected_sets, frame, physical_plan, rows_of
 
 

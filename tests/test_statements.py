@@ -3,7 +3,7 @@
 import pytest
 
 from orderkiln.catalog import QUERIES
-from orderkiln.session import session_settings
+from orderkiln.runtime.session import session_settings
 from orderkiln.sql_statements import statement_of
 from tests.support import assert_matches_statement
 

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderkiln.operators import kpis
+from orderkiln.runtime.session import session_settings
 from orderkiln.schemas import FEED, FIXES, LINES, LONG, NUMBERED_DEAD_LETTERS, TEXT
-from orderkiln.session import session_settings
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.releases import Releases
 from orderkiln.streaming import arrival, monitors, orders, snapshots, turnaround
