@@ -1,5 +1,8 @@
 """Finding spellings that split one brand, country, channel or model into several KPI groups."""
 
+from hashlib import blake2b
+from itertools import accumulate
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,13 +76,20 @@ def one_edit_keys(names: DataFrame) -> DataFrame:
 
     A key is the text before and after one hole, which stands either for a character or for the
     gap between two. Sharing it means a substitution or an insertion at the hole, so no pairs are
-    formed and none need checking.
+    formed and none need checking. Both texts are given as running digests, which keeps the work
+    for a name proportional to its length.
     """
-    name = F.col("name")
-    before = F.left(name, F.expr("hole div 2"))
-    after = F.substr(name, F.expr("(hole + 1) div 2 + 1"))
-    holes = names.withColumn("hole", F.explode(F.sequence(F.lit(0), 2 * F.length(name))))
-    return holes.select("node", fingerprint("brand", before, after).alias("key"))
+
+    @F.udf("array<binary>", useArrow=True)
+    def keys(brand, name):
+        def extend(digest, text):
+            return blake2b(digest + text.encode(), digest_size=16).digest()
+
+        before = list(accumulate(name, extend, initial=extend(b"", brand)))
+        after = list(accumulate(reversed(name), extend, initial=b""))[::-1]
+        return [start + end for skipped in (0, 1) for start, end in zip(before, after[skipped:])]
+
+    return names.select("node", F.explode(keys("brand", "name")).alias("key"))
 
 
 def model_name_clusters(silver: DataFrame) -> DataFrame:

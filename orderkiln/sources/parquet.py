@@ -72,7 +72,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         if self.columns is not None:
-            rows = rows.to(struct_of(self.columns))
+            rows = rows.selectExpr(*self.columns).to(struct_of(self.columns))
         rows, count = counted(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

@@ -10,7 +10,7 @@ from orderkiln.operators.screening import screen_dates
 from orderkiln.plans.bronze import bronze_load
 from orderkiln.sources.csv_files import read_export_files
 from orderkiln.sources.lake import Lake
-from orderkiln.streaming.runner import batch_time, start_batches
+from orderkiln.streaming.runner import EVERY_FILE, batch_time, start_batches
 
 FILES_PER_BATCH = 10_000
 _ROW_IDS_PER_BATCH = 2**40
@@ -37,7 +37,7 @@ def watch_folder(
         lake.file_report.partition("batch_id", batch_id).replace(report)
 
     listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    arrivals = listing.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH).select("path")
+    arrivals = listing.load(folder, maxFilesPerTrigger=FILES_PER_BATCH, **EVERY_FILE).select("path")
     return start_batches(arrivals, load, lake.checkpoint("arrival", "bronze"), every)
 
 

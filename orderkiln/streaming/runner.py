@@ -12,6 +12,9 @@ from orderkiln.schemas import Columns, struct_of
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# By default, Spark skips a new file whose modification time is a week behind the newest one's.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,7 +27,7 @@ _STATE_SETTINGS = {
 
 def parquet_stream(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
     """The rows of the Parquet files that land in a folder or below it."""
-    return spark.readStream.schema(struct_of(columns)).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.schema(struct_of(columns)).options(**EVERY_FILE).parquet(folder)
 
 
 def batch_time(at: datetime | None) -> datetime:

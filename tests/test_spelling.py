@@ -64,7 +64,7 @@ def test_clusters_equal_those_from_all_pairs(spark, any_data):
 
 def test_clusters_of_swapped_empty_and_very_long_names(spark):
     draw = random.Random(5)
-    long = "".join(draw.choices("abcdef", k=1500))
+    long = "".join(draw.choices("abcdef", k=20_000))
     names = ["".join(draw.choices("aAb👟 ", k=draw.randrange(5, 9))) for _ in range(200)]
     models = [(draw.choice("XY"), name) for name in names]
     models += [("Z", name) for name in ("", " ", "q", "wxyz", "xwyz")]

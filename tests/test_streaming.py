@@ -1,5 +1,6 @@
 """Streaming jobs across restarts and replayed batches."""
 
+import os
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -61,6 +62,7 @@ def test_arriving_files_load_once_and_whole(spark, lake, tmp_path):
         run_twice(start, lake)
     export_file(folder / "bad.csv", "B,01/01/2021", "C,31/02/2021")
     (folder / "turned.csv").write_text("order_date,order_id\n03/01/2021,D\n")
+    os.utime(folder / "turned.csv", (1e9, 1e9))
     run_twice(start, lake)
     loaded = data_files(lake.root)
     start().awaitTermination()
