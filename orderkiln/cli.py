@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orderkiln.catalog import QUERIES
 from orderkiln.operators.coercion import null_missing
 from orderkiln.plans import database
-from orderkiln.plans.bronze import ingest_export, parse_and_quarantine
-from orderkiln.plans.gold import merge_and_refresh, republish
+from orderkiln.plans.bronze import parse_and_quarantine
+from orderkiln.plans.incremental import run_backfill, run_merge
 from orderkiln.plans.medallion import STAGES, run_medallion
-from orderkiln.plans.silver import backfill_year
 from orderkiln.reports.inventory import stored_totals
 from orderkiln.runtime.session import build_session
 from orderkiln.schemas import FEED
@@ -58,17 +57,14 @@ def run(spark: SparkSession, options: Namespace) -> None:
 
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Load an export into bronze, merge it into silver and update gold from the changes."""
-    lake = Lake(spark, options.target)
-    ingest_export(_records(spark, options), lake, options.at)
-    merge_and_refresh(lake.bronze.read(), lake, options.run_id, options.at)
+    source, lake = partial(_records, spark, options), Lake(spark, options.target)
+    print(json.dumps(run_merge(source, lake, options.run_id, options.at)))
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Load an export into bronze, reload one year of silver from it and publish gold again."""
-    lake = Lake(spark, options.target)
-    ingest_export(_records(spark, options), lake, options.at, all_or_nothing=True)
-    backfill_year(lake.bronze.read(), lake.silver, options.year, options.at)
-    republish(lake)
+    source, lake = partial(_records, spark, options), Lake(spark, options.target)
+    print(json.dumps(run_backfill(source, lake, options.run_id, options.at, options.year)))
 
 
 def watch(spark: SparkSession, options: Namespace) -> None:
@@ -148,10 +144,10 @@ def _parser() -> argparse.ArgumentParser:
     load = command(run, target, numbered, export)
     load.add_argument("--source", help="CSV files; without it, start from the bronze that `watch` has loaded")
     load.add_argument("--strict", action="store_true", help="fail on a bad file or a null KPI key")
-    load.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], metavar="STAGE", help="one of %(choices)s")
+    load.add_argument("--stop-after", choices=STAGES, metavar="STAGE", help="one of %(choices)s")
     load.add_argument("--warehouse-table", help="copy silver to this table of the warehouse database")
     command(merge, source, target, numbered, export)
-    command(backfill, source, target, export).add_argument("--year", required=True, type=int)
+    command(backfill, source, target, numbered, export).add_argument("--year", required=True, type=int)
     command(watch, source, target, polling)
     command(stream, source, target, polling).add_argument("job", choices=STREAM_JOBS)
     command(status, target)

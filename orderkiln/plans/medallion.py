@@ -1,20 +1,18 @@
 """The whole load: an export to bronze, dead letters, silver, the warehouse copy and gold."""
 
-from collections.abc import Callable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from orderkiln.operators import kpis
 from orderkiln.operators.enrichment import silver_rows
 from orderkiln.operators.validation import split_tagged, tag_orders
-from orderkiln.plans.bronze import ingest_export
+from orderkiln.plans.bronze import Source, ingest_export, records_of
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import Publication
+from orderkiln.plans.run_log import RunLog
 from orderkiln.plans.silver import silver_load, warehouse_copy
-from orderkiln.runtime import files
 from orderkiln.runtime.scratch import staged
-from orderkiln.sources.csv_files import read_export
 from orderkiln.sources.jdbc import JdbcTable
 from orderkiln.sources.lake import Lake
 
@@ -22,57 +20,22 @@ _GOLD_STAGES = ("gold_key_check", *(table.name for table in kpis.GOLD_TABLES), "
 STAGES = ("bronze", "dead_letters", "silver", "warehouse", *_GOLD_STAGES)
 
 
-class RunLog:
-    """The finished stages of the target's latest run, with the rows of each.
-
-    Only the latest run can resume, because a new one replaces the tables that it would build on.
-    """
-
-    def __init__(self, lake: Lake, run_id: int, last_stage: str):
-        self._spark, self._path = lake.spark, f"{lake.root}/run.json"
-        self._wanted = STAGES[: STAGES.index(last_stage) + 1]
-        self._note = files.read_note(self._spark, self._path)
-        if not self._note or self._note["run_id"] != run_id:
-            self._note = {"run_id": run_id, "finished": {}}
-            self.record({})
-
-    @property
-    def finished(self) -> dict[str, int]:
-        """Rows by finished stage."""
-        return self._note["finished"]
-
-    def is_due(self, *stages: str) -> bool:
-        """Whether any of the stages is wanted and not finished."""
-        return any(stage in self._wanted and stage not in self.finished for stage in stages)
-
-    def record(self, rows_by_stage: Mapping[str, int]) -> None:
-        """Mark stages as finished."""
-        self.finished.update(rows_by_stage)
-        files.write_note(self._spark, self._path, self._note)
-
-    def forget(self, *stages: str) -> None:
-        """Make stages due again."""
-        self._note["finished"] = {stage: rows for stage, rows in self.finished.items() if stage not in stages}
-        self.record({})
-
-
 def run_medallion(
     spark: SparkSession,
-    source: str | Callable[[], DataFrame] | None,
+    source: Source | None,
     target: str,
     run_id: int,
     at: datetime,
     *,
     strict: bool = False,
     warehouse: JdbcTable | None = None,
-    stop_after: str = STAGES[-1],
+    stop_after: str | None = None,
 ) -> dict[str, int]:
     """Load an export into the tables under `target`; return the rows of each finished stage.
 
-    `source` is where the CSV files are, a function that reads them in another way, or None to
-    start from bronze as it is. Bronze, silver, the warehouse copy and gold are replaced, and the
-    rejects join the dead letters under `run_id`. Called again with the same `run_id`, the load
-    goes on at its first unfinished stage.
+    Bronze, silver, the warehouse copy and gold are replaced, and the rejects join the dead letters
+    under `run_id`. Without a `source`, the load starts from bronze as it is. Called again with the
+    same `run_id`, it goes on at its first unfinished stage.
 
     By default a bad file is left out and a KPI group with a null key is held back. With `strict`,
     bronze is typed and either of these stops the run before the layer is replaced. `warehouse`
@@ -80,10 +43,10 @@ def run_medallion(
     """
     lake = Lake(spark, target)
     lake.claim("dead_letters", "silver", "gold")
-    run = RunLog(lake, run_id, stop_after)
+    run = RunLog(lake, run_id, "strict load" if strict else "whole load", STAGES, stop_after)
 
     if source is not None and run.is_due("bronze"):
-        records = read_export(spark, source) if isinstance(source, str) else source()
+        records = records_of(spark, source)
         run.record({"bronze": ingest_export(records, lake, at, typed=strict, all_or_nothing=strict)})
 
     if run.is_due("dead_letters", "silver"):

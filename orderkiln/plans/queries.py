@@ -5,6 +5,7 @@ returns what the job stored there.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from orderkiln.operators.repair import RECOVERED, compact_letters
 from orderkiln.operators.validation import REASON
 from orderkiln.plans import bronze, dead_letters, gold, silver
 from orderkiln.runtime.scratch import staged
+from orderkiln.runtime.session import run_together
 from orderkiln.schemas import TOTAL_MONEY
 from orderkiln.sources import csv_lines
 from orderkiln.sources.dataset import RUN_TIME, read_feed, read_silver, read_table
@@ -32,8 +34,8 @@ def validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     sides = lake.table("valid_rows"), lake.table("rejected_rows")
     with staged(validation.tag_orders(read_feed(spark, data_dir))) as tagged:
-        for table, rows in zip(sides, validation.split_tagged(tagged, RUN_TIME)):
-            table.replace(rows)
+        split = validation.split_tagged(tagged, RUN_TIME)
+        run_together(spark, {table.path: partial(table.replace, rows) for table, rows in zip(sides, split)})
     valid, rejected = (table.read() for table in sides)
     return valid.unionByName(rejected, allowMissingColumns=True).select("row_id", "order_id", REASON)
 

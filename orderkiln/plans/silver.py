@@ -69,8 +69,8 @@ def merge_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> Da
     return changes
 
 
-def backfill_year(bronze: DataFrame, silver: SilverLayer, year: int, at: datetime) -> None:
-    """Replace one year of silver with bronze's valid orders of that year.
+def backfill_year(bronze: DataFrame, silver: SilverLayer, year: int, at: datetime) -> int:
+    """Replace one year of silver with bronze's valid orders of that year; return the rows written.
 
     An order whose date has moved into the year leaves its old year, which is rewritten for it.
     Copies are looked for in all of bronze, so a first copy dated elsewhere still wins.
@@ -78,7 +78,7 @@ def backfill_year(bronze: DataFrame, silver: SilverLayer, year: int, at: datetim
     reloaded = materialize(silver_rows(valid_rows(bronze), at).where(F.col("year") == year))
     require_key(reloaded, ["order_id"], "silver")
     losing_years = years_of(silver.read().join(reloaded, "order_id", "left_semi")) - {year}
-    silver.replace_years(losing_years | {year}, _overlay(silver.read_years(losing_years), reloaded))
+    return silver.replace_years(losing_years | {year}, _overlay(silver.read_years(losing_years), reloaded))
 
 
 def warehouse_copy(silver: DataFrame, warehouse: ParquetTable | JdbcTable) -> int:

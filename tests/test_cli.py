@@ -21,7 +21,11 @@ def test_load_merge_and_backfill_keep_gold_in_step(lake, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["silver"] == 2
     assert lake.quarantine.read().count() == 1
     assert send("merge --run-id 2", "A,1/1/2021,Nova,15,0,1") == [(2021, 15), (2022, 20)]
-    assert send("backfill --year 2022 --reader single-line", "C,1/1/2022,Nova,7,0,1") == [(2021, 15), (2022, 7)]
+    backfill = "backfill --run-id 3 --year 2022 --reader single-line"
+    assert send(backfill, "C,1/1/2022,Nova,7,0,1") == [(2021, 15), (2022, 7)]
+    for stale in ("run --run-id 1", "merge --run-id 3"):
+        with pytest.raises(ValueError, match="use a higher run id"):
+            send(stale, *first)
     main(["status", "--target", lake.root])
     assert "22.0000" in capsys.readouterr().out
 

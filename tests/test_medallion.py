@@ -9,6 +9,7 @@ from orderkiln.operators.constraints import KeyViolationError
 from orderkiln.plans import medallion
 from orderkiln.plans.bronze import RefusedExportError
 from orderkiln.plans.gold import publish_and_report
+from orderkiln.plans.incremental import run_merge
 from orderkiln.plans.medallion import STAGES, run_medallion
 from orderkiln.reports.inventory import stored_slices, stored_totals
 from tests.orders import EDGE_EXPORT, NOW, data_files, export_file, order, silver
@@ -133,6 +134,12 @@ def test_gold_comes_from_one_run_even_if_another_publication_came_between(spark,
     assert [total for _, total in rows_of(orders)] == [7] * 5
 
 
+def test_a_merge_after_an_abandoned_load_leaves_gold_equal_to_silver(spark, lake, edge_file, tmp_path):
+    run_medallion(spark, edge_file, lake.root, 1, NOW, stop_after="silver")
+    assert run_merge(export_file(tmp_path / "new.csv", SOUND_RECORD), lake, 2, NOW)["changes"] == 2
+    assert overall(lake) == (1, Decimal("312.7506"), 10, 7, Decimal("3.98"))
+
+
 def test_a_strict_run_stops_before_it_replaces_a_layer(spark, lake, edge_file, tmp_path):
     run_medallion(spark, export_file(tmp_path / "good.csv", SOUND_RECORD), lake.root, 1, NOW, strict=True)
     with pytest.raises(RefusedExportError, match="edge.csv has a bad value in row 8"):
