@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def list_files(spark: SparkSession, source: str) -> list[str]:
     """The data files at a file, folder or pattern. None is an error, not an empty export."""
     if found := spark.read.text(source, recursiveFileLookup=True).inputFiles():
