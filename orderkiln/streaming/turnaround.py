@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderkiln.functions.dates import as_instant
 from orderkiln.operators.validation import REASON
+from orderkiln.runtime.session import session_settings
 from orderkiln.schemas import LONG, TEXT, Columns
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.parquet import ParquetTable
@@ -14,8 +15,7 @@ from orderkiln.streaming.runner import start
 
 FIX_EVENTS: Columns = {"letter_id": LONG, "fix_id": LONG, REASON: TEXT, "wait_seconds": LONG}
 
-_MICROS_PER_HOUR = 3_600_000_000
-_TWO_MILLENNIA = 2000 * 366 * 24 * _MICROS_PER_HOUR
+_TWO_MILLENNIA_IN_MICROS = 2000 * 366 * 86_400 * 1_000_000
 
 
 def fix_events(lake: Lake) -> ParquetTable:
@@ -52,17 +52,14 @@ def match_fixes(
         F.pmod(F.hash("fix_id"), F.lit(lanes)).alias("fix_lane"),
         _event_time("fixed_at").alias("fixed_at"),
     )
-    # Intervals follow the session's clock changes, so this bound has slack and the filter is exact.
-    nearby = F.expr(
+    in_time = F.expr(
         "letter_id = fixed_letter_id AND lane = fix_lane AND fixed_at >= rejected_at"
-        f" AND fixed_at <= rejected_at + INTERVAL {within_hours + 24:d} HOURS"
-    )
-    matches = (
-        waiting.join(made.withWatermark("fixed_at", disorder), nearby)
-        .withColumn("wait_micros", F.unix_micros("fixed_at") - F.unix_micros("rejected_at"))
-        .where(F.col("wait_micros") <= within_hours * _MICROS_PER_HOUR)
-        .withColumn("wait_seconds", F.expr("wait_micros div 1000000"))
+        f" AND fixed_at <= rejected_at + INTERVAL {within_hours:d} HOURS"
     )
+    wait = F.expr("(unix_micros(fixed_at) - unix_micros(rejected_at)) div 1000000")
+    # An interval follows the clock changes of the time zone in force when its plan is built.
+    with session_settings(lake.spark, {"spark.sql.session.timeZone": "UTC"}):
+        matches = waiting.join(made.withWatermark("fixed_at", disorder), in_time).withColumn("wait_seconds", wait)
     events = matches.select(*FIX_EVENTS).unionByName(letters.drop("rejected_at"), allowMissingColumns=True)
     writer = events.writeStream.format("parquet").option("path", fix_events(lake).path)
     return start(lake.spark, writer, lake.checkpoint("fix_events"), every)
@@ -80,7 +77,7 @@ def turnaround_report(lake: Lake) -> DataFrame:
 
 def _event_time(name: str) -> Column:
     """A time moved by a constant, because a watermark starts at 1970 and drops all up to then."""
-    return F.timestamp_micros(F.unix_micros(as_instant(F.col(name))) + _TWO_MILLENNIA)
+    return F.timestamp_micros(F.unix_micros(as_instant(F.col(name))) + _TWO_MILLENNIA_IN_MICROS)
 
 
 def _thin_copies(rows: DataFrame) -> DataFrame:

@@ -171,6 +171,20 @@ def test_fixes_match_although_their_stream_runs_far_ahead(spark, lake, tmp_path,
     assert rows_of(report) == [(1, 1, 0), (1, 2, 1), (1, 3, 604800), (2, None, None)]
 
 
+def test_fix_matching_forgets_what_can_no_longer_match(spark, lake, tmp_path):
+    letters, fixes = Inbox(spark, tmp_path / "letters", NUMBERED_DEAD_LETTERS), Inbox(spark, tmp_path / "fixes", FIXES)
+    state_rows = []
+    for number in range(4):
+        time = EARLIER + timedelta(days=30 * number)
+        letters.send({"letter_id": number, "rejection_reason": "why", "rejected_at": time})
+        fixes.send({"fix_id": number, "letter_id": number, "fixed_at": time})
+        job = turnaround.match_fixes(letters.stream, fixes.stream, lake)
+        job.awaitTermination()
+        state_rows.append(sum(operator.numRowsTotal for operator in job.lastProgress.stateOperators))
+    assert state_rows[1] == state_rows[2] == state_rows[3]
+    assert rows_of(turnaround.turnaround_report(lake), "letter_id", "fix_id") == [(n, n) for n in range(4)]
+
+
 def test_small_batches_do_not_rewrite_a_merged_table(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
