@@ -18,24 +18,29 @@ def components_by_shared_key(memberships: DataFrame) -> DataFrame:
     The nodes of a key are tied to its lowest node only, so n of them cost n - 1 edges, not all
     pairs. Returns `node` and `component` for the nodes that have any link.
     """
-    memberships = materialize(memberships.select("key", "node").distinct())
-    shared = (
-        memberships.groupBy("key")
-        .agg(F.min("node").alias("low"), F.count("*").alias("nodes"))
-        .where(F.col("nodes") > 1)
-        .drop("nodes")
-    )
+    memberships = materialize(memberships.select("key", "node"))
+    spans = memberships.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = spans.where(F.col("low") != F.col("high")).drop("high")
     spokes = join_lookup(memberships, shared, ["key"]).where(F.col("node") != F.col("low"))
     return connected_components(spokes.select(F.col("node").alias("high"), "low"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges with `high` > `low`, each `node` with the lowest node it reaches, as `component`."""
-    current = materialize_sized(edges.distinct())
-    while not _are_stars(current.rows):
-        current = materialize_sized(_small_star(materialize_sized(_large_star(current))))
+    stars, tangled = _set_stars_aside(materialize_sized(edges.distinct()))
+    while not _junctions(tangled.rows).isEmpty():
+        tangled = materialize_sized(_small_star(materialize_sized(_large_star(tangled))))
     members = F.explode(F.array("high", "low")).alias("node")
-    return current.rows.select(members, F.col("low").alias("component")).distinct()
+    return stars.unionByName(tangled.rows).select(members, F.col("low").alias("component")).distinct()
+
+
+def _set_stars_aside(edges: Sized) -> tuple[DataFrame, Sized]:
+    """The edges of components that are stars already, as most are, and the edges of the others."""
+    junctions = materialize_sized(_junctions(edges.rows).toDF("high"))
+    below_junctions = join_lookup(edges.rows, junctions, ["high"], "left_semi").select("low")
+    unsettled = materialize_sized(below_junctions.union(junctions.rows).distinct())
+    stars, others = (join_lookup(edges.rows, unsettled, ["low"], how) for how in ("left_anti", "left_semi"))
+    return stars, materialize_sized(others)
 
 
 def _with_lowest_neighbour(edges: Sized, end: str) -> DataFrame:
@@ -57,8 +62,8 @@ def _small_star(edges: Sized) -> DataFrame:
     return moved.select(source.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other edge."""
+def _junctions(edges: DataFrame) -> DataFrame:
+    """The nodes with a lower neighbour and another edge. Without any, each component is a star."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy("node").agg(F.max("is_high").alias("has_lower"), F.count("*").alias("edges"))
-    return degrees.where((F.col("has_lower") == 1) & (F.col("edges") > 1)).isEmpty()
+    return degrees.where((F.col("has_lower") == 1) & (F.col("edges") > 1)).select("node")

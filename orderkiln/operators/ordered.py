@@ -9,7 +9,7 @@ another, so the table of carried values has at most two rows per slice and is sa
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderkiln.runtime.scratch import materialize
@@ -81,6 +81,8 @@ class OrderedGroups:
     keys: tuple[str, ...]
     order_by: tuple[str, ...]
     slice_ends: DataFrame
+    slices_to_place: int
+    """The number of slices, until the first window step has given each a task of its own."""
 
     @classmethod
     def of(
@@ -98,9 +100,11 @@ class OrderedGroups:
         if not keys:
             rows, keys = rows.withColumn(_WHOLE, F.lit(True)), [_WHOLE]
         ranged = rows.repartitionByRange(*keys, *order_by).transform(prepare)
-        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        last_slice = Observation()
+        numbered = ranged.withColumn(_SLICE, F.spark_partition_id())
+        sliced = materialize(numbered.observe(last_slice, F.max(_SLICE).alias("id")))
         ends = sliced.groupBy(_SLICE).agg(F.max(F.struct(*keys)).alias("_last_group"))
-        return cls(sliced, tuple(keys), tuple(order_by), ends.select("_last_group"))
+        return cls(sliced, tuple(keys), tuple(order_by), ends.select("_last_group"), (last_slice.get["id"] or 0) + 1)
 
     def with_columns(self, **functions: OrderedFunction) -> "OrderedGroups":
         """Add one column per function."""
@@ -116,8 +120,10 @@ class OrderedGroups:
         )
         carries = [function.carry(F.col(name), across).alias(name) for name, function in functions.items()]
         carried = summaries.select(part.alias("_part"), F.struct(*carries).alias("_carried"))
+        # Hashing would pile several slices of a hot group on one task by chance.
+        placed = self.sliced.repartitionById(self.slices_to_place, _SLICE) if self.slices_to_place else self.sliced
         corrected = (
-            self.sliced.withColumns({name: function.within(within) for name, function in functions.items()})
+            placed.withColumns({name: function.within(within) for name, function in functions.items()})
             .join(F.broadcast(carried), part == F.col("_part"), "left")
             .withColumns(
                 {
@@ -126,7 +132,7 @@ class OrderedGroups:
                 }
             )
         )
-        return replace(self, sliced=corrected.drop("_part", "_carried"))
+        return replace(self, sliced=corrected.drop("_part", "_carried"), slices_to_place=0)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows. Later window steps see only these."""

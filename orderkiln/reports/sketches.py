@@ -1,9 +1,14 @@
-"""Estimates from mergeable summaries of fixed size. Only the summaries are shuffled."""
+"""Estimates from mergeable summaries of fixed size.
+
+Only the summaries are shuffled, but every task makes one per group, and a large table has
+hundreds of thousands of tasks. So that no task has to merge them all, they are merged in two
+levels, or where Spark offers no way to, the number of tasks is limited.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -13,6 +18,12 @@ MONTHLY_ID_SKETCHES: Columns = {"arrival_month": DATE, "rows_read": LONG, "id_sk
 
 # 2 ** 14 registers take 16 kB and have a standard error of 0.8%.
 _SKETCH_BITS = 14
+_MERGE_LANES = 256
+_MAX_QUANTILE_TASKS = 16_384
+
+
+def _merge_lane() -> Column:
+    return F.spark_partition_id() % _MERGE_LANES
 
 
 def monthly_id_sketches(feed: DataFrame) -> DataFrame:
@@ -20,8 +31,10 @@ def monthly_id_sketches(feed: DataFrame) -> DataFrame:
     month = F.trunc(F.col("arrived_at").cast(DATE), "month").alias("arrival_month")
     return (
         feed.where(F.col("order_id").isNotNull())
-        .groupBy(month)
+        .groupBy(month, _merge_lane())
         .agg(F.count("*").alias("rows_read"), F.hll_sketch_agg("order_id", _SKETCH_BITS).alias("id_sketch"))
+        .groupBy("arrival_month")
+        .agg(F.sum("rows_read").alias("rows_read"), F.hll_union_agg("id_sketch").alias("id_sketch"))
     )
 
 
@@ -45,6 +58,7 @@ def order_value_quantiles(
     fractions = [percent / 100 for percent in percents]
     groups = (
         silver.where(F.col("revenue_usd").isNotNull())
+        .coalesce(_MAX_QUANTILE_TASKS)
         .groupBy("country", "year")
         .agg(
             F.count("*").alias("order_count"),
@@ -63,10 +77,14 @@ def frequent_values(feed: DataFrame, columns: Sequence[str] = tuple(SOURCE), min
     the share is on the right side of both limits.
     """
     reported, counters = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    sketches = [F.expr(f"approx_top_k({name}, {reported}, {counters})").alias(name) for name in columns]
+    sketches = [F.expr(f"approx_top_k_accumulate({name}, {counters})").alias(name) for name in columns]
+    candidates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})")
     return (
-        feed.agg(F.count("*").alias("rows"), *sketches)
-        .unpivot("rows", list(columns), "column_name", "candidates")
+        feed.groupBy(_merge_lane())
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), candidates.alias("candidates"))
         .select("rows", "column_name", F.inline("candidates"))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * (0.75 * min_share)))
         .selectExpr("column_name", "item AS frequent_value", "count AS estimated_rows")

@@ -11,7 +11,15 @@ from orderkiln.sources.dataset import read_feed, read_silver, read_table
 from tests.support import rows_of
 
 
-@pytest.fixture(params=["medium_data", "awkward_data"])
+@pytest.fixture(scope="module")
+def data_in_many_files(spark, medium_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("many")
+    for name in ("order_feed", "silver_orders", "dead_letters"):
+        read_table(spark, medium_data, name).repartition(9).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(params=["medium_data", "data_in_many_files", "awkward_data"])
 def data(request):
     return request.getfixturevalue(request.param)
 

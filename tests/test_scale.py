@@ -63,7 +63,7 @@ def test_sliced_window_functions_equal_plain_ones(spark, as_if_large, keys):
     ordered = whole.orderBy("row_id")
     plain = [F.sum("row_id").over(ordered), F.sum("row_id").over(whole), F.lag("row_id").over(ordered)]
     assert rows_of(sliced.rows) == rows_of(rows.where(keep).select("*", *plain, F.lead("row_id").over(ordered)))
-    assert max(size for _, size in groups.sliced.groupBy("_slice").count().collect()) < 3000 * 0.15
+    assert largest_task_share(groups.with_columns(a=running_total("row_id")).rows) < 0.15
 
 
 def test_components_of_long_chains_and_large_groups(spark):

@@ -28,6 +28,7 @@ def test_other_queries_accept_empty_tables(spark, name, empty_data):
         "dead_letter_reprocess",
         "delivery_drift",
         "duplicate_order_conflicts",
+        "linked_order_groups",
         "list_price_outliers",
         "model_abc_classes",
         "order_value_percentiles",
