@@ -9,9 +9,11 @@ from orderkiln.plans.bronze import Source, ingest_export, records_of
 from orderkiln.plans.gold import merge_and_refresh, republish
 from orderkiln.plans.run_log import RunLog
 from orderkiln.plans.silver import backfill_year
+from orderkiln.runtime.scratch import scratch_scope
 from orderkiln.sources.lake import Lake
 
 
+@scratch_scope()
 def run_merge(source: Source, lake: Lake, run_id: int, at: datetime) -> dict[str, int]:
     """Merge an export into silver and update gold from the changes; return the rows by stage."""
     run = RunLog(lake, run_id, "merge", ("baseline", "bronze", "changes"))
@@ -26,6 +28,7 @@ def run_merge(source: Source, lake: Lake, run_id: int, at: datetime) -> dict[str
     return run.finished
 
 
+@scratch_scope()
 def run_backfill(source: Source, lake: Lake, run_id: int, at: datetime, year: int) -> dict[str, int]:
     """Reload one year of silver from an export and publish gold again; return the rows by stage.
 

@@ -12,7 +12,7 @@ from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import Publication
 from orderkiln.plans.run_log import RunLog
 from orderkiln.plans.silver import silver_load, warehouse_copy
-from orderkiln.runtime.scratch import staged
+from orderkiln.runtime.scratch import materialize, scratch_scope
 from orderkiln.sources.jdbc import JdbcTable
 from orderkiln.sources.lake import Lake
 
@@ -20,6 +20,7 @@ _GOLD_STAGES = ("gold_key_check", *(table.name for table in kpis.GOLD_TABLES), "
 STAGES = ("bronze", "dead_letters", "silver", "warehouse", *_GOLD_STAGES)
 
 
+@scratch_scope()
 def run_medallion(
     spark: SparkSession,
     source: Source | None,
@@ -51,12 +52,12 @@ def run_medallion(
 
     if run.is_due("dead_letters", "silver"):
         bronze = lake.typed_bronze if strict else lake.bronze
-        with staged(tag_orders(bronze.read())) as tagged:
-            valid, rejected = split_tagged(tagged, at)
-            if run.is_due("dead_letters"):
-                run.record({"dead_letters": dead_letter_append(rejected, lake, run_id)})
-            if run.is_due("silver"):
-                run.record({"silver": silver_load(silver_rows(valid, at), lake.silver)})
+        tagged = materialize(tag_orders(bronze.read()))
+        valid, rejected = split_tagged(tagged, at)
+        if run.is_due("dead_letters"):
+            run.record({"dead_letters": dead_letter_append(rejected, lake, run_id)})
+        if run.is_due("silver"):
+            run.record({"silver": silver_load(silver_rows(valid, at), lake.silver)})
 
     if run.is_due("warehouse"):
         run.record({"warehouse": warehouse_copy(lake.silver.read_as_stored(), warehouse or lake.warehouse)})

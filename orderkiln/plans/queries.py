@@ -15,7 +15,7 @@ from orderkiln.operators.changes import version_history
 from orderkiln.operators.repair import RECOVERED, compact_letters
 from orderkiln.operators.validation import REASON
 from orderkiln.plans import bronze, dead_letters, gold, silver
-from orderkiln.runtime.scratch import staged
+from orderkiln.runtime.scratch import materialize, scratch_scope
 from orderkiln.runtime.session import run_together
 from orderkiln.schemas import TOTAL_MONEY
 from orderkiln.sources import csv_lines
@@ -29,13 +29,14 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.csv_scan(bronze.parse_and_quarantine(lines, Lake.scratch(spark)))
 
 
+@scratch_scope()
 def validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the export from the two stored sides of its split; valid ones have no reason."""
     lake = Lake.scratch(spark)
     sides = lake.table("valid_rows"), lake.table("rejected_rows")
-    with staged(validation.tag_orders(read_feed(spark, data_dir))) as tagged:
-        split = validation.split_tagged(tagged, RUN_TIME)
-        run_together(spark, {table.path: partial(table.replace, rows) for table, rows in zip(sides, split)})
+    tagged = materialize(validation.tag_orders(read_feed(spark, data_dir)))
+    split = validation.split_tagged(tagged, RUN_TIME)
+    run_together(spark, {table.path: partial(table.replace, rows) for table, rows in zip(sides, split)})
     valid, rejected = (table.read() for table in sides)
     return valid.unionByName(rejected, allowMissingColumns=True).select("row_id", "order_id", REASON)
 

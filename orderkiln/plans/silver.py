@@ -12,7 +12,7 @@ from orderkiln.operators.constraints import require_key
 from orderkiln.operators.enrichment import silver_rows
 from orderkiln.operators.validation import split_tagged, tag_orders, valid_rows
 from orderkiln.plans.dead_letters import dead_letter_append
-from orderkiln.runtime.scratch import materialize, staged
+from orderkiln.runtime.scratch import materialize, scratch_scope
 from orderkiln.sources.jdbc import JdbcTable
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.parquet import ParquetTable
@@ -35,18 +35,20 @@ def silver_load(orders: DataFrame, silver: SilverLayer) -> int:
     return silver.replace(orders)
 
 
+@scratch_scope()
 def clean_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> RowCounts:
     """Send bronze's bad rows to the dead letters and replace silver with the enriched rest."""
     lake.claim("dead_letters", "silver")
-    with staged(tag_orders(bronze)) as tagged:
-        valid, rejected = split_tagged(tagged, at)
-        rejected_rows = dead_letter_append(rejected, lake, run_id)
-        written_rows = silver_load(silver_rows(valid, at), lake.silver)
+    tagged = materialize(tag_orders(bronze))
+    valid, rejected = split_tagged(tagged, at)
+    rejected_rows = dead_letter_append(rejected, lake, run_id)
+    written_rows = silver_load(silver_rows(valid, at), lake.silver)
     counts = RowCounts(rejected_rows + written_rows, rejected_rows, written_rows)
     log.info("run %d read %d rows, rejected %d and wrote %d", run_id, *counts)
     return counts
 
 
+@scratch_scope()
 def merge_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> DataFrame:
     """Clean a batch and merge it into silver by order id; return the signed rows that changed.
 
@@ -57,11 +59,11 @@ def merge_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> Da
     lake.claim("dead_letters", "silver")
     change_log = lake.silver_changes.partition("run_id", run_id)
     if not change_log.is_complete():
-        with staged(tag_orders(bronze)) as tagged:
-            valid, rejected = split_tagged(tagged, at)
-            require_key(valid, ["order_id"], "silver")
-            dead_letter_append(rejected, lake, run_id)
-            change_log.replace(merge_changes(lake.silver.read(), silver_rows(valid, at)))
+        tagged = materialize(tag_orders(bronze))
+        valid, rejected = split_tagged(tagged, at)
+        require_key(valid, ["order_id"], "silver")
+        dead_letter_append(rejected, lake, run_id)
+        change_log.replace(merge_changes(lake.silver.read(), silver_rows(valid, at)))
     changes = change_log.read()
     if years := years_of(changes):
         incoming = changes.where(F.col("sign") > 0).drop("sign")
@@ -69,6 +71,7 @@ def merge_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> Da
     return changes
 
 
+@scratch_scope()
 def backfill_year(bronze: DataFrame, silver: SilverLayer, year: int, at: datetime) -> int:
     """Replace one year of silver with bronze's valid orders of that year; return the rows written.
 

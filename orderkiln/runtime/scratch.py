@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType
 from orderkiln.runtime.files import locate
 
 _SLOT_BYTES = 16
+_MADE_IN_SCOPE: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("made_in_scope", default=None)
 
 
 class Sized(NamedTuple):
@@ -46,20 +48,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them as a stored table, without their lineage."""
-    return _store(rows, new_folder(rows.sparkSession, "step"))
-
-
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for rows that only a block needs. Its own new folder is removed after it."""
-    folder = new_folder(rows.sparkSession, "staged")
+def scratch_scope() -> Iterator[None]:
+    """Around a block or as a decorator: at its end, remove the tables that `materialize` made in it.
+
+    Only those new folders are removed. No DataFrame that reads them may leave the scope.
+    """
+    made = []
+    outer = _MADE_IN_SCOPE.set(made)
     try:
-        yield _store(rows, folder)
+        yield
     finally:
-        file_system, location = locate(rows.sparkSession, folder)
-        file_system.delete(location, True)
+        _MADE_IN_SCOPE.reset(outer)
+        for spark, folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and return them as a stored table, without their lineage."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    if (made := _MADE_IN_SCOPE.get()) is not None:
+        made.append((spark, folder))
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_sized(rows: DataFrame) -> Sized:
@@ -70,11 +83,6 @@ def materialize_sized(rows: DataFrame) -> Sized:
     return Sized(stored, size.get["bytes"] or 0)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def _value_bytes(value: Column, kind: DataType) -> Column:
     if not isinstance(kind, AtomicType):
         value = F.to_json(value)

@@ -15,7 +15,7 @@ from orderkiln.operators.kpis import kpi_totals
 from orderkiln.operators.validation import REASON, split_tagged, tag_rejected
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import advance_gold
-from orderkiln.runtime.scratch import staged
+from orderkiln.runtime.scratch import materialize
 from orderkiln.schemas import LONG, SOURCE, TEXT, UTC_TIME, Columns
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.releases import Releases
@@ -32,10 +32,10 @@ def route_orders(orders: DataFrame, lake: Lake, every: str | None = None, at: da
 
     def route(batch: DataFrame, batch_id: int) -> None:
         now = batch_time(at)
-        with staged(batch) as tagged:
-            valid, rejected = split_tagged(tagged, now)
-            dead_letter_append(rejected, lake, batch_id)
-            lake.silver.batch(batch_id).replace(silver_rows(valid, now, keep=lake.trace))
+        tagged = materialize(batch)
+        valid, rejected = split_tagged(tagged, now)
+        dead_letter_append(rejected, lake, batch_id)
+        lake.silver.batch(batch_id).replace(silver_rows(valid, now, keep=lake.trace))
 
     return start_tagged(orders, route, lake.checkpoint("routing", "dead_letters", "silver"), every)
 
@@ -78,10 +78,10 @@ def maintain_latest_orders(
     """Let re-sent orders update `latest_orders`, in any order. Unsound rows become dead letters."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as tagged:
-            sound, rejected = split_tagged(tagged, batch_time(at))
-            dead_letter_append(rejected, lake, batch_id)
-            copies = enrich(sound).selectExpr("order_id", *_LATEST_COPY, "1L AS sound_copies")
-            latest_orders(lake).merge(copies, batch_id)
+        tagged = materialize(batch)
+        sound, rejected = split_tagged(tagged, batch_time(at))
+        dead_letter_append(rejected, lake, batch_id)
+        copies = enrich(sound).selectExpr("order_id", *_LATEST_COPY, "1L AS sound_copies")
+        latest_orders(lake).merge(copies, batch_id)
 
     return start_batches(tag_rejected(orders), upsert, lake.checkpoint("latest_orders", "dead_letters"), every)

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderkiln.runtime.scratch import is_local
+from orderkiln.runtime.scratch import is_local, scratch_scope
 from orderkiln.runtime.session import session_settings
 from orderkiln.schemas import Columns, struct_of
 
@@ -50,5 +50,6 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
 def start_batches(
     stream: DataFrame, handle: BatchHandler, checkpoint: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Start a query that hands each batch and its id to `handle`."""
-    return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, every)
+    """Start a query that hands each batch and its id to `handle`, and cleans up after each."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(scratch_scope()(handle))
+    return start(stream.sparkSession, writer, checkpoint, every)

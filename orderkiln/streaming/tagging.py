@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderkiln.operators.dedup import mark_all_but
 from orderkiln.operators.rules import ORDER_RULES
 from orderkiln.operators.validation import tag_rejected
-from orderkiln.runtime.scratch import staged
+from orderkiln.runtime.scratch import materialize
 from orderkiln.streaming.runner import BatchHandler, start_batches
 
 _SEEN = "_rows_so_far"
@@ -26,11 +26,11 @@ def start_tagged(orders: DataFrame, handle: BatchHandler, checkpoint: str, every
 
     def tag(updates: DataFrame, batch_id: int) -> None:
         # Staging advances the state exactly once, whether `handle` reads the batch twice or never.
-        with staged(updates) as batch:
-            ids = batch.groupBy("order_id").agg(
-                F.min("row_id").alias("row_id"), (F.count("row_id") == F.max(_SEEN)).alias("is_new")
-            )
-            rows = batch.where(F.col(_SEEN).isNull()).drop(_SEEN)
-            handle(tag_rejected(mark_all_but(rows, ids.where("is_new"), "row_id"), ORDER_RULES), batch_id)
+        batch = materialize(updates)
+        ids = batch.groupBy("order_id").agg(
+            F.min("row_id").alias("row_id"), (F.count("row_id") == F.max(_SEEN)).alias("is_new")
+        )
+        rows = batch.where(F.col(_SEEN).isNull()).drop(_SEEN)
+        handle(tag_rejected(mark_all_but(rows, ids.where("is_new"), "row_id"), ORDER_RULES), batch_id)
 
     return start_batches(orders.unionByName(counts, allowMissingColumns=True), tag, checkpoint, every, "update")

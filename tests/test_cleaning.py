@@ -104,6 +104,18 @@ def test_grouped_kpis_add_up_to_the_overall_row(spark, awkward_data):
     assert len({table.agg(F.sum(kpis.REVENUE), F.sum(kpis.ORDERS)).first() for table in tables}) == 1
 
 
+def test_means_are_rounded_exactly_at_ties(spark):
+    # The mean rating is 4.0049995, which is 4.005 at six places; the mean of the units is -0.00005.
+    orders = spark.range(20_000).selectExpr(
+        "'Online' AS sales_channel",
+        "0.0 AS revenue_usd",
+        "if(id < 9999, 4.01, 4.00) AS customer_rating",
+        "if(id = 0, -1, 0) AS units_sold",
+    )
+    assert kpis.overall_metrics(orders).first().avg_customer_rating == Decimal("4.01")
+    assert kpis.channel_performance(orders).first().avg_units_per_order == Decimal("-0.0001")
+
+
 def test_kpi_tables_come_sorted(spark):
     orders = silver(
         spark,

@@ -12,6 +12,7 @@ from orderkiln.plans.gold import publish_and_report
 from orderkiln.plans.incremental import run_merge
 from orderkiln.plans.medallion import STAGES, run_medallion
 from orderkiln.reports.inventory import stored_slices, stored_totals
+from orderkiln.runtime.scratch import shared_folder
 from tests.orders import EDGE_EXPORT, NOW, data_files, export_file, order, silver
 from tests.support import rows_of
 
@@ -32,7 +33,9 @@ def as_text(rows):
 
 
 def test_a_load_gives_the_hand_computed_tables(spark, lake, edge_file):
+    working_files = data_files(shared_folder(spark))
     finished = run_medallion(spark, edge_file, lake.root, 1, NOW)
+    assert data_files(shared_folder(spark)) == working_files
     assert [finished[stage] for stage in STAGES[:4]] == [20, 13, 7, 7]
     assert rows_of(lake.dead_letters.read(), "rejection_reason", "order_id", "units_sold") == [
         ("duplicate order_id", None, "1"),

@@ -1,6 +1,7 @@
 """Hot keys, plan shapes and shared storage: what keeps the jobs working on large data."""
 
 import random
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,10 +14,10 @@ from orderkiln.operators.components import components_by_shared_key
 from orderkiln.operators.dedup import mark_repeats
 from orderkiln.operators.lookup import join_lookup
 from orderkiln.operators.ordered import OrderedGroups, following, group_total, previous, running_total
-from orderkiln.runtime.scratch import materialize, shared_folder, staged
+from orderkiln.runtime.scratch import materialize, scratch_scope, shared_folder
 from orderkiln.runtime.session import byte_setting, session_settings
 from orderkiln.schemas import LONG
-from tests.support import connected_sets, frame, physical_plan, rows_of
+from tests.support import assert_matches_statement, connected_sets, frame, physical_plan, rows_of
 
 
 def skewed(spark, rows=30_000):
@@ -98,10 +99,28 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_data, name):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
+@pytest.mark.parametrize("name", ["linked_order_groups", "order_version_history", "silver_upsert"])
+def test_results_survive_the_loss_of_shuffle_output(spark, awkward_data, as_if_large, name):
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose_output_three_times():
+        for _ in range(3):
+            if not done.wait(0.7):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_output_three_times)
+    saboteur.start()
+    try:
+        assert_matches_statement(spark, QUERIES[name], awkward_data)
+    finally:
+        done.set()
+        saboteur.join()
+
+
+def test_a_scope_removes_its_own_tables_from_the_shared_folder_and_no_others(spark):
     kept = materialize(spark.range(3))
-    with staged(kept) as rows:
-        paths = [Path(uri.removeprefix("file://")) for uri in rows.inputFiles()]
+    with scratch_scope():
+        paths = [Path(uri.removeprefix("file://")) for uri in materialize(kept).inputFiles()]
         assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and path.exists() for path in paths)
     assert not any(path.exists() for path in paths)
     assert kept.count() == 3
@@ -111,3 +130,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_local_session_without_a_shared_folder_gets_one(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    laptop = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(laptop) == shared_folder(laptop) == str(*tmp_path.iterdir())
