@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderkiln.catalog import QUERIES
 from orderkiln.operators.coercion import null_missing
+from orderkiln.operators.repair import with_letter_ids
 from orderkiln.plans import database
 from orderkiln.plans.bronze import parse_and_quarantine
-from orderkiln.plans.incremental import run_backfill, run_merge
+from orderkiln.plans.incremental import run_backfill, run_merge, run_recovery
 from orderkiln.plans.medallion import STAGES, run_medallion
 from orderkiln.reports.inventory import stored_totals
 from orderkiln.runtime.session import build_session
 from orderkiln.schemas import FEED
-from orderkiln.sources.csv_files import read_export
+from orderkiln.sources.csv_files import read_export, read_fixes, write_export
 from orderkiln.sources.csv_lines import as_export
 from orderkiln.sources.jdbc import Database, JdbcTable
 from orderkiln.sources.lake import Lake
@@ -67,6 +68,17 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps(run_backfill(source, lake, options.run_id, options.at, options.year)))
 
 
+def letters(spark: SparkSession, options: Namespace) -> None:
+    """Write the dead letters as CSV files, with the ids by which `recover` corrects them."""
+    write_export(with_letter_ids(Lake(spark, options.target).dead_letters.read()), options.output)
+
+
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Apply CSV files of corrections to the dead letters and add the mended orders to silver and gold."""
+    fixes, lake = read_fixes(spark, options.source), Lake(spark, options.target)
+    print(json.dumps(run_recovery(fixes, lake, options.run_id, options.at)))
+
+
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Add the CSV files that land in a folder to bronze, each once."""
     watch_folder(options.source, Lake(spark, options.target), options.every).awaitTermination()
@@ -131,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--target", required=True, help="the folder of the tables")
     numbered.add_argument("--run-id", required=True, type=int, help="higher than any before, or the same to retry")
     polling.add_argument("--every", help="an interval such as '30 seconds'; without it, stop when done")
-    export.add_argument(
+    numbered.add_argument(
         "--at", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="the time to stamp on rows"
     )
     export.add_argument(
@@ -148,6 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--warehouse-table", help="copy silver to this table of the warehouse database")
     command(merge, source, target, numbered, export)
     command(backfill, source, target, numbered, export).add_argument("--year", required=True, type=int)
+    command(letters, target).add_argument("--output", required=True, help="a new folder")
+    command(recover, source, target, numbered)
     command(watch, source, target, polling)
     command(stream, source, target, polling).add_argument("job", choices=STREAM_JOBS)
     command(status, target)

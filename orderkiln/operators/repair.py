@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderkiln.functions.comparison import fingerprint
 from orderkiln.operators.coercion import as_source_text, null_missing
 from orderkiln.operators.lookup import join_lookup
 from orderkiln.operators.validation import REASON, tag_rejected
@@ -19,6 +20,15 @@ def dead_letter_projection(rejected: DataFrame, keep: Iterable[str] = ()) -> Dat
     return as_source_text(rejected).selectExpr(*SOURCE, REASON, "rejected_at", *keep)
 
 
+def with_letter_ids(letters: DataFrame) -> DataFrame:
+    """Add a `letter_id` by which corrections can name a stored dead letter.
+
+    It is a hash of the run and the contents, so it needs no counter and never changes.
+    """
+    contents = fingerprint(*SOURCE, REASON)
+    return letters.select(F.xxhash64("run_id", contents).alias("letter_id"), "*")
+
+
 def each_letter_once(letters: DataFrame, *names: str) -> DataFrame:
     """`letter_id` and the named columns without the exact repeats that retries left behind."""
     return letters.selectExpr("letter_id", *names).distinct()

@@ -1,11 +1,15 @@
-"""Loading an export into part of a lake. Both jobs resume like the whole load.
+"""Changing part of a lake: merges, backfills and recoveries. Each resumes like the whole load.
 
-Neither refreshes the warehouse copy, which would cost as much as a whole load.
+None refreshes the warehouse copy, which would cost as much as a whole load.
 """
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
+from orderkiln.operators.repair import RECOVERED, with_letter_ids
 from orderkiln.plans.bronze import Source, ingest_export, records_of
+from orderkiln.plans.dead_letters import reprocess_dead_letters
 from orderkiln.plans.gold import merge_and_refresh, republish
 from orderkiln.plans.run_log import RunLog
 from orderkiln.plans.silver import backfill_year
@@ -43,3 +47,16 @@ def run_backfill(source: Source, lake: Lake, run_id: int, at: datetime, year: in
     if run.is_due("gold"):
         run.record({"gold": sum(republish(lake).values())})
     return run.finished
+
+
+@scratch_scope()
+def run_recovery(fixes: DataFrame, lake: Lake, run_id: int, at: datetime) -> dict[str, int]:
+    """Correct the lake's own dead letters and publish gold again; return the rows by stage."""
+    run = RunLog(lake, run_id, "recovery", ("silver", "gold"))
+    if run.is_due("silver"):
+        letters = with_letter_ids(lake.dead_letters.read())
+        outcomes = reprocess_dead_letters(letters, fixes, lake, run_id, at)
+        run.record({"silver": outcomes.where(outcomes["outcome"] == RECOVERED).count()})
+    if run.is_due("gold"):
+        run.record({"gold": sum(republish(lake).values())})
+    return run.finished

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderkiln.functions.measures import ratio, sum_or_zero
+from orderkiln.operators.coercion import null_missing
 from orderkiln.operators.dedup import dedup_keep_first
 from orderkiln.operators.enrichment import enrich
 from orderkiln.operators.lookup import join_lookup
@@ -91,7 +92,7 @@ def reject_hotspots(
     """
     dimensions = HOTSPOT_DIMENSIONS
     judged = feed.select("row_id", "order_id", *dimensions, first_broken(feed, ROW_RULES).alias("broken"))
-    firsts = dedup_keep_first(judged).groupBy(*dimensions)
+    firsts = dedup_keep_first(null_missing(judged, ["file_name"])).groupBy(*dimensions)
     cells = materialize(firsts.agg(F.count("*").alias("rows"), F.count("broken").alias("rejects")))
     fixed_sets = [list(names) for size in range(1, max_fixed + 1) for names in combinations(dimensions, size)]
     fixes_missing = F.greatest(*[(F.grouping(name) == 0) & F.col(name).isNull() for name in dimensions])

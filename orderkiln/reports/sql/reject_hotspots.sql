@@ -1,4 +1,8 @@
-WITH firsts AS (SELECT * FROM (${cleaned_feed}) WHERE NOT is_copy),
+WITH firsts AS (
+    SELECT * REPLACE (CASE WHEN file_name NOT IN (${missing_tokens}) THEN file_name END AS file_name)
+    FROM (${cleaned_feed})
+    WHERE NOT is_copy
+),
 patterns AS (
     SELECT file_name, country, sales_channel, payment_method, category,
            count(*) AS matching_rows, count(fault) AS rejected_rows,

@@ -13,7 +13,7 @@ from orderkiln.operators.coercion import null_missing
 from orderkiln.operators.lookup import join_lookup
 from orderkiln.runtime import files
 from orderkiln.runtime.session import byte_setting
-from orderkiln.schemas import EXPORT, TEXT
+from orderkiln.schemas import EXPORT, FIXES, TEXT, struct_of
 from orderkiln.sources.csv_lines import without_return
 from orderkiln.sources.csv_records import join_continued_lines
 from orderkiln.sources.parquet import no_rows
@@ -21,7 +21,7 @@ from orderkiln.sources.text_lines import PATH, number_in_file_order, scan_lines,
 
 # Quotes are escaped by doubling them, and white space belongs to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_HEADER_THREADS = 8
+_HEADER_THREADS = 32
 _STRAGGLER_FACTOR = 2
 
 # The paths of the files that share a header, by the column names of that header.
@@ -33,6 +33,12 @@ def write_export(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     rows.write.partitionBy(*partition_by).options(header=True, **_DIALECT).csv(path)
 
 
+def read_fixes(spark: SparkSession, source: str) -> DataFrame:
+    """Hand corrections from CSV files with exactly the columns of `FIXES`. A bad line fails the read."""
+    reader = spark.read.schema(struct_of(FIXES)).options(header=True, multiLine=True, **_DIALECT)
+    return reader.csv(source, enforceSchema=False, mode="FAILFAST")
+
+
 def read_export(spark: SparkSession, source: str, multiline: bool = True) -> DataFrame:
     """The records of all CSV files at a file, folder or pattern; see `read_export_files`."""
     return read_export_files(spark, files.list_files(spark, source), multiline)

@@ -30,6 +30,19 @@ def test_load_merge_and_backfill_keep_gold_in_step(lake, tmp_path, capsys):
     assert "22.0000" in capsys.readouterr().out
 
 
+def test_dead_letters_can_be_exported_corrected_and_recovered(spark, lake, tmp_path):
+    source = export_file(tmp_path / "export.csv", "A,1/1/2021,Nova,10,0,two", "B,1/1/2021,,10,0,two")
+    main(["run", "--source", source, "--target", lake.root, "--run-id", "1"])
+    main(["letters", "--target", lake.root, "--output", str(tmp_path / "letters")])
+    exported = spark.read.csv(str(tmp_path / "letters"), header=True).collect()
+    fixes = [f"{number},{row.letter_id},units_sold,2,2026-02-03T09:30:00" for number, row in enumerate(exported)]
+    (tmp_path / "fixes.csv").write_text("\n".join(["fix_id,letter_id,column_name,new_value,fixed_at", *fixes]))
+    for run_id in ("2", "3"):
+        main(["recover", "--source", str(tmp_path / "fixes.csv"), "--target", lake.root, "--run-id", run_id])
+        assert rows_of(lake.gold.read()[kpis.BRAND]) == [("Nova", 20, 2, 1, None)]
+    assert rows_of(lake.dead_letters.read().where("run_id = 2"), "order_id", "units_sold") == [("B", "2")]
+
+
 def test_silver_and_gold_can_live_in_databases(spark, lake, tmp_path, monkeypatch):
     with pytest.raises(SystemExit, match="ORDERKILN_STAGING_URL"):
         main(["database-kpis", "--silver-table", "silver"])
