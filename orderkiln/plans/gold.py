@@ -107,9 +107,12 @@ def advance_gold(change: DataFrame, gold: GoldLayer, batch_id: int) -> None:
 def merge_and_refresh(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> None:
     """Merge a batch into silver and bring gold up to date from the changed orders alone.
 
-    A run that gold includes already does nothing.
+    If there is no gold yet, it is first computed from silver. A run that gold includes already
+    does nothing.
     """
     lake.claim("gold")
+    if not lake.gold.live().number:
+        republish(lake)
     if run_id > lake.gold.live().batch_id:
         changes = merge_bronze(bronze, lake, run_id, at)
         advance_gold(kpis.kpi_totals(changes, sign="sign"), lake.gold, run_id)

@@ -12,6 +12,7 @@ from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import Publication
 from orderkiln.plans.run_log import RunLog
 from orderkiln.plans.silver import silver_load, warehouse_copy
+from orderkiln.runtime import files
 from orderkiln.runtime.scratch import materialize, scratch_scope
 from orderkiln.sources.jdbc import JdbcTable
 from orderkiln.sources.lake import Lake
@@ -43,6 +44,9 @@ def run_medallion(
     sends the copy to a database, and `stop_after` names the last of `STAGES` to run.
     """
     lake = Lake(spark, target)
+    bronze = lake.typed_bronze if strict else lake.bronze
+    if source is None and not files.exists(spark, bronze.path):
+        raise FileNotFoundError(f"there is no source and no table at {bronze.path}")
     lake.claim("dead_letters", "silver", "gold")
     run = RunLog(lake, run_id, "strict load" if strict else "whole load", STAGES, stop_after)
 
@@ -51,7 +55,6 @@ def run_medallion(
         run.record({"bronze": ingest_export(records, lake, at, typed=strict, all_or_nothing=strict)})
 
     if run.is_due("dead_letters", "silver"):
-        bronze = lake.typed_bronze if strict else lake.bronze
         tagged = materialize(tag_orders(bronze.read()))
         valid, rejected = split_tagged(tagged, at)
         if run.is_due("dead_letters"):

@@ -2,6 +2,7 @@
 
 import dataclasses
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +68,11 @@ class ParquetTable:
         return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> int:
-        """Add `rows` to the table."""
-        return self._write(rows, "append")
+        """Add `rows` to the table.
+
+        Under the usual attempt id, the commit would also take in the tasks of a killed append.
+        """
+        return self._write(rows, "append", **{"mapreduce.job.application.attempt.id": str(secrets.randbits(31))})
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         if self.columns is not None:
@@ -76,6 +80,7 @@ class ParquetTable:
         rows, count = counted(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
         rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
         written = count.get["rows"]
         log.info("wrote %d rows to %s", written, self.path)

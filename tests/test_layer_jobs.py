@@ -15,6 +15,7 @@ from orderkiln.plans.silver import backfill_year, clean_bronze, merge_bronze, si
 from orderkiln.schemas import FIXES, NUMBERED_DEAD_LETTERS, SOURCE
 from orderkiln.sources.dataset import read_table
 from orderkiln.sources.parquet import ParquetTable
+from orderkiln.sources.silver_layer import SilverLayer
 from tests.orders import EARLIER, NOW, data_files, feed, order, silver
 from tests.support import frame, rows_of
 
@@ -51,6 +52,14 @@ def test_a_broken_key_leaves_silver_in_place(spark, lake):
     assert rows_of(lake.silver.read(), "order_id") == [("A1",), ("a1",)]
 
 
+def test_an_append_does_not_adopt_the_finished_tasks_of_a_killed_one(spark, lake):
+    lake.silver.replace(silver(spark, order("A")))
+    abandoned = SilverLayer.at(spark, f"{lake.silver.table.path}/_temporary/0/task_1_0001_m_000000")
+    abandoned.replace(silver(spark, order("B")))
+    lake.silver.append(silver(spark, order("B")))
+    assert rows_of(lake.silver.read(), "order_id") == [("A",), ("B",)]
+
+
 def test_a_date_range_opens_no_other_year(spark, lake):
     lake.silver.replace(silver(spark, dated("A", 2021), dated("B", 2022), dated("C", None)))
     for path in year_files(lake, 2021) | year_files(lake, 0):
@@ -128,6 +137,12 @@ def test_a_refresh_retracts_old_values_once_even_after_a_crash_between_silver_an
         assert rows_of(lake.gold.read()[kpis.BRAND]) == [("Beta", 100, 1, 1, None), ("New", 100, 1, 1, 4)]
 
 
+def test_a_first_refresh_counts_the_orders_that_silver_had_before(spark, lake):
+    lake.silver.replace(silver(spark, order("A")))
+    merge_and_refresh(feed(spark, order("B")), lake, 1, NOW)
+    assert rows_of(lake.gold.read()[kpis.BRAND]) == [("Alpha", 200, 2, 2, 4)]
+
+
 def test_totals_of_a_trillion_orders_do_not_overflow(spark):
     totals = kpis.kpi_totals(silver(spark, order("A", customer_rating="4.25", units_sold="3")))
     scaled = totals.withColumns({name: (F.col(name) * 10**12).cast(kind) for name, kind in kpis.PARTS.items()})

@@ -80,10 +80,11 @@ def test_an_export_without_records_gives_empty_tables_and_the_overall_row(spark,
     assert [name for name, rows, _ in rows_of(stored_totals(lake)) if rows] == [kpis.OVERALL.name]
 
 
-def test_a_folder_without_files_is_not_taken_for_an_empty_export(spark, lake, tmp_path):
+def test_absent_input_is_not_taken_for_an_empty_export(spark, lake, tmp_path):
     (tmp_path / "drop").mkdir()
-    with pytest.raises(FileNotFoundError):
-        run_medallion(spark, str(tmp_path / "drop"), lake.root, 1, NOW)
+    for source in (str(tmp_path / "drop"), None):
+        with pytest.raises(FileNotFoundError):
+            run_medallion(spark, source, lake.root, 1, NOW)
 
 
 def test_a_new_export_replaces_all_but_the_dead_letters(spark, lake, edge_file, tmp_path):
