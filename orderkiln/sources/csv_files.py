@@ -14,13 +14,19 @@ from orderkiln.operators.lookup import join_lookup
 from orderkiln.runtime import files
 from orderkiln.runtime.session import byte_setting
 from orderkiln.schemas import EXPORT, FIXES, TEXT, struct_of
-from orderkiln.sources.csv_lines import without_return
+from orderkiln.sources.csv_lines import split_fields, without_return
 from orderkiln.sources.csv_records import join_continued_lines
 from orderkiln.sources.parquet import no_rows
 from orderkiln.sources.text_lines import PATH, number_in_file_order, scan_lines, scanned_file_name, scanned_split
 
-# Quotes are escaped by doubling them, and white space belongs to the value.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Quotes are escaped by doubling them, no other character is special, and white space is kept.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _HEADER_THREADS = 32
 _STRAGGLER_FACTOR = 2
 
@@ -30,12 +36,12 @@ Layouts = dict[tuple[str, ...], list[str]]
 
 def write_export(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a new folder of CSV files from which `read_export` gets every value back."""
-    rows.write.partitionBy(*partition_by).options(header=True, **_DIALECT).csv(path)
+    rows.write.partitionBy(*partition_by).options(**_DIALECT).csv(path)
 
 
 def read_fixes(spark: SparkSession, source: str) -> DataFrame:
     """Hand corrections from CSV files with exactly the columns of `FIXES`. A bad line fails the read."""
-    reader = spark.read.schema(struct_of(FIXES)).options(header=True, multiLine=True, **_DIALECT)
+    reader = spark.read.schema(struct_of(FIXES)).options(multiLine=True, **_DIALECT)
     return reader.csv(source, enforceSchema=False, mode="FAILFAST")
 
 
@@ -97,7 +103,7 @@ def _has_straggler(spark: SparkSession, heads: Sequence[files.FileHead]) -> bool
 def _parse_files(spark: SparkSession, layouts: Layouts, multiline: bool) -> DataFrame:
     scans = []
     for header, paths in layouts.items():
-        reader = spark.read.schema(_text_schema(header)).options(header=True, multiLine=multiline, **_DIALECT)
+        reader = spark.read.schema(struct_of(dict.fromkeys(header, TEXT))).options(multiLine=multiline, **_DIALECT)
         scanned = reader.csv([files.literal_path(path) for path in paths])
         fields = F.struct(*header).alias("_fields")
         scans.append(_bind(scanned.select(fields, scanned_file_name().alias("file_name"), *scanned_split()), header))
@@ -112,18 +118,15 @@ def _parse_lines(spark: SparkSession, layouts: Layouts, first_line_id: int) -> D
     records = join_lookup(join_continued_lines(lines), header_ids, [PATH]).where(
         is_filled & (F.col("line_id") > F.col("_header_id"))
     )
-    text = without_return(F.col("line_text"))
+    failure = F.raise_error(F.concat("file_name", F.lit(" has broken quoting; read it by line: "), "line_text"))
+    values = records.withColumn("_values", F.coalesce(split_fields(without_return(F.col("line_text"))), failure))
     parsed = []
     for number, header in enumerate(layouts):
-        fields = F.from_csv(text, _text_schema(header), _DIALECT).alias("_fields")
-        parsed.append(_bind(records.where(F.col("_layout") == number).select(fields, "file_name", "line_id"), header))
+        fields = F.struct(*[F.get("_values", place).alias(name) for place, name in enumerate(header)]).alias("_fields")
+        parsed.append(_bind(values.where(F.col("_layout") == number).select(fields, "file_name", "line_id"), header))
     return reduce(DataFrame.union, parsed)
 
 
-def _text_schema(header: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in header)
-
-
 def _bind(parsed: DataFrame, header: Sequence[str]) -> DataFrame:
     """Replace `_fields` by the export's columns. A `file_name` among them wins over the file's."""
     bound = {name: F.col(f"_fields.{name}") if name in header else F.lit(None).cast(TEXT) for name in EXPORT}

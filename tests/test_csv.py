@@ -23,6 +23,15 @@ def test_an_export_survives_the_trip_through_files(spark, awkward_data, tmp_path
     assert rows_of(read_export(spark, folder)) == rows_of(read_feed(spark, awkward_data), *EXPORT)
 
 
+@pytest.mark.parametrize("split_size", ["128m", "4k"])
+def test_control_characters_survive_in_any_combination(spark, tmp_path, split_size):
+    texts = map("".join, itertools.product('",\n\r \\\x00\uffff', repeat=4))
+    export = frame(spark, EXPORT, [{"row_id": n, "file_name": "a", "color": text} for n, text in enumerate(texts)])
+    write_export(export.coalesce(1), str(tmp_path / "export"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        assert rows_of(read_export(spark, str(tmp_path / "export"))) == rows_of(export)
+
+
 def test_one_huge_file_with_line_breaks_is_read_by_many_tasks(spark, awkward_data, tmp_path):
     several = F.when(F.col("row_id") % 9 == 0, '\n"quoted",\n\n \nend\n').otherwise(F.col("color"))
     export = read_feed(spark, awkward_data).withColumn("color", several).select(*EXPORT)
