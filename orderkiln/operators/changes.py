@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderkiln.functions.comparison import names_where
 from orderkiln.operators.enrichment import enrich
+from orderkiln.operators.lookup import broadcast_if_small, never_broadcast
 from orderkiln.operators.ordered import OrderedGroups, following, previous, running_total
 from orderkiln.operators.validation import sound_rows
 from orderkiln.schemas import ORDER_DETAILS, SILVER
@@ -31,8 +32,8 @@ def merge_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     batch's ids first, which for a small batch spares it the shuffle.
     """
     details = [name for name in SILVER if name != "order_id"]
-    known = stored.join(batch.select("order_id"), "order_id", "left_semi")
-    pairs = _packed(batch, details, "new").join(_packed(known, details, "old"), "order_id", "left")
+    known = stored.join(broadcast_if_small(batch.select("order_id")), "order_id", "left_semi")
+    pairs = _packed(batch, details, "new").join(never_broadcast(_packed(known, details, "old")), "order_id", "left")
     new, old = F.col("new"), F.col("old")
     differs = ~new.dropFields("validation_timestamp").eqNullSafe(old.dropFields("validation_timestamp"))
     signed = F.explode(F.array(new.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1))))

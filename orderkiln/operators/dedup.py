@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderkiln.operators.lookup import never_broadcast
+
 IS_REPEAT = "_is_repeat"
 
 
@@ -19,7 +21,7 @@ def first_positions(rows: DataFrame, keys: Sequence[str], position: str) -> Data
     firsts = rows.groupBy(*keys).agg(
         F.min(position).alias(position), (F.count("*") - 1).alias("copies_dropped")
     )
-    return firsts.select(position, "copies_dropped")
+    return never_broadcast(firsts.select(position, "copies_dropped"))
 
 
 def dedup_keep_first(

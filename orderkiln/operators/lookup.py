@@ -13,6 +13,21 @@ from orderkiln.runtime.session import byte_setting
 MAX_HOT_KEYS = 10_000
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the data.
+
+    Spark estimates sizes from compressed files and can be off by a factor of ten or more. A
+    sort-merge join spills where a broadcast would run out of memory.
+    """
+    return table.hint("merge")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure the side of a join without hot keys, and have it broadcast only within the limit."""
+    stored, size_bytes = materialize_sized(table)
+    return F.broadcast(stored) if size_bytes <= _broadcast_limit(table) else never_broadcast(stored)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which no task receives all rows of a hot key.
 
@@ -20,7 +35,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str],
     it comes with a bound that settles it. Otherwise only its rows for hot keys are broadcast, and
     the rest is joined by a shuffle. Both ways give the result of a plain join.
     """
-    keys, limit = list(keys), byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    keys, limit = list(keys), _broadcast_limit(rows)
     table, size_bytes = lookup if isinstance(lookup, Sized) else (lookup, math.inf)
     if size_bytes > limit:
         table, size_bytes = materialize_sized(table)
@@ -29,11 +44,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str],
 
     hot_keys = materialize_sized(_hot_keys(rows, keys))
     if not hot_keys.size_bytes:
-        return rows.join(table, keys, how)
+        return rows.join(never_broadcast(table), keys, how)
     hot, is_hot = F.broadcast(hot_keys.rows), F.struct(*keys) == F.col("_hot")
     hot_lookup = F.broadcast(table.join(hot, is_hot, "left_semi"))
     hot_part = rows.join(hot, is_hot, "left_semi").join(hot_lookup, keys, how)
-    return hot_part.unionByName(rows.join(hot, is_hot, "left_anti").join(table, keys, how))
+    return hot_part.unionByName(rows.join(hot, is_hot, "left_anti").join(never_broadcast(table), keys, how))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

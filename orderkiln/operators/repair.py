@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderkiln.functions.comparison import fingerprint
 from orderkiln.operators.coercion import as_source_text, null_missing
-from orderkiln.operators.lookup import join_lookup
+from orderkiln.operators.lookup import join_lookup, never_broadcast
 from orderkiln.operators.validation import REASON, tag_rejected
 from orderkiln.runtime.scratch import materialize
 from orderkiln.schemas import SOURCE
@@ -65,7 +65,8 @@ def apply_fixes(letters: DataFrame, fixes: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("column_name", "new_value"))).alias("patch")
     )
     patched = [f"if(map_contains_key(patch, '{name}'), patch['{name}'], {name}) AS {name}" for name in SOURCE]
-    return each_letter_once(letters, *SOURCE).join(patches, "letter_id").selectExpr("letter_id", *patched)
+    with_patch = each_letter_once(letters, *SOURCE).join(never_broadcast(patches), "letter_id")
+    return with_patch.selectExpr("letter_id", *patched)
 
 
 def triage_fixed_letters(letters: DataFrame, fixes: DataFrame, silver: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def triage_fixed_letters(letters: DataFrame, fixes: DataFrame, silver: DataFrame
         fixed.where(F.col(REASON).isNull())
         .groupBy("order_id")
         .agg(F.max("letter_id").alias("_latest"))
-        .join(silver.select("order_id", F.lit(True).alias("_stored")), "order_id", "left")
+        .join(never_broadcast(silver.select("order_id", F.lit(True).alias("_stored"))), "order_id", "left")
     )
     outcome = (
         F.when(F.col(REASON).isNotNull(), "still invalid")

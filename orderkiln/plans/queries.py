@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderkiln.operators import constraints, kpis, validation
 from orderkiln.operators.changes import version_history
+from orderkiln.operators.lookup import never_broadcast
 from orderkiln.operators.repair import RECOVERED, compact_letters
 from orderkiln.operators.validation import REASON
 from orderkiln.plans import bronze, dead_letters, gold, silver
@@ -155,7 +156,8 @@ def dead_letter_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     fixes, run_id = read_table(spark, data_dir, "reject_fixes"), dead_letters.next_run_id(letters)
     outcomes = dead_letters.reprocess_dead_letters(letters, fixes, lake, run_id, RUN_TIME)
     outcomes, is_recovered = outcomes.select("letter_id", "order_id", "outcome", REASON), F.col("outcome") == RECOVERED
-    recovered = outcomes.where(is_recovered).join(lake.silver.read().select("order_id", "revenue_usd"), "order_id")
+    stored = never_broadcast(lake.silver.read().select("order_id", "revenue_usd"))
+    recovered = outcomes.where(is_recovered).join(stored, "order_id")
     return outcomes.where(~is_recovered).unionByName(recovered, allowMissingColumns=True)
 
 

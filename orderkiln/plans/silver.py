@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderkiln.operators.changes import merge_changes
 from orderkiln.operators.constraints import require_key
 from orderkiln.operators.enrichment import silver_rows
+from orderkiln.operators.lookup import broadcast_if_small
 from orderkiln.operators.validation import split_tagged, tag_orders, valid_rows
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.runtime.scratch import materialize, scratch_scope
@@ -67,7 +68,9 @@ def merge_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> Da
     changes = change_log.read()
     if years := years_of(changes):
         incoming = changes.where(F.col("sign") > 0).drop("sign")
-        lake.silver.replace_years(years, _overlay(lake.silver.read_years(years), incoming))
+        ids = broadcast_if_small(incoming.select("order_id"))
+        kept = lake.silver.read_years(years).join(ids, "order_id", "left_anti")
+        lake.silver.replace_years(years, kept.unionByName(incoming))
     return changes
 
 
@@ -80,8 +83,10 @@ def backfill_year(bronze: DataFrame, silver: SilverLayer, year: int, at: datetim
     """
     reloaded = materialize(silver_rows(valid_rows(bronze), at).where(F.col("year") == year))
     require_key(reloaded, ["order_id"], "silver")
-    losing_years = years_of(silver.read().join(reloaded, "order_id", "left_semi")) - {year}
-    return silver.replace_years(losing_years | {year}, _overlay(silver.read_years(losing_years), reloaded))
+    ids = broadcast_if_small(reloaded.select("order_id"))
+    losing_years = years_of(silver.read().join(ids, "order_id", "left_semi")) - {year}
+    kept = silver.read_years(losing_years).join(ids, "order_id", "left_anti")
+    return silver.replace_years(losing_years | {year}, kept.unionByName(reloaded))
 
 
 def warehouse_copy(silver: DataFrame, warehouse: ParquetTable | JdbcTable) -> int:
@@ -89,7 +94,3 @@ def warehouse_copy(silver: DataFrame, warehouse: ParquetTable | JdbcTable) -> in
     if warehouse.columns is not None:
         raise ValueError("a warehouse copy takes silver's schema, so its table must declare none")
     return warehouse.replace(silver)
-
-
-def _overlay(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return stored.join(incoming.select("order_id"), "order_id", "left_anti").unionByName(incoming)

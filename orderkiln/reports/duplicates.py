@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderkiln.functions.comparison import fingerprint, names_where
 from orderkiln.operators.components import components_by_shared_key
 from orderkiln.operators.enrichment import enrich
-from orderkiln.operators.lookup import join_lookup
+from orderkiln.operators.lookup import join_lookup, never_broadcast
 from orderkiln.operators.rules import ROW_RULES
 from orderkiln.operators.validation import first_broken, reason_of
 from orderkiln.runtime.scratch import materialize_sized
@@ -36,7 +36,7 @@ def duplicate_order_conflicts(feed: DataFrame) -> DataFrame:
     compared = versions.groupBy("order_id").agg(
         F.count("*").alias("version_count"), names_where(disagree).alias("differing_columns")
     )
-    return repeated.rows.join(compared, "order_id").select(
+    return repeated.rows.join(never_broadcast(compared), "order_id").select(
         "order_id", "copy_count", "file_count", "version_count", "first_row_id", "last_row_id", "differing_columns"
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderkiln.functions.parsing import parse_number
-from orderkiln.operators.lookup import join_lookup
+from orderkiln.operators.lookup import join_lookup, never_broadcast
 from orderkiln.operators.ranking import top_rows
 from orderkiln.operators.repair import each_letter_once, latest_fixes
 from orderkiln.operators.validation import REASON
@@ -59,7 +59,7 @@ def backlog(letters: DataFrame, silver: DataFrame) -> DataFrame:
         )
     )
     latest_day = letters.agg(F.max("rejected_at").cast(DATE)).scalar()
-    return orders.join(silver, "order_id", "left_anti").select(
+    return orders.join(never_broadcast(silver), "order_id", "left_anti").select(
         "order_id",
         "letter_count",
         "first_rejected_at",
@@ -91,7 +91,8 @@ def fix_audit(letters: DataFrame, fixes: DataFrame) -> DataFrame:
     target = ["letter_id", "column_name"]
     received = F.try_element_at(F.map_from_arrays(F.lit(list(SOURCE)), F.array(*SOURCE)), "column_name")
     winners = latest_fixes(fixes).select(*target, F.col("fix_id").alias("winning_fix_id"))
-    fixed_letters = each_letter_once(letters, *SOURCE).join(fixes.select("letter_id").distinct(), "letter_id")
+    fixed_ids = never_broadcast(fixes.select("letter_id").distinct())
+    fixed_letters = each_letter_once(letters, *SOURCE).join(fixed_ids, "letter_id")
     matched = join_lookup(fixes, fixed_letters.withColumn("exists", F.lit(True)), ["letter_id"], "left")
     matched = matched.select(*fixes.columns, "exists", received.alias("old_value"))
     effect = (

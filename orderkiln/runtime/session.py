@@ -15,8 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Spares wide rows a sort wherever the other side of a join proves small enough per task.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM does not compile longer methods, which wide rows can otherwise produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load or a stream batch generates more classes than the default cache keeps for the next.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderkiln.operators.dedup import mark_all_but
+from orderkiln.operators.lookup import never_broadcast
 from orderkiln.operators.rules import ORDER_RULES
 from orderkiln.operators.validation import tag_rejected
 from orderkiln.runtime.scratch import materialize
@@ -31,6 +32,7 @@ def start_tagged(orders: DataFrame, handle: BatchHandler, checkpoint: str, every
             F.min("row_id").alias("row_id"), (F.count("row_id") == F.max(_SEEN)).alias("is_new")
         )
         rows = batch.where(F.col(_SEEN).isNull()).drop(_SEEN)
-        handle(tag_rejected(mark_all_but(rows, ids.where("is_new"), "row_id"), ORDER_RULES), batch_id)
+        marked = mark_all_but(rows, never_broadcast(ids.where("is_new")), "row_id")
+        handle(tag_rejected(marked, ORDER_RULES), batch_id)
 
     return start_batches(orders.unionByName(counts, allowMissingColumns=True), tag, checkpoint, every, "update")

@@ -88,6 +88,11 @@ def test_row_work_stays_in_the_jvm_and_shuffles_no_more_than_needed(spark, small
     assert plan.count("Exchange") == shuffles
 
 
+@pytest.mark.parametrize("name", ["dedup_keep_first", "run_row_counts", "dead_letter_backlog"])
+def test_sides_that_grow_with_the_data_are_not_broadcast_even_when_small(spark, small_data, name):
+    assert "Broadcast" not in physical_plan(QUERIES[name](spark, small_data))
+
+
 def test_a_kpi_reads_only_its_own_columns(spark, small_data):
     plan = physical_plan(QUERIES["country_performance"](spark, small_data))
     assert "ReadSchema: struct<revenue_usd:decimal(15,4),country:string>" in plan
