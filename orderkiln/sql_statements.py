@@ -15,7 +15,7 @@ _SHARED = Path(__file__).parent / "operators" / "sql"
 
 def statement_of(query: Callable) -> str | None:
     """The complete statement of a query; None if its result cannot be stated in SQL."""
-    folder = Path(inspect.getfile(query)).parent / "sql"
+    folder = Path(inspect.getfile(inspect.unwrap(query))).parent / "sql"
     return _expand(query.__name__, folder) if (folder / f"{query.__name__}.sql").exists() else None
 
 

@@ -4,10 +4,25 @@ import pytest
 
 from orderkiln.catalog import QUERIES
 from orderkiln.runtime.session import session_settings
-from orderkiln.sql_statements import statement_of
 from tests.support import assert_matches_statement
 
-STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+# Estimates, models and Unicode folding have tests of their own. Every other query needs a statement.
+BEYOND_SQL = [
+    "approx_distinct_orders",
+    "approx_frequent_values",
+    "approx_order_value_quantiles",
+    "brand_orders_forecast",
+    "canonical_gold_kpis",
+    "dead_letter_review_sample",
+    "dimension_spelling_variants",
+    "discount_recommendation",
+    "discount_response_fit",
+    "missing_channel_imputation",
+    "model_name_clusters",
+    "model_segments",
+    "rating_prediction",
+]
+STATED = [name for name in QUERIES if name not in BEYOND_SQL]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -15,7 +30,7 @@ def test_query_matches_its_statement(spark, name, any_data):
     assert_matches_statement(spark, QUERIES[name], any_data)
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(STATED)))
+@pytest.mark.parametrize("name", BEYOND_SQL)
 def test_other_queries_accept_empty_tables(spark, name, empty_data):
     overall_row = ("gold_overall_metrics", "1", None, None, 0, None, None)
     assert QUERIES[name](spark, empty_data).collect() == ([overall_row] if name == "canonical_gold_kpis" else [])
