@@ -15,9 +15,10 @@ from orderkiln.sources.lake import Lake
 def import_dead_letters(history: DataFrame, lake: Lake) -> int:
     """Make an existing history the lake's dead letters, repeated rows included.
 
-    Ranges of run and row hash gather a small run in one file and spread a large one over tasks.
+    Nothing is shuffled, so neither a large run nor a much repeated row gathers in one task.
     """
-    return lake.dead_letters.replace(history.repartitionByRange("run_id", F.hash(*history.columns)))
+    lake.claim("dead_letters")
+    return lake.dead_letters.replace(history)
 
 
 def next_run_id(letters: DataFrame) -> int:

@@ -59,7 +59,10 @@ def backlog(letters: DataFrame, silver: DataFrame) -> DataFrame:
         )
     )
     latest_day = letters.agg(F.max("rejected_at").cast(DATE)).scalar()
-    return orders.join(never_broadcast(silver), "order_id", "left_anti").select(
+    # Spark may move an anti join below the aggregate, where the placeholder id is still a hot key.
+    stored = never_broadcast(silver.select("order_id", F.lit(True).alias("is_stored")))
+    absent = orders.join(stored, "order_id", "left").where(F.col("is_stored").isNull())
+    return absent.select(
         "order_id",
         "letter_count",
         "first_rejected_at",
