@@ -30,13 +30,14 @@ def match_fixes(
     every: str | None = None,
     within_hours: int = 168,
     disorder: str = "1 day",
-    lanes: int = 4,
+    lanes: int = 8,
 ) -> StreamingQuery:
     """Log every letter, and every fix made from its rejection to `within_hours` later.
 
     Each stream must come in order of its own time, give or take `disorder`; either may run ahead
     of the other. Watermarks then drop state that can no longer match. The fixes of a letter are
-    spread over `lanes` join keys, in case it attracts a large share of them.
+    spread over `lanes` join keys, in case it attracts a large share of them; each lane holds its
+    own copy of the waiting letters.
     """
     letters = letters.select("letter_id", REASON, "rejected_at")
     waiting = (
