@@ -25,7 +25,7 @@ from orderkiln.llm.words import ALPHANUMERIC, Words, chunks, split_words, starts
 
 _LEAKS = pa.schema({name: pa.int64() for name in ("doc_id", "item_id", "start", "end")} | {"similarity": pa.float64()})
 # Windows are fingerprinted this many at a time, so that their votes stay in the processor's cache.
-_SLAB_WORDS = 4096
+_SLAB_WORDS = 32_768
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ def window_fingerprints(hashes: np.ndarray, weights: np.ndarray, sizes: Iterable
     Running totals of the votes make the cost of a window independent of its size. Four 16-bit
     totals are added as one 64-bit number; carries between them cancel in the subtraction.
     """
-    entries = hashes.view(np.uint8) + np.repeat(weights << 8, 8)
+    entries = hashes.view(np.uint8).reshape(-1, 8) + (weights << 8)[:, None]
     totals = np.zeros((len(hashes) + 1, 16), np.uint64)
     np.cumsum(_VOTES.take(entries, axis=0).view(np.uint64).reshape(-1, 16), axis=0, out=totals[1:])
     for size in sizes:
@@ -45,19 +45,20 @@ class HammingIndex:
             keys = (block[:, None] ^ flips).ravel()
             counts = np.bincount(keys, minlength=_BLOCK_VALUES)
             listed = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, segments.bounds_of(counts).astype(np.int32), listed))
+            spans = np.column_stack([segments.bounds_of(counts)[:-1], counts]).astype(np.int32)
+            self._tables.append((counts > 0, spans, listed))
 
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """Every pair of a query's number and the number of a fingerprint within the radius."""
         pairs = set()
-        for block, (is_used, bounds, listed) in zip(_blocks(queries), self._tables):
-            hits = np.flatnonzero(is_used.take(block))
-            keys = block[hits].astype(np.int64)
-            starts = bounds[keys]
-            counts = bounds[keys + 1] - starts
-            asked, found = np.repeat(hits, counts), listed[segments.ranges(starts, counts)]
-            is_close = np.bitwise_count(queries[asked] ^ self._fingerprints.take(found)) <= self._radius
-            pairs.update(zip(asked[is_close].tolist(), found[is_close].tolist()))
+        for block, (is_used, spans, listed) in zip(_blocks(queries), self._tables):
+            keys = block.astype(np.int64)
+            hits = is_used.take(keys).nonzero()[0]
+            starts, counts = spans.take(keys.take(hits), axis=0).T
+            asked, found = hits.repeat(counts), listed.take(segments.ranges(starts, counts))
+            distances = np.bitwise_count(queries.take(asked) ^ self._fingerprints.take(found))
+            close = (distances <= self._radius).nonzero()[0]
+            pairs.update(zip(asked[close].tolist(), found[close].tolist()))
         return pairs
 
 
