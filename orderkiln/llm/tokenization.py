@@ -1,7 +1,10 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
-from collections.abc import Iterator
+import string
+import struct
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,14 @@ _CHUNK_BYTES = 4 << 20
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 
+class _Cut(NamedTuple):
+    """Tables of the allowed first and second byte of a pair, and where in the pair to cut."""
+
+    first: bytes
+    second: bytes
+    offset: int
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
     """The ids of every row's whole `text`, followed by `end_id`, in pieces of at most `max_tokens`.
 
@@ -33,38 +44,52 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_token
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    word_starts = _safe_word_starts(tokenizer)
+    cuts = _safe_cuts(tokenizer)
     # A worker keeps a broadcast value between tasks, and with it the memo that it fills.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (chunk for batch in batches for chunk in chunks(batch, _CHUNK_BYTES)):
-            ids, bounds = _encode(chunk["text"], word_starts, *shared.value)
+            ids, bounds = _encode(chunk["text"], cuts, *shared.value)
             yield _pieces(chunk["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _safe_word_starts(tokenizer: Tokenizer) -> bytes:
-    """For each byte, whether a text may be cut before a space that precedes it without changing any id.
+def _safe_cuts(tokenizer: Tokenizer) -> list[_Cut]:
+    """The places at which a text can be cut without changing any id.
 
-    A plain byte-level tokenizer never merges across the space before a word. Others get whole texts.
+    A plain byte-level tokenizer never merges across the space before a word, the end of a word or
+    the end of a line. Other tokenizers get whole texts.
     """
     settings = json.loads(tokenizer.to_str())
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    special = [token["content"].encode() for token in added]
     is_plain = splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
-    if not is_plain or settings["normalizer"] or any(token["rstrip"] or " " in token["content"] for token in added):
-        return bytes(256)
-    unsafe = {*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)}
-    return bytes(byte > ord(" ") and byte not in unsafe for byte in range(256))
+    has_quirks = any(token["rstrip"] or token["single_word"] for token in added) or b" " in b"".join(special)
+    if not is_plain or has_quirks or settings["normalizer"]:
+        return []
+
+    def table(allowed: Iterable[int], unless: Iterable[int] = ()) -> bytes:
+        return np.isin(np.arange(256), list(set(allowed) - set(unless))).tobytes()
+
+    in_special, alphanumeric = b"".join(special), (string.ascii_letters + string.digits).encode()
+    word_starts = table(range(ord("!"), 256), [*_WIDE_SPACE_LEADS, *(token[0] for token in special)])
+    return [
+        _Cut(table(b" "), word_starts, 0),
+        _Cut(table(alphanumeric), table(string.punctuation.encode(), in_special), 1),
+        _Cut(table(alphanumeric + string.punctuation.encode()), table(b"\n", in_special), 1),
+    ]
 
 
-def _encode(texts: pa.Array, word_starts: bytes, tokenizer: Tokenizer, memo: dict) -> tuple[np.ndarray, np.ndarray]:
+def _encode(texts: pa.Array, cuts: list[_Cut], tokenizer: Tokenizer, memo: dict) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts and the bounds of each. Every distinct fragment is encoded once."""
     data, text_bounds = text_bytes(texts)
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[:-2] = (data[:-1] == ord(" ")) & look_up_bytes(data[1:], word_starts).view(bool)
+    for first, second, offset in cuts:
+        is_pair = (look_up_bytes(data[:-1], first) & look_up_bytes(data[1:], second)).view(bool)
+        is_edge[offset : offset + len(is_pair)] |= is_pair
     is_edge[text_bounds] = True
     edges = np.flatnonzero(is_edge)
     fragments = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
@@ -84,7 +109,7 @@ def _encode_fragments(fragments: list[str], tokenizer: Tokenizer, memo: dict[str
         places = unknown[first : first + _FRAGMENTS_PER_CALL]
         results = tokenizer.encode_batch_fast([fragments[place] for place in places], add_special_tokens=False)
         for place, result in zip(places, results):
-            encoded[place] = np.array(result.ids, ID_TYPE).tobytes()
+            encoded[place] = struct.pack(f"<{len(result)}I", *result.ids)
             if len(memo) < _MEMO_FRAGMENTS and len(fragments[place]) <= _MEMO_CHARS:
                 memo[fragments[place]] = encoded[place]
     return encoded
