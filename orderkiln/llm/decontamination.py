@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderkiln.llm.columns import share_of
-from orderkiln.llm.simhash import MAX_WEIGHT, MAX_WINDOW_WORDS, HammingIndex, window_fingerprints
+from orderkiln.llm.simhash import MAX_WEIGHT, HammingIndex, window_fingerprints
 from orderkiln.llm.tables import store
 from orderkiln.llm.words import ALPHANUMERIC, Words, chunks, split_words, starts_code_point
 
 _LEAKS = pa.schema({name: pa.int64() for name in ("doc_id", "item_id", "start", "end")} | {"similarity": pa.float64()})
 # Windows are fingerprinted this many at a time, so that their votes stay in the processor's cache.
 _SLAB_WORDS = 32_768
+# Much longer windows all have the word frequencies of their language, and so nearly one fingerprint.
+# A longer item is found by the windows at its two ends, and then verified in full.
+_MAX_WINDOW_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     Has `doc_id`, `item_id`, the `similarity` of the best place, the first on a tie, and its
     `start` and exclusive `end` in code points. Words are lower-cased runs of letters and digits
-    and weigh as much as they are long, up to eight bytes, so that short function words count least.
+    and weigh from 1 to 8 by their length, so that short function words count least.
 
     Null and empty texts match nothing, null ids are reported as null, repeated items count once,
     and other columns are ignored.
@@ -79,7 +82,7 @@ def _benchmark_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[pa.T
 def window_size(item_words: int) -> int:
     """An item's length rounded down to three binary digits, so that items share few window sizes."""
     dropped = max(item_words.bit_length() - 3, 0)
-    return min(item_words >> dropped << dropped, MAX_WINDOW_WORDS)
+    return min(item_words >> dropped << dropped, _MAX_WINDOW_WORDS)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -87,7 +90,7 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _weighted(words: Words, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    return words.hashes[start:end], np.minimum(words.lengths[start:end], MAX_WEIGHT)
+    return words.hashes[start:end], np.clip(words.lengths[start:end] - 2, 1, MAX_WEIGHT)
 
 
 def _shingle_weights(words: Words, start: int, end: int, size: int) -> Counter:

@@ -7,8 +7,6 @@ import numpy as np
 from orderkiln.llm import segments
 
 MAX_WEIGHT = 8
-# The votes of a window must fit 16 bits.
-MAX_WINDOW_WORDS = 2048
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -20,7 +18,8 @@ def window_fingerprints(hashes: np.ndarray, weights: np.ndarray, sizes: Iterable
     """For each size, the 64-bit SimHash of the window that starts at every word.
 
     Running totals of the votes make the cost of a window independent of its size. Four 16-bit
-    totals are added as one 64-bit number; carries between them cancel in the subtraction.
+    totals are added as one 64-bit number; carries between them cancel in the subtraction. The
+    votes of fewer than 4096 words fit.
     """
     entries = hashes.view(np.uint8).reshape(-1, 8) + (weights << 8)[:, None]
     totals = np.zeros((len(hashes) + 1, 16), np.uint64)
