@@ -12,7 +12,7 @@ LEGAL_WORDS = (
 )
 
 _GRANT = r"(?:under|spdx license identifier|^license|governed by|subject to)(?: \S+){0,6}? "
-_VERSION = r"(?: \S+){0,8}? ?v?"
+_VERSION = r"(?: \S+){0,10}? ?v?"
 _GNU = r"(?:general public license|gpl)"
 _CREATIVE_COMMONS = r"(?:cc by|creative commons attribution)"
 _NON_COMMERCIAL = r"(?:nc|non ?commercial)"
