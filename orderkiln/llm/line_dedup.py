@@ -36,24 +36,30 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     those names. All other columns pass through.
     """
     lines = _lines(docs)
-    signed = lines.select("id", F.struct(*_PLACE, similarity.band_keys(F.col("line")).alias("buckets")).alias("first"))
-    distinct = store(signed.groupBy("id").agg(F.min("first").alias("first")).select("id", "first.*"))
-    roots = components(_links(docs, distinct, similarity))
-    kept = (
-        distinct.join(roots, "id", "left")
+    members = _bucket_members(lines, similarity)
+    firsts = lines.groupBy("id").agg(F.min(F.struct(*_PLACE, "line")).alias("first"))
+    reach = members.groupBy("id").agg(F.sum("count").alias("reach"))
+    is_candidate = F.col("reach").isNotNull()
+    firsts = firsts.join(reach, "id", "left").select("id", "reach", "first.*")
+    firsts = store(firsts.withColumn("line", F.when(is_candidate, F.col("line"))))
+
+    candidates = store(firsts.where(is_candidate))
+    winners = (
+        candidates.join(components(_links(candidates, members, similarity)), "id", "left")
         .groupBy(F.coalesce("root", "id"))
         .agg(F.min(F.struct(*_PLACE)).alias("first"))
-        .select("first.*")
     )
-    return _with_line_numbers(docs, kept, "left").select(_rewritten().alias("doc")).select("doc.*")
+    return _keep_lines(docs, winners.select("first.*").union(firsts.where(~is_candidate).select(*_PLACE)))
 
 
-def _row_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -> Column:
+def _row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.xxhash64(doc_id, text)
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_SPACE))
+    """Few lines need trimming, and looking at their two end bytes is much cheaper."""
+    ends = [F.substring(line.cast("binary"), end, 1) <= F.lit(b" ") for end in (1, -1)]
+    return F.when(ends[0] | ends[1], F.btrim(line, F.lit(_SPACE))).otherwise(line)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -64,50 +70,49 @@ def _lines(docs: DataFrame) -> DataFrame:
     return filled.withColumn("id", F.xxhash64("line"))
 
 
-def _with_line_numbers(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Each row as the struct `doc`, with the `line_nos` that the places name in it."""
-    numbers = places.groupBy("doc_id", "row_key").agg(F.collect_list("line_no").alias("line_nos"))
-    same_row = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (_row_key("doc.doc_id", "doc.text") == F.col("row_key"))
-    return docs.select(F.struct("*").alias("doc")).join(never_broadcast(numbers), same_row, how)
-
-
-def _rewritten() -> Column:
+def _keep_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Reduce each text to its blank lines and those at the places."""
     kept = F.coalesce("line_nos", F.array().cast("array<int>"))
 
     def rewrite(lines: Column) -> Column:
         blanks = F.array_compact(F.transform(lines, lambda line, number: F.when(_trimmed(line) == "", number)))
-        staying = F.transform(F.sort_array(F.concat(kept, blanks)), lambda number: lines[number])
-        return (
-            F.col("doc")
-            .withField("text", F.array_join(staying, "\n"))
+        return let(
+            F.sort_array(F.concat(kept, blanks)),
+            lambda staying: F.col("doc")
+            .withField("text", F.array_join(F.transform(staying, lambda number: lines[number]), "\n"))
             .withField("n_lines_kept", F.size(kept).cast("long"))
-            .withField("n_lines_removed", F.zeroifnull(F.array_size(lines) - F.size(blanks) - F.size(kept)).cast("long"))
+            .withField("n_lines_removed", F.zeroifnull(F.array_size(lines) - F.array_size(staying)).cast("long")),
         )
 
-    return let(F.split("doc.text", "\n"), rewrite)
+    numbers = places.groupBy("doc_id", "row_key").agg(F.collect_list("line_no").alias("line_nos"))
+    same_row = [F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), _row_key("doc.doc_id", "doc.text") == F.col("row_key")]
+    numbered = docs.select(F.struct("*").alias("doc")).join(never_broadcast(numbers), same_row, "left")
+    return numbered.select(F.inline(F.transform(F.array(F.split("doc.text", "\n")), rewrite)))
 
 
-def _links(docs: DataFrame, distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Verified links that connect exactly what all similar pairs within buckets connect."""
-    banded = distinct.select("id", F.explode_outer("buckets").alias("bucket"))
+def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """`id`, `bucket` and the bucket's `count` of distinct lines, for the buckets that have several."""
+    banded = store(similarity.band_keys(lines)).select("id", F.explode_outer("buckets").alias("bucket"))
     shared = store(banded.groupBy("bucket").count().where(F.col("count") > 1))
-    members = store(never_broadcast(banded).join(shared, "bucket"))
+    return store(banded.join(shared, "bucket"))
+
 
-    wanted = _with_line_numbers(docs.select("doc_id", "text"), distinct.join(members, "id", "left_semi"), "inner")
-    picked = let(F.split("doc.text", "\n"), lambda lines: F.transform("line_nos", lambda n: _trimmed(lines[n])))
-    texts = store(wanted.select(F.explode(picked).alias("line")).distinct().select(F.xxhash64("line").alias("id"), "line"))
+def _links(candidates: DataFrame, members: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Verified links that connect exactly what all similar pairs within buckets connect."""
+    texts = candidates.select("id", "line")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(never_broadcast(texts), "id").join(never_broadcast(texts.toDF("other", "other_line")), "other")
-        return both.where(similarity.holds(F.col("line"), F.col("other_line"))).select("id", "other")
+    def compared(pairs: DataFrame) -> DataFrame:
+        others = texts.toDF("other", "other_line")
+        both = pairs.join(never_broadcast(others), "other").join(never_broadcast(texts), "id")
+        return store(similarity.compare(both))
 
-    to_hubs = store(verified(_hubs(members)))
-    return to_hubs.union(verified(_open_pairs(members, to_hubs, texts, similarity)))
+    to_hubs = compared(_hubs(members, candidates.select("id", "reach")))
+    others = compared(_open_pairs(members, to_hubs, texts, similarity))
+    return to_hubs.unionByName(others).where("is_similar").select("id", "other")
 
 
-def _hubs(members: DataFrame) -> DataFrame:
+def _hubs(members: DataFrame, reach: DataFrame) -> DataFrame:
     """Each line with the `other` line, among those of its buckets, whose buckets are fullest."""
-    reach = members.groupBy("id").agg(F.sum("count").alias("reach"))
     hubs = store(members.join(reach, "id").groupBy("bucket").agg(F.max(F.struct("reach", "id")).alias("hub")))
     best = members.join(hubs, "bucket").groupBy("id").agg(F.max("hub")["id"].alias("other"))
     return best.where(F.col("id") != F.col("other"))
@@ -115,8 +120,12 @@ def _hubs(members: DataFrame) -> DataFrame:
 
 def _open_pairs(members: DataFrame, to_hubs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of a bucket that no hub connects and that their bitmaps cannot rule out."""
-    grouped = members.join(to_hubs, "id", "left").select("bucket", "id", F.coalesce("other", "id").alias("hub"))
-    divided = grouped.groupBy("bucket").agg((F.min("hub") != F.max("hub")).alias("is_divided")).where("is_divided")
+    hub = F.when(F.col("is_similar"), F.col("other")).otherwise(F.col("id"))
+    grouped = members.join(to_hubs, "id", "left").withColumn("hub", hub)
+    low, high = F.min("id"), F.max("id")
+    was_compared = (F.count("*") == 2) & (F.min_by("other", "id").eqNullSafe(high) | F.max_by("other", "id").eqNullSafe(low))
+    is_open = (F.min("hub") != F.max("hub")) & ~was_compared
+    divided = grouped.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
     unsettled = store(grouped.join(store(divided), "bucket", "left_semi"))
     sketched = store(unsettled.join(_bitmaps(texts.join(unsettled, "id", "left_semi"), similarity), "id"))
 
@@ -128,13 +137,10 @@ def _open_pairs(members: DataFrame, to_hubs: DataFrame, texts: DataFrame, simila
 
 def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
-    hashed = texts.select("id", F.explode(similarity.shingles(F.col("line"))).alias("hash"))
-    placed = hashed.select(
-        "id",
-        (F.shiftrightunsigned("hash", 6) % len(_BITMAP)).alias("word"),
-        F.expr("shiftleft(1L, int(hash & 63))").alias("bit"),
-    )
-    words = [F.when(F.col("word") == number, F.col("bit")).otherwise(0) for number in range(len(_BITMAP))]
-    return placed.groupBy("id").agg(
-        F.count("*").alias("size"), *[F.bit_xor(word).alias(name) for word, name in zip(words, _BITMAP)]
-    )
+    shingles = texts.select("id", F.explode(F.array_distinct(similarity.shingles(F.col("line")))).alias("shingle"))
+    placed = shingles.select("id", F.pmod(F.hash("shingle"), F.lit(64 * len(_BITMAP))).alias("bit"))
+    words = [
+        F.expr(f"coalesce(bit_xor(shiftleft(1L, bit & 63)) FILTER (WHERE shiftright(bit, 6) = {n}), 0) AS {name}")
+        for n, name in enumerate(_BITMAP)
+    ]
+    return placed.groupBy("id").agg(F.count("*").alias("size"), *words)

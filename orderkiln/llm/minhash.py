@@ -1,14 +1,16 @@
-"""Column expressions for character shingles, their Jaccard similarity and MinHash bands."""
+"""Character shingles of lines, their Jaccard similarity and MinHash bands, in DataFrame operations.
+
+Work per shingle is done on exploded rows or by array functions, which Spark compiles. A lambda per
+shingle would be interpreted and is about six times slower.
+"""
 
 import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderkiln.llm.columns import let
-
 _CODE_POINT_BYTES = 4
 
 
@@ -32,50 +34,46 @@ class LineSimilarity:
         miss = 1 - self.threshold**self.band_rows
         return math.ceil(math.log(1 - self.recall) / math.log(miss)) if miss else 1
 
-    def shingles(self, line: Column) -> Column:
-        """The distinct 64-bit hashes of a line's shingles. A shorter line is one shingle."""
-        width = _CODE_POINT_BYTES * self.shingle_chars
-
-        def hashes(code_points: Column) -> Column:
-            last = F.greatest(F.length(code_points) - (width - 1), F.lit(1))
-            starts = F.sequence(F.lit(1), last, F.lit(_CODE_POINT_BYTES))
-            return F.transform(starts, lambda start: F.xxhash64(F.substring(code_points, start, width)))
-
-        # In a fixed-width encoding a shingle is found without walking the line from its start.
-        return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
-
-    def band_keys(self, line: Column) -> Column:
-        """One bucket key per band of the line's one-permutation MinHash signature.
+    def band_keys(self, lines: DataFrame) -> DataFrame:
+        """For each distinct `id` of a `line`, the `buckets` of its signature, one per band.
 
-        The hashes lie on a ring. A band is the `band_rows` lowest hashes from its own starting
-        point on, so two sets agree in it with a chance of about their similarity to that power.
-        Each shingle is hashed once, however many bands there are, and no band is ever empty.
+        The signature is a one-permutation MinHash (Shrivastava and Li, 2014): every shingle is
+        hashed once and falls into one bin, each bin keeps its lowest hash, and an empty bin
+        borrows from the next one that is filled.
         """
-        origins = [band * 2**64 // self.bands - 2**63 for band in range(self.bands)]
-        origins = [F.lit(origin).cast("long") for origin in origins]
-
-        def keys(both: Column) -> Column:
-            firsts = [F.array_position(both["marked"], origin).cast("int") - n for n, origin in enumerate(origins)]
-            bands = [F.slice(both["ring"], first, self.band_rows) for first in firsts]
-            return F.array(*[F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)])
-
-        def with_origins(ordered: Column) -> Column:
-            ring = F.concat(ordered, F.slice(ordered, 1, self.band_rows))
-            return F.struct(ring.alias("ring"), F.sort_array(F.concat(ordered, F.array(*origins))).alias("marked"))
+        n_bins, width = self.bands * self.band_rows, _CODE_POINT_BYTES * self.shingle_chars
+        # In a fixed-width encoding a shingle is found without walking the line from its start.
+        encoded = lines.select("id", F.encode("line", "UTF-32").alias("code_points"))
+        last = F.greatest(F.length("code_points") - (width - 1), F.lit(1))
+        starts = encoded.select("*", F.explode(F.sequence(F.lit(1), last, F.lit(_CODE_POINT_BYTES))).alias("start"))
+        hashed = starts.select("id", F.hash(F.substring("code_points", F.col("start"), width)).alias("hash"))
+        signatures = (
+            hashed.withColumn("bin", F.pmod("hash", F.lit(n_bins)))
+            .groupBy("id")
+            .agg(*[F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS bin_{n}") for n in range(n_bins)])
+        )
+        for reach in (1 << step for step in range(n_bins.bit_length())):
+            filled = [f"coalesce(bin_{n}, bin_{(n + reach) % n_bins}) AS bin_{n}" for n in range(n_bins)]
+            signatures = signatures.selectExpr("id", *filled)
+        bins = [f"bin_{n}" for n in range(n_bins)]
+        keys = [F.xxhash64(F.lit(band), *bins[band :: self.bands]) for band in range(self.bands)]
+        return signatures.select("id", F.array(*keys).alias("buckets"))
 
-        return let(let(F.sort_array(self.shingles(line)), with_origins), keys)
+    def shingles(self, line: Column) -> Column:
+        """The shingles of a line, with repeats. A shorter line is one shingle."""
+        return F.regexp_extract_all(line, F.lit(rf"(?s)(?=({'.' * self.shingle_chars}|^.++))"), 1)
 
     def allows(self, sizes: Column, differing: Column) -> Column:
         """Whether two sets reach the threshold, given their summed sizes and how many shingles only one has."""
-        least = Fraction(self.threshold).limit_denominator(10_000)
-        sizes = sizes.cast("long")
-        return (sizes - differing) * least.denominator >= (sizes + differing) * least.numerator
-
-    def holds(self, line: Column, other: Column) -> Column:
-        """Whether the exact Jaccard similarity of two lines reaches the threshold."""
-
-        def compare(sets: Column) -> Column:
-            sizes = F.size(sets[0]) + F.size(sets[1])
-            return self.allows(sizes, sizes - 2 * F.size(F.array_intersect(sets[0], sets[1])))
-
-        return let(F.array(self.shingles(line), self.shingles(other)), compare)
+        part, whole = Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+        return sizes.cast("long") * (whole - part) >= differing.cast("long") * (whole + part)
+
+    def compare(self, pairs: DataFrame) -> DataFrame:
+        """Replace `line` and `other_line` by `is_similar`, which goes by their exact Jaccard similarity."""
+        first, second = self.shingles(F.col("line")), self.shingles(F.col("other_line"))
+        # The empty string is no shingle. Where it lands in the union tells the size of the first set.
+        joined = F.array_distinct(F.concat(first, F.array(F.lit("")), "second"))
+        sets = pairs.withColumn("second", F.array_distinct(second)).withColumn("joined", joined)
+        sizes, union = F.array_position("joined", "") - 1 + F.size("second"), F.size("joined") - 1
+        compared = sets.withColumn("is_similar", self.allows(sizes, 2 * union - sizes))
+        return compared.drop("line", "other_line", "second", "joined")

@@ -10,13 +10,19 @@ from orderkiln.runtime.files import locate
 from orderkiln.runtime.scratch import materialize, new_folder
 from orderkiln.runtime.session import session_settings
 
-# A stored step is never computed again, so its shuffle files need not wait for garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # A stored step is never computed again, so its shuffle files need not wait for garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join sorts neither side if all partitions of one are measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The fast level of an aggregate's hash map holds the lines of a whole task.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them as a table without lineage."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 
@@ -33,7 +39,7 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     try:
-        with session_settings(spark, _FREE_SHUFFLES):
+        with session_settings(spark, _STEP_SETTINGS):
             rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
