@@ -126,13 +126,16 @@ def _open_pairs(members: DataFrame, to_hubs: DataFrame, texts: DataFrame, simila
     was_compared = (F.count("*") == 2) & (F.min_by("other", "id").eqNullSafe(high) | F.max_by("other", "id").eqNullSafe(low))
     is_open = (F.min("hub") != F.max("hub")) & ~was_compared
     divided = grouped.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
-    unsettled = store(grouped.join(store(divided), "bucket", "left_semi"))
+    unsettled = grouped.join(store(divided), "bucket", "left_semi")
+    unsettled = store(unsettled.groupBy("id", "hub").agg(F.collect_list("bucket").alias("buckets")))
     sketched = store(unsettled.join(_bitmaps(texts.join(unsettled, "id", "left_semi"), similarity), "id"))
+    sketched = sketched.withColumn("bucket", F.explode_outer("buckets"))
 
     flipped = [F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _BITMAP]
     may_link = similarity.allows(F.col("a.size") + F.col("b.size"), reduce(operator.add, flipped))
-    pairs = tiled_join(sketched, sketched, "bucket", (F.col("a.hub") < F.col("b.hub")) & may_link)
-    return pairs.select("a.id", F.col("b.id").alias("other")).distinct()
+    only_once = F.col("a.bucket") == F.array_min(F.array_intersect("a.buckets", "b.buckets"))
+    pairs = tiled_join(sketched, sketched, "bucket", (F.col("a.hub") < F.col("b.hub")) & may_link & only_once)
+    return pairs.select("a.id", F.col("b.id").alias("other"))
 
 
 def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
