@@ -2,53 +2,54 @@
 
 The method is PPJoin+ (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
 2008). With every set ordered rarest shingle first, two similar sets must share one of their first
-few shingles. Sets are joined on those prefixes under the length and positional filters, and each
-remaining pair meets the suffix filter and then one exact comparison. No filter loses a link.
+few shingles. Sets are joined on those prefixes, and each pair meets the length, positional and
+suffix filters and then one exact comparison. No filter loses a link.
+
+A large group of near copies has too many links to write down. So equal sets become one, and alike
+sets are gathered in bounded blocks. The prefix join first pairs blocks and then, inside a task,
+their sets, and the task returns one row per set: its number of links and who it is connected to.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderkiln.llm.columns import share_of
 from orderkiln.llm.pairs import tiled_join
+from orderkiln.llm.set_blocks import Block, similar_sets, summarise_links
 from orderkiln.llm.shingle_sets import HOT_DOCUMENTS, ranked_shingle_sets
-from orderkiln.llm.tables import store
+from orderkiln.llm.tables import store, stored_briefly
 from orderkiln.llm.union_find import components
 from orderkiln.operators.lookup import join_lookup, never_broadcast
 
-_LINK_COLUMNS = ("left_id", "right_id", "left_copies", "right_copies", "intersection", "union")
-_EARLIER_TOKENS = range(1, 4)
-_SUFFIX_PIVOTS = 16
-
-
-class JaccardJoin(NamedTuple):
-    """All links of a corpus. Documents with equal sets form a class, so copies add no pairs."""
+BLOCK_TOKENS = 1 << 16
+_MAX_BLOCK_SETS = 512
 
-    members: DataFrame
-    """`doc_id`, `size` and `set_key` of every document that has words."""
-    classes: DataFrame
-    """`set_key`, lowest `id` and number of `copies` of every class that may have a link."""
-    links: DataFrame
-    """Each linked pair of classes once: `left_id`, `right_id`, their copies, `intersection` and `union`."""
 
-
-def jaccard_join(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, hot_documents: int = HOT_DOCUMENTS
-) -> JaccardJoin:
+def jaccard_groups(
+    docs: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    hot_documents: int = HOT_DOCUMENTS,
+    block_tokens: int = BLOCK_TOKENS,
+) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least `threshold`.
 
+    Returns one row per `doc_id`: `n_shingles`, the size of its set; `component_id`, the lowest id
+    that it reaches, its own included; and `n_links`, the other documents it is directly similar to.
+
     Words are split at ASCII white space, A to Z are lower-cased, and shingles are compared by
     64-bit hashes. A text with fewer than `shingle_words` words is one shingle. Null and empty
     texts link with nothing, and rows without a `doc_id` are left out. Rows that share a `doc_id`
     are one document with the shingles of all of them. Other columns are ignored.
 
-    Shingles in more than `hot_documents` documents are spread over all tasks for counting.
+    The last two arguments only divide the work: shingles in more than `hot_documents` documents
+    are spread over all tasks for counting, and a block holds about `block_tokens` shingles.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -56,31 +57,15 @@ def jaccard_join(
     members = ranked_shingle_sets(docs, shingle_words, least, hot_documents)
     sets = store(
         members.where(F.size("tokens") > 0)
-        .groupBy("set_key", "size")
+        .groupBy("set_key", "size", "minhash")
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.any_value("tokens").alias("tokens"))
     )
+    with stored_briefly(_blocks(sets, block_tokens)) as blocks:
+        links = store(_block_pairs(blocks, least).mapInArrow(partial(_link, least), "id long, leader long, partners long"))
 
-    def side(name: str) -> DataFrame:
-        columns = [F.col(column).alias(f"{name}_{column}") for column in ("id", "size", "copies", "tokens")]
-        return never_broadcast(sets.select(columns))
-
-    pairs = _candidates(sets, least).join(side("left"), "left_id").join(side("right"), "right_id")
-    links = pairs.mapInArrow(partial(_verify, least), ", ".join(f"`{name}` long" for name in _LINK_COLUMNS))
-    return JaccardJoin(members.drop("tokens"), sets.select("set_key", "id", "copies"), store(links))
-
-
-def jaccard_groups(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
-    """One row per distinct, non-null `doc_id`, under the links of `jaccard_join`.
-
-    `n_shingles` is the size of its set, `component_id` the lowest id that it reaches, its own
-    included, and `n_links` the number of other documents that it is directly similar to.
-    """
-    members, classes, links = jaccard_join(docs, threshold, shingle_words)
-    ends = links.select("left_id", "right_copies").union(links.select("right_id", "left_copies")).toDF("id", "copies")
-    partners = ends.groupBy("id").agg(F.sum("copies").alias("partners"))
     grouped = (
-        classes.join(partners, "id", "left")
-        .join(components(links.select("left_id", "right_id")), "id", "left")
+        sets.join(links.groupBy("id").agg(F.sum("partners").alias("partners")), "id", "left")
+        .join(components(links.select("id", "leader").distinct()), "id", "left")
         .select(
             "set_key",
             F.coalesce("root", "id").alias("component_id"),
@@ -103,69 +88,70 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.75, shingle_words: int
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
-    """The rows, with all their columns, that have the lowest `doc_id` of their group or none at all."""
-    later = jaccard_groups(docs, threshold, shingle_words).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(store(later.select("doc_id")), "doc_id", "left_anti")
+    """The rows, unchanged, that have the lowest `doc_id` of their group or none at all."""
+    groups = jaccard_groups(docs, threshold, shingle_words)
+    later = store(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+
+
+def _blocks(sets: DataFrame, block_tokens: int) -> DataFrame:
+    """Sets with one MinHash value are alike, so most links lie within a block. Any grouping is correct."""
+    load = F.sum(F.greatest("size", F.lit(block_tokens // _MAX_BLOCK_SETS)))
+    split = sets.groupBy("minhash").agg(F.ceil(load / block_tokens).alias("lanes")).where(F.col("lanes") > 1)
+    block = F.xxhash64("minhash", share_of(F.coalesce("lanes", F.lit(1)), "id"))
+    return (
+        join_lookup(sets, split, ["minhash"], "left")
+        .groupBy(block.alias("block"))
+        .agg(F.collect_list(F.struct("id", "copies", "size", "tokens")).alias("sets"))
+    )
 
 
 def _ceiling(value: Column, factor: Fraction) -> Column:
     return F.call_function("div", value * factor.numerator + (factor.denominator - 1), F.lit(factor.denominator))
 
 
-def _prefixes(sets: DataFrame, least_overlap: Fraction) -> DataFrame:
-    """The tokens among which the first match must be if that share of the set is to match."""
-    length = F.size("tokens") - _ceiling(F.col("size"), least_overlap) + 1
-    prefix = F.slice("tokens", 1, F.greatest(length, F.lit(0)).cast("int"))
-    return sets.select("id", "size", "tokens", F.posexplode(prefix).alias("place", "token")).select(
+def _prefixes(blocks: DataFrame, least: Fraction) -> DataFrame:
+    """Each block's prefix tokens, with bounds over its sets and the token before, if all have the same."""
+    sets = blocks.select("block", F.inline("sets"))
+    prefix = F.slice("tokens", 1, (F.size("tokens") - _ceiling(F.col("size"), least) + 1).cast("int"))
+    postings = sets.select("*", F.posexplode(prefix).alias("place", "token")).select(
         "token",
-        "id",
+        F.col("block").alias("id"),
         "size",
         (F.size("tokens") - F.col("place")).alias("suffix"),
-        *[F.get("tokens", F.col("place") - back).alias(f"earlier_{back}") for back in _EARLIER_TOKENS],
+        F.zeroifnull(F.get("tokens", F.col("place") - 1)).alias("before"),
     )
-
-
-def _candidates(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each pair that may be similar, with the lengths of the suffixes from its first shared token on."""
-    a_size, b_size = F.col("a.size"), F.col("b.size")
-    in_order = (a_size < b_size) | ((a_size == b_size) & (F.col("a.id") < F.col("b.id")))
-    length_filter = a_size >= _ceiling(b_size, least)
-    positional_filter = F.least("a.suffix", "b.suffix") >= _ceiling(a_size + b_size, least / (1 + least))
-    condition = in_order & length_filter & positional_filter
-    # Near copies share most of their prefixes. A pair that met just before need not be named again.
-    for a_back in _EARLIER_TOKENS:
-        for b_back in _EARLIER_TOKENS:
-            condition &= F.coalesce(F.col(f"a.earlier_{a_back}") != F.col(f"b.earlier_{b_back}"), F.lit(True))
-
-    as_smaller, as_larger = _prefixes(sets, 2 * least / (1 + least)), _prefixes(sets, least)
-    return (
-        tiled_join(as_smaller, as_larger, "token", condition)
-        .groupBy(F.col("a.id").alias("left_id"), F.col("b.id").alias("right_id"))
-        .agg(F.max("a.suffix").alias("left_suffix"), F.max("b.suffix").alias("right_suffix"))
+    return postings.groupBy("token", "id").agg(
+        F.min("size").alias("min_size"),
+        F.max("size").alias("max_size"),
+        F.max("suffix").alias("suffix"),
+        F.when(F.min("before") == F.max("before"), F.nullifzero(F.min("before"))).alias("before"),
     )
 
 
-def suffix_bound(left: np.ndarray, right: np.ndarray) -> int:
-    """An upper bound on the overlap of two sorted sets, from cutting both at a few pivots."""
-    cuts = np.arange(0, len(left), len(left) // _SUFFIX_PIVOTS + 1)
-    left_parts = np.diff(cuts, append=len(left))
-    right_parts = np.diff(right.searchsorted(left[cuts]), append=len(right))
-    return int(np.minimum(left_parts, right_parts).sum())
-
-
-def _suffixes(pairs: pa.RecordBatch, side: str) -> Iterator[np.ndarray]:
-    lists = pairs[f"{side}_tokens"]
-    tokens, ends = lists.values.to_numpy(), lists.offsets.to_numpy()[1:]
-    return (tokens[start:end] for start, end in zip(ends - pairs[f"{side}_suffix"].to_numpy(), ends))
-
-
-def _verify(least: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pairs in batches:
-        sizes = pairs["left_size"].to_numpy() + pairs["right_size"].to_numpy()
-        needed = -(-sizes * least.numerator // (least.numerator + least.denominator))
-        overlaps = np.zeros_like(needed)
-        for row, (left, right) in enumerate(zip(_suffixes(pairs, "left"), _suffixes(pairs, "right"))):
-            if suffix_bound(left, right) >= needed[row]:
-                overlaps[row] = np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left)
-        columns = [*pairs.select(_LINK_COLUMNS[:4]).columns, overlaps, sizes - overlaps]
-        yield pa.record_batch(columns, names=_LINK_COLUMNS).filter(overlaps >= needed)
+def _block_pairs(blocks: DataFrame, least: Fraction) -> DataFrame:
+    """`sets` and `other_sets` of the blocks that may have a link between them, and `sets` alone for links within."""
+    a_size, b_size = F.col("a.min_size"), F.col("b.min_size")
+    length_filter = F.least("a.max_size", "b.max_size") >= _ceiling(F.greatest(a_size, b_size), least)
+    positional_filter = F.least("a.suffix", "b.suffix") >= _ceiling(a_size + b_size, least / (1 + least))
+    # Near copies share most of their prefixes. Blocks that met just before need not be named again.
+    is_new = F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True))
+    prefixes = store(_prefixes(blocks, least))
+    condition = (F.col("a.id") < F.col("b.id")) & is_new & length_filter & positional_filter
+    pairs = tiled_join(prefixes, prefixes, "token", condition).select("a.id", "b.id").toDF("block", "other").distinct()
+
+    others = blocks.toDF("other", "other_sets")
+    between = pairs.join(never_broadcast(blocks), "block").join(never_broadcast(others), "other")
+    within = blocks.where(F.size("sets") > 1).select("sets")
+    return between.select("sets", "other_sets").unionByName(within, allowMissingColumns=True)
+
+
+def _link(least: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [np.empty((3, 0), np.int64)]
+        for pair in zip(batch["sets"], batch["other_sets"]):
+            sides = sorted((side.values for side in pair if side.is_valid), key=len)
+            block, n_probing = Block.of(pa.concat_arrays(sides)), len(sides[0])
+            first_indexed = n_probing if len(sides) == 2 else 0
+            found.append(summarise_links(block, similar_sets(block, n_probing, first_indexed, least)))
+        yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["id", "leader", "partners"])

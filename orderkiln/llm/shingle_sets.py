@@ -31,7 +31,7 @@ HOT_DOCUMENTS = 2_000
 
 _CROWDED_CHUNK = 3
 _PARCELS = "part long, doc_ids array<long>, values array<long>"
-_SETS = "doc_id long, size long, set_key binary, tokens array<long>"
+_SETS = "doc_id long, size long, set_key binary, minhash long, tokens array<long>"
 # A token has its shingle's frequency, in sixteenths of a doubling, above a serial number.
 _SERIAL_BITS = 53
 
@@ -51,7 +51,7 @@ def ranked_shingle_sets(
 
     `size` counts its distinct shingles. `tokens` stand for those that occur elsewhere too, rarest
     first; they are left out if they make up less than `min_shared` of the set. Equal sets have
-    the same `set_key`.
+    the same `set_key`, and alike ones tend to have the same `minhash`.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -141,11 +141,14 @@ def _assemble(min_shared: Fraction, parcels: pa.Table) -> pa.Table:
         doc_id.tobytes() if lone else hashlib.blake2b(tokens[start:end], digest_size=16).digest()
         for doc_id, lone, start, end in zip(doc_ids, n_lone, bounds, bounds[1:])
     ]
+    minhashes = np.zeros_like(doc_ids)
+    minhashes[may_link] = np.minimum.reduceat(mix(tokens).view(np.int64), bounds[:-1][may_link])
     return pa.table(
         {
             "doc_id": doc_ids,
             "size": n_shared + n_lone,
             "set_key": pa.array(keys, pa.binary()),
+            "minhash": minhashes,
             "tokens": pa.ListArray.from_arrays(bounds, tokens),
         }
     )
