@@ -7,29 +7,37 @@ from orderkiln.functions.dates import month_number
 from orderkiln.functions.measures import ratio
 from orderkiln.runtime.scratch import materialize
 
+_NO_VARIANCE = 1e-6
 
-def brand_orders_forecast(silver: DataFrame, year: int, min_months: int = 24, history_years: int = 5) -> DataFrame:
+
+def brand_orders_forecast(silver: DataFrame, year: int, min_months: int = 24, half_life: int = 60) -> DataFrame:
     """Twelve monthly forecasts for `year` beside the actual orders, learnt from earlier years only.
 
     Brands need orders in `min_months` earlier months. The season is pooled because a single
     brand's months are too noisy: it is the ratio of all brands' orders to their straight-line
-    trends. Each brand's line is then fitted again with the season taken out.
+    trends. Each brand's line is then fitted again with the season taken out. All history counts,
+    with a weight that halves every `half_life` months.
     """
     first_month = year * 12
-    month, orders = F.col("month"), F.col("orders")
-    is_past = month < first_month
-    months = materialize(_complete_months(silver, first_month, min_months, history_years))
+    time, orders = F.col("month") - first_month, F.col("orders")
+    is_past, weight = time < 0, F.pow(F.lit(2.0), time / half_life)
+    months = materialize(_complete_months(silver, first_month, min_months))
 
     def trend(values: Column) -> Column:
-        brand, past = Window.partitionBy("brand"), F.when(is_past, values)
-        line = F.regr_intercept(past, month).over(brand) + F.regr_slope(past, month).over(brand) * month
-        return F.greatest(F.coalesce(line, F.avg(past).over(brand)), F.lit(0.0))
+        brand, counted = Window.partitionBy("brand"), F.when(is_past & values.isNotNull(), weight)
+
+        def mean(term: Column) -> Column:
+            return ratio(F.sum(counted * term).over(brand), F.sum(counted).over(brand))
+
+        variance = mean(time**2) - mean(time) ** 2
+        slope = F.when(variance > _NO_VARIANCE, (mean(time * values) - mean(time) * mean(values)) / variance)
+        return F.greatest(mean(values) + F.zeroifnull(slope) * (time - mean(time)), F.lit(0.0))
 
     twelve_seasons = (
         months.withColumn("trend", trend(orders))
         .where(is_past)
         .groupBy("month_of_year")
-        .agg(ratio(F.sum(orders), F.sum("trend")).alias("season"))
+        .agg(ratio(F.sum(weight * orders), F.sum(weight * F.col("trend"))).alias("season"))
     )
     season = F.coalesce("season", F.lit(1.0))
     return (
@@ -45,7 +53,7 @@ def brand_orders_forecast(silver: DataFrame, year: int, min_months: int = 24, hi
     )
 
 
-def _complete_months(silver: DataFrame, first_month: int, min_months: int, history_years: int) -> DataFrame:
+def _complete_months(silver: DataFrame, first_month: int, min_months: int) -> DataFrame:
     """Orders per eligible brand and month, zeros included, to the end of the forecast year."""
     month = F.col("month")
     counts = (
@@ -56,7 +64,7 @@ def _complete_months(silver: DataFrame, first_month: int, min_months: int, histo
     # A brand's map has one entry per calendar month, however many orders it has.
     brands = counts.groupBy("brand").agg(
         F.count_if(month < first_month).alias("active_months"),
-        F.greatest(F.min(month), F.lit(first_month - 12 * history_years)).alias("since"),
+        F.min(month).alias("since"),
         F.map_from_entries(F.collect_list(F.struct(month, "count"))).alias("by_month"),
     )
     return (

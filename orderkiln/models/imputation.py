@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ ONLINE, RETAIL = "Online", "Retail Store"
 RATING_ATTRIBUTES = ("brand", "category", "sales_channel", "customer_income_level")
 CHANNEL_ATTRIBUTES = ("payment_method", "country", "day_of_week", "brand", "category")
 
-# The most common attribute values get a coefficient each; rarer and unseen ones get the baseline.
-_MODELLED_VALUES = 256
+# The most common attribute values get a coefficient each. All others are hashed to shared ones.
+_OWN_COEFFICIENTS = _SHARED_COEFFICIENTS = 256
 # The ridge penalty, in orders' worth of evidence that a value has no effect.
 _PRIOR_ORDERS = 5
 
@@ -66,10 +66,12 @@ class AttributeModel:
 
 def _fit(cells: DataFrame, orders: int, family: str) -> PipelineModel:
     values = cells.withColumn("value", F.explode("_values")).groupBy("value").agg(F.sum("orders").alias("n"))
-    common = [row.value for row in values.orderBy(F.desc("n"), "value").take(_MODELLED_VALUES)]
+    common = [row.value for row in values.orderBy(F.desc("n"), "value").take(_OWN_COEFFICIENTS)]
     stages = [
         CountVectorizerModel.from_vocabulary(common, inputCol="_values", outputCol="_flags"),
-        VectorAssembler(inputCols=["_flags", "_years"], outputCol="_features"),
+        StopWordsRemover(inputCol="_values", outputCol="_rarer", stopWords=common, caseSensitive=True),
+        HashingTF(numFeatures=_SHARED_COEFFICIENTS, inputCol="_rarer", outputCol="_hashed"),
+        VectorAssembler(inputCols=["_flags", "_hashed", "_years"], outputCol="_features"),
         GeneralizedLinearRegression(
             family=family, featuresCol="_features", weightCol="orders", regParam=_PRIOR_ORDERS / orders, tol=1e-3
         ),

@@ -33,18 +33,19 @@ _NO_VARIANCE = 1e-6
 def discount_recommendation(
     silver: DataFrame,
     choices: Sequence[int] = (0, 5, 10, 15, 20, 25, 30),
-    max_units: int = 10,
+    usual_units: int = 10,
     prior_orders: int = 1000,
 ) -> DataFrame:
     """The best of `choices` for each offer, beside its current discount; ties go to the lower.
 
-    Returns, orders of over `max_units`, give-aways and orders without a positive price are no
-    evidence. The line that a level starts from weighs as much as `prior_orders` of its own orders.
+    Returns, give-aways and orders without a positive price are no evidence. An order of n times
+    `usual_units` weighs 1 / n, so that bulk orders count but a single one cannot set a line. The
+    line that a level starts from weighs as much as `prior_orders` of its own orders.
     """
     mean, slope = F.col("mean"), F.col("units_per_discount_point")
     variance = mean["discount_squared"] - mean["discount"] * mean["discount"]
     covariance = mean["discount_units"] - mean["discount"] * mean["units"]
-    lines = _with_pooled_means(_offer_sums(silver, max_units), prior_orders).withColumns(
+    lines = _with_pooled_means(_offer_sums(silver, usual_units), prior_orders).withColumns(
         {
             "units_per_discount_point": F.when(variance > _NO_VARIANCE, covariance / variance).otherwise(0.0),
             "current_discount_percent": F.coalesce(_own_mean("discount"), mean["discount"]),
@@ -68,24 +69,24 @@ def discount_recommendation(
     )
 
 
-def _offer_sums(silver: DataFrame, max_units: int) -> DataFrame:
-    is_evidence = F.col("units_sold").between(1, max_units) & F.expr(
-        "base_price_usd > 0 AND discount_percent >= 0 AND discount_percent < 100"
-    )
-    sums = [sum_or_zero(F.when(is_evidence, F.expr(text))).alias(name) for name, text in _MOMENTS.items()]
+def _offer_sums(silver: DataFrame, usual_units: int) -> DataFrame:
+    is_evidence = F.expr("units_sold > 0 AND base_price_usd > 0 AND discount_percent >= 0 AND discount_percent < 100")
+    weight = usual_units / F.greatest("units_sold", F.lit(usual_units))
+    terms = {"weight": weight} | {name: weight * F.expr(text) for name, text in _MOMENTS.items()}
+    sums = [sum_or_zero(F.when(is_evidence, term)).alias(name) for name, term in terms.items()]
     return silver.dropna(subset=OFFER).groupBy(OFFER).agg(F.count_if(is_evidence).alias("evidence_orders"), *sums)
 
 
 def _own_mean(name: str) -> Column:
-    return ratio(F.col(name), F.col("evidence_orders"))
+    return ratio(F.col(name), F.col("weight"))
 
 
 def _with_pooled_means(offer_sums: DataFrame, prior_orders: int) -> DataFrame:
     """Add `mean`, each offer's moments drawn towards the levels above, and its model's price."""
     # Brands and models are roll-ups of the offers, so the size of the offers bounds theirs.
     offers, size_bytes = materialize_sized(offer_sums)
-    totals = [F.sum(name).alias(name) for name in ("evidence_orders", *_MOMENTS)]
-    weight = F.col("evidence_orders") + prior_orders
+    totals = [F.sum(name).alias(name) for name in ("weight", *_MOMENTS)]
+    weight = F.col("weight") + prior_orders
     pooled = F.struct(
         *[((F.col(name) + F.col("prior")[name] * prior_orders) / weight).alias(name) for name in _MOMENTS]
     )

@@ -153,3 +153,23 @@ def test_training_rows_that_differ_only_in_their_label_predict_the_mean(spark):
     orders = silver(spark, order("A"), order("B", customer_rating="5", sales_channel="Retail Store"), unknown)
     assert predict_ratings(orders, CUTOFF).first().predicted_rating == pytest.approx(4.5)
     assert impute_channels(orders, CUTOFF).first().online_probability == pytest.approx(0.5)
+
+
+def test_a_sixth_year_of_history_moves_the_forecast(spark):
+    history = [order("A", order_date=f"01/{month}/{year}") for year in range(2019, 2025) for month in range(1, 13)]
+    level, falling = (brand_orders_forecast(silver(spark, *history, *more), 2025) for more in ([], history[:12]))
+    assert falling.first().forecast_orders < 0.95 and level.first().forecast_orders == pytest.approx(1)
+
+
+def test_the_rarest_of_300_attribute_values_moves_a_prediction(spark):
+    channels = ["Online", "Retail Store"] * 6
+    common = [order("A", country=f"land {number}", sales_channel=channel) for number in range(299) for channel in channels]
+    unknown = [order(country, country=country, sales_channel=None) for country in ("land 0", "rare")]
+    predicted = impute_channels(silver(spark, *common, *[order("B", country="rare")] * 11, *unknown), CUTOFF)
+    (_, usual), (_, rare) = rows_of(predicted, "order_id", "online_probability")
+    assert rare > usual + 0.1
+
+
+def test_a_bulk_order_counts_but_does_not_take_over(spark):
+    advice = discount_recommendation(sales(spark, [("Alpha", 0, 100, 1)] * 100 + [("Alpha", 0, 100, 1000)])).first()
+    assert (advice.evidence_orders, advice.expected_revenue_per_order_usd) == (101, pytest.approx(11_000 / 100.01))
