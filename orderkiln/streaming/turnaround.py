@@ -1,91 +1,69 @@
-"""Matching a stream of dead letters with the stream of their corrections."""
+"""Matching a stream of dead letters with the stream of their corrections.
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+A stream-stream join would need a watermark, and so drop whatever comes later than that. Instead
+both streams are logged, and each batch is joined with the other stream's log. A pair is found in
+the batch that brings its later half, however late that is.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderkiln.functions.dates import as_instant
+from orderkiln.operators.lookup import broadcast_if_small, join_lookup, never_broadcast
 from orderkiln.operators.validation import REASON
-from orderkiln.runtime.session import session_settings
-from orderkiln.schemas import LONG, TEXT, Columns
+from orderkiln.runtime.scratch import materialize
+from orderkiln.schemas import LONG, TEXT, UTC_TIME, Columns
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.parquet import ParquetTable
-from orderkiln.streaming.runner import start
+from orderkiln.streaming.runner import start_batches
 
-FIX_EVENTS: Columns = {"letter_id": LONG, "fix_id": LONG, REASON: TEXT, "wait_seconds": LONG}
+_LETTERS: Columns = {"letter_id": LONG, REASON: TEXT, "rejected_at": UTC_TIME}
+_FIXES: Columns = {"fix_id": LONG, "letter_id": LONG, "fixed_at": UTC_TIME}
+MATCHES: Columns = {"letter_id": LONG, "fix_id": LONG, REASON: TEXT, "wait_seconds": LONG}
 
-_TWO_MILLENNIA_IN_MICROS = 2000 * 366 * 86_400 * 1_000_000
+_MICROS_PER_SECOND = 1_000_000
 
 
-def fix_events(lake: Lake) -> ParquetTable:
-    """The log of letters seen, which have no `fix_id`, and of their timely fixes."""
-    return lake.table("fix_events", FIX_EVENTS)
+def _logs(lake: Lake) -> list[ParquetTable]:
+    """The letters seen, each once, the fixes seen, and the timely pairs."""
+    logs = {"seen_letters": _LETTERS, "seen_fixes": _FIXES, "timely_fixes": MATCHES}
+    return [lake.table(name, columns | {"batch_id": LONG}, "batch_id") for name, columns in logs.items()]
 
 
 def match_fixes(
-    letters: DataFrame,
-    fixes: DataFrame,
-    lake: Lake,
-    every: str | None = None,
-    within_hours: int = 168,
-    disorder: str = "1 day",
-    lanes: int = 8,
+    letters: DataFrame, fixes: DataFrame, lake: Lake, every: str | None = None, within_hours: int = 168
 ) -> StreamingQuery:
     """Log every letter, and every fix made from its rejection to `within_hours` later.
 
-    Each stream must come in order of its own time, give or take `disorder`; either may run ahead
-    of the other. Watermarks then drop state that can no longer match. The fixes of a letter are
-    spread over `lanes` join keys, in case it attracts a large share of them; each lane holds its
-    own copy of the waiting letters.
+    Rows may come in any order. The fixes of a letter that attracts many stay spread over the tasks.
     """
-    letters = letters.select("letter_id", REASON, "rejected_at")
-    waiting = (
-        _thin_copies(letters)
-        .withColumn("rejected_at", _event_time("rejected_at"))
-        .withWatermark("rejected_at", disorder)
-        .dropDuplicates(["letter_id", "rejected_at"])
-        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-    )
-    made = fixes.where(F.col("letter_id").isNotNull()).select(
-        "fix_id",
-        F.col("letter_id").alias("fixed_letter_id"),
-        F.pmod(F.hash("fix_id"), F.lit(lanes)).alias("fix_lane"),
-        _event_time("fixed_at").alias("fixed_at"),
-    )
-    in_time = F.expr(
-        "letter_id = fixed_letter_id AND lane = fix_lane AND fixed_at >= rejected_at"
-        f" AND fixed_at <= rejected_at + INTERVAL {within_hours:d} HOURS"
-    )
-    wait = F.expr("(unix_micros(fixed_at) - unix_micros(rejected_at)) div 1000000")
-    # An interval follows the clock changes of the time zone in force when its plan is built.
-    with session_settings(lake.spark, {"spark.sql.session.timeZone": "UTC"}):
-        matches = waiting.join(made.withWatermark("fixed_at", disorder), in_time).withColumn("wait_seconds", wait)
-    events = matches.select(*FIX_EVENTS).unionByName(letters.drop("rejected_at"), allowMissingColumns=True)
-    writer = events.writeStream.format("parquet").option("path", fix_events(lake).path)
-    return start(lake.spark, writer, lake.checkpoint("fix_events"), every)
+    letter_log, fix_log, match_log = _logs(lake)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        batch, is_earlier, is_fix = materialize(batch), F.col("batch_id") < batch_id, F.col("is_fix")
+        mentioned = broadcast_if_small(batch.select("letter_id").distinct())
+        known = letter_log.read().where(is_earlier).join(mentioned, "letter_id", "left_semi")
+        known = materialize(known.select(*_LETTERS))
+        arrived = batch.where(~is_fix).select(*_LETTERS).dropDuplicates(["letter_id"])
+        new_letters, new_fixes = letter_log.partition("batch_id", batch_id), batch.where(is_fix).select(*_FIXES)
+        new_letters.replace(arrived.join(never_broadcast(known), "letter_id", "left_anti"))
+        fix_log.partition("batch_id", batch_id).replace(new_fixes)
+
+        early = join_lookup(fix_log.read().where(is_earlier).select(*_FIXES), new_letters.read(), ["letter_id"])
+        pairs = early.union(join_lookup(new_fixes, known.union(new_letters.read()), ["letter_id"]))
+        wait = F.unix_micros(as_instant(F.col("fixed_at"))) - F.unix_micros(as_instant(F.col("rejected_at")))
+        timely = pairs.where(wait.between(0, within_hours * 3600 * _MICROS_PER_SECOND))
+        seconds = F.call_function("div", wait, F.lit(_MICROS_PER_SECOND))
+        match_log.partition("batch_id", batch_id).replace(timely.withColumn("wait_seconds", seconds))
+
+    named = fixes.where(F.col("letter_id").isNotNull()).select(*_FIXES, F.lit(True).alias("is_fix"))
+    both = letters.select(*_LETTERS, F.lit(False).alias("is_fix")).unionByName(named, allowMissingColumns=True)
+    return start_batches(both, match, lake.checkpoint("fix_turnaround"), every)
 
 
 def turnaround_report(lake: Lake) -> DataFrame:
-    """Every timely fix, and once, with a null `fix_id`, every letter that has none so far.
-
-    An outer stream join would hold back the newest letters until later ones moved its watermark.
-    """
-    events = fix_events(lake).read()
-    unfixed = events.groupBy("letter_id", REASON).agg(F.count("fix_id").alias("fixes")).where(F.col("fixes") == 0)
-    return events.where(F.col("fix_id").isNotNull()).unionByName(unfixed.drop("fixes"), allowMissingColumns=True)
-
-
-def _event_time(name: str) -> Column:
-    """A time moved by a constant, because a watermark starts at 1970 and drops all up to then."""
-    return F.timestamp_micros(F.unix_micros(as_instant(F.col(name))) + _TWO_MILLENNIA_IN_MICROS)
-
-
-def _thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop exact copies within each Arrow batch, as streaming deduplication has no partial step."""
-
-    def distinct(batches):
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    """Every timely fix, and once, with a null `fix_id`, every letter that has none so far."""
+    letters, _, matches = (log.read() for log in _logs(lake))
+    unfixed = letters.join(never_broadcast(matches.select("letter_id").distinct()), "letter_id", "left_anti")
+    return matches.select(*MATCHES).unionByName(unfixed.select("letter_id", REASON), allowMissingColumns=True)
