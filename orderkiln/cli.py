@@ -14,19 +14,17 @@ from orderkiln.catalog import QUERIES
 from orderkiln.operators.coercion import null_missing
 from orderkiln.operators.repair import with_letter_ids
 from orderkiln.plans import database
-from orderkiln.plans.bronze import parse_and_quarantine
-from orderkiln.plans.incremental import run_backfill, run_merge, run_recovery
+from orderkiln.plans.bronze import RefusedExportError, Stop, intake_summary
+from orderkiln.plans.incremental import run_backfill, run_merge, run_recovery, run_undo
 from orderkiln.plans.medallion import STAGES, run_medallion
 from orderkiln.reports.inventory import stored_totals
 from orderkiln.runtime.session import build_session
 from orderkiln.schemas import FEED
 from orderkiln.sources.csv_files import read_export, read_fixes, write_export
-from orderkiln.sources.csv_lines import as_export
 from orderkiln.sources.jdbc import Database, JdbcTable
 from orderkiln.sources.lake import Lake
-from orderkiln.sources.text_lines import read_lines
 from orderkiln.streaming import monitors, orders
-from orderkiln.streaming.arrival import watch_folder
+from orderkiln.streaming.arrival import follow_folder, watch_folder
 from orderkiln.streaming.runner import parquet_stream
 
 STREAM_JOBS = {
@@ -49,23 +47,42 @@ def run(spark: SparkSession, options: Namespace) -> None:
         options.target,
         options.run_id,
         options.at,
+        stop=options.stop,
         strict=options.strict,
         warehouse=warehouse,
         stop_after=options.stop_after,
     )
-    print(json.dumps(finished))
+    _report_load(finished, Lake(spark, options.target))
+
+
+def database_run(spark: SparkSession, options: Namespace) -> None:
+    """Like run, with every layer in the staging and warehouse databases."""
+    databases = map(_configured, (database.STAGING_SETTINGS, database.WAREHOUSE_SETTINGS))
+    layers, lake = database.DatabaseLayers.of(spark, *databases, options.prefix), Lake(spark, options.target)
+    source = partial(_records, spark, options)
+    _report_load(database.run_database_load(source, layers, lake, options.run_id, options.at, options.stop), lake)
 
 
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Load an export into bronze, merge it into silver and update gold from the changes."""
     source, lake = partial(_records, spark, options), Lake(spark, options.target)
-    print(json.dumps(run_merge(source, lake, options.run_id, options.at)))
+    _report_load(run_merge(source, lake, options.run_id, options.at), lake)
+
+
+def undo(spark: SparkSession, options: Namespace) -> None:
+    """Take the last merge or recovery back out of silver and gold."""
+    print(json.dumps(run_undo(Lake(spark, options.target), options.run_id)))
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Fold the merges into silver's own files, after which they can no longer be undone."""
+    print(json.dumps({"silver": Lake(spark, options.target).silver.compact()}))
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Load an export into bronze, reload one year of silver from it and publish gold again."""
     source, lake = partial(_records, spark, options), Lake(spark, options.target)
-    print(json.dumps(run_backfill(source, lake, options.run_id, options.at, options.year)))
+    _report_load(run_backfill(source, lake, options.run_id, options.at, options.year), lake)
 
 
 def letters(spark: SparkSession, options: Namespace) -> None:
@@ -80,8 +97,9 @@ def recover(spark: SparkSession, options: Namespace) -> None:
 
 
 def watch(spark: SparkSession, options: Namespace) -> None:
-    """Add the CSV files that land in a folder to bronze, each once."""
-    watch_folder(options.source, Lake(spark, options.target), options.every).awaitTermination()
+    """Add the CSV files that land in a folder to bronze, each once, or carry them on to gold."""
+    job, lake = follow_folder if options.to_gold else watch_folder, Lake(spark, options.target)
+    job(options.source, lake, options.every, multiline=options.reader == "multiline").awaitTermination()
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -116,11 +134,13 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _records(spark: SparkSession, options: Namespace) -> DataFrame:
-    if options.reader == "by-line":
-        return as_export(parse_and_quarantine(read_lines(spark, options.source), Lake(spark, options.target)))
     return read_export(spark, options.source, multiline=options.reader == "multiline")
 
 
+def _report_load(finished: dict[str, int], lake: Lake) -> None:
+    print(json.dumps(finished | intake_summary(lake.file_report.read())))
+
+
 def _configured(settings: str) -> Database:
     if connection := Database.from_environment(settings):
         return connection
@@ -138,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    source, target, export, numbered, polling = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source, target, export, numbered, polling, guarded = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     source.add_argument("--source", required=True, help="a file, a folder or a pattern")
     target.add_argument("--target", required=True, help="the folder of the tables")
     numbered.add_argument("--run-id", required=True, type=int, help="higher than any before, or the same to retry")
@@ -148,21 +168,27 @@ def _parser() -> argparse.ArgumentParser:
     )
     export.add_argument(
         "--reader",
-        choices=("multiline", "single-line", "by-line"),
+        choices=("multiline", "by-line"),
         default="multiline",
-        help="values may hold line breaks; they never do, which is faster; or broken lines are quarantined",
+        help="quoted values may hold line breaks, or they never do, so that a lost quote spoils one line only",
+    )
+    guarded.add_argument(
+        "--stop", type=Stop, choices=list(Stop), default=Stop.IF_NOTHING_LOADS, help="when bad files end the load"
     )
 
-    load = command(run, target, numbered, export)
+    load = command(run, target, numbered, export, guarded)
     load.add_argument("--source", help="CSV files; without it, start from the bronze that `watch` has loaded")
     load.add_argument("--strict", action="store_true", help="fail on a bad file or a null KPI key")
     load.add_argument("--stop-after", choices=STAGES, metavar="STAGE", help="one of %(choices)s")
     load.add_argument("--warehouse-table", help="copy silver to this table of the warehouse database")
+    command(database_run, source, target, numbered, export, guarded).add_argument("--prefix", default="")
     command(merge, source, target, numbered, export)
+    command(undo, target, numbered)
+    command(compact, target)
     command(backfill, source, target, numbered, export).add_argument("--year", required=True, type=int)
     command(letters, target).add_argument("--output", required=True, help="a new folder")
     command(recover, source, target, numbered)
-    command(watch, source, target, polling)
+    command(watch, source, target, polling, export).add_argument("--to-gold", action="store_true")
     command(stream, source, target, polling).add_argument("job", choices=STREAM_JOBS)
     command(status, target)
 
@@ -186,4 +212,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("orderkiln").setLevel(logging.INFO)
-    options.action(build_session(options.cores), options)
+    try:
+        options.action(build_session(options.cores), options)
+    except RefusedExportError as refusal:
+        raise SystemExit(str(refusal)) from refusal

@@ -50,7 +50,7 @@ def union_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the export are read, removed by each rule, rejected and valid."""
-    return validation.run_row_counts(validation.tag_orders(read_feed(spark, data_dir)))
+    return validation.run_row_counts(read_feed(spark, data_dir))
 
 
 def dead_letter_projection(spark: SparkSession, data_dir: str) -> DataFrame:

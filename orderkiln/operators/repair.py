@@ -1,6 +1,6 @@
 """Working on the dead-letter history: shaping, compacting and correcting it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ def dead_letter_projection(rejected: DataFrame, keep: Iterable[str] = ()) -> Dat
 def with_letter_ids(letters: DataFrame) -> DataFrame:
     """Add a `letter_id` by which corrections can name a stored dead letter.
 
-    It is a hash of the run and the contents, so it needs no counter and never changes.
+    It is a hash of the run and the contents, so it needs no counter and never changes. It does
+    not tell which of two letters is newer.
     """
     contents = fingerprint(*SOURCE, REASON)
     return letters.select(F.xxhash64("run_id", contents).alias("letter_id"), "*")
@@ -58,34 +59,37 @@ def latest_fixes(fixes: DataFrame) -> DataFrame:
     return latest.select("letter_id", "column_name", "latest.*")
 
 
-def apply_fixes(letters: DataFrame, fixes: DataFrame) -> DataFrame:
+def apply_fixes(letters: DataFrame, fixes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The letters that have a fix, with the latest fix of each column in place, even a null one."""
     # A letter's patch has at most one entry per source column.
     patches = latest_fixes(fixes).groupBy("letter_id").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "new_value"))).alias("patch")
     )
     patched = [f"if(map_contains_key(patch, '{name}'), patch['{name}'], {name}) AS {name}" for name in SOURCE]
-    with_patch = each_letter_once(letters, *SOURCE).join(never_broadcast(patches), "letter_id")
-    return with_patch.selectExpr("letter_id", *patched)
+    with_patch = each_letter_once(letters, *keep, *SOURCE).join(never_broadcast(patches), "letter_id")
+    return with_patch.selectExpr("letter_id", *keep, *patched)
 
 
-def triage_fixed_letters(letters: DataFrame, fixes: DataFrame, silver: DataFrame) -> DataFrame:
+def triage_fixed_letters(
+    letters: DataFrame, fixes: DataFrame, silver: DataFrame, newer_by: Sequence[str] = ()
+) -> DataFrame:
     """Corrected letters with their new `rejection_reason`, if any, and their `outcome`.
 
-    Of the sound letters of an order that silver lacks, the highest is recovered and the others
-    are superseded.
+    Of the sound letters of an order that silver lacks, the highest in `newer_by` and then in
+    `letter_id` is recovered, and the others are superseded.
     """
-    fixed = tag_rejected(null_missing(materialize(apply_fixes(letters, fixes))))
+    fixed = tag_rejected(null_missing(materialize(apply_fixes(letters, fixes, newer_by))))
+    age = F.struct(*newer_by, "letter_id")
     orders = (
         fixed.where(F.col(REASON).isNull())
         .groupBy("order_id")
-        .agg(F.max("letter_id").alias("_latest"))
+        .agg(F.max(age).alias("_latest"))
         .join(never_broadcast(silver.select("order_id", F.lit(True).alias("_stored"))), "order_id", "left")
     )
     outcome = (
         F.when(F.col(REASON).isNotNull(), "still invalid")
         .when(F.col("_stored"), "already in silver")
-        .when(F.col("letter_id") < F.col("_latest"), "superseded")
+        .when(age < F.col("_latest"), "superseded")
         .otherwise(RECOVERED)
     )
     return join_lookup(fixed, orders, ["order_id"], "left").withColumn("outcome", outcome).drop("_latest", "_stored")

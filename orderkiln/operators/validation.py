@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from orderkiln.functions.dates import utc_time
 from orderkiln.operators.dedup import IS_REPEAT, first_positions, mark_repeats
 from orderkiln.operators.rules import ORDER_RULES, ROW_RULES, Rule
+from orderkiln.runtime.scratch import materialize
 
 REASON = "rejection_reason"
 
+_SIDE = "split_side"
+
 
 class Split(NamedTuple):
     """Every input row is in exactly one of the two, with its values as received."""
@@ -56,6 +59,13 @@ def split_tagged(tagged: DataFrame, at: datetime) -> Split:
     )
 
 
+def store_split(tagged: DataFrame, at: datetime) -> Split:
+    """Like `split_tagged`, but each row is computed and written once, to the folder of its side."""
+    stored = materialize(tagged.withColumn(_SIDE, F.nvl2(REASON, F.lit("rejected"), F.lit("valid"))), _SIDE)
+    valid, rejected = (stored.where(F.col(_SIDE) == side).drop(_SIDE) for side in Split._fields)
+    return Split(split_tagged(valid, at).valid, split_tagged(rejected, at).rejected)
+
+
 def validate_split(rows: DataFrame, at: datetime, position: str = "row_id") -> Split:
     """Split orders into valid rows and rejected rows, each of these with one reason."""
     return split_tagged(tag_orders(rows, position), at)
@@ -87,16 +97,24 @@ def union_rejected(rows: DataFrame, position: str = "row_id") -> DataFrame:
     )
 
 
-def run_row_counts(tagged: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:
-    """Account for tagged rows step by step: read, removed by each rule, rejected and valid."""
-    counts = tagged.agg(
-        F.count("*").alias("read"),
-        F.count(REASON).alias("rejected"),
-        F.array(*[F.count_if(F.col(REASON) == rule.reason) for rule in rules]).alias("by_rule"),
+def run_row_counts(rows: DataFrame, position: str = "row_id") -> DataFrame:
+    """Account for orders step by step: read, removed by each rule, rejected and valid.
+
+    Only the first row of an id can break any rule but the first, so one aggregate per id suffices.
+    """
+    orders = rows.groupBy("order_id").agg(
+        F.count("*").alias("copies"), F.min_by(first_broken(rows, ROW_RULES), position).alias("fault")
+    )
+    read = F.zeroifnull(F.sum("copies"))
+    faults = [F.count_if(F.col("fault") == number) for number, _ in enumerate(ROW_RULES, 1)]
+    counts = orders.agg(
+        read.alias("read"),
+        (read - F.count_if(F.col("fault").isNull())).alias("rejected"),
+        F.array(read - F.count("*"), *faults).alias("by_rule"),
     )
     left = F.col("read")
     steps = [("read", left, left)]
-    for place, rule in enumerate(rules):
+    for place, rule in enumerate(ORDER_RULES):
         removed = F.col("by_rule")[place]
         left = left - removed
         steps.append((rule.reason, removed, left))

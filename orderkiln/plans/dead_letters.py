@@ -1,5 +1,6 @@
 """Keeping rejected rows, and winning orders back from them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -31,14 +32,17 @@ def dead_letter_append(rejected: DataFrame, lake: Lake, run_id: int) -> int:
     return lake.dead_letters.partition("run_id", run_id).replace(dead_letter_projection(rejected, lake.trace))
 
 
-def reprocess_dead_letters(letters: DataFrame, fixes: DataFrame, lake: Lake, run_id: int, at: datetime) -> DataFrame:
+def reprocess_dead_letters(
+    letters: DataFrame, fixes: DataFrame, lake: Lake, run_id: int, at: datetime, newer_by: Sequence[str] = ()
+) -> DataFrame:
     """Apply hand corrections, add the recovered orders to silver, and return each letter's outcome.
 
     Letters that are still invalid become dead letters of this run, with their new reason. Stored
     orders are never changed, and a second run finds the recovered ones in silver already.
     """
     lake.claim("dead_letters", "silver")
-    triaged = materialize(triage_fixed_letters(letters, fixes, lake.silver.read()))
+    triaged = materialize(triage_fixed_letters(letters, fixes, lake.silver.read(), newer_by))
     dead_letter_append(split_tagged(triaged, at).rejected, lake, run_id)
-    lake.silver.append(silver_rows(triaged.where(F.col("outcome") == RECOVERED), at))
+    recovered = silver_rows(triaged.where(F.col("outcome") == RECOVERED), at)
+    lake.silver.merge(recovered.withColumn("sign", F.lit(1)), run_id)
     return triaged

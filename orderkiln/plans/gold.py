@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderkiln.operators import kpis
 from orderkiln.operators.constraints import KeyViolationError
-from orderkiln.plans.silver import merge_bronze
+from orderkiln.plans.silver import merge_bronze, undo_last_merge
 from orderkiln.runtime import files
 from orderkiln.runtime.scratch import materialize
 from orderkiln.runtime.session import run_together
@@ -116,3 +116,9 @@ def merge_and_refresh(bronze: DataFrame, lake: Lake, run_id: int, at: datetime)
     if run_id > lake.gold.live().batch_id:
         changes = merge_bronze(bronze, lake, run_id, at)
         advance_gold(kpis.kpi_totals(changes, sign="sign"), lake.gold, run_id)
+
+
+def undo_and_refresh(lake: Lake, run_id: int) -> None:
+    """Take the last merge back out of silver and gold, as one more version of both."""
+    lake.claim("gold")
+    advance_gold(kpis.kpi_totals(undo_last_merge(lake, run_id), sign="sign"), lake.gold, run_id)

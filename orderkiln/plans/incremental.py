@@ -1,4 +1,4 @@
-"""Changing part of a lake: merges, backfills and recoveries. Each resumes like the whole load.
+"""Changing part of a lake: merges, their undoing, backfills and recoveries. Each resumes like a load.
 
 None refreshes the warehouse copy, which would cost as much as a whole load.
 """
@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from orderkiln.operators.repair import RECOVERED, with_letter_ids
-from orderkiln.plans.bronze import Source, ingest_export, records_of
+from orderkiln.plans.bronze import Source, Stop, ingest_export, records_of
 from orderkiln.plans.dead_letters import reprocess_dead_letters
-from orderkiln.plans.gold import merge_and_refresh, republish
+from orderkiln.plans.gold import merge_and_refresh, republish, undo_and_refresh
 from orderkiln.plans.run_log import RunLog
 from orderkiln.plans.silver import backfill_year
 from orderkiln.runtime.scratch import scratch_scope
@@ -21,17 +21,31 @@ from orderkiln.sources.lake import Lake
 def run_merge(source: Source, lake: Lake, run_id: int, at: datetime) -> dict[str, int]:
     """Merge an export into silver and update gold from the changes; return the rows by stage."""
     run = RunLog(lake, run_id, "merge", ("baseline", "bronze", "changes"))
-    if run.follows_abandoned_run and run.is_due("baseline"):
-        # Changes can only be added to a gold that matches the silver they were made to.
-        run.record({"baseline": sum(republish(lake).values())})
+    _restore_baseline(run, lake)
     if run.is_due("bronze"):
         run.record({"bronze": ingest_export(records_of(lake.spark, source), lake, at)})
     if run.is_due("changes"):
         merge_and_refresh(lake.bronze.read(), lake, run_id, at)
-        run.record({"changes": lake.silver_changes.partition("run_id", run_id).read().count()})
+        run.record({"changes": lake.silver.changes(run_id).count()})
+    return run.finished
+
+
+def run_undo(lake: Lake, run_id: int) -> dict[str, int]:
+    """Take the last merge or recovery back out of silver and gold; return the rows by stage."""
+    run = RunLog(lake, run_id, "rollback", ("baseline", "changes"))
+    _restore_baseline(run, lake)
+    if run.is_due("changes"):
+        undo_and_refresh(lake, run_id)
+        run.record({"changes": lake.silver.changes(run_id).count()})
     return run.finished
 
 
+def _restore_baseline(run: RunLog, lake: Lake) -> None:
+    """Changes can only be added to a gold that matches the silver they were made to."""
+    if run.follows_abandoned_run and run.is_due("baseline"):
+        run.record({"baseline": sum(republish(lake).values())})
+
+
 @scratch_scope()
 def run_backfill(source: Source, lake: Lake, run_id: int, at: datetime, year: int) -> dict[str, int]:
     """Reload one year of silver from an export and publish gold again; return the rows by stage.
@@ -41,7 +55,7 @@ def run_backfill(source: Source, lake: Lake, run_id: int, at: datetime, year: in
     lake.claim("silver")
     run = RunLog(lake, run_id, f"backfill of {year}", ("bronze", "silver", "gold"))
     if run.is_due("bronze"):
-        run.record({"bronze": ingest_export(records_of(lake.spark, source), lake, at, all_or_nothing=True)})
+        run.record({"bronze": ingest_export(records_of(lake.spark, source), lake, at, stop=Stop.ON_ANY_REFUSAL)})
     if run.is_due("silver"):
         run.record({"silver": backfill_year(lake.bronze.read(), lake.silver, year, at)})
     if run.is_due("gold"):
@@ -55,7 +69,7 @@ def run_recovery(fixes: DataFrame, lake: Lake, run_id: int, at: datetime) -> dic
     run = RunLog(lake, run_id, "recovery", ("silver", "gold"))
     if run.is_due("silver"):
         letters = with_letter_ids(lake.dead_letters.read())
-        outcomes = reprocess_dead_letters(letters, fixes, lake, run_id, at)
+        outcomes = reprocess_dead_letters(letters, fixes, lake, run_id, at, newer_by=["run_id"])
         run.record({"silver": outcomes.where(outcomes["outcome"] == RECOVERED).count()})
     if run.is_due("gold"):
         run.record({"gold": sum(republish(lake).values())})

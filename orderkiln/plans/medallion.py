@@ -6,14 +6,15 @@ from pyspark.sql import SparkSession
 
 from orderkiln.operators import kpis
 from orderkiln.operators.enrichment import silver_rows
-from orderkiln.operators.validation import split_tagged, tag_orders
-from orderkiln.plans.bronze import Source, ingest_export, records_of
+from orderkiln.operators.validation import store_split, tag_orders
+from orderkiln.plans.bronze import Source, Stop, ingest_export, records_of
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import Publication
 from orderkiln.plans.run_log import RunLog
 from orderkiln.plans.silver import silver_load, warehouse_copy
 from orderkiln.runtime import files
-from orderkiln.runtime.scratch import materialize, scratch_scope
+from orderkiln.runtime.scratch import scratch_scope
+from orderkiln.schemas import Columns
 from orderkiln.sources.jdbc import JdbcTable
 from orderkiln.sources.lake import Lake
 
@@ -29,8 +30,10 @@ def run_medallion(
     run_id: int,
     at: datetime,
     *,
+    stop: Stop = Stop.IF_NOTHING_LOADS,
     strict: bool = False,
     warehouse: JdbcTable | None = None,
+    trace: Columns | None = None,
     stop_after: str | None = None,
 ) -> dict[str, int]:
     """Load an export into the tables under `target`; return the rows of each finished stage.
@@ -39,11 +42,12 @@ def run_medallion(
     under `run_id`. Without a `source`, the load starts from bronze as it is. Called again with the
     same `run_id`, it goes on at its first unfinished stage.
 
-    By default a bad file is left out and a KPI group with a null key is held back. With `strict`,
-    bronze is typed and either of these stops the run before the layer is replaced. `warehouse`
-    sends the copy to a database, and `stop_after` names the last of `STAGES` to run.
+    A file with a malformed date is left out, unless `stop` ends the run for it, and a KPI group
+    with a null key is held back. With `strict`, bronze is typed and either of these stops the run
+    before the layer is replaced. `warehouse` sends the copy to a database, `trace` is as for
+    `Lake`, and `stop_after` names the last of `STAGES` to run.
     """
-    lake = Lake(spark, target)
+    lake = Lake(spark, target, trace)
     bronze = lake.typed_bronze if strict else lake.bronze
     if source is None and not files.exists(spark, bronze.path):
         raise FileNotFoundError(f"there is no source and no table at {bronze.path}")
@@ -52,15 +56,14 @@ def run_medallion(
 
     if source is not None and run.is_due("bronze"):
         records = records_of(spark, source)
-        run.record({"bronze": ingest_export(records, lake, at, typed=strict, all_or_nothing=strict)})
+        run.record({"bronze": ingest_export(records, lake, at, strict, Stop.ON_ANY_REFUSAL if strict else stop)})
 
     if run.is_due("dead_letters", "silver"):
-        tagged = materialize(tag_orders(bronze.read()))
-        valid, rejected = split_tagged(tagged, at)
+        valid, rejected = store_split(tag_orders(bronze.read()), at)
         if run.is_due("dead_letters"):
             run.record({"dead_letters": dead_letter_append(rejected, lake, run_id)})
         if run.is_due("silver"):
-            run.record({"silver": silver_load(silver_rows(valid, at), lake.silver)})
+            run.record({"silver": silver_load(silver_rows(valid, at, keep=lake.trace), lake.silver)})
 
     if run.is_due("warehouse"):
         run.record({"warehouse": warehouse_copy(lake.silver.read_as_stored(), warehouse or lake.warehouse)})

@@ -5,7 +5,7 @@ returns what the job stored there.
 """
 
 from datetime import date
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,6 @@ from orderkiln.operators.lookup import never_broadcast
 from orderkiln.operators.repair import RECOVERED, compact_letters
 from orderkiln.operators.validation import REASON
 from orderkiln.plans import bronze, dead_letters, gold, silver
-from orderkiln.runtime.scratch import materialize, scratch_scope
-from orderkiln.runtime.session import run_together
 from orderkiln.schemas import TOTAL_MONEY
 from orderkiln.sources import csv_lines
 from orderkiln.sources.dataset import RUN_TIME, read_feed, read_silver, read_table
@@ -30,15 +28,9 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.csv_scan(bronze.parse_and_quarantine(lines, Lake.scratch(spark)))
 
 
-@scratch_scope()
 def validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the export from the two stored sides of its split; valid ones have no reason."""
-    lake = Lake.scratch(spark)
-    sides = lake.table("valid_rows"), lake.table("rejected_rows")
-    tagged = materialize(validation.tag_orders(read_feed(spark, data_dir)))
-    split = validation.split_tagged(tagged, RUN_TIME)
-    run_together(spark, {table.path: partial(table.replace, rows) for table, rows in zip(sides, split)})
-    valid, rejected = (table.read() for table in sides)
+    valid, rejected = validation.store_split(validation.tag_orders(read_feed(spark, data_dir)), RUN_TIME)
     return valid.unionByName(rejected, allowMissingColumns=True).select("row_id", "order_id", REASON)
 
 
@@ -52,20 +44,21 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after it has been replaced by the acceptable files of the export."""
     lake = Lake.scratch(spark)
-    bronze.ingest_export(read_feed(spark, data_dir), lake, RUN_TIME)
+    bronze.ingest_export(read_feed(spark, data_dir), lake, RUN_TIME, stop=bronze.Stop.NEVER)
     return lake.bronze.read()
 
 
 def strict_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's verdict, and what is stored of it, after a load into typed bronze."""
     lake = Lake.scratch(spark)
-    bronze.ingest_export(read_feed(spark, data_dir), lake, RUN_TIME, typed=True)
+    bronze.ingest_export(read_feed(spark, data_dir), lake, RUN_TIME, typed=True, stop=bronze.Stop.NEVER)
     stored = lake.typed_bronze.read().groupBy("file_name").agg(
         F.count("*").alias("bronze_rows"),
         F.sum("units_sold").alias("total_units_sold"),
         F.sum("revenue_usd").cast(TOTAL_MONEY).alias("supplied_revenue_usd"),
     )
-    return lake.file_report.read().drop("rows_in_file").join(stored, "file_name", "left").fillna(0, "bronze_rows")
+    verdicts = lake.file_report.read().drop("rows_in_file", "broken_records")
+    return verdicts.join(stored, "file_name", "left").fillna(0, "bronze_rows")
 
 
 def clean_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +184,22 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read_stacked()
 
 
+def merge_series_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of gold after merging each arrival year of the feed, then bronze, and undoing that."""
+    lake, feed, year = _lake_with_silver(spark, data_dir), read_feed(spark, data_dir), F.year("arrived_at")
+    gold.republish(lake)
+    batches = [feed.where(year == value) for value in sorted(feed.agg(F.collect_set(year)).first()[0])]
+    batches.append(read_table(spark, data_dir, "bronze_orders"))
+    for run_id, batch in enumerate(batches, 1):
+        gold.merge_and_refresh(batch, lake, run_id, RUN_TIME)
+    gold.undo_and_refresh(lake, len(batches) + 1)
+    versions = [
+        lake.gold.read_stacked(version + 1).select(F.lit(version).alias("version_number"), "*")
+        for version in range(lake.gold.live().number)
+    ]
+    return reduce(DataFrame.union, versions)
+
+
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     lake.silver.replace(read_silver(spark, data_dir))

@@ -11,7 +11,7 @@ from orderkiln.operators.changes import merge_changes
 from orderkiln.operators.constraints import require_key
 from orderkiln.operators.enrichment import silver_rows
 from orderkiln.operators.lookup import broadcast_if_small
-from orderkiln.operators.validation import split_tagged, tag_orders, valid_rows
+from orderkiln.operators.validation import store_split, tag_orders, valid_rows
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.runtime.scratch import materialize, scratch_scope
 from orderkiln.sources.jdbc import JdbcTable
@@ -40,8 +40,7 @@ def silver_load(orders: DataFrame, silver: SilverLayer) -> int:
 def clean_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> RowCounts:
     """Send bronze's bad rows to the dead letters and replace silver with the enriched rest."""
     lake.claim("dead_letters", "silver")
-    tagged = materialize(tag_orders(bronze))
-    valid, rejected = split_tagged(tagged, at)
+    valid, rejected = store_split(tag_orders(bronze), at)
     rejected_rows = dead_letter_append(rejected, lake, run_id)
     written_rows = silver_load(silver_rows(valid, at), lake.silver)
     counts = RowCounts(rejected_rows + written_rows, rejected_rows, written_rows)
@@ -53,25 +52,24 @@ def clean_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> Ro
 def merge_bronze(bronze: DataFrame, lake: Lake, run_id: int, at: datetime) -> DataFrame:
     """Clean a batch and merge it into silver by order id; return the signed rows that changed.
 
-    The changes are logged under the run before silver is touched. A retry applies the same log
-    again, so it returns the same changes even if silver has them already. Only years with a
-    changed order are rewritten.
+    Only those rows are written. A retry finds its run merged and returns the same changes.
     """
     lake.claim("dead_letters", "silver")
-    change_log = lake.silver_changes.partition("run_id", run_id)
-    if not change_log.is_complete():
-        tagged = materialize(tag_orders(bronze))
-        valid, rejected = split_tagged(tagged, at)
+    if run_id not in lake.silver.merged_runs():
+        valid, rejected = store_split(tag_orders(bronze), at)
         require_key(valid, ["order_id"], "silver")
         dead_letter_append(rejected, lake, run_id)
-        change_log.replace(merge_changes(lake.silver.read(), silver_rows(valid, at)))
-    changes = change_log.read()
-    if years := years_of(changes):
-        incoming = changes.where(F.col("sign") > 0).drop("sign")
-        ids = broadcast_if_small(incoming.select("order_id"))
-        kept = lake.silver.read_years(years).join(ids, "order_id", "left_anti")
-        lake.silver.replace_years(years, kept.unionByName(incoming))
-    return changes
+        lake.silver.merge(merge_changes(lake.silver.read(), silver_rows(valid, at)), run_id)
+    return lake.silver.changes(run_id)
+
+
+def undo_last_merge(lake: Lake, run_id: int) -> DataFrame:
+    """Merge the opposite of the last merge before this run; return the signed rows that changed."""
+    lake.claim("silver")
+    if not (earlier := [run for run in lake.silver.merged_runs() if run < run_id]):
+        raise LookupError("silver has no merge to undo since it was last replaced or compacted")
+    lake.silver.merge(lake.silver.changes(earlier[-1]).withColumn("sign", -F.col("sign")), run_id)
+    return lake.silver.changes(run_id)
 
 
 @scratch_scope()
@@ -79,10 +77,12 @@ def backfill_year(bronze: DataFrame, silver: SilverLayer, year: int, at: datetim
     """Replace one year of silver with bronze's valid orders of that year; return the rows written.
 
     An order whose date has moved into the year leaves its old year, which is rewritten for it.
-    Copies are looked for in all of bronze, so a first copy dated elsewhere still wins.
+    Copies are looked for in all of bronze, so a first copy dated elsewhere still wins. Pending
+    merges are folded in first.
     """
     reloaded = materialize(silver_rows(valid_rows(bronze), at).where(F.col("year") == year))
     require_key(reloaded, ["order_id"], "silver")
+    silver.compact()
     ids = broadcast_if_small(reloaded.select("order_id"))
     losing_years = years_of(silver.read().join(ids, "order_id", "left_semi")) - {year}
     kept = silver.read_years(losing_years).join(ids, "order_id", "left_anti")

@@ -2,10 +2,9 @@
 
 import json
 import re
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str):
@@ -20,17 +19,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """The length of a file."""
-    file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def has_files(scan: DataFrame) -> bool:
+    """Whether a scan has any file to read. The list of them stays in the JVM."""
+    return len(scan._jdf.inputFiles()) > 0
+
 
+def base_folder(spark: SparkSession, source: str) -> str:
+    """The deepest folder that holds all of a file, folder or pattern, as a path without scheme or host."""
+    file_system, location = locate(spark, source)
+    location = file_system.makeQualified(location)
+    while not file_system.isDirectory(location):
+        location = location.getParent()
+    return location.toUri().getPath().rstrip("/")
 
-def list_files(spark: SparkSession, source: str) -> list[str]:
-    """The data files at a file, folder or pattern. None is an error, not an empty export."""
-    if found := spark.read.text(source, recursiveFileLookup=True).inputFiles():
-        return sorted(unquote(uri) for uri in found)
-    raise FileNotFoundError(f"there are no files at {source}")
+
+def path_below(uri: Column, folder: str) -> Column:
+    """The decoded rest of a file's URI after its `base_folder`."""
+    path = F.url_decode(F.replace(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(folder) + 2))
 
 
 def literal_path(path: str) -> str:
@@ -38,44 +44,16 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-class FileHead(NamedTuple):
-    """A text file's size and its first line that is not blank, which is empty if there is none."""
-
-    path: str
-    size_bytes: int
-    is_compressed: bool
-    first_line: str
-
-
-class HeadReader:
-    """Looks at the start of text files without reading the rest."""
-
-    def __init__(self, spark: SparkSession):
-        jvm = spark._jvm
-        self._settings = spark._jsc.hadoopConfiguration()
-        self._codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._decoded = jvm.java.io.InputStreamReader
-        self._buffered = jvm.java.io.BufferedReader
-
-    def head(self, path: str) -> FileHead:
-        """The head of one file, without a byte order mark."""
-        location = self._path(path)
-        file_system, codec = location.getFileSystem(self._settings), self._codecs.getCodec(location)
-        stream = file_system.open(location)
-        try:
-            if codec:
-                stream = codec.createInputStream(stream)
-            lines = iter(self._buffered(self._decoded(stream, "UTF-8")).readLine, None)
-            filled = filter(str.strip, (line.removeprefix("\ufeff") for line in lines))
-            return FileHead(path, file_system.getFileStatus(location).getLen(), codec is not None, next(filled, ""))
-        finally:
-            stream.close()
-
-
 def read_note(spark: SparkSession, path: str) -> dict | None:
     """The note that `write_note` left at the path, or None."""
-    return json.loads(HeadReader(spark).head(path).first_line) if exists(spark, path) else None
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
 
 
 def write_note(spark: SparkSession, path: str, note: dict) -> None:

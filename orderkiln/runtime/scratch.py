@@ -65,13 +65,13 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once and return them as a stored table, without their lineage."""
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     if (made := _MADE_IN_SCOPE.get()) is not None:
         made.append((spark, folder))
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

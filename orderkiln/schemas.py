@@ -72,13 +72,17 @@ PLACEHOLDER_ORDER_ID = "ORD-00000000000"
 EXPORT: Columns = {"row_id": LONG, "file_name": TEXT, **SOURCE_TEXT}
 FEED: Columns = {"row_id": LONG, "file_name": TEXT, "arrived_at": UTC_TIME, **SOURCE_TEXT}
 LINES: Columns = {"line_id": LONG, "file_name": TEXT, "arrived_at": UTC_TIME, "line_text": TEXT}
+EXPORT_LINES: Columns = {"line_id": LONG, "line_text": TEXT}
 FILE_REPORT: Columns = {
     "file_name": TEXT,
     "status": TEXT,
     "rows_in_file": LONG,
     "bad_rows": LONG,
     "first_bad_row_id": LONG,
+    "broken_records": LONG,
 }
+# The column in which a reader hands on the raw text of a record that it cannot split into fields.
+BROKEN = "broken_record"
 
 BRONZE: Columns = EXPORT | {"order_date": DATE, "ingestion_timestamp": UTC_TIME}
 TYPED_BRONZE: Columns = BRONZE | SOURCE
@@ -92,8 +96,6 @@ SILVER: Columns = {
     "discount_amount": MONEY,
     "validation_timestamp": UTC_TIME,
 }
-# A merge as the rows that it put into silver (sign 1) and took out of it (sign -1).
-SILVER_CHANGES: Columns = {"run_id": LONG, **SILVER, "sign": INT}
 
 DEAD_LETTERS: Columns = {
     "run_id": LONG,

@@ -1,23 +1,19 @@
 """Reading and writing order exports as headed CSV files."""
 
-import csv
-from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderkiln.operators.coercion import null_missing
+from orderkiln.operators.constraints import require_key
 from orderkiln.operators.lookup import join_lookup
 from orderkiln.runtime import files
-from orderkiln.runtime.session import byte_setting
-from orderkiln.schemas import EXPORT, FIXES, TEXT, struct_of
-from orderkiln.sources.csv_lines import split_fields, without_return
-from orderkiln.sources.csv_records import join_continued_lines
-from orderkiln.sources.parquet import no_rows
-from orderkiln.sources.text_lines import PATH, number_in_file_order, scan_lines, scanned_file_name, scanned_split
+from orderkiln.runtime.scratch import materialize, materialize_sized
+from orderkiln.runtime.session import session_settings
+from orderkiln.schemas import BROKEN, EXPORT, FIXES, SOURCE, struct_of
+from orderkiln.sources.csv_lines import places_in, split_fields
+from orderkiln.sources.csv_records import SPLIT, split_starts, state_after, trace_lines, without_line_end
 
 # Quotes are escaped by doubling them, no other character is special, and white space is kept.
 _DIALECT = {
@@ -27,11 +23,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_HEADER_THREADS = 32
-_STRAGGLER_FACTOR = 2
-
-# The paths of the files that share a header, by the column names of that header.
-Layouts = dict[tuple[str, ...], list[str]]
+_LAYOUT = ("file", "width", "places")
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def write_export(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -45,90 +38,72 @@ def read_fixes(spark: SparkSession, source: str) -> DataFrame:
     return reader.csv(source, enforceSchema=False, mode="FAILFAST")
 
 
-def read_export(spark: SparkSession, source: str, multiline: bool = True) -> DataFrame:
-    """The records of all CSV files at a file, folder or pattern; see `read_export_files`."""
-    return read_export_files(spark, files.list_files(spark, source), multiline)
-
-
-def read_export_files(
-    spark: SparkSession, paths: Sequence[str], multiline: bool = True, first_row_id: int = 1
+def read_export(
+    spark: SparkSession, source: str, multiline: bool = True, only: Sequence[str] | None = None, first_row_id: int = 1
 ) -> DataFrame:
-    """The records of well-formed CSV files: `row_id`, `file_name` and the source columns as text.
+    """Every record of the CSV files at a file, folder or pattern, or `only` of those with these paths.
+
+    A row has `row_id`, `file_name`, the source columns as text, and `broken_record`. A file's first
+    line that is not empty is its header and binds its columns by name. Absent columns and missing
+    values are null. Empty lines and exact repeats of the header are no records.
 
-    Each file's columns are bound by the names in its own header. Absent columns and missing
-    values are null. An export may bring its own unique `row_id` and its own `file_name`, which
-    lets one delivery span many files; otherwise records are numbered by path and line.
+    A field that starts with a quote runs to its closing quote, across line breaks if `multiline`;
+    other quotes are plain text. Outside quotes, LF, CRLF and CR end a record. A record with more
+    fields than its header, or with a quoted field that is unclosed or runs on, has only its raw
+    text, in `broken_record`.
 
-    `multiline` allows line breaks in quoted values. Spark's reader then needs one task per file,
-    so if a file is large enough to hold up the job, records are assembled from lines instead.
+    A file is named by its path below the source, and records are numbered by path and position.
+    An export may instead bring its own `file_name`, and its own `row_id` in every file, which must
+    then be unique or `KeyViolationError` is raised.
     """
-    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-        heads = list(pool.map(files.HeadReader(spark).head, paths))
-    layouts = _group_by_header(heads)
-    if not layouts:
-        return no_rows(spark, EXPORT)
-    brings_row_ids = all("row_id" in header for header in layouts)
-
-    if multiline and _has_straggler(spark, heads):
-        records = _parse_lines(spark, layouts, first_row_id)
-    else:
-        records = _parse_files(spark, layouts, multiline)
-        if not brings_row_ids:
-            records = number_in_file_order(records, "line_id", first_row_id)
-    own_id = F.coalesce(F.col("row_id").try_cast("long"), F.raise_error(F.lit("a record has no row_id")))
-    return null_missing(records.withColumn("row_id", own_id if brings_row_ids else F.col("line_id")).select(*EXPORT))
-
-
-def _group_by_header(heads: Sequence[files.FileHead]) -> Layouts:
-    """Spark binds a declared schema by position, so each distinct header needs its own scan."""
-    layouts = defaultdict(list)
-    for head in heads:
-        header = next(csv.reader([head.first_line]))
-        names = [
-            name if name in EXPORT and header.index(name) == place else f"_ignored_{place}"
-            for place, name in enumerate(header)
-        ]
-        if names:
-            layouts[tuple(names)].append(head.path)
-    return layouts
-
-
-def _has_straggler(spark: SparkSession, heads: Sequence[files.FileHead]) -> bool:
-    """Whether a file that could be split is far larger than a task's fair share of the bytes."""
-    fair_share = sum(head.size_bytes for head in heads) / spark.sparkContext.defaultParallelism
-    limit = _STRAGGLER_FACTOR * max(fair_share, byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
-    return any(head.size_bytes > limit and not head.is_compressed for head in heads)
-
-
-def _parse_files(spark: SparkSession, layouts: Layouts, multiline: bool) -> DataFrame:
-    scans = []
-    for header, paths in layouts.items():
-        reader = spark.read.schema(struct_of(dict.fromkeys(header, TEXT))).options(multiLine=multiline, **_DIALECT)
-        scanned = reader.csv([files.literal_path(path) for path in paths])
-        fields = F.struct(*header).alias("_fields")
-        scans.append(_bind(scanned.select(fields, scanned_file_name().alias("file_name"), *scanned_split()), header))
-    return reduce(DataFrame.union, scans)
-
-
-def _parse_lines(spark: SparkSession, layouts: Layouts, first_line_id: int) -> DataFrame:
-    scans = [scan_lines(spark, paths).withColumn("_layout", F.lit(n)) for n, paths in enumerate(layouts.values())]
-    lines = number_in_file_order(reduce(DataFrame.union, scans), "line_id", first_line_id)
-    is_filled = F.col("line_text").rlike(r"\S")
-    header_ids = lines.where(is_filled).groupBy(PATH).agg(F.min("line_id").alias("_header_id"))
-    records = join_lookup(join_continued_lines(lines), header_ids, [PATH]).where(
-        is_filled & (F.col("line_id") > F.col("_header_id"))
+    paths = source if only is None else [files.literal_path(path) for path in only]
+    scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    if not files.has_files(scan):
+        raise FileNotFoundError(f"there are no files at {source}")
+
+    # Both passes must see the same splits, even if the cluster changes size between them.
+    least_splits = spark.conf.get(_LEAST_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {_LEAST_SPLITS: least_splits}):
+        lines, headers = trace_lines(scan, multiline), Observation()
+        starts = split_starts(lines).withColumn("names", split_fields(F.col("header")))
+        layouts = starts.withColumns(
+            {
+                "file": files.path_below(F.col("path"), files.base_folder(spark, source)),
+                "width": F.array_size("names"),
+                "places": places_in(F.col("names"), list(EXPORT)),
+            }
+        )
+        splits = materialize_sized(layouts.observe(headers, F.every(F.array_contains("names", "row_id")).alias("ids")))
+        own_ids = bool(headers.get["ids"])
+        records = _parse(join_lookup(lines, splits, SPLIT), own_ids, first_row_id)
+    if own_ids:
+        require_key(records.where(F.col(BROKEN).isNull()), ["row_id"], "the export's row_id")
+    return records
+
+
+def _parse(lines: DataFrame, own_ids: bool, first_row_id: int) -> DataFrame:
+    """Store the records once. The few lines that are only part of one are put together afterwards."""
+    state, text = state_after(F.col("start"), F.col("states")), F.col("text")
+    is_whole = ~state["inside"] & ~state["was_inside"]
+    numbered = lines.withColumns(
+        {"position": state["records"] + (first_row_id - 1), "text": F.when(is_whole, without_line_end(F.col("line")))}
+    )
+    piece = F.when(text.isNull(), F.struct("position", *_LAYOUT, F.struct("offset", "serial", "line").alias("piece")))
+    stored = materialize(_bind(numbered.where(text.isNull() | ~text.isin("", F.col("header"))), own_ids, part=piece))
+
+    joined = without_line_end(F.array_join(F.sort_array(F.collect_list("piece"))["line"], "")).alias("text")
+    parts = stored.where(F.col("part").isNotNull()).select("part.*")
+    continued = materialize(_bind(parts.groupBy("position", *_LAYOUT).agg(joined), own_ids))
+    return stored.where(F.col("part.position").isNull()).drop("part").union(continued)
+
+
+def _bind(records: DataFrame, own_ids: bool, **others: Column) -> DataFrame:
+    """The export's columns from the `text` of each record and the layout of its file."""
+    is_sound = F.coalesce(F.array_size("fields") <= F.col("width"), F.lit(False))
+    split = records.withColumn("fields", split_fields(F.col("text"))).withColumns(
+        {"fields": F.when(is_sound, F.col("fields")), BROKEN: F.when(~is_sound, F.col("text")), **others}
     )
-    failure = F.raise_error(F.concat("file_name", F.lit(" has broken quoting; read it by line: "), "line_text"))
-    values = records.withColumn("_values", F.coalesce(split_fields(without_return(F.col("line_text"))), failure))
-    parsed = []
-    for number, header in enumerate(layouts):
-        fields = F.struct(*[F.get("_values", place).alias(name) for place, name in enumerate(header)]).alias("_fields")
-        parsed.append(_bind(values.where(F.col("_layout") == number).select(fields, "file_name", "line_id"), header))
-    return reduce(DataFrame.union, parsed)
-
-
-def _bind(parsed: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Replace `_fields` by the export's columns. A `file_name` among them wins over the file's."""
-    bound = {name: F.col(f"_fields.{name}") if name in header else F.lit(None).cast(TEXT) for name in EXPORT}
-    bound["file_name"] = F.coalesce(bound["file_name"], F.lit("") if "file_name" in header else "file_name")
-    return parsed.withColumns(bound).drop("_fields")
+    value = {name: f"get(fields, places[{place}])" for place, name in enumerate(EXPORT)}
+    row_id = f"if(fields IS NULL, position, try_cast({value['row_id']} AS long))" if own_ids else "position"
+    columns = [f"{row_id} AS row_id", f"coalesce({value['file_name']}, file) AS file_name"]
+    return null_missing(split.selectExpr(*columns, *[f"{value[name]} AS {name}" for name in SOURCE], BROKEN, *others))

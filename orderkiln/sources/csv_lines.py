@@ -23,8 +23,13 @@ def without_return(line: Column) -> Column:
 
 
 def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line is sound up to a last field whose quote is still open."""
-    return line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+    """Whether a line ends in a field whose quote is still open. Earlier fields may run on."""
+    return line.rlike(rf"\A(?:{_FIELD}[^,]*+,)*+{_OPEN_FIELD}\z")
+
+
+def places_in(header: Column, names: list[str]) -> Column:
+    """Where each name first stands among the fields of a header; -1 if nowhere."""
+    return F.transform(F.lit(names), lambda name: F.array_position(header, name).cast("int") - 1)
 
 
 def split_fields(line: Column) -> Column:
@@ -53,7 +58,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.min("line_id").alias("_header_id"), F.min_by("_line", "line_id").alias("_line")
     )
     names = split_fields(F.regexp_replace("_line", "\\A\ufeff", ""))
-    places = F.transform(F.lit(list(SOURCE)), lambda name: F.array_position("header", name).cast("int") - 1)
+    places = places_in(F.col("header"), list(SOURCE))
     headers = first_lines.select("file_name", "_header_id", names.alias("header")).withColumn("_places", places)
 
     is_record = F.col("line_id") != F.col("_header_id")
@@ -91,5 +96,5 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 
 
 def as_export(parsed: DataFrame) -> DataFrame:
-    """The well-formed records of parsed lines, with the columns of `csv_files.read_export`."""
+    """The well-formed records of parsed lines, with the columns of an export."""
     return parsed.where(is_well_formed()).selectExpr("line_id AS row_id", "file_name", *SOURCE)

@@ -1,13 +1,11 @@
 """The tables of a data folder, each stored as `<name>.parquet`."""
 
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderkiln import schemas
 from orderkiln.operators.coercion import null_missing
-from orderkiln.runtime import files
 
 # The time, in UTC, that queries over a data folder stamp on their rows, so that they repeat exactly.
 RUN_TIME = datetime(2026, 2, 1)
@@ -16,22 +14,20 @@ RUN_TIME = datetime(2026, 2, 1)
 TABLES = {
     "order_feed": schemas.FEED,
     "csv_lines": schemas.LINES,
+    "export_lines": schemas.EXPORT_LINES,
     "bronze_orders": schemas.BRONZE_BATCH,
     "silver_orders": schemas.SILVER,
     "warehouse_orders": None,
     "dead_letters": schemas.NUMBERED_DEAD_LETTERS,
     "reject_fixes": schemas.FIXES,
 }
-_RAW_TEXT_POSITIONS = {"order_feed": "row_id", "csv_lines": "line_id"}
-_SIZES_WORTH_SPREADING = range(1_000_000, 16_000_000)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One whole table of the folder."""
     columns = TABLES[name]
     reader = spark.read.schema(schemas.struct_of(columns)) if columns else spark.read
-    rows = reader.parquet(f"{data_dir}/{name}.parquet")
-    return _use_all_cores(rows, _RAW_TEXT_POSITIONS[name]) if name in _RAW_TEXT_POSITIONS else rows
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +38,3 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned orders."""
     return read_table(spark, data_dir, "silver_orders")
-
-
-def _use_all_cores(rows: DataFrame, position: str) -> DataFrame:
-    """Spread a lone file of a few megabytes, which Spark would leave to very few tasks.
-
-    Parsing raw text costs far more than its compressed size suggests. Larger tables have enough
-    splits of their own and are never shuffled for this.
-    """
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    if len(paths) == 1 and files.size_bytes(spark, unquote(paths[0])) in _SIZES_WORTH_SPREADING:
-        return rows.repartition(spark.sparkContext.defaultParallelism, position)
-    return rows

@@ -32,7 +32,9 @@ class GoldFolder:
 
 
 class GoldLayer(Releases):
-    """The gold tables under one root."""
+    """The gold tables under one root. They are small, so many earlier publications stay readable."""
+
+    kept = 1000
 
     def publication(self, number: int) -> GoldFolder:
         """The folder of the release with that number."""
@@ -43,12 +45,15 @@ class GoldLayer(Releases):
         number = self.live().number
         return self.publication(number).totals.read() if number else no_rows(self.spark, kpis.TOTALS)
 
-    def read(self) -> dict[kpis.GoldTable, DataFrame]:
-        """The five live tables. Before the first publication they describe no orders."""
-        if number := self.live().number:
+    def read(self, number: int | None = None) -> dict[kpis.GoldTable, DataFrame]:
+        """The five tables of the live or an earlier release. Before the first they describe no orders."""
+        live = self.live().number
+        if number is not None and not max(live + 1 - self.kept, 0) < number <= live:
+            raise LookupError(f"gold release {number} is not stored; the live one is {live}")
+        if number := number or live:
             return {table: self.publication(number).table(table).read() for table in kpis.GOLD_TABLES}
         return {table: kpis.gold_table(self.read_totals(), table) for table in kpis.GOLD_TABLES}
 
-    def read_stacked(self) -> DataFrame:
-        """The five live tables as one, keyed by `gold_table` and `group_key`."""
-        return kpis.stack_gold(self.read())
+    def read_stacked(self, number: int | None = None) -> DataFrame:
+        """The five tables as one, keyed by `gold_table` and `group_key`."""
+        return kpis.stack_gold(self.read(number))

@@ -30,7 +30,6 @@ class Lake:
         self.quarantine = self.table("quarantine", QUARANTINE)
         self.dead_letters = self.table("dead_letters", schemas.DEAD_LETTERS | self.trace, "run_id")
         self.silver = SilverLayer.at(spark, f"{self.root}/silver", schemas.SILVER | self.trace)
-        self.silver_changes = self.table("silver_changes", schemas.SILVER_CHANGES, "run_id")
         self.warehouse = self.table("warehouse")
         self.gold = GoldLayer(spark, f"{self.root}/gold")
 

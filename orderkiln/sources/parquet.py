@@ -2,7 +2,6 @@
 
 import dataclasses
 import logging
-import secrets
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +45,6 @@ class ParquetTable:
         stored = self.spark.read.schema(struct_of(self.columns)).parquet(self.path)
         return stored.selectExpr(*self.columns)
 
-    def is_complete(self) -> bool:
-        """Whether a write to the folder has run to its end."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
-
     def partition(self, name: str, value: int) -> "ParquetTable":
         """One partition as a table. Replacing it is how a run or batch stays safe to repeat."""
         return dataclasses.replace(
@@ -61,27 +56,20 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")
+        return self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that `rows` fall into. `rows` may be read from this table."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-
-    def append(self, rows: DataFrame) -> int:
-        """Add `rows` to the table.
-
-        Under the usual attempt id, the commit would also take in the tasks of a killed append.
-        """
-        return self._write(rows, "append", **{"mapreduce.job.application.attempt.id": str(secrets.randbits(31))})
+        return self._overwrite(rows, "dynamic")
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+    def _overwrite(self, rows: DataFrame, extent: str) -> int:
         if self.columns is not None:
             rows = rows.selectExpr(*self.columns).to(struct_of(self.columns))
         rows, count = counted(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
-        rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.path)
+        options = {"partitionOverwriteMode": extent, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        rows.write.mode("overwrite").options(**options).partitionBy(*self.partition_by).parquet(self.path)
         written = count.get["rows"]
         log.info("wrote %d rows to %s", written, self.path)
         return written

@@ -1,14 +1,13 @@
-"""Blue-green publication: write beside the live tables, then switch readers over in one step."""
+"""Publication by pointer: write beside the live tables, then switch readers over in one step."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from orderkiln.runtime import files
 
 NO_BATCH = -1
-_SIDES = ("green", "blue")
 
 
 class Release(NamedTuple):
@@ -21,10 +20,12 @@ class Release(NamedTuple):
 
 @dataclass(frozen=True)
 class Releases:
-    """Two folders under `root` that take turns at being live. There is one writer at a time."""
+    """Folders under `root` that take turns at being live. There is one writer at a time."""
 
     spark: SparkSession
     root: str
+    kept: ClassVar[int] = 2
+    """How many releases are written before a folder is used again."""
 
     def live(self) -> Release:
         """The current release; number 0 before anything is published."""
@@ -32,7 +33,7 @@ class Releases:
 
     def folder(self, number: int) -> str:
         """Where the release with that number keeps its tables."""
-        return f"{self.root}/{_SIDES[number % len(_SIDES)]}"
+        return f"{self.root}/release_{number % self.kept}"
 
     def switch_to(self, release: Release) -> None:
         """Make a completely written release the live one."""

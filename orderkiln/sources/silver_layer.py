@@ -1,10 +1,14 @@
 """Stored silver: camelCase columns, one folder per order year, files sorted by order date.
 
+A merge leaves those files alone. It stores its signed rows beside them and then adds its run to a
+list, in one step, so it costs what its batch costs and a failure changes nothing. Readers apply the
+listed merges, until `compact` folds them into the years.
+
 Rows go in and come out under the snake_case names that the operators use.
 """
 
+import dataclasses
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,7 +16,8 @@ from pyspark.sql import functions as F
 
 from orderkiln.functions.naming import camel_case
 from orderkiln.operators.enrichment import camel_case_columns, snake_case_columns
-from orderkiln.schemas import INT, SILVER, Columns
+from orderkiln.runtime import files
+from orderkiln.schemas import INT, LONG, SILVER, Columns
 from orderkiln.sources.parquet import ParquetTable, no_rows
 
 _YEAR = "orderYear"
@@ -29,25 +34,35 @@ def years_of(orders: DataFrame) -> set[int]:
     return set(orders.agg(F.collect_set(partition_year())).first()[0])
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class SilverLayer:
-    """The silver table. Every write returns its number of rows."""
+    """The silver table, and per merge the rows that it put in (`sign` 1) and took out (-1)."""
 
     table: ParquetTable
+    change_log: ParquetTable
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, columns: Columns = SILVER) -> "SilverLayer":
         """The layer in that folder."""
         stored = {camel_case(name): kind for name, kind in columns.items()} | {_YEAR: INT}
-        return cls(ParquetTable(spark, path, stored, partition_by=(_YEAR,), sort_by=("orderDate",)))
+        change_log = ParquetTable(spark, f"{path}_changes", {"run_id": LONG, **columns, "sign": INT}, ("run_id",))
+        return cls(ParquetTable(spark, path, stored, partition_by=(_YEAR,), sort_by=("orderDate",)), change_log)
+
+    def merged_runs(self) -> list[int]:
+        """The runs that were merged since the layer was last replaced or compacted, oldest first."""
+        return (files.read_note(self.table.spark, self._merge_list) or {"runs": []})["runs"]
+
+    def changes(self, run_id: int) -> DataFrame:
+        """The signed rows of one merge."""
+        return self.change_log.partition("run_id", run_id).read()
 
     def read_as_stored(self) -> DataFrame:
         """All orders under their camelCase names."""
-        return self.table.read().drop(_YEAR)
+        return self._with_merges(self.merged_runs()).drop(_YEAR)
 
-    def read(self) -> DataFrame:
-        """All orders."""
-        return snake_case_columns(self.read_as_stored())
+    def read(self, version: int | None = None) -> DataFrame:
+        """All orders, or those that the layer held after the first `version` of its `merged_runs`."""
+        return snake_case_columns(self._with_merges(self.merged_runs()[:version]).drop(_YEAR))
 
     def read_years(self, years: Collection[int]) -> DataFrame:
         """The orders in these folders. No other folder is opened."""
@@ -60,18 +75,33 @@ class SilverLayer:
 
     def batch(self, batch_id: int) -> "SilverLayer":
         """The part of a streamed layer that one batch writes."""
-        return SilverLayer(self.table.partition("batch_id", batch_id))
+        return dataclasses.replace(self, table=self.table.partition("batch_id", batch_id))
 
     def replace(self, orders: DataFrame) -> int:
-        """Make these orders the whole layer."""
+        """Make these orders the whole layer, without any merges; return their number."""
         return self.table.replace(_to_stored(orders))
 
-    def append(self, orders: DataFrame) -> int:
-        """Add orders whose ids are new."""
-        return self.table.append(_to_stored(orders))
+    def merge(self, changes: DataFrame, run_id: int) -> None:
+        """Apply signed rows, at most one of each sign per order, unless this run is merged already."""
+        runs = self.merged_runs()
+        if run_id in runs:
+            return
+        if runs and run_id < runs[-1]:
+            raise ValueError(f"run {runs[-1]} is merged already; use a higher run id")
+        self.change_log.partition("run_id", run_id).replace(changes)
+        files.write_note(self.table.spark, self._merge_list, {"runs": [*runs, run_id]})
+
+    def compact(self) -> int:
+        """Fold the merges into the years that they touch; return the rows written. Their versions end."""
+        if not (runs := self.merged_runs()):
+            return 0
+        years = years_of(self._changes_of(runs))
+        written = self.replace_years(years, self.read_years(years)) if years else 0
+        files.write_note(self.table.spark, self._merge_list, {"runs": []})
+        return written
 
     def replace_years(self, years: Collection[int], orders: DataFrame) -> int:
-        """Make these orders the contents of these years. Other years' files are not touched."""
+        """Make these orders the files of these years, below any merges; return their number."""
         filled = Observation()
         orders = orders.observe(filled, F.collect_set(partition_year()).alias("years"))
         written = self.table.replace_partitions(_to_stored(orders))
@@ -80,8 +110,26 @@ class SilverLayer:
             emptied.replace(no_rows(emptied.spark, emptied.columns))
         return written
 
+    @property
+    def _merge_list(self) -> str:
+        """Inside the table's folder, so that replacing the table drops the list with the old rows."""
+        return f"{self.table.path}/_merges.json"
+
+    def _changes_of(self, runs: list[int]) -> DataFrame:
+        return self.change_log.read().where(F.col("run_id").isin(runs))
+
+    def _with_merges(self, runs: list[int]) -> DataFrame:
+        base = self.table.read()
+        if not runs:
+            return base
+        changes = self._changes_of(runs)
+        latest = changes.groupBy("order_id").agg(F.max_by(F.struct("*"), F.struct("run_id", "sign")).alias("row"))
+        current = latest.select("row.*").where(F.col("sign") > 0).drop("run_id", "sign")
+        unchanged = base.join(changes.select(F.col("order_id").alias("orderId")), "orderId", "left_anti")
+        return unchanged.unionByName(_to_stored(current))
+
     def _read_folders(self, wanted: Column) -> DataFrame:
-        return snake_case_columns(self.table.read().where(wanted).drop(_YEAR))
+        return snake_case_columns(self._with_merges(self.merged_runs()).where(wanted).drop(_YEAR))
 
 
 def _to_stored(orders: DataFrame) -> DataFrame:

@@ -1,14 +1,32 @@
-"""Adding CSV files to bronze as they land in a folder."""
+"""Loading CSV files as they land in a folder: into bronze alone, or all the way to gold.
 
+The stream finds new files and its checkpoint remembers them, so each file needs a new path and
+must appear in one step. A batch then reads its files by their own headers, where a CSV stream
+would bind them all by one column order. Everything that a batch writes goes to partitions of its
+own, so replaying it doubles nothing.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderkiln.operators.dedup import mark_all_but
+from orderkiln.operators.enrichment import silver_rows
+from orderkiln.operators.kpis import kpi_totals
+from orderkiln.operators.lookup import join_lookup, never_broadcast
+from orderkiln.operators.rules import ORDER_RULES
 from orderkiln.operators.screening import screen_dates
-from orderkiln.plans.bronze import bronze_load
-from orderkiln.sources.csv_files import read_export_files
+from orderkiln.operators.validation import store_split, tag_rejected
+from orderkiln.plans.bronze import broken_records, bronze_load
+from orderkiln.plans.dead_letters import dead_letter_append
+from orderkiln.plans.gold import advance_gold
+from orderkiln.plans.silver import silver_load, warehouse_copy
+from orderkiln.runtime.scratch import materialize_sized
+from orderkiln.schemas import LONG, TEXT
+from orderkiln.sources.csv_files import read_export
 from orderkiln.sources.lake import Lake
 from orderkiln.streaming.runner import EVERY_FILE, batch_time, start_batches
 
@@ -20,25 +38,66 @@ _FILE_LISTING = "path string, modificationTime timestamp, length long, content b
 def watch_folder(
     folder: str, lake: Lake, every: str | None = None, at: datetime | None = None, multiline: bool = True
 ) -> StreamingQuery:
-    """Load each file once, whole or, if it has a malformed date, not at all.
+    """Add each file to bronze once, whole or, if it has a malformed date, not at all.
+
+    Broken records go to the quarantine. Rows are stamped with `at`, or else with their batch's time.
+    """
+    return _watch(folder, lake, lake.checkpoint("arrival", "bronze"), every, at, multiline)
+
+
+def follow_folder(
+    folder: str, lake: Lake, every: str | None = None, at: datetime | None = None, multiline: bool = True
+) -> StreamingQuery:
+    """Like `watch_folder`, and carry each batch on to the dead letters, silver, the warehouse copy and gold.
 
-    The stream finds new files and its checkpoint remembers them, so each file needs a new name
-    and must appear in one step. A batch then scans its files with the declared export schema,
-    bound by each file's own header; a CSV stream would bind them all by one column order. Rows
-    are stamped with `at`, or else with the time of their batch.
+    The files so far count as one export, ordered by batch, then by path, then by record. Only a
+    batch's own rows are written; of earlier batches only bronze's order ids are read.
     """
-    spark = lake.spark
 
+    def refine(batch_id: int, now: datetime) -> None:
+        bronze, silver = lake.bronze.partition("batch_id", batch_id).read(), lake.silver.batch(batch_id)
+        marked = mark_all_but(bronze, _first_of_new_ids(bronze, lake, batch_id), "row_id")
+        valid, rejected = store_split(tag_rejected(marked, ORDER_RULES), now)
+        dead_letter_append(rejected, lake, batch_id)
+        silver_load(silver_rows(valid, now), silver)
+        warehouse_copy(silver.read_as_stored(), lake.warehouse.partition("batch_id", batch_id))
+        advance_gold(kpi_totals(silver.read()), lake.gold, batch_id)
+
+    checkpoint = lake.checkpoint("files_to_gold", "bronze", "dead_letters", "silver", "gold")
+    return _watch(folder, lake, checkpoint, every, at, multiline, refine)
+
+
+def _watch(
+    folder: str,
+    lake: Lake,
+    checkpoint: str,
+    every: str | None,
+    at: datetime | None,
+    multiline: bool,
+    then: Callable[[int, datetime], None] | None = None,
+) -> StreamingQuery:
     def load(arrived: DataFrame, batch_id: int) -> None:
-        paths = arrived.agg(F.collect_list("path")).first()[0]
-        records = read_export_files(spark, sorted(paths), multiline, batch_id * _ROW_IDS_PER_BATCH + 1)
+        paths, now = arrived.agg(F.collect_list("path")).first()[0], batch_time(at)
+        records = read_export(lake.spark, folder, multiline, paths, batch_id * _ROW_IDS_PER_BATCH + 1)
         accepted, report = screen_dates(records)
-        bronze_load(accepted, lake.bronze.partition("batch_id", batch_id), batch_time(at))
+        bronze_load(accepted, lake.bronze.partition("batch_id", batch_id), now)
+        lake.quarantine.partition("batch_id", batch_id).replace(broken_records(records))
         lake.file_report.partition("batch_id", batch_id).replace(report)
+        if then:
+            then(batch_id, now)
 
-    listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    listing = lake.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
     arrivals = listing.load(folder, maxFilesPerTrigger=FILES_PER_BATCH, **EVERY_FILE).select("path")
-    return start_batches(arrivals, load, lake.checkpoint("arrival", "bronze"), every)
+    return start_batches(arrivals, load, checkpoint, every)
+
+
+def _first_of_new_ids(bronze: DataFrame, lake: Lake, batch_id: int) -> DataFrame:
+    """The first `row_id` of each id that no earlier batch has. Inside a struct, missing ids are equal."""
+    key = F.struct("order_id").alias("key")
+    firsts = materialize_sized(bronze.groupBy(key).agg(F.min("row_id").alias("row_id")))
+    earlier = lake.table("bronze", {"order_id": TEXT, "batch_id": LONG}).read().where(F.col("batch_id") < batch_id)
+    seen = join_lookup(earlier.select(key), firsts, ["key"], "left_semi").distinct()
+    return never_broadcast(firsts.rows.join(never_broadcast(seen), "key", "left_anti"))
 
 
 def arrival_report(lake: Lake) -> DataFrame:

@@ -12,10 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from orderkiln.operators.changes import KPI_VALUES
 from orderkiln.operators.enrichment import enrich, silver_rows
 from orderkiln.operators.kpis import kpi_totals
-from orderkiln.operators.validation import REASON, split_tagged, tag_rejected
+from orderkiln.operators.validation import REASON, store_split, tag_rejected
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import advance_gold
-from orderkiln.runtime.scratch import materialize
 from orderkiln.schemas import LONG, SOURCE, TEXT, UTC_TIME, Columns
 from orderkiln.sources.lake import Lake
 from orderkiln.sources.releases import Releases
@@ -32,8 +31,7 @@ def route_orders(orders: DataFrame, lake: Lake, every: str | None = None, at: da
 
     def route(batch: DataFrame, batch_id: int) -> None:
         now = batch_time(at)
-        tagged = materialize(batch)
-        valid, rejected = split_tagged(tagged, now)
+        valid, rejected = store_split(batch, now)
         dead_letter_append(rejected, lake, batch_id)
         lake.silver.batch(batch_id).replace(silver_rows(valid, now, keep=lake.trace))
 
@@ -78,8 +76,7 @@ def maintain_latest_orders(
     """Let re-sent orders update `latest_orders`, in any order. Unsound rows become dead letters."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        tagged = materialize(batch)
-        sound, rejected = split_tagged(tagged, batch_time(at))
+        sound, rejected = store_split(batch, batch_time(at))
         dead_letter_append(rejected, lake, batch_id)
         copies = enrich(sound).selectExpr("order_id", *_LATEST_COPY, "1L AS sound_copies")
         latest_orders(lake).merge(copies, batch_id)

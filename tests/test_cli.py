@@ -21,9 +21,14 @@ def test_load_merge_and_backfill_keep_gold_in_step(lake, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["silver"] == 2
     assert lake.quarantine.read().count() == 1
     assert send("merge --run-id 2", "A,1/1/2021,Nova,15,0,1") == [(2021, 15), (2022, 20)]
-    backfill = "backfill --run-id 3 --year 2022 --reader single-line"
+    assert send("merge --run-id 3", "Z,1/1/2021,Nova,99,0,1") == [(2021, 114), (2022, 20)]
+    main(["undo", "--run-id", "4", "--target", lake.root])
+    assert rows_of(lake.gold.read()[kpis.MONTHLY], "year", kpis.REVENUE) == [(2021, 15), (2022, 20)]
+    with pytest.raises(SystemExit, match="export.csv has a bad value"):
+        send("run --run-id 5", "A,tomorrow,Nova,15,0,1")
+    backfill = "backfill --run-id 6 --year 2022"
     assert send(backfill, "C,1/1/2022,Nova,7,0,1") == [(2021, 15), (2022, 7)]
-    for stale in ("run --run-id 1", "merge --run-id 3"):
+    for stale in ("run --run-id 1", "merge --run-id 6"):
         with pytest.raises(ValueError, match="use a higher run id"):
             send(stale, *first)
     main(["status", "--target", lake.root])

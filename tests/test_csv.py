@@ -3,24 +3,27 @@
 import csv
 import gzip
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderkiln.plans.bronze import parse_and_quarantine
+from orderkiln.operators.constraints import KeyViolationError
+from orderkiln.plans.bronze import ingest_export
 from orderkiln.runtime.session import session_settings
-from orderkiln.schemas import EXPORT, TEXT
+from orderkiln.schemas import BROKEN, EXPORT, TEXT
 from orderkiln.sources.csv_files import read_export, write_export
-from orderkiln.sources.csv_lines import as_export, split_fields
+from orderkiln.sources.csv_lines import split_fields
 from orderkiln.sources.dataset import read_feed, read_table
-from orderkiln.sources.text_lines import read_lines
+from tests.orders import NOW
+from tests.plain_csv import plain_records
 from tests.support import frame, rows_of
 
 
 def test_an_export_survives_the_trip_through_files(spark, awkward_data, tmp_path):
     folder = str(tmp_path / "export")
     write_export(read_table(spark, awkward_data, "order_feed").select(*EXPORT).repartition(3), folder)
-    assert rows_of(read_export(spark, folder)) == rows_of(read_feed(spark, awkward_data), *EXPORT)
+    assert rows_of(read_export(spark, folder), *EXPORT) == rows_of(read_feed(spark, awkward_data), *EXPORT)
 
 
 @pytest.mark.parametrize("split_size", ["128m", "4k"])
@@ -29,7 +32,7 @@ def test_control_characters_survive_in_any_combination(spark, tmp_path, split_si
     export = frame(spark, EXPORT, [{"row_id": n, "file_name": "a", "color": text} for n, text in enumerate(texts)])
     write_export(export.coalesce(1), str(tmp_path / "export"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
-        assert rows_of(read_export(spark, str(tmp_path / "export"))) == rows_of(export)
+        assert rows_of(read_export(spark, str(tmp_path / "export")), *EXPORT) == rows_of(export)
 
 
 def test_one_huge_file_with_line_breaks_is_read_by_many_tasks(spark, awkward_data, tmp_path):
@@ -39,7 +42,7 @@ def test_one_huge_file_with_line_breaks_is_read_by_many_tasks(spark, awkward_dat
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         records = read_export(spark, str(tmp_path / "export"))
     assert records.select(F.spark_partition_id()).distinct().count() > 2
-    assert rows_of(records) == rows_of(export)
+    assert rows_of(records, *EXPORT) == rows_of(export)
 
 
 def test_a_huge_file_keeps_its_place_and_header_among_small_ones(spark, tmp_path):
@@ -50,15 +53,54 @@ def test_a_huge_file_keeps_its_place_and_header_among_small_ones(spark, tmp_path
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         split = rows_of(read_export(spark, str(tmp_path)))
     assert len(whole) == 502
-    assert [row[1:] for row in split] == [row[1:] for row in whole]
+    assert split == whole
 
 
-@pytest.mark.parametrize("broken", ['A,"never closed', 'A,5" heel\nB,6" heel'])
-def test_a_huge_file_with_an_unmatched_quote_fails_instead_of_losing_records(spark, tmp_path, broken):
-    (tmp_path / "a.csv").write_text(f"order_id,color\n{broken}\n" + "C,Red\n" * 500)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        with pytest.raises(Exception, match="a.csv has an unmatched quote"):
-            read_export(spark, str(tmp_path))
+@pytest.mark.parametrize("split_size", ["128m", "7"])
+def test_every_record_is_read_or_handed_on_as_broken(spark, tmp_path, split_size):
+    text = 'order_id,color\nA,Boot 6" high\nB,89,90\r\nC,"two\r\nlines"\r\nD,x\rE,y\rF,"lost\nG,"q"\nH\nI,"never\nJ,z\n'
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        records = read_export(spark, str(tmp_path))
+    assert rows_of(records, "row_id", "order_id", "color", BROKEN) == [
+        (1, "A", 'Boot 6" high', None),
+        (2, None, None, "B,89,90"),
+        (3, "C", "two\r\nlines", None),
+        (4, "D", "x", None),
+        (5, "E", "y", None),
+        (6, None, None, 'F,"lost\nG,"q"'),
+        (7, "H", None, None),
+        (8, None, None, 'I,"never\nJ,z'),
+    ]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_random_text_is_read_as_one_reader_would_read_it_from_the_start(spark, tmp_path, broadcast_limit):
+    draw, parts = random.Random(1), [*'",,ab\n\n\r', '"' + "line\n" * 150]
+    texts = ["brand,color,size\n" + "".join(draw.choices(parts, [99] * 8 + [1], k=3000)) for _ in range(2)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "500",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "11",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with session_settings(spark, settings):
+        records = read_export(spark, str(tmp_path / "*.csv"))
+    found = rows_of(records, "row_id", BROKEN, "brand", "color", "size")
+    assert found == [
+        (n, record, None, None, None) if isinstance(record, str) else (n, None, *map(record.get, ("brand", "color", "size")))
+        for n, record in enumerate(itertools.chain(*map(plain_records, texts)), 1)
+    ]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_files_of_one_name_in_two_folders_are_judged_apart(spark, lake, tmp_path, multiline):
+    for year, text in [(2024, "order_id,order_date\nA,soon\n"), (2025, "order_date,order_id\n1/1/2025,B\n")]:
+        (tmp_path / "in" / str(year)).mkdir(parents=True)
+        (tmp_path / "in" / str(year) / "orders.csv").write_text(text)
+    ingest_export(read_export(spark, str(tmp_path / "in"), multiline), lake, NOW)
+    assert rows_of(lake.bronze.read(), "file_name", "order_id") == [("2025/orders.csv", "B")]
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -81,10 +123,12 @@ def test_a_split_file_is_numbered_in_line_order(spark, tmp_path):
     assert rows_of(records, "row_id", "order_id") == [(number, str(number)) for number in range(1, 5001)]
 
 
-def test_an_unreadable_row_id_fails_the_read(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("row_id,order_id\nfirst,A\n")
-    with pytest.raises(Exception, match="no row_id"):
-        read_export(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("other_id", ["first", "1"])
+def test_a_supplied_row_id_must_be_readable_and_unique(spark, tmp_path, other_id):
+    (tmp_path / "a.csv").write_text("row_id,order_id\n1,A\n")
+    (tmp_path / "b.csv").write_text(f"row_id,order_id\n{other_id},B\n")
+    with pytest.raises(KeyViolationError, match="row_id"):
+        read_export(spark, str(tmp_path))
 
 
 def test_every_short_line_is_split_as_pythons_strict_reader_splits_it(spark):
@@ -103,6 +147,7 @@ def test_every_short_line_is_split_as_pythons_strict_reader_splits_it(spark):
 
 def test_broken_lines_of_files_are_quarantined_with_their_raw_text(spark, lake, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'order_id,brand\r\nA,"open\r\n\r\nB,Beta\r\nC,too,many\r\n')
-    parsed = parse_and_quarantine(read_lines(spark, str(tmp_path / "a.csv")), lake)
-    assert rows_of(as_export(parsed), "row_id", "order_id", "brand") == [(4, "B", "Beta")]
-    assert rows_of(lake.quarantine.read()) == [(2, "a.csv", 'A,"open\r'), (5, "a.csv", "C,too,many\r")]
+    ingest_export(read_export(spark, str(tmp_path / "a.csv"), multiline=False), lake, NOW)
+    assert rows_of(lake.bronze.read(), "row_id", "order_id", "brand") == [(2, "B", "Beta")]
+    assert rows_of(lake.quarantine.read()) == [(1, "a.csv", 'A,"open'), (3, "a.csv", "C,too,many")]
+    assert rows_of(lake.file_report.read()) == [("a.csv", "loaded", 1, 0, None, 2)]

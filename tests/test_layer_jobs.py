@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from orderkiln.operators import kpis
 from orderkiln.operators.constraints import KeyViolationError
 from orderkiln.operators.enrichment import enrich
+from orderkiln.operators.repair import with_letter_ids
 from orderkiln.operators.validation import REASON, validate_split
 from orderkiln.plans.dead_letters import dead_letter_append, reprocess_dead_letters
-from orderkiln.plans.gold import gold_publish, merge_and_refresh, republish
+from orderkiln.plans.gold import gold_publish, merge_and_refresh, republish, undo_and_refresh
+from orderkiln.plans.incremental import run_recovery
 from orderkiln.plans.silver import backfill_year, clean_bronze, merge_bronze, silver_load
+from orderkiln.runtime import files
 from orderkiln.schemas import FIXES, NUMBERED_DEAD_LETTERS, SOURCE
 from orderkiln.sources.dataset import read_table
 from orderkiln.sources.parquet import ParquetTable
-from orderkiln.sources.silver_layer import SilverLayer
 from tests.orders import EARLIER, NOW, data_files, feed, order, silver
 from tests.support import frame, rows_of
 
@@ -52,14 +54,6 @@ def test_a_broken_key_leaves_silver_in_place(spark, lake):
     assert rows_of(lake.silver.read(), "order_id") == [("A1",), ("a1",)]
 
 
-def test_an_append_does_not_adopt_the_finished_tasks_of_a_killed_one(spark, lake):
-    lake.silver.replace(silver(spark, order("A")))
-    abandoned = SilverLayer.at(spark, f"{lake.silver.table.path}/_temporary/0/task_1_0001_m_000000")
-    abandoned.replace(silver(spark, order("B")))
-    lake.silver.append(silver(spark, order("B")))
-    assert rows_of(lake.silver.read(), "order_id") == [("A",), ("B",)]
-
-
 def test_a_date_range_opens_no_other_year(spark, lake):
     lake.silver.replace(silver(spark, dated("A", 2021), dated("B", 2022), dated("C", None)))
     for path in year_files(lake, 2021) | year_files(lake, 0):
@@ -67,16 +61,58 @@ def test_a_date_range_opens_no_other_year(spark, lake):
     assert rows_of(lake.silver.read_between(date(2022, 6, 1), date(2023, 1, 1)), "order_id") == [("B",)]
 
 
-def test_a_merge_rewrites_only_changed_years_and_can_be_repeated(spark, lake):
+def test_a_merge_rewrites_no_year_and_can_be_repeated(spark, lake):
     lake.silver.replace(silver(spark, dated("same", 2020), dated("moved", 2021), dated("kept", 2022)))
-    untouched = year_files(lake, 2020)
+    untouched = data_files(lake.silver.table.path)
     batch = feed(spark, dated("same", 2020), dated("moved", 2022), dated("new", None), dated("kept", 2022, brand=None))
     expected = [("kept", 2022, EARLIER), ("moved", 2022, NOW), ("new", None, NOW), ("same", 2020, EARLIER)]
     for run_id, changed_rows in [(1, 3), (1, 3), (2, 0)]:
         assert merge_bronze(batch, lake, run_id, NOW).count() == changed_rows
         assert rows_of(lake.silver.read(), "order_id", "year", "validation_timestamp") == expected
-    assert year_files(lake, 2020) == untouched
+    assert data_files(lake.silver.table.path) == untouched
     assert rows_of(lake.dead_letters.read(), "run_id", "order_id") == [(1, "kept"), (2, "kept")]
+    assert rows_of(lake.silver.read_years([2021])) == []
+    lake.silver.compact()
+    assert rows_of(lake.silver.table.read(), "orderId", "year", "validationTimestamp") == expected
+    assert year_files(lake, 2020) < untouched and lake.silver.merged_runs() == []
+
+
+def test_a_merge_that_fails_at_its_last_step_changes_nothing(spark, lake, monkeypatch):
+    lake.silver.replace(silver(spark, order("A")))
+    merge_bronze(feed(spark, order("B")), lake, 1, NOW)
+
+    def fail(*arguments):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(files, "write_note", fail)
+        merge_bronze(feed(spark, order("A", brand="Lost")), lake, 2, NOW)
+    merge_bronze(feed(spark, order("C")), lake, 3, NOW)
+    assert rows_of(lake.silver.read(), "order_id", "brand") == [(name, "Alpha") for name in "ABC"]
+
+
+def test_an_undo_restores_silver_and_gold_and_every_version_stays_readable(spark, lake):
+    lake.silver.replace(silver(spark, order("A")))
+    merge_and_refresh(feed(spark, order("A", brand="Beta")), lake, 1, NOW)
+    merge_and_refresh(feed(spark, order("A", brand="Gamma"), order("B")), lake, 2, NOW)
+    for _ in range(2):
+        undo_and_refresh(lake, 3)
+    brands = [[("Alpha",)], [("Beta",)], [("Alpha",), ("Gamma",)], [("Beta",)]]
+    assert [rows_of(lake.silver.read(version), "brand") for version in range(4)] == brands
+    assert [rows_of(lake.gold.read(release)[kpis.BRAND], "brand") for release in range(1, 5)] == brands
+    assert rows_of(lake.silver.read()) == rows_of(lake.silver.read(1))
+    lake.silver.replace(silver(spark, order("B")))
+    assert rows_of(lake.silver.read(), "order_id") == [("B",)]
+
+
+def test_a_recovery_takes_the_letter_of_the_later_run(spark, lake):
+    for run_id in (1, 2):
+        bad = [order(str(number), brand=None, base_price_usd=str(run_id)) for number in range(20)]
+        dead_letter_append(validate_split(feed(spark, *bad), NOW).rejected, lake, run_id)
+    fix = {"column_name": "brand", "new_value": "Mended", "fixed_at": NOW}
+    ids = rows_of(with_letter_ids(lake.dead_letters.read()), "letter_id")
+    run_recovery(frame(spark, FIXES, [fix | {"fix_id": n, "letter_id": n} for (n,) in ids]), lake, 3, NOW)
+    assert rows_of(lake.silver.read(), "revenue_usd") == [(2,)] * 20
 
 
 def test_a_backfill_takes_moved_orders_from_their_old_years(spark, lake):

@@ -7,7 +7,7 @@ import pytest
 from orderkiln.operators import kpis
 from orderkiln.operators.constraints import KeyViolationError
 from orderkiln.plans import medallion
-from orderkiln.plans.bronze import RefusedExportError
+from orderkiln.plans.bronze import RefusedExportError, Stop
 from orderkiln.plans.gold import publish_and_report
 from orderkiln.plans.incremental import run_merge
 from orderkiln.plans.medallion import STAGES, run_medallion
@@ -92,7 +92,10 @@ def test_a_new_export_replaces_all_but_the_dead_letters(spark, lake, edge_file,
     export_file(tmp_path / "new" / "good.csv", SOUND_RECORD, SOUND_RECORD)
     export_file(tmp_path / "new" / "bad.csv", "B1,01/02/2023,Nova,1,0,1", "B2,2023-02-01,Nova,1,0,1")
     run_medallion(spark, str(tmp_path / "new"), lake.root, 2, NOW)
-    assert rows_of(lake.file_report.read()) == [("bad.csv", "refused", 2, 1, 2), ("good.csv", "loaded", 2, 0, None)]
+    assert rows_of(lake.file_report.read()) == [
+        ("bad.csv", "refused", 2, 1, 2, 0),
+        ("good.csv", "loaded", 2, 0, None, 0),
+    ]
     assert as_text(rows_of(stored_slices(lake).where("slice_name <> 'all'"))) == [
         "bronze 2024 2",
         "dead_letters 1 13",
@@ -153,3 +156,13 @@ def test_a_strict_run_stops_before_it_replaces_a_layer(spark, lake, edge_file, t
     with pytest.raises(KeyViolationError):
         run_medallion(spark, no_country, lake.root, 3, NOW, strict=True)
     assert overall(lake) == (1, 10, 1, 1, 4)
+
+
+def test_one_bad_date_can_stop_a_load_that_is_otherwise_lenient(spark, lake, edge_file, tmp_path):
+    run_medallion(spark, edge_file, lake.root, 1, NOW, stop=Stop.ON_ANY_REFUSAL)
+    layers = data_files(lake.root) - data_files(lake.file_report.path)
+    export_file(tmp_path / "new" / "good.csv", SOUND_RECORD)
+    export_file(tmp_path / "new" / "bad.csv", "B,31/02/2024")
+    with pytest.raises(RefusedExportError, match="bad.csv has a bad value in row 1"):
+        run_medallion(spark, str(tmp_path / "new"), lake.root, 2, NOW, stop=Stop.ON_ANY_REFUSAL)
+    assert data_files(lake.root) - data_files(lake.file_report.path) == layers

@@ -93,6 +93,19 @@ def test_sides_that_grow_with_the_data_are_not_broadcast_even_when_small(spark,
     assert "Broadcast" not in physical_plan(QUERIES[name](spark, small_data))
 
 
+def test_row_counts_take_one_scan_and_no_join(spark, small_data):
+    plan = physical_plan(QUERIES["run_row_counts"](spark, small_data))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_a_split_writes_each_row_once(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderkiln.runtime.scratch.shared_folder", lambda spark: str(tmp_path))
+    split = QUERIES["validate_split"](spark, small_data)
+    (table,) = tmp_path.iterdir()
+    assert spark.read.parquet(str(table)).count() == split.count()
+    assert sorted(side.name for side in table.glob("*=*")) == ["split_side=rejected", "split_side=valid"]
+
+
 def test_a_kpi_reads_only_its_own_columns(spark, small_data):
     plan = physical_plan(QUERIES["country_performance"](spark, small_data))
     assert "ReadSchema: struct<revenue_usd:decimal(15,4),country:string>" in plan

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderkiln.operators import kpis
+from orderkiln.reports.inventory import lake_summary
 from orderkiln.runtime.session import session_settings
 from orderkiln.schemas import FEED, FIXES, LINES, LONG, NUMBERED_DEAD_LETTERS, TEXT
 from orderkiln.sources.lake import Lake
@@ -171,18 +172,35 @@ def test_fixes_match_although_their_stream_runs_far_ahead(spark, lake, tmp_path,
     assert rows_of(report) == [(1, 1, 0), (1, 2, 1), (1, 3, 604800), (2, None, None)]
 
 
-def test_fix_matching_forgets_what_can_no_longer_match(spark, lake, tmp_path):
+def test_rows_that_come_weeks_out_of_order_still_match(spark, lake, tmp_path):
     letters, fixes = Inbox(spark, tmp_path / "letters", NUMBERED_DEAD_LETTERS), Inbox(spark, tmp_path / "fixes", FIXES)
-    state_rows = []
-    for number in range(4):
-        time = EARLIER + timedelta(days=30 * number)
-        letters.send({"letter_id": number, "rejection_reason": "why", "rejected_at": time})
-        fixes.send({"fix_id": number, "letter_id": number, "fixed_at": time})
-        job = turnaround.match_fixes(letters.stream, fixes.stream, lake)
-        job.awaitTermination()
-        state_rows.append(sum(operator.numRowsTotal for operator in job.lastProgress.stateOperators))
-    assert state_rows[1] == state_rows[2] == state_rows[3]
-    assert rows_of(turnaround.turnaround_report(lake), "letter_id", "fix_id") == [(n, n) for n in range(4)]
+    times = {1: EARLIER, 2: EARLIER, 3: NOW}
+    for letter_ids, fixed_ids in [([1, 3], [2, 3]), ([2], [1])]:
+        letters.send(*[{"letter_id": n, "rejection_reason": "why", "rejected_at": times[n]} for n in letter_ids])
+        fixes.send(*[{"fix_id": n, "letter_id": n, "fixed_at": times[n] + timedelta(days=2)} for n in fixed_ids])
+        turnaround.match_fixes(letters.stream, fixes.stream, lake).awaitTermination()
+    assert rows_of(turnaround.turnaround_report(lake)) == [(n, n, "why", 172_800) for n in times]
+
+
+def test_landed_files_reach_gold_once_across_restarts_and_replays(lake, tmp_path):
+    start = partial(arrival.follow_folder, str(tmp_path / "drop"), lake)
+    export_file(tmp_path / "drop" / "z" / "orders.csv", "A,1/1/2021,Nova,10,0,1", ",1/1/2021", '"made up" to be broken')
+    export_file(tmp_path / "drop" / "y" / "orders.csv", "B,never,Nova,1,0,1")
+    run_twice(start, lake)
+    export_file(tmp_path / "drop" / "x" / "orders.csv", "A,1/1/2021,Nova,99,0,1", ",1/1/2021", "B,1/1/2022,Nova,5,0,1")
+    run_twice(start, lake)
+    assert rows_of(lake_summary(lake), "table_name", "group_key", kpis.ORDERS, kpis.REVENUE) == [
+        ("bronze", "all", 5, None),
+        ("dead_letters", "duplicate order_id", 2, None),
+        ("dead_letters", "missing order_id", 1, None),
+        (kpis.BRAND.name, "Nova", 2, 15),
+        (kpis.MONTHLY.name, "2021 January", 1, 10),
+        (kpis.MONTHLY.name, "2022 January", 1, 5),
+        (kpis.OVERALL.name, "1", 2, 15),
+        ("silver", "all", 2, 15),
+        ("warehouse", "all", 2, 15),
+    ]
+    assert rows_of(lake.quarantine.read(), "file_name") == [("z/orders.csv",)]
 
 
 def test_small_batches_do_not_rewrite_a_merged_table(spark, tmp_path):
