@@ -29,6 +29,7 @@ from orderkiln.operators.lookup import join_lookup, never_broadcast
 
 BLOCK_TOKENS = 1 << 16
 _MAX_BLOCK_SETS = 512
+_LINKS = "id long, leader long, partners long"
 
 
 def jaccard_groups(
@@ -61,7 +62,7 @@ def jaccard_groups(
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.any_value("tokens").alias("tokens"))
     )
     with stored_briefly(_blocks(sets, block_tokens)) as blocks:
-        links = store(_block_pairs(blocks, least).mapInArrow(partial(_link, least), "id long, leader long, partners long"))
+        links = store(_block_pairs(blocks, least).mapInArrow(partial(_link, least), _LINKS))
 
     grouped = (
         sets.join(links.groupBy("id").agg(F.sum("partners").alias("partners")), "id", "left")

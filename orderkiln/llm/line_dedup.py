@@ -122,8 +122,8 @@ def _open_pairs(members: DataFrame, to_hubs: DataFrame, texts: DataFrame, simila
     """The pairs of a bucket that no hub connects and that their bitmaps cannot rule out."""
     hub = F.when(F.col("is_similar"), F.col("other")).otherwise(F.col("id"))
     grouped = members.join(to_hubs, "id", "left").withColumn("hub", hub)
-    low, high = F.min("id"), F.max("id")
-    was_compared = (F.count("*") == 2) & (F.min_by("other", "id").eqNullSafe(high) | F.max_by("other", "id").eqNullSafe(low))
+    ends_met = F.min_by("other", "id").eqNullSafe(F.max("id")) | F.max_by("other", "id").eqNullSafe(F.min("id"))
+    was_compared = (F.count("*") == 2) & ends_met
     is_open = (F.min("hub") != F.max("hub")) & ~was_compared
     divided = grouped.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
     unsettled = grouped.join(store(divided), "bucket", "left_semi")

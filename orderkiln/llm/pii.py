@@ -90,7 +90,8 @@ def candidate_spans(docs: DataFrame, labelers: Sequence[Labeler]) -> DataFrame:
         F.left(gap_after, F.lit(_CONTEXT_CHARS)).alias("after"),
     ).distinct()
 
-    span, end = F.col("span"), F.sum("advance").over(Window.partitionBy("doc_id", "row_key", "finder").orderBy("number"))
+    span = F.col("span")
+    end = F.sum("advance").over(Window.partitionBy("doc_id", "row_key", "finder").orderBy("number"))
     return (
         matches.withColumns({"end": end, "kind": _by_finder([F.lit(finder.kind) for finder in FINDERS])})
         .where(_by_finder([finder.is_candidate(span) for finder in FINDERS]))

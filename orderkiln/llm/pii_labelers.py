@@ -116,6 +116,7 @@ def default_labelers() -> list[Labeler]:
     span, before, abstain = F.col("span"), F.col("before"), F.lit(False)
     first_name, last_name = (F.lower(F.substring_index(span, " ", end)) for end in (1, -1))
     mailbox, domain = (F.lower(F.substring_index(span, "@", end)) for end in (1, -1))
+    provider = F.substring_index(domain, ".", 1)
 
     def follows(cues: str) -> Column:
         return before.rlike(rf"(?i)(?<![a-z])(?:{cues})\W*(?:\b\w+\W+){{0,2}}$")
@@ -126,11 +127,10 @@ def default_labelers() -> list[Labeler]:
     is_introduced = before.rlike(rf"(?i)\b(?:{_TITLES}|name is|name:|signed|regards)\W+$")
     is_common = first_name.isin(COMMON_WORDS) | last_name.isin(COMMON_WORDS)
     is_reference = follows("order|invoice|serial|tracking|isbn|part|sku")
+    is_digest = follows("commit|checksum|sha")
     return [
         Labeler("email_regex", "email", span.rlike(r"\.[A-Za-z]{2,}$"), F.lit(True)),
-        Labeler(
-            "email_gazetteer", "email", F.substring_index(domain, ".", 1).isin(MAIL_PROVIDERS), mailbox.isin(ROLE_MAILBOXES)
-        ),
+        Labeler("email_gazetteer", "email", provider.isin(MAIL_PROVIDERS), mailbox.isin(ROLE_MAILBOXES)),
         Labeler("email_context", "email", follows("e-?mail|contact|write to"), abstain),
         Labeler("ip_regex", "ip", span.rlike("^(?!127[.]|10[.]|192[.]168[.])[1-9][0-9]"), F.lit(True)),
         Labeler("ip_context", "ip", follows("ip|host|address|client|login"), follows("version|release|section")),
@@ -144,7 +144,7 @@ def default_labelers() -> list[Labeler]:
         Labeler("national_id_context", "national_id", follows("ssn|social security|taxpayer"), is_reference),
         Labeler("secret_regex", "secret", F.regexp_count(span, F.lit("[A-Za-z][0-9]")) >= 3, F.lit(True)),
         Labeler("secret_gazetteer", "secret", starts_with(KEY_PREFIXES), abstain),
-        Labeler("secret_context", "secret", follows("token|key|secret|password|bearer"), follows("commit|checksum|sha")),
+        Labeler("secret_context", "secret", follows("token|key|secret|password|bearer"), is_digest),
         Labeler("person_regex", "person", abstain, span.rlike(r"^(\S+) \1$")),
         Labeler("person_gazetteer", "person", first_name.isin(GIVEN_NAMES) & ~is_common, is_common | ~is_introduced),
         Labeler("person_context", "person", is_introduced, before.rlike(r"(?i)\b(?:the|in|at) $")),

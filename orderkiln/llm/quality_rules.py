@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from orderkiln.llm import segments
 from orderkiln.llm.text_statistics import STATISTICS, text_statistics
-from orderkiln.llm.words import chunks, map_texts, mix, shingles, split_words
+from orderkiln.llm.words import NOT_SPACE, chunks, map_texts, mix, shingles, split_words
 
 # Runs of punctuation are tokens of their own, beside runs of other visible characters.
-_TOKEN_CLASSES = bytes(0 if chr(byte) in string.whitespace else 1 + (chr(byte) in string.punctuation) for byte in range(256))
+_TOKEN_CLASSES = bytes(NOT_SPACE[byte] + (chr(byte) in string.punctuation) for byte in range(256))
 _VERDICT = ", ".join(
     [*(f"{name} long" for name in STATISTICS), "base_failed boolean", "kept boolean", "log_ratio double"]
 )

@@ -136,7 +136,8 @@ def _vectorise(texts: pa.Array, vocabulary: np.ndarray) -> _Vectors:
 def _vector_column(vocabulary: np.ndarray) -> Column:
     def as_lists(texts: pa.Array) -> pa.Array:
         rows, features, values, n_rows = _vectorise(texts, vocabulary)
-        entries = pa.StructArray.from_arrays([features.astype(np.int32), values.astype(np.float32)], ["feature", "value"])
+        fields = features.astype(np.int32), values.astype(np.float32)
+        entries = pa.StructArray.from_arrays(fields, ["feature", "value"])
         return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)), entries)
 
     return map_texts(as_lists, "array<struct<feature int, value float>>").alias("vector")

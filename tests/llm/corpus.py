@@ -15,8 +15,8 @@ CLASHING = ("id", "doc", "row", "line", "size", "score", "label", "rank", "part"
 
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Sequence[int | None] | None = None) -> DataFrame:
     """The texts with ids from 0 or the given ones, and extra columns whose names invite clashes."""
-    texts = list(texts)
-    rows = [{"doc_id": n, "text": text} | dict.fromkeys(CLASHING, "x") for n, text in zip(ids or range(len(texts)), texts)]
+    texts, extra = list(texts), dict.fromkeys(CLASHING, "x")
+    rows = [{"doc_id": n, "text": text} | extra for n, text in zip(ids or range(len(texts)), texts)]
     return frame(spark, {"doc_id": LONG, "text": TEXT} | dict.fromkeys(CLASHING, TEXT), rows)
 
 
@@ -30,7 +30,8 @@ class Writer(random.Random):
 
     def __init__(self, seed: int = 0, vocabulary: int = 500):
         super().__init__(seed)
-        self.vocabulary = ["".join(self.choices(string.ascii_lowercase, k=self.randint(3, 9))) for _ in range(vocabulary)]
+        letters = string.ascii_lowercase
+        self.vocabulary = ["".join(self.choices(letters, k=self.randint(3, 9))) for _ in range(vocabulary)]
 
     def text(self, words: int) -> str:
         """A text of that many words."""

@@ -37,13 +37,14 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
 def test_exact_and_edited_items_are_found_and_clean_texts_are_not(spark, search):
     writer = Writer()
     items = [writer.text(words) for words in range(20, 60)]
-    exact = [f"Naïve 🙂 {writer.text(n)}: {item.upper().replace(' ', ', ')}! {writer.text(30)}" for n, item in enumerate(items)]
+    shouted = [item.upper().replace(" ", ", ") for item in items]
+    exact = [f"Naïve 🙂 {writer.text(n)}: {item}! {writer.text(30)}" for n, item in enumerate(shouted)]
     edited = [f"{writer.text(50)} {writer.edited(item, 1)} {writer.text(50)}" for item in items]
     same_words = [" ".join(sorted(item.split())) for item in items]
     texts = [*exact, *edited, *same_words, *(writer.text(300) for _ in range(50))]
     leaks = {row.doc_id: row for row in find_leaks(documents(spark, texts), benchmark(spark, items), search).collect()}
-    for n, item in enumerate(items):
-        assert (leaks[n].similarity, texts[n][leaks[n].start : leaks[n].end]) == (1, item.upper().replace(" ", ", "))
+    for n, item in enumerate(shouted):
+        assert (leaks[n].similarity, texts[n][leaks[n].start : leaks[n].end]) == (1, item)
     assert all(row.item_id == doc_id % 40 and doc_id < 80 for doc_id, row in leaks.items())
     assert len(leaks) >= 78
 

@@ -52,7 +52,8 @@ def test_a_piece_that_fits_nowhere_is_refused():
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_pieces_add_up_to_the_tokenizers_own_ids(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    texts, tokenizer = [*awkward_texts(), None, "", " a" * 15, " a" * 16, Writer().text(20_000)], Tokenizer.from_file(path)
+    texts = [*awkward_texts(), None, "", " a" * 15, " a" * 16, Writer().text(20_000)]
+    tokenizer = Tokenizer.from_file(path)
     found = [[] for _ in texts]
     for doc_id, piece, start, length, ids in rows_of(tokenize_pieces(documents(spark, texts), path, 2, 16)):
         assert start == len(found[doc_id]) and length == len(ids) // 4 and (length == 16 or piece == 0 < length < 16)

@@ -40,7 +40,8 @@ def plain_summary(text):
         if check(match[0])
     ]
     listing = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found))
-    return *(sum(span[2] == kind for span in found) for kind in PLAIN_RULES), hashlib.sha256(listing.encode()).hexdigest()
+    counts = [sum(span[2] == kind for span in found) for kind in PLAIN_RULES]
+    return *counts, hashlib.sha256(listing.encode()).hexdigest()
 
 
 def test_certain_spans_equal_plain_matching(spark, tmp_path):

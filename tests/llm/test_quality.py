@@ -74,7 +74,8 @@ def test_the_rules_keep_good_documents_and_drop_poor_ones(spark, medium_data):
 
 def test_attention_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    network = {name: random.normal(size=values.shape) for name, values in attention.initial_network(4, 3, random).items()}
+    initial = attention.initial_network(4, 3, random)
+    network = {name: random.normal(size=values.shape) for name, values in initial.items()}
     instances, bounds, good = random.normal(size=(7, 4)), np.array([0, 1, 4, 7]), np.array([1, 0, 1])
 
     def loss(name, change):
@@ -109,4 +110,5 @@ def test_without_labels_every_score_is_a_half(spark):
 
 def test_held_out_accuracy(spark, medium_data):
     scored = quality_scores(spark, medium_data).join(read_corpus_table(spark, medium_data, "labels"), "doc_id")
-    assert np.mean([good == predicted for good, predicted in rows_of(scored.where("held_out"), "quality", "predicted")]) > 0.97
+    outcomes = rows_of(scored.where("held_out"), "quality", "predicted")
+    assert np.mean([good == predicted for good, predicted in outcomes]) > 0.97
