@@ -87,9 +87,9 @@ def test_random_text_is_read_as_one_reader_would_read_it_from_the_start(spark, t
     }
     with session_settings(spark, settings):
         records = read_export(spark, str(tmp_path / "*.csv"))
-    found = rows_of(records, "row_id", BROKEN, "brand", "color", "size")
-    assert found == [
-        (n, record, None, None, None) if isinstance(record, str) else (n, None, *map(record.get, ("brand", "color", "size")))
+    names = "brand", "color", "size"
+    assert rows_of(records, "row_id", BROKEN, *names) == [
+        (n, record, None, None, None) if isinstance(record, str) else (n, None, *map(record.get, names))
         for n, record in enumerate(itertools.chain(*map(plain_records, texts)), 1)
     ]
 

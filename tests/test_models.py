@@ -163,7 +163,7 @@ def test_a_sixth_year_of_history_moves_the_forecast(spark):
 
 def test_the_rarest_of_300_attribute_values_moves_a_prediction(spark):
     channels = ["Online", "Retail Store"] * 6
-    common = [order("A", country=f"land {number}", sales_channel=channel) for number in range(299) for channel in channels]
+    common = [order("A", country=f"land {n}", sales_channel=channel) for n in range(299) for channel in channels]
     unknown = [order(country, country=country, sales_channel=None) for country in ("land 0", "rare")]
     predicted = impute_channels(silver(spark, *common, *[order("B", country="rare")] * 11, *unknown), CUTOFF)
     (_, usual), (_, rare) = rows_of(predicted, "order_id", "online_probability")

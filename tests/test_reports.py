@@ -115,7 +115,8 @@ def test_a_class_ends_at_exactly_80_and_95_percent(report):
 def test_a_discount_band_includes_its_bound(report):
     percents = [None, 0, 10, "10.01", 20, 30, "30.01", -1]
     sales = [sale(discount_percent=percent, discount_amount=3, units_sold=-2) for percent in percents]
-    found = report("discount_band_performance", "discount_band", "discount_given_usd", "order_share", silver_orders=sales)
+    columns = "discount_band", "discount_given_usd", "order_share"
+    found = report("discount_band_performance", *columns, silver_orders=sales)
     assert found == ["none -12 0.25", "other -12 0.25", "up to 10 -6 0.125", "up to 20 -12 0.25", "up to 30 -6 0.125"]
 
 
@@ -156,7 +157,7 @@ def test_the_dictionary_includes_its_bounds(report):
 
 def test_supplied_amounts_may_be_a_cent_per_unit_off(report):
     supplied = {"A": (100.01, 200.02), "B": (100.02, 200), "C": (100, 200.03), "D": (None, 190)}
-    bronze = [sale(total, order_id=name, final_price_usd=each, units_sold=2) for name, (each, total) in supplied.items()]
+    bronze = [sale(total, order_id=n, final_price_usd=each, units_sold=2) for n, (each, total) in supplied.items()]
     found = report("price_recalculation_audit", "order_id", "finding", "revenue_gap_usd", bronze_orders=bronze)
     assert found == ["B price differs 0", "C revenue differs 0.03", "D not comparable -10"]
 
@@ -241,7 +242,7 @@ def test_the_backlog_ages_by_the_newest_letter_of_any_order(report):
 
 def test_each_fix_gets_the_first_effect_that_applies(report):
     made = [(9, "?", EARLIER), (1, "Brand", EARLIER), (1, "brand", NOW), (1, "brand", EARLIER), (1, "color", EARLIER)]
-    fixes = [dict(zip(schemas.FIXES, (n, letter_id, column, "x", at))) for n, (letter_id, column, at) in enumerate(made)]
+    fixes = [dict(zip(schemas.FIXES, (n, *target, "x", at))) for n, (*target, at) in enumerate(made)]
     found = report("reject_fix_audit", "fix_id", "effect", dead_letters=[letter(1, color="x")] * 2, reject_fixes=fixes)
     assert found == ["0 unknown letter", "1 unknown column", "2 applied", "3 overridden", "4 no change"]
 
@@ -261,8 +262,8 @@ def test_every_broken_rule_is_listed(report):
 
 def test_the_cube_tells_a_null_group_from_a_total(report):
     cube = report("kpi_cube", silver_orders=[sale(10, customer_rating=4.01), sale(None, country=None, units_sold=2)])
-    expected = {"0 Alpha 2021 Online - - 2 1 4 2", "1 Alpha 2021 Online - 10 3 2 4.01 1.5", "15 - - - - 10 3 2 4.01 1.5"}
-    assert len(cube) == 24 and expected <= set(cube)
+    expected = {"0 Alpha 2021 Online - - 2 1 4 2", "1 Alpha 2021 Online - 10 3 2 4.01 1.5"}
+    assert len(cube) == 24 and {*expected, "15 - - - - 10 3 2 4.01 1.5"} <= set(cube)
 
 
 def test_a_reload_is_compared_by_recomputed_amounts(report):
