@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderkiln.llm import segments
@@ -30,7 +30,7 @@ MAX_HOT_SHINGLES = 1 << 20
 HOT_DOCUMENTS = 2_000
 
 _CROWDED_CHUNK = 3
-_PARCELS = "part long, doc_ids array<long>, values array<long>"
+_PARCELS = "part int, doc_ids array<long>, values array<long>"
 _SETS = "doc_id long, size long, set_key binary, minhash long, tokens array<long>"
 # A token has its shingle's frequency, in sixteenths of a doubling, above a serial number.
 _SERIAL_BITS = 53
@@ -58,10 +58,14 @@ def ranked_shingle_sets(
     parts = max(math.ceil(total_bytes / PART_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     hot = _hot_shingles(texts, shingle_words, hot_documents)
 
+    def by_part(parcels: DataFrame) -> GroupedData:
+        """One task per part. Hashing would pile several on one task by chance."""
+        return parcels.repartitionById(parts, "part").groupBy("part")
+
     sent = texts.mapInArrow(partial(_send, shingle_words, parts, hot), _PARCELS)
-    counted = sent.groupBy("part").applyInArrow(lambda parcels: _count(parts, hot, parcels), _PARCELS)
+    counted = by_part(sent).applyInArrow(lambda parcels: _count(parts, hot, parcels), _PARCELS)
     with stored_briefly(counted) as answers:
-        return store(answers.groupBy("part").applyInArrow(lambda parcels: _assemble(min_shared, parcels), _SETS))
+        return store(by_part(answers).applyInArrow(lambda parcels: _assemble(min_shared, parcels), _SETS))
 
 
 def _postings(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -94,7 +98,7 @@ def _parcels(targets: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> pa
     order = np.argsort(targets, kind="stable")
     bounds = segments.run_bounds(targets[order])
     lists = [pa.ListArray.from_arrays(bounds, column[order]) for column in (doc_ids, values)]
-    return pa.record_batch([targets[order[bounds[:-1]]].astype(np.int64), *lists], names=["part", "doc_ids", "values"])
+    return pa.record_batch([targets[order[bounds[:-1]]].astype(np.int32), *lists], names=["part", "doc_ids", "values"])
 
 
 def _contents(parcels: pa.Table) -> list[np.ndarray]:
