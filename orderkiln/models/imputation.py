@@ -21,7 +21,7 @@ RATING_ATTRIBUTES = ("brand", "category", "sales_channel", "customer_income_leve
 CHANNEL_ATTRIBUTES = ("payment_method", "country", "day_of_week", "brand", "category")
 
 # The most common attribute values get a coefficient each. All others are hashed to shared ones.
-_OWN_COEFFICIENTS = _SHARED_COEFFICIENTS = 256
+_OWN_COEFFICIENTS, _SHARED_COEFFICIENTS = 256, 64
 # The ridge penalty, in orders' worth of evidence that a value has no effect.
 _PRIOR_ORDERS = 5
 
