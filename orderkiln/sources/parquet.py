@@ -56,19 +56,12 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole table."""
-        return self._overwrite(rows, "static")
-
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that `rows` fall into. `rows` may be read from this table."""
-        return self._overwrite(rows, "dynamic")
-
-    def _overwrite(self, rows: DataFrame, extent: str) -> int:
         if self.columns is not None:
             rows = rows.selectExpr(*self.columns).to(struct_of(self.columns))
         rows, count = counted(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        options = {"partitionOverwriteMode": extent, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.mode("overwrite").options(**options).partitionBy(*self.partition_by).parquet(self.path)
         written = count.get["rows"]
         log.info("wrote %d rows to %s", written, self.path)

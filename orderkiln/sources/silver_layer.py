@@ -4,6 +4,9 @@ A merge leaves those files alone. It stores its signed rows beside them and then
 list, in one step, so it costs what its batch costs and a failure changes nothing. Readers apply the
 listed merges, until `compact` folds them into the years.
 
+Years that are rewritten are staged beside the table first, and readers take them from there while
+their folders are overwritten. Wherever such a job stops, all old rows or all new ones are readable.
+
 Rows go in and come out under the snake_case names that the operators use.
 """
 
@@ -50,7 +53,7 @@ class SilverLayer:
 
     def merged_runs(self) -> list[int]:
         """The runs that were merged since the layer was last replaced or compacted, oldest first."""
-        return (files.read_note(self.table.spark, self._merge_list) or {"runs": []})["runs"]
+        return self._state()["runs"]
 
     def changes(self, run_id: int) -> DataFrame:
         """The signed rows of one merge."""
@@ -89,27 +92,58 @@ class SilverLayer:
         if runs and run_id < runs[-1]:
             raise ValueError(f"run {runs[-1]} is merged already; use a higher run id")
         self.change_log.partition("run_id", run_id).replace(changes)
-        files.write_note(self.table.spark, self._merge_list, {"runs": [*runs, run_id]})
+        self._update_state(runs=[*runs, run_id])
 
     def compact(self) -> int:
-        """Fold the merges into the years that they touch; return the rows written. Their versions end."""
+        """Fold the merges into the years that they touch; return the rows written. Their versions end.
+
+        Years that a stopped job left staged are put in their place first.
+        """
+        self._install_staged_years()
         if not (runs := self.merged_runs()):
             return 0
         years = years_of(self._changes_of(runs))
-        written = self.replace_years(years, self.read_years(years)) if years else 0
-        files.write_note(self.table.spark, self._merge_list, {"runs": []})
-        return written
+        if not years:
+            self._update_state(runs=[])
+            return 0
+        return self._swap_years(years, self.read_years(years), runs=[])
 
     def replace_years(self, years: Collection[int], orders: DataFrame) -> int:
-        """Make these orders the files of these years, below any merges; return their number."""
+        """Make these orders the files of these years, below any merges, in one step; return their number."""
+        if self._staged_years():
+            raise ValueError("a stopped job left years staged; compact the layer first")
+        return self._swap_years(years, orders, self.merged_runs())
+
+    def _swap_years(self, years: Collection[int], orders: DataFrame, runs: list[int]) -> int:
         filled = Observation()
         orders = orders.observe(filled, F.collect_set(partition_year()).alias("years"))
-        written = self.table.replace_partitions(_to_stored(orders))
-        for year in set(years) - set(filled.get["years"]):
-            emptied = self.table.partition(_YEAR, year)
-            emptied.replace(no_rows(emptied.spark, emptied.columns))
+        written = self._staged.replace(_to_stored(orders))
+        self._update_state(runs=runs, staged_years=sorted({*years, *filled.get["years"]}))
+        self._install_staged_years()
         return written
 
+    def _install_staged_years(self) -> None:
+        """Overwrite the folders that readers are skipping, then send readers back to them."""
+        if not (years := self._staged_years()):
+            return
+        for year in years:
+            self.table.partition(_YEAR, year).replace(self._staged.partition(_YEAR, year).read())
+        self._update_state(staged_years=[])
+        self._staged.replace(no_rows(self.table.spark, self.table.columns))
+
+    def _staged_years(self) -> list[int]:
+        return self._state().get("staged_years", [])
+
+    def _state(self) -> dict[str, list[int]]:
+        return files.read_note(self.table.spark, self._merge_list) or {"runs": []}
+
+    def _update_state(self, **changes: list[int]) -> None:
+        files.write_note(self.table.spark, self._merge_list, self._state() | changes)
+
+    @property
+    def _staged(self) -> ParquetTable:
+        return dataclasses.replace(self.table, path=f"{self.table.path}_staged")
+
     @property
     def _merge_list(self) -> str:
         """Inside the table's folder, so that replacing the table drops the list with the old rows."""
@@ -120,6 +154,8 @@ class SilverLayer:
 
     def _with_merges(self, runs: list[int]) -> DataFrame:
         base = self.table.read()
+        if staged_years := self._staged_years():
+            base = base.where(~F.col(_YEAR).isin(staged_years)).unionByName(self._staged.read())
         if not runs:
             return base
         changes = self._changes_of(runs)

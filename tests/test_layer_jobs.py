@@ -91,6 +91,30 @@ def test_a_merge_that_fails_at_its_last_step_changes_nothing(spark, lake, monkey
     assert rows_of(lake.silver.read(), "order_id", "brand") == [(name, "Alpha") for name in "ABC"]
 
 
+def test_a_compaction_that_stops_inside_a_year_folder_loses_nothing(spark, lake, monkeypatch):
+    lake.silver.replace(silver(spark, dated("moved", 2021), dated("kept", 2022), dated("other", 2023)))
+    merge_bronze(feed(spark, dated("moved", 2022)), lake, 1, NOW)
+    replace = ParquetTable.replace
+
+    def stop_in_2022(table, rows):
+        if table.path != f"{lake.silver.table.path}/orderYear=2022":
+            return replace(table, rows)
+        for path in year_files(lake, 2022):
+            path.write_text("corrupted for the test")
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(ParquetTable, "replace", stop_in_2022)
+        lake.silver.compact()
+    with pytest.raises(ValueError, match="compact the layer first"):
+        lake.silver.replace_years([2023], silver(spark))
+    merge_bronze(feed(spark, dated("new", 2022)), lake, 2, NOW)
+    expected = [("kept", 2022), ("moved", 2022), ("new", 2022), ("other", 2023)]
+    assert rows_of(lake.silver.read(), "order_id", "year") == expected
+    lake.silver.compact()
+    assert rows_of(lake.silver.table.read(), "orderId", "year") == expected
+
+
 def test_an_undo_restores_silver_and_gold_and_every_version_stays_readable(spark, lake):
     lake.silver.replace(silver(spark, order("A")))
     merge_and_refresh(feed(spark, order("A", brand="Beta")), lake, 1, NOW)
