@@ -57,5 +57,5 @@ def _broadcast_limit(rows: DataFrame) -> int:
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(*keys).count()
-    total = rows.agg(F.count("*")).scalar()
+    total = counts.agg(F.sum("count")).scalar()
     return counts.where(F.col("count") * MAX_HOT_KEYS >= total).select(F.struct(*keys).alias("_hot"))
