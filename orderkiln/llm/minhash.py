@@ -52,12 +52,12 @@ class LineSimilarity:
             .groupBy("id")
             .agg(*[F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS bin_{n}") for n in range(n_bins)])
         )
-        for reach in (1 << step for step in range(n_bins.bit_length())):
-            filled = [f"coalesce(bin_{n}, bin_{(n + reach) % n_bins}) AS bin_{n}" for n in range(n_bins)]
-            signatures = signatures.selectExpr("id", *filled)
-        bins = [f"bin_{n}" for n in range(n_bins)]
-        keys = [F.xxhash64(F.lit(band), *bins[band :: self.bands]) for band in range(self.bands)]
-        return signatures.select("id", F.array(*keys).alias("buckets"))
+        # Filling backwards, one bin from the next, keeps the generated method short enough for the JVM to compile.
+        bins, filled = [f"bin_{n}" for n in range(n_bins)], [f"filled_{n}" for n in range(n_bins)]
+        lenders = [*filled[1:], ", ".join(bins)]
+        steps = [f"coalesce({own}, {lender}) AS {name}" for own, lender, name in zip(bins, lenders, filled)]
+        keys = [F.xxhash64(F.lit(band), *filled[band :: self.bands]) for band in range(self.bands)]
+        return signatures.selectExpr("id", *reversed(steps)).select("id", F.array(*keys).alias("buckets"))
 
     def shingles(self, line: Column) -> Column:
         """The shingles of a line, with repeats. A shorter line is one shingle."""
