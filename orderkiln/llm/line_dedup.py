@@ -119,22 +119,29 @@ def _hubs(members: DataFrame, reach: DataFrame) -> DataFrame:
 
 
 def _open_pairs(members: DataFrame, to_hubs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs of a bucket that no hub connects and that their bitmaps cannot rule out."""
+    """The pairs of a bucket that no hub connects and that their bitmaps cannot rule out.
+
+    Lines under a bucket's leading hub never meet each other, so a large group of near copies costs
+    its size times the lines outside it. The leader is the hub of a line drawn by hash, which is
+    most likely the largest; any choice gives the same pairs.
+    """
     hub = F.when(F.col("is_similar"), F.col("other")).otherwise(F.col("id"))
     grouped = members.join(to_hubs, "id", "left").withColumn("hub", hub)
     ends_met = F.min_by("other", "id").eqNullSafe(F.max("id")) | F.max_by("other", "id").eqNullSafe(F.min("id"))
     was_compared = (F.count("*") == 2) & ends_met
     is_open = (F.min("hub") != F.max("hub")) & ~was_compared
-    divided = grouped.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
-    unsettled = grouped.join(store(divided), "bucket", "left_semi")
-    unsettled = store(unsettled.groupBy("id", "hub").agg(F.collect_list("bucket").alias("buckets")))
+    leader = F.max_by("hub", F.struct(F.col("hub") != F.col("id"), "id"))
+    divided = grouped.groupBy("bucket").agg(is_open.alias("is_open"), leader.alias("leader")).where("is_open")
+    buckets = F.collect_list(F.struct("bucket", (F.col("hub") == F.col("leader")).alias("leads"))).alias("buckets")
+    unsettled = store(grouped.join(store(divided), "bucket").groupBy("id", "hub").agg(buckets))
     sketched = store(unsettled.join(_bitmaps(texts.join(unsettled, "id", "left_semi"), similarity), "id"))
-    sketched = sketched.withColumn("bucket", F.explode_outer("buckets"))
+    sketched = sketched.select("*", F.inline_outer("buckets")).withColumn("buckets", F.col("buckets.bucket"))
 
+    are_apart = F.col("b.leads") | (F.col("a.hub") < F.col("b.hub"))
     flipped = [F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _BITMAP]
     may_link = similarity.allows(F.col("a.size") + F.col("b.size"), reduce(operator.add, flipped))
     only_once = F.col("a.bucket") == F.array_min(F.array_intersect("a.buckets", "b.buckets"))
-    pairs = tiled_join(sketched, sketched, "bucket", (F.col("a.hub") < F.col("b.hub")) & may_link & only_once)
+    pairs = tiled_join(sketched.where(~F.col("leads")), sketched, "bucket", are_apart & may_link & only_once)
     return pairs.select("a.id", F.col("b.id").alias("other"))
 
 
