@@ -137,8 +137,10 @@ def _open_pairs(members: DataFrame, to_hubs: DataFrame, texts: DataFrame, simila
     sketched = store(unsettled.join(_bitmaps(texts.join(unsettled, "id", "left_semi"), similarity), "id"))
     sketched = sketched.select("*", F.inline_outer("buckets")).withColumn("buckets", F.col("buckets.bucket"))
 
+    # Words that cannot be null, summed as doubles, spare the join a null and an overflow check for each.
+    sketched = sketched.withColumns({word: F.coalesce(word, F.lit(0)) for word in _BITMAP})
+    flipped = [F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))).cast("double") for word in _BITMAP]
     are_apart = F.col("b.leads") | (F.col("a.hub") < F.col("b.hub"))
-    flipped = [F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _BITMAP]
     may_link = similarity.allows(F.col("a.size") + F.col("b.size"), reduce(operator.add, flipped))
     only_once = F.col("a.bucket") == F.array_min(F.array_intersect("a.buckets", "b.buckets"))
     pairs = tiled_join(sketched.where(~F.col("leads")), sketched, "bucket", are_apart & may_link & only_once)
