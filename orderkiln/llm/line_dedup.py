@@ -27,10 +27,10 @@ _BITMAP = [f"bits_{word}" for word in range(32)]
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Every row with its `text` reduced to the first line of each component of near copies.
 
-    Lines end at line feeds and are compared without the white space around them; equal lines are
-    recognised by a 64-bit hash. The first line is that of the lowest `doc_id`, null being lowest,
-    and then the topmost. Blank lines always stay, and null and empty texts are unchanged. Rows
-    that are equal in `doc_id` and `text` count as one document and get the same result.
+    Lines end at line feeds and are compared without the white space around them; equal lines and
+    shingles are recognised by 64-bit hashes. The first line is that of the lowest `doc_id`, null
+    being lowest, and then the topmost. Blank lines always stay, and null and empty texts are
+    unchanged. Rows that are equal in `doc_id` and `text` count as one document and get the same result.
 
     Adds `n_lines_kept` and `n_lines_removed`, which count no blank lines and replace columns of
     those names. All other columns pass through.
@@ -150,7 +150,7 @@ def _open_pairs(members: DataFrame, to_hubs: DataFrame, texts: DataFrame, simila
 def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
     shingles = texts.select("id", F.explode(F.array_distinct(similarity.shingles(F.col("line")))).alias("shingle"))
-    placed = shingles.select("id", F.pmod(F.hash("shingle"), F.lit(64 * len(_BITMAP))).alias("bit"))
+    placed = shingles.select("id", F.pmod("shingle", F.lit(64 * len(_BITMAP))).alias("bit"))
     words = [
         F.expr(f"coalesce(bit_xor(shiftleft(1L, bit & 63)) FILTER (WHERE shiftright(bit, 6) = {n}), 0) AS {name}")
         for n, name in enumerate(_BITMAP)

@@ -1,7 +1,7 @@
 """Character shingles of lines, their Jaccard similarity and MinHash bands, in DataFrame operations.
 
-Work per shingle is done on exploded rows or by array functions, which Spark compiles. A lambda per
-shingle would be interpreted and is about six times slower.
+Signatures come from exploded rows and aggregates, which Spark compiles. Sets are arrays of 64-bit
+hashes, for which the array functions use hash tables without an object per element.
 """
 
 import math
@@ -11,6 +11,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderkiln.llm.columns import let
+
 _CODE_POINT_BYTES = 4
 
 
@@ -41,12 +43,10 @@ class LineSimilarity:
         hashed once and falls into one bin, each bin keeps its lowest hash, and an empty bin
         borrows from the next one that is filled.
         """
-        n_bins, width = self.bands * self.band_rows, _CODE_POINT_BYTES * self.shingle_chars
-        # In a fixed-width encoding a shingle is found without walking the line from its start.
-        encoded = lines.select("id", F.encode("line", "UTF-32").alias("code_points"))
-        last = F.greatest(F.length("code_points") - (width - 1), F.lit(1))
-        starts = encoded.select("*", F.explode(F.sequence(F.lit(1), last, F.lit(_CODE_POINT_BYTES))).alias("start"))
-        hashed = starts.select("id", F.hash(F.substring("code_points", F.col("start"), width)).alias("hash"))
+        n_bins = self.bands * self.band_rows
+        encoded = lines.select("id", _code_points(F.col("line")).alias("code_points"))
+        starts = encoded.select("*", F.explode(self._starts(F.col("code_points"))).alias("start"))
+        hashed = starts.select("id", F.hash(self._shingle_at(F.col("code_points"), F.col("start"))).alias("hash"))
         signatures = (
             hashed.withColumn("bin", F.pmod("hash", F.lit(n_bins)))
             .groupBy("id")
@@ -60,8 +60,12 @@ class LineSimilarity:
         return signatures.selectExpr("id", *reversed(steps)).select("id", F.array(*keys).alias("buckets"))
 
     def shingles(self, line: Column) -> Column:
-        """The shingles of a line, with repeats. A shorter line is one shingle."""
-        return F.regexp_extract_all(line, F.lit(rf"(?s)(?=({'.' * self.shingle_chars}|^.++))"), 1)
+        """The hashes of a line's shingles, with repeats. A shorter line is one shingle."""
+
+        def hashes(encoded: Column) -> Column:
+            return F.transform(self._starts(encoded), lambda start: F.xxhash64(self._shingle_at(encoded, start)))
+
+        return let(_code_points(line), hashes)
 
     def allows(self, sizes: Column, differing: Column) -> Column:
         """Whether two sets reach the threshold, given their summed sizes and how many shingles only one has."""
@@ -72,8 +76,21 @@ class LineSimilarity:
         """Replace `line` and `other_line` by `is_similar`, which goes by their exact Jaccard similarity."""
         first, second = self.shingles(F.col("line")), self.shingles(F.col("other_line"))
         # The empty string is no shingle. Where it lands in the union tells the size of the first set.
-        joined = F.array_distinct(F.concat(first, F.array(F.lit("")), "second"))
+        divider = F.xxhash64(F.lit(b""))
+        joined = F.array_distinct(F.concat(first, F.array(divider), "second"))
         sets = pairs.withColumn("second", F.array_distinct(second)).withColumn("joined", joined)
-        sizes, union = F.array_position("joined", "") - 1 + F.size("second"), F.size("joined") - 1
+        sizes, union = F.array_position("joined", divider) - 1 + F.size("second"), F.size("joined") - 1
         compared = sets.withColumn("is_similar", self.allows(sizes, 2 * union - sizes))
         return compared.drop("line", "other_line", "second", "joined")
+
+    def _starts(self, encoded: Column) -> Column:
+        last = F.greatest(F.length(encoded) - (_CODE_POINT_BYTES * self.shingle_chars - 1), F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(_CODE_POINT_BYTES))
+
+    def _shingle_at(self, encoded: Column, start: Column) -> Column:
+        return F.substring(encoded, start, _CODE_POINT_BYTES * self.shingle_chars)
+
+
+def _code_points(line: Column) -> Column:
+    """In a fixed-width encoding a shingle is found without walking the line from its start."""
+    return F.encode(line, "UTF-32")

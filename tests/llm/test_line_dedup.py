@@ -52,6 +52,17 @@ def test_banding_finds_pairs_just_above_the_threshold_and_no_strangers(spark):
     assert not any(a & b for a, b in zip(keys[1::2], keys[2::2]))
 
 
+def test_verification_is_exact_at_the_threshold_and_with_repeated_shingles(spark):
+    letters = "abcdefghijklmnopqrstuvwxyzäöü🙂漢字"
+    lines = [letters[-size:] for size in (1, 7, 8, 11, 12, 26, 27, 32)] + ["ab" * 5, "ab" * 500, "\0", "\0" * 9]
+    pairs = list(itertools.product(lines, repeat=2))
+    rows = [{"id": n, "line": a, "other_line": b} for n, (a, b) in enumerate(pairs)]
+    compared = LineSimilarity().compare(frame(spark, {"id": LONG, "line": TEXT, "other_line": TEXT}, rows))
+    exact = [similarity(shingles(a), shingles(b)) for a, b in pairs]
+    assert {0.76, 0.8} <= set(exact)
+    assert rows_of(compared) == [(n, value >= 0.8) for n, value in enumerate(exact)]
+
+
 def test_odd_rows(spark):
     texts = ["copy\n\n  copy\r\nown\n", None, "", "twice", "twice", "copy\nfirst", "first", "same id"]
     docs = documents(spark, texts, [1, 2, 3, 4, 4, 5, None, 4])
