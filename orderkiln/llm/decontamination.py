@@ -2,8 +2,9 @@
 
 Item-sized windows at every word of a document get a SimHash fingerprint. A multi-index over the
 items' fingerprints returns all that are within a Hamming radius, and each such place is verified
-by the exact weighted Jaccard similarity of word shingles. Documents are never shuffled: the
-benchmark goes to them, in blocks of bounded size.
+by the exact weighted Jaccard similarity of word shingles. Long runs of words and lines of an item
+are also looked up alone, because cleaning may have removed the rest. Documents are never shuffled:
+the benchmark goes to them, in blocks of bounded size.
 """
 
 from collections import Counter, defaultdict
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderkiln.llm.columns import share_of
+from orderkiln.llm.passages import QuoteIndex
 from orderkiln.llm.simhash import MAX_WEIGHT, HammingIndex, window_fingerprints
 from orderkiln.llm.tables import store
 from orderkiln.llm.words import ALPHANUMERIC, Words, chunks, split_words, starts_code_point
@@ -42,6 +44,10 @@ class LeakSearch:
     """Shorter items, such as "yes", are no evidence of a leak and match nothing."""
     block_items: int = 20_000
     block_bytes: int = 16 << 20
+    run_words: int = 13
+    """So many words of an item in a row are a leak, however little of the item they are."""
+    line_words: int = 8
+    """So is a whole line of an item that has at least this many words."""
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -51,6 +57,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     `start` and exclusive `end` in code points. Words are lower-cased runs of letters and digits
     and weigh from 1 to 8 by their length, so that short function words count least.
 
+    A text that only quotes a part of an item gets the best such passage, and its similarity to the
+    whole item, which may be below `min_similarity`.
+
     Null and empty texts match nothing, null ids are reported as null, repeated items count once,
     and other columns are ignored.
     """
@@ -106,6 +115,8 @@ class _Matcher:
 
     def __init__(self, texts: pa.Array, search: LeakSearch):
         self._items, self._search = _words(texts), search
+        is_searched = np.diff(self._items.bounds) >= search.min_item_words
+        self._quotes = QuoteIndex(self._items, is_searched, search.run_words, search.line_words)
         self._anchors, fingerprints = defaultdict(list), defaultdict(list)
         for item, (start, length) in enumerate(zip(self._items.bounds.tolist(), np.diff(self._items.bounds).tolist())):
             if length >= max(search.min_item_words, 1):
@@ -131,14 +142,16 @@ class _Matcher:
     def best_places(self, words: Words) -> dict[tuple[int, int], tuple[float, int, int]]:
         """By text and item, the similarity and range of words of the best verified candidate."""
         best, size = {}, self._search.shingle_words
-        for text, item, start, end in sorted(set(self._candidates(words))):
+        quoted = set(map(tuple, self._quotes.search(words)))
+        for text, item, start, end in sorted(quoted.union(self._candidates(words))):
             so_far = best.get((text, item), (0,))[0]
             if so_far < 1:
                 wanted = _shingle_weights(self._items, *self._items.bounds[item : item + 2], size)
                 found = _shingle_weights(words, start, end, size)
                 shared = (wanted & found).total()
                 similarity = shared / (wanted.total() + found.total() - shared)
-                if similarity > so_far and similarity >= self._search.min_similarity:
+                is_leak = similarity >= self._search.min_similarity or (text, item, start, end) in quoted
+                if similarity > so_far and is_leak:
                     best[text, item] = similarity, start, end
         return best
 

@@ -49,6 +49,17 @@ def test_exact_and_edited_items_are_found_and_clean_texts_are_not(spark, search)
     assert len(leaks) >= 78
 
 
+def test_long_runs_and_lines_of_an_item_are_leaks_and_shorter_ones_are_not(spark):
+    writer = Writer()
+    lines = [writer.text(size) for size in (40, 8, 7)]
+    run = lines[0].split()[5:18]
+    quotes = [" ".join(run), lines[1], " ".join(run[:-1]), lines[2]]
+    texts = [*(f"{writer.text(30)} {quote} {writer.text(30)}" for quote in quotes), " ".join(run[:-1]), run[-1]]
+    leaks = find_leaks(documents(spark, texts).coalesce(1), benchmark(spark, ["\n".join(lines)])).collect()
+    assert {row.doc_id: texts[row.doc_id][row.start : row.end] for row in leaks} == dict(enumerate(quotes[:2]))
+    assert all(0 < row.similarity < 0.5 for row in leaks)
+
+
 def test_odd_rows(spark):
     writer = Writer()
     item, long_item = writer.text(16), writer.text(3000)

@@ -38,6 +38,16 @@ def test_each_stage_takes_effect_and_leaves_the_rest(spark, medium_data):
     assert rows_of(first_pieces, "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_an_item_that_lost_its_inner_lines_as_copies_is_still_a_leak(spark, tmp_path):
+    writer, folder = Writer(), str(tmp_path)
+    items = ["\n".join(map(writer.text, sizes)) for sizes in [(3, 20, 20, 15), (9, 20, 20, 4)]]
+    spark.createDataFrame(enumerate(items), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    texts = [f"{writer.text(80)} {passage} {writer.text(80)}" for passage in [*items, *items, ""]]
+    docs = materialize(corpus_pipeline.remove_copied_lines(spark, documents(spark, texts), folder))
+    assert [text.count("\n") for _, text in rows_of(docs, "doc_id", "text")] == [3, 3, 1, 1, 0]
+    assert rows_of(corpus_pipeline.remove_benchmark_leaks(spark, docs, folder), "doc_id") == [(4,)]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, small_data, tmp_path):
     for name in ("labels", "benchmark"):
         shutil.copy(f"{small_data}/{name}.parquet", tmp_path)
