@@ -1,16 +1,17 @@
 """Finding benchmark items inside documents, also with other case, punctuation or a few other words.
 
-Item-sized windows at every word of a document get a SimHash fingerprint. A multi-index over the
-items' fingerprints returns all that are within a Hamming radius, and each such place is verified
-by the exact weighted Jaccard similarity of word shingles. Long runs of words and lines of an item
-are also looked up alone, because cleaning may have removed the rest. Documents are never shuffled:
-the benchmark goes to them, in blocks of bounded size.
+A passage is a leak if the weighted Jaccard similarity of its word shingles to an item's is high
+enough. Every shingle of a document is looked up in an index of all the items' shingles, and a place
+is skipped only if the hits within reach weigh too little for that, so no such passage is missed.
+Long runs of words and lines of an item are also looked up alone, because cleaning may have removed
+the rest. Documents are never shuffled: the benchmark goes to them, in blocks of bounded size.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from orderkiln.llm import segments
 from orderkiln.llm.columns import share_of
-from orderkiln.llm.passages import QuoteIndex
-from orderkiln.llm.simhash import MAX_WEIGHT, HammingIndex, window_fingerprints
+from orderkiln.llm.passages import HashIndex, QuoteIndex
 from orderkiln.llm.tables import store
-from orderkiln.llm.words import ALPHANUMERIC, Words, chunks, split_words, starts_code_point
+from orderkiln.llm.words import ALPHANUMERIC, Words, chunks, shingles, split_words, starts_code_point
 
 _LEAKS = pa.schema({name: pa.int64() for name in ("doc_id", "item_id", "start", "end")} | {"similarity": pa.float64()})
-# Windows are fingerprinted this many at a time, so that their votes stay in the processor's cache.
-_SLAB_WORDS = 32_768
-# Much longer windows all have the word frequencies of their language, and so nearly one fingerprint.
-# A longer item is found by the windows at its two ends, and then verified in full.
-_MAX_WINDOW_WORDS = 64
+_MAX_WEIGHT = 8
 
 
 @dataclass(frozen=True)
@@ -39,7 +36,6 @@ class LeakSearch:
 
     min_similarity: float = 0.5
     shingle_words: int = 3
-    radius: int = 11
     min_item_words: int = 5
     """Shorter items, such as "yes", are no evidence of a leak and match nothing."""
     block_items: int = 20_000
@@ -49,6 +45,10 @@ class LeakSearch:
     line_words: int = 8
     """So is a whole line of an item that has at least this many words."""
 
+    def __post_init__(self):
+        if not (0 < self.min_similarity <= 1 and min(self.shingle_words, self.run_words, self.line_words) > 0):
+            raise ValueError(f"{self} is out of range")
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """One row per row of `docs` and item of `benchmark` (`item_id`, `text`) that occurs in it.
@@ -88,22 +88,34 @@ def _benchmark_blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[pa.T
     return (items.where(share_of(blocks, "item_id", "text") == block).toArrow() for block in range(blocks))
 
 
-def window_size(item_words: int) -> int:
-    """An item's length rounded down to three binary digits, so that items share few window sizes."""
-    dropped = max(item_words.bit_length() - 3, 0)
-    return min(item_words >> dropped << dropped, _MAX_WINDOW_WORDS)
-
-
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
-def _weighted(words: Words, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    return words.hashes[start:end], np.clip(words.lengths[start:end] - 2, 1, MAX_WEIGHT)
+class _Shingled(NamedTuple):
+    """The shingles of a batch of texts, with their weights and the weight of all before each."""
+
+    hashes: np.ndarray
+    first_words: np.ndarray
+    bounds: np.ndarray
+    end_words: np.ndarray
+    weights: np.ndarray
+    weight_before: np.ndarray
+
+
+def _weights(lengths: np.ndarray) -> np.ndarray:
+    return np.clip(lengths - 2, 1, _MAX_WEIGHT)
+
+
+def _shingled(words: Words, size: int) -> _Shingled:
+    runs, totals = shingles(words, size), segments.bounds_of(_weights(words.lengths))
+    end_words = np.minimum(runs.first_words + size, words.bounds[1:].repeat(np.diff(runs.bounds)))
+    weights = totals[end_words] - totals[runs.first_words]
+    return _Shingled(*runs, end_words, weights, segments.bounds_of(weights))
 
 
 def _shingle_weights(words: Words, start: int, end: int, size: int) -> Counter:
-    hashes, weights = (values.tolist() for values in _weighted(words, start, end))
+    hashes, weights = words.hashes[start:end].tolist(), _weights(words.lengths[start:end]).tolist()
     found = Counter()
     for first in range(max(len(hashes) - size, 0) + 1):
         found[tuple(hashes[first : first + size])] += sum(weights[first : first + size])
@@ -111,47 +123,50 @@ def _shingle_weights(words: Words, start: int, end: int, size: int) -> Counter:
 
 
 class _Matcher:
-    """A block of the benchmark, indexed by the first and the last window of every item."""
+    """A block of the benchmark, indexed by all shingles and all parts of every item."""
 
     def __init__(self, texts: pa.Array, search: LeakSearch):
         self._items, self._search = _words(texts), search
         is_searched = np.diff(self._items.bounds) >= search.min_item_words
         self._quotes = QuoteIndex(self._items, is_searched, search.run_words, search.line_words)
-        self._anchors, fingerprints = defaultdict(list), defaultdict(list)
-        for item, (start, length) in enumerate(zip(self._items.bounds.tolist(), np.diff(self._items.bounds).tolist())):
-            if length >= max(search.min_item_words, 1):
-                size = window_size(length)
-                for skipped in {0, length - size}:
-                    window = _weighted(self._items, start + skipped, start + skipped + size)
-                    fingerprints[size].extend(window_fingerprints(*window, [size]))
-                    self._anchors[size].append((item, skipped, length))
-        self._indexes = {size: HammingIndex(np.concatenate(own), search.radius) for size, own in fingerprints.items()}
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item and the range of words that the whole item would cover, for every close window."""
-        for slab in range(0, len(words.hashes) if self._indexes else 0, _SLAB_WORDS):
-            weighted = _weighted(words, slab, slab + _SLAB_WORDS + max(self._indexes))
-            for size, fingerprints in zip(self._indexes, window_fingerprints(*weighted, self._indexes)):
-                for window, anchor in self._indexes[size].search(fingerprints[:_SLAB_WORDS]):
-                    (item, skipped, length), first = self._anchors[size][anchor], slab + window
-                    text = int(words.bounds.searchsorted(first, "right")) - 1
-                    low, high = words.bounds[text : text + 2].tolist()
-                    if first + size <= high:
-                        yield text, item, max(first - skipped, low), min(first - skipped + length, high)
+        runs = _shingled(self._items, search.shingle_words)
+        owners = segments.owners(runs.bounds)
+        self._index = HashIndex(owners[is_searched[owners]], runs.hashes[is_searched[owners]])
+        self._item_weights = np.diff(runs.weight_before[runs.bounds])
+
+    def _similar_places(self, words: Words) -> dict[tuple[int, int], tuple[float, int, int]]:
+        """The best passage starts and ends with a hit, and weighs at most its item's weight over the threshold."""
+        best, least = {}, self._search.min_similarity
+        runs = _shingled(words, self._search.shingle_words)
+        for items, places, surplus_from in self._index.search(runs.hashes):
+            texts = runs.bounds.searchsorted(places, "right") - 1
+            wanted, weights, before = self._item_weights[items], runs.weights[places], runs.weight_before[places]
+            heaviest = np.ceil(np.minimum(wanted / least, runs.weight_before[runs.bounds[texts + 1]] - before))
+            keys = items * (runs.weight_before[-1] + 1) + before
+            stops, totals = keys.searchsorted(keys + heaviest.astype(np.int64)), segments.bounds_of(weights)
+            ceilings = np.minimum((totals[stops] - totals[:-1]) / wanted, 1)
+            for hit in np.flatnonzero(ceilings >= least).tolist():
+                pair, reach = (int(texts[hit]), int(items[hit])), slice(hit, stops[hit])
+                so_far = best.get(pair, (0,))[0]
+                if ceilings[hit] > so_far:
+                    shared = np.cumsum(weights[reach] * (surplus_from[reach] < places[hit]))
+                    similarities = shared / (wanted[hit] + before[reach] + weights[reach] - before[hit] - shared)
+                    similarity, last = float(similarities.max()), places[hit + similarities.argmax()]
+                    if similarity > so_far and similarity >= least:
+                        best[pair] = similarity, runs.first_words[places[hit]], runs.end_words[last]
+        return best
 
     def best_places(self, words: Words) -> dict[tuple[int, int], tuple[float, int, int]]:
-        """By text and item, the similarity and range of words of the best verified candidate."""
-        best, size = {}, self._search.shingle_words
-        quoted = set(map(tuple, self._quotes.search(words)))
-        for text, item, start, end in sorted(quoted.union(self._candidates(words))):
-            so_far = best.get((text, item), (0,))[0]
-            if so_far < 1:
+        """By text and item, the similarity and range of words of the best passage that is a leak."""
+        best, size = self._similar_places(words), self._search.shingle_words
+        for text, item, start, end in self._quotes.search(words):
+            so_far = best.get((text, item), (-1,))[0]
+            if so_far < self._search.min_similarity:
                 wanted = _shingle_weights(self._items, *self._items.bounds[item : item + 2], size)
                 found = _shingle_weights(words, start, end, size)
                 shared = (wanted & found).total()
                 similarity = shared / (wanted.total() + found.total() - shared)
-                is_leak = similarity >= self._search.min_similarity or (text, item, start, end) in quoted
-                if similarity > so_far and is_leak:
+                if similarity > so_far:
                     best[text, item] = similarity, start, end
         return best
 

@@ -1,5 +1,8 @@
 """Finding planted benchmark items. The items and documents are made up."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -14,6 +17,16 @@ def benchmark(spark, texts, ids=None):
     return documents(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
 
+def best_similarity(item, text):
+    def weighted(words):
+        runs = zip(words, words[1:], words[2:])
+        return Counter({run: n * sum(len(word) - 2 for word in run) for run, n in Counter(runs).items()})
+
+    wanted, words = weighted(item.split()), text.split()
+    passages = (weighted(words[start:end]) for start, end in combinations(range(len(words) + 1), 2))
+    return max((wanted & found).total() / (wanted | found).total() for found in passages)
+
+
 def test_sliding_fingerprints_equal_those_computed_one_by_one():
     random, sizes = np.random.default_rng(0), [1, 7, 2048, 9001]
     hashes, weights = random.integers(2**64, size=9000, dtype=np.uint64), random.integers(1, 9, 9000)
@@ -49,6 +62,19 @@ def test_exact_and_edited_items_are_found_and_clean_texts_are_not(spark, search)
     assert len(leaks) >= 78
 
 
+@pytest.mark.parametrize(("vocabulary", "least"), [(500, 0.5), (500, 0.3), (3, 0.5)])
+def test_leaks_equal_those_of_trying_every_passage(spark, vocabulary, least):
+    writer = Writer(vocabulary=vocabulary)
+    items = [writer.text(words) for words in (9, 16, 23, 30)]
+    texts = [f"{writer.text(4)} {writer.edited(item, edits)} {writer.text(4)}" for item in items for edits in range(6)]
+    for words in map(str.split, items):
+        texts += [" ".join(words[: len(words) * 4 // 5]), " ".join([*words[:5], writer.text(4), *words[5:]])]
+    scored = [(n, m, best_similarity(item, text)) for n, text in enumerate(texts) for m, item in enumerate(items)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items), LeakSearch(min_similarity=least))
+    found = rows_of(leaks.where(leaks.similarity >= least), "doc_id", "item_id", "similarity")
+    assert found == [row for row in scored if row[2] >= least]
+
+
 def test_long_runs_and_lines_of_an_item_are_leaks_and_shorter_ones_are_not(spark):
     writer = Writer()
     lines = [writer.text(size) for size in (40, 8, 7)]
@@ -67,8 +93,12 @@ def test_odd_rows(spark):
     halves = " ".join(item.split()[:8]), " ".join(item.split()[8:])
     texts = [None, "", "yes", *halves, f"{writer.text(100_000)} {item} {item}", item, item, long_item]
     docs = documents(spark, texts, [0, 1, 2, 3, 4, 5, 6, 6, None])
-    assert rows_of(find_leaks(docs, items), "doc_id", "item_id") == [(None, None), (5, 1), (6, 1), (6, 1)]
-    assert rows_of(drop_contaminated(docs, items)) == rows_of(docs.where("doc_id < 5"))
+    # The first half has the longer words and is a leak by itself. It must not be joined to the second.
+    first, second = (best_similarity(item, half) for half in halves)
+    assert second < 0.5 <= first < 1
+    expected = [(None, None, 1), (3, 1, first), (5, 1, 1), (6, 1, 1), (6, 1, 1)]
+    assert rows_of(find_leaks(docs, items), "doc_id", "item_id", "similarity") == expected
+    assert rows_of(drop_contaminated(docs, items)) == rows_of(docs.where("doc_id IN (0, 1, 2, 4)"))
     assert find_leaks(docs, benchmark(spark, [])).collect() == find_leaks(documents(spark, []), items).collect() == []
 
 
