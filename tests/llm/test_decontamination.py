@@ -86,6 +86,18 @@ def test_long_runs_and_lines_of_an_item_are_leaks_and_shorter_ones_are_not(spark
     assert all(0 < row.similarity < 0.5 for row in leaks)
 
 
+def test_the_middle_of_a_long_item_is_found_also_without_an_unchanged_run(spark):
+    writer = Writer()
+    items = [writer.text(300) for _ in range(20)]
+    middles = [item.split()[30:270] for item in items]
+    broken = [" 0 ".join(" ".join(words[n : n + 12]) for n in range(0, 240, 12)) for words in middles]
+    quotes = [*map(" ".join, middles), *broken]
+    texts = [f"{writer.text(60)} 1 {quote} 1 {writer.text(60)}" for quote in quotes]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items)).where("similarity >= 0.5").collect()
+    found = sorted((row.doc_id, row.item_id, texts[row.doc_id][row.start : row.end]) for row in leaks)
+    assert found == [(n, n % 20, quote) for n, quote in enumerate(quotes)]
+
+
 def test_odd_rows(spark):
     writer = Writer()
     item, long_item = writer.text(16), writer.text(3000)
