@@ -92,7 +92,7 @@ def _keep_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """`id`, `bucket` and the bucket's `count` of distinct lines, for the buckets that have several."""
-    banded = store(similarity.band_keys(lines)).select("id", F.explode_outer("buckets").alias("bucket"))
+    banded = similarity.band_keys(lines).select("id", F.explode_outer("buckets").alias("bucket"))
     shared = store(banded.groupBy("bucket").count().where(F.col("count") > 1))
     return store(banded.join(shared, "bucket"))
 

@@ -12,8 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderkiln.llm.columns import let
+from orderkiln.llm.tables import store
+from orderkiln.operators.lookup import join_lookup
 
 _CODE_POINT_BYTES = 4
+# Lines with more characters per bin seldom leave a bin empty. This decides the cost, never the signature.
+_DENSE_CHARS = 6
+_LOWEST_IN_BIN = "bigint(min(hash) FILTER (WHERE bin = {n}))"
+# Bit 32 ranks the shingles of other bins after every 32-bit hash of the bin's own.
+_LOWEST_OF_ALL = "min(if(bin = {n}, hash, shiftrightunsigned(xxhash64({n}, hash), 1) | 4294967296L))"
 
 
 @dataclass(frozen=True)
@@ -40,24 +47,32 @@ class LineSimilarity:
         """For each distinct `id` of a `line`, the `buckets` of its signature, one per band.
 
         The signature is a one-permutation MinHash (Shrivastava and Li, 2014): every shingle is
-        hashed once and falls into one bin, each bin keeps its lowest hash, and an empty bin
-        borrows from the next one that is filled.
+        hashed once and falls into one bin, and each bin keeps its lowest hash. An empty bin takes
+        the lowest of all shingles under a permutation of its own, so that one shingle cannot spoil
+        all bands of a short line. Long lines pay for those permutations only if they need them.
         """
+        is_long = F.length("line") > _DENSE_CHARS * self.bands * self.band_rows
+        dense = store(self._banded(lines.where(is_long), _LOWEST_IN_BIN))
+        gapped = dense.where(F.col("buckets").isNull()).select("id")
+        again = join_lookup(lines.where(is_long).select("id", "line"), gapped, ["id"], "left_semi")
+        sparse = store(self._banded(lines.where(~is_long).select("id", "line").unionByName(again), _LOWEST_OF_ALL))
+        return dense.where(F.col("buckets").isNotNull()).union(sparse)
+
+    def _banded(self, lines: DataFrame, lowest: str) -> DataFrame:
+        """`id` and the `buckets` of the bins that the aggregate fills, or null if one stays empty."""
         n_bins = self.bands * self.band_rows
+        bins = [f"bin_{n}" for n in range(n_bins)]
         encoded = lines.select("id", _code_points(F.col("line")).alias("code_points"))
         starts = encoded.select("*", F.explode(self._starts(F.col("code_points"))).alias("start"))
         hashed = starts.select("id", F.hash(self._shingle_at(F.col("code_points"), F.col("start"))).alias("hash"))
         signatures = (
             hashed.withColumn("bin", F.pmod("hash", F.lit(n_bins)))
             .groupBy("id")
-            .agg(*[F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS bin_{n}") for n in range(n_bins)])
+            .agg(*[F.expr(lowest.format(n=n)).alias(name) for n, name in enumerate(bins)])
         )
-        # Filling backwards, one bin from the next, keeps the generated method short enough for the JVM to compile.
-        bins, filled = [f"bin_{n}" for n in range(n_bins)], [f"filled_{n}" for n in range(n_bins)]
-        lenders = [*filled[1:], ", ".join(bins)]
-        steps = [f"coalesce({own}, {lender}) AS {name}" for own, lender, name in zip(bins, lenders, filled)]
-        keys = [F.xxhash64(F.lit(band), *filled[band :: self.bands]) for band in range(self.bands)]
-        return signatures.selectExpr("id", *reversed(steps)).select("id", F.array(*keys).alias("buckets"))
+        is_full = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in bins))
+        keys = [F.xxhash64(F.lit(band), *bins[band :: self.bands]) for band in range(self.bands)]
+        return signatures.select("id", F.when(is_full, F.array(*keys)).alias("buckets"))
 
     def shingles(self, line: Column) -> Column:
         """The hashes of a line's shingles, with repeats. A shorter line is one shingle."""

@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against comparing all pairs. The texts are made up."""
 
 import itertools
+import string
 
 from orderkiln.llm.line_dedup import dedup_lines
 from orderkiln.llm.minhash import LineSimilarity
@@ -52,6 +53,23 @@ def test_banding_finds_pairs_just_above_the_threshold_and_no_strangers(spark):
     assert not any(a & b for a, b in zip(keys[1::2], keys[2::2]))
 
 
+def test_banding_keeps_its_recall_on_short_and_on_repetitive_lines(spark):
+    writer, each = Writer(), 2000
+
+    def letters(count):
+        return "".join(writer.choices(string.ascii_letters, k=count))
+
+    sizes = [12, 17, 22, 27, 37, 62, 242]
+    pairs = [(line, line[: size - (size - 7) // 5]) for size in sizes for line in map(letters, [size] * each)]
+    pairs += [(unit * 40 + "!?", unit * 40) for unit in map(letters, [8] * each)]
+    assert {similarity(*map(shingles, pair)) for pair in pairs} == {0.8}
+    keys = buckets(spark, [line for pair in pairs for line in pair])
+    assert len(keys) == 2 * len(pairs)
+    met = [bool(a & b) for a, b in zip(keys[::2], keys[1::2])]
+    recalls = [sum(met[start : start + each]) / each for start in range(0, len(met), each)]
+    assert min(recalls) >= 0.985, recalls
+
+
 def test_verification_is_exact_at_the_threshold_and_with_repeated_shingles(spark):
     letters = "abcdefghijklmnopqrstuvwxyzäöü🙂漢字"
     lines = [letters[-size:] for size in (1, 7, 8, 11, 12, 26, 27, 32)] + ["ab" * 5, "ab" * 500, "\0", "\0" * 9]
