@@ -5,12 +5,15 @@ from typing import NamedTuple
 # From the least to the most restrictive for a training corpus.
 CATEGORIES = ("none", "public_domain", "permissive", "copyleft", "unknown", "restricted", "proprietary")
 
-# A sentence without any of these is not about licensing.
+# A sentence with any of these is about licensing, even if its wording is unknown.
 LEGAL_WORDS = (
     *("licen", "copyright", "rights", "warrant", "redistribut", "permission", "public domain"),
     *("creative commons", "cc by", "cc-by", "cc0", "advertising materials"),
 )
 
+# Every match of `SENTENCES` holds one of these or a legal word, however it is wrapped or punctuated.
+CUE_WORDS = ("under", "governed", "subject", "endorse", "advertising", "creative", "cc", "domain", "shall", "copy")
+
 _GRANT = r"(?:under|spdx license identifier|^license|governed by|subject to)(?: \S+){0,6}? "
 _VERSION = r"(?: \S+){0,10}? ?v?"
 _GNU = r"(?:general public license|gpl)"
@@ -30,7 +33,7 @@ SENTENCES = {
     "bsd_binary": r"redistributions in binary form must reproduce",
     "bsd_advertising": r"all advertising materials mentioning features or use of this software",
     "bsd_endorsement": r"used to endorse or promote products derived from this software",
-    "mit_notice": rf"{_GRANT}mit",
+    "mit_notice": rf"{_GRANT}(?<! at )mit",
     "isc_notice": rf"{_GRANT}isc",
     "bsd2_notice": rf"{_GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd3_notice": rf"{_GRANT}(?:bsd 3 clause|3 clause bsd|new bsd)",
@@ -57,6 +60,9 @@ SENTENCES = {
 # Sentences that accompany licences without changing their terms.
 NEUTRAL = ("disclaimer", "pointer", "copyright")
 
+# Everyday wording that counts only in a sentence that is about licensing for another reason.
+QUALIFIERS = ("or_later",)
+
 # A sentence like this grants nothing, whichever licence it names.
 DENIAL = r"(?:not|never|no longer)(?: be)? (?:licensed|released|distributed|available) under"
 

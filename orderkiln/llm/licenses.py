@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from orderkiln.llm.columns import let
 from orderkiln.llm.license_rules import (
     CATEGORIES,
+    CUE_WORDS,
     DENIAL,
     LEGAL_WORDS,
     NEUTRAL,
+    QUALIFIERS,
     RESERVED,
     RULES,
     SENTENCES,
@@ -40,17 +42,23 @@ def scan_licenses(
     and comment marks do not matter. Legal sentences that spell no licence give the category
     "unknown". Texts without any, null and empty ones included, give "none" and empty lists.
     """
+    # Nothing is known about the words of other patterns, and every sentence holds the empty string.
+    cues = (*LEGAL_WORDS, *CUE_WORDS) if sentences.items() <= SENTENCES.items() else ("",)
 
     def identifiers(text: Column) -> Column:
-        legal = F.filter(F.split(text, _SENTENCE_END), _is_legal)
-        found = F.flatten(F.transform(F.transform(legal, _normalised), lambda one: _identify(one, sentences)))
-        return F.when(_is_legal(text), found).otherwise(F.array().cast("array<string>"))
+        tried = F.filter(F.split(text, _SENTENCE_END), lambda one: _holds_any(one, cues))
+        found = F.flatten(F.transform(tried, lambda one: _identify(one, sentences)))
+        return F.when(_holds_any(text, cues), found).otherwise(_no_identifiers())
 
     return docs.withColumn("license_scan", let(let(F.lower("text"), identifiers), lambda ids: _conclude(ids, rules)))
 
 
-def _is_legal(text: Column) -> Column:
-    return reduce(operator.or_, [text.contains(word) for word in LEGAL_WORDS])
+def _holds_any(text: Column, words: Sequence[str]) -> Column:
+    return reduce(operator.or_, [text.contains(word) for word in words])
+
+
+def _no_identifiers() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _normalised(sentence: Column) -> Column:
@@ -60,11 +68,16 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _identify(sentence: Column, sentences: Mapping[str, str]) -> Column:
-    matched = F.array(*[F.when(sentence.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in sentences.items()])
-    return let(
-        F.array_compact(matched),
-        lambda ids: F.when((F.size(ids) > 0) & ~sentence.rlike(DENIAL), ids).otherwise(F.array(F.lit(_UNKNOWN))),
-    )
+    def identify(plain: Column) -> Column:
+        def judge(ids: Column) -> Column:
+            is_legal = _holds_any(sentence, LEGAL_WORDS) | F.exists(ids, lambda name: ~name.isin(*QUALIFIERS))
+            is_known = (F.size(ids) > 0) & ~plain.rlike(DENIAL)
+            return F.when(~is_legal, _no_identifiers()).when(is_known, ids).otherwise(F.array(F.lit(_UNKNOWN)))
+
+        matched = F.array(*[F.when(plain.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in sentences.items()])
+        return let(F.array_compact(matched), judge)
+
+    return let(_normalised(sentence), identify)
 
 
 def _rule(rule: LicenseRule) -> Column:

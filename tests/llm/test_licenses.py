@@ -1,5 +1,6 @@
 """Licence recognition, on made-up files that quote shortened public notices."""
 
+from orderkiln.llm.license_rules import SENTENCES
 from orderkiln.llm.licenses import scan_licenses
 from tests.llm.corpus import Writer, documents
 from tests.support import rows_of
@@ -32,18 +33,68 @@ CASES = {
     "This file is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "Code under the MIT license. Text under CC BY-NC-SA 4.0.": (["CC-BY-NC-SA", "MIT"], "restricted"),
     "This is not licensed under the MIT License.": ([], "unknown"),
+    "This file is distributed under the GNU GPL v3.": (["GPL-3.0-only"], "copyleft"),
+    "Released under Apache 2.0.": (["Apache-2.0"], "permissive"),
+    "Released under MIT.": (["MIT"], "permissive"),
+    "This is not released under MIT.": ([], "unknown"),
+    "They studied under a chemist at MIT. Sooner or later it rains.": ([], "none"),
     "We met at MIT. Copyright 2020.": ([], "none"),
     Writer().text(100_000) + "\nLicensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
     "": ([], "none"),
     None: ([], "none"),
 }
 
+EXAMPLES = {
+    "mit_grant": "Permission is hereby granted, free of charge, to any person obtaining a copy.",
+    "mit_condition": "The above copyright notice and this permission notice shall be included in all copies.",
+    "isc_grant": "Permission to use, copy, modify and distribute this software for any purpose with or without fee.",
+    "bsd_grant": "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+    "bsd_source": "Redistributions of source code must retain this.",
+    "bsd_binary": "Redistributions in binary form must reproduce this.",
+    "bsd_advertising": "All advertising\n * materials mentioning features or use of this software must say so.",
+    "bsd_endorsement": "No name may be used to endorse or promote products derived from this software.",
+    "mit_notice": "Released under MIT.",
+    "isc_notice": "Governed by ISC.",
+    "bsd2_notice": "Subject to BSD-2-Clause.",
+    "bsd3_notice": "Released under the new BSD terms.",
+    "apache2_notice": "Released under Apache 2.0.",
+    "mpl2_notice": "Released under MPL 2.0.",
+    "affero": "Released under AGPLv3.",
+    "lesser": "Released under the LGPL.",
+    "gpl2_notice": "Released under GPLv2.",
+    "gpl21_notice": "Released under LGPL 2.1.",
+    "gpl3_notice": "Released under the GNU GPL v3.",
+    "or_later": "Released under GPLv2 or later.",
+    "cc_by": "Creative\nCommons Attribution 4.0",
+    "cc_nc": "CC_BY_NC",
+    "cc_sa": "CC\nBY-SA",
+    "cc_nd": "(CC) BY-ND",
+    "cc_zero": "Creative-Commons Zero",
+    "unlicense": "This is free and unencumbered software released into the public\n# domain.",
+    "rights_reserved": "All rights reserved.",
+    "disclaimer": "In no event shall the authors be liable.",
+    "pointer": "You should have received a copy of the GPL.",
+    "copyright": "Copyright 2020.",
+}
+
 
 def test_sequences_of_sentences_give_licences(spark):
     found = rows_of(scan_licenses(documents(spark, CASES)), "doc_id", "license_scan.licenses", "license_scan.category")
     assert [row[1:] for row in found] == list(CASES.values())
 
 
+def test_every_known_sentence_is_recognised_on_its_own(spark):
+    docs = documents(spark, [EXAMPLES[name] for name in SENTENCES])
+    found = rows_of(scan_licenses(docs), "doc_id", "license_scan.sentence_ids")
+    assert [name for name, (_, ids) in zip(SENTENCES, found, strict=True) if name not in ids] == []
+
+
+def test_added_sentences_need_no_legal_word(spark):
+    docs = documents(spark, ["Hello. Do as you please.", "Hello.", "", None])
+    scanned = scan_licenses(docs, SENTENCES | {"anything": "do as you please"})
+    assert rows_of(scanned, "doc_id", "license_scan.sentence_ids") == [(0, ["anything"]), (1, []), (2, []), (3, [])]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [f"{MIT}\n{MIT}"] * 3, [1, 1, None])
     scanned = scan_licenses(scan_licenses(docs))
