@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderkiln.operators.bitsets import flag_positions
 from orderkiln.operators.lookup import never_broadcast
 
 IS_REPEAT = "_is_repeat"
@@ -37,6 +38,11 @@ def mark_all_but(rows: DataFrame, firsts: DataFrame, position: str) -> DataFrame
     return marked.withColumn(IS_REPEAT, F.col(IS_REPEAT).isNull())
 
 
+def mark_in_place(rows: DataFrame, firsts: DataFrame, position: str) -> DataFrame:
+    """Like `mark_all_but` without a shuffle of the rows, for positions that fit a bit set."""
+    return flag_positions(rows, firsts, position, IS_REPEAT).withColumn(IS_REPEAT, ~F.col(IS_REPEAT))
+
+
 def mark_repeats(rows: DataFrame, keys: Sequence[str] = ("order_id",), position: str = "row_id") -> DataFrame:
     """Add `IS_REPEAT`, true where an earlier row has the same key. Rows without the key pass."""
     if not set(keys) <= set(rows.columns):

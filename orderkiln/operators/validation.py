@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderkiln.functions.dates import utc_time
-from orderkiln.operators.dedup import IS_REPEAT, first_positions, mark_repeats
+from orderkiln.operators.bitsets import positions_fit
+from orderkiln.operators.dedup import IS_REPEAT, first_positions, mark_all_but, mark_in_place, mark_repeats
 from orderkiln.operators.rules import ORDER_RULES, ROW_RULES, Rule
 from orderkiln.runtime.scratch import materialize
 
@@ -66,6 +67,18 @@ def store_split(tagged: DataFrame, at: datetime) -> Split:
     return Split(split_tagged(valid, at).valid, split_tagged(rejected, at).rejected)
 
 
+def split_table(rows: DataFrame, at: datetime, firsts: DataFrame | None = None) -> Split:
+    """`validate_split` of stored rows, for jobs that read both sides. Copies are looked for only once.
+
+    `firsts` has the `row_id` of every row that is no copy, if more than these rows decide that. Both
+    sides read the rows where they are, unless their ids are too many or too scattered for a bit set.
+    """
+    firsts = first_positions(rows, ["order_id"], "row_id") if firsts is None else firsts
+    if positions_fit(rows, "row_id"):
+        return split_tagged(tag_rejected(mark_in_place(rows, firsts, "row_id"), ORDER_RULES), at)
+    return store_split(tag_rejected(mark_all_but(rows, firsts, "row_id"), ORDER_RULES), at)
+
+
 def validate_split(rows: DataFrame, at: datetime, position: str = "row_id") -> Split:
     """Split orders into valid rows and rejected rows, each of these with one reason."""
     return split_tagged(tag_orders(rows, position), at)

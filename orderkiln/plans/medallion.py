@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from orderkiln.operators import kpis
 from orderkiln.operators.enrichment import silver_rows
-from orderkiln.operators.validation import store_split, tag_orders
+from orderkiln.operators.validation import split_table
 from orderkiln.plans.bronze import Source, Stop, ingest_export, records_of
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import Publication
@@ -59,7 +59,7 @@ def run_medallion(
         run.record({"bronze": ingest_export(records, lake, at, strict, Stop.ON_ANY_REFUSAL if strict else stop)})
 
     if run.is_due("dead_letters", "silver"):
-        valid, rejected = store_split(tag_orders(bronze.read()), at)
+        valid, rejected = split_table(bronze.read(), at)
         if run.is_due("dead_letters"):
             run.record({"dead_letters": dead_letter_append(rejected, lake, run_id)})
         if run.is_due("silver"):

@@ -1,5 +1,6 @@
 """Orders for hand-written cases. All of them, and their faults, are made up for the tests."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -56,6 +57,11 @@ def order(order_id: str | None, **changes) -> dict:
     return SOUND_ORDER | {"order_id": order_id} | changes
 
 
+def bulky_texts(count: int) -> list[str]:
+    """Long values that hardly compress, so that a shuffle of the rows that hold them shows."""
+    return [random.Random(seed).randbytes(1000).hex() for seed in range(count)]
+
+
 def numbered(orders: tuple[dict, ...] | list[dict], first: int = 1) -> list[dict]:
     """The orders with row ids in the given order, unless they bring their own."""
     return [{"row_id": row_id} | values for row_id, values in enumerate(orders, first)]
