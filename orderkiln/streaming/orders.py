@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderkiln.operators.changes import KPI_VALUES
 from orderkiln.operators.enrichment import enrich, silver_rows
 from orderkiln.operators.kpis import kpi_totals
-from orderkiln.operators.validation import REASON, store_split, tag_rejected
+from orderkiln.operators.validation import REASON, split_table, store_split, tag_rejected
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import advance_gold
 from orderkiln.schemas import LONG, SOURCE, TEXT, UTC_TIME, Columns
@@ -20,7 +20,7 @@ from orderkiln.sources.lake import Lake
 from orderkiln.sources.releases import Releases
 from orderkiln.streaming.merged_table import MergedTable
 from orderkiln.streaming.runner import batch_time, start_batches
-from orderkiln.streaming.tagging import start_tagged
+from orderkiln.streaming.tagging import start_tagged, start_with_firsts
 
 _LATEST_COPY: Columns = {"row_id": LONG, "arrived_at": UTC_TIME, **{name: SOURCE[name] for name in KPI_VALUES}}
 LATEST_ORDERS: Columns = {"order_id": TEXT, **_LATEST_COPY, "sound_copies": LONG}
@@ -29,13 +29,13 @@ LATEST_ORDERS: Columns = {"order_id": TEXT, **_LATEST_COPY, "sound_copies": LONG
 def route_orders(orders: DataFrame, lake: Lake, every: str | None = None, at: datetime | None = None) -> StreamingQuery:
     """Send each row once to silver or to the dead letters, where its batch counts as its run."""
 
-    def route(batch: DataFrame, batch_id: int) -> None:
+    def route(batch: DataFrame, firsts: DataFrame, batch_id: int) -> None:
         now = batch_time(at)
-        valid, rejected = store_split(batch, now)
+        valid, rejected = split_table(batch, now, firsts)
         dead_letter_append(rejected, lake, batch_id)
         lake.silver.batch(batch_id).replace(silver_rows(valid, now, keep=lake.trace))
 
-    return start_tagged(orders, route, lake.checkpoint("routing", "dead_letters", "silver"), every)
+    return start_with_firsts(orders, route, lake.checkpoint("routing", "dead_letters", "silver"), every)
 
 
 def routing_report(lake: Lake) -> DataFrame:

@@ -20,6 +20,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup before every write, and serves only a metric.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job emits rows when only its watermark moves, so batches without data would be wasted.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

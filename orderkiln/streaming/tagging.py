@@ -7,6 +7,8 @@ exactly if its count so far equals its count in this batch. The work per batch f
 of the batch, not that of the history.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,23 +18,41 @@ from orderkiln.operators.lookup import never_broadcast
 from orderkiln.operators.rules import ORDER_RULES
 from orderkiln.operators.validation import tag_rejected
 from orderkiln.runtime.scratch import materialize
+from orderkiln.runtime.session import session_settings
 from orderkiln.streaming.runner import BatchHandler, start_batches
 
 _SEEN = "_rows_so_far"
+# A batch may come in a few large files. Staged in short row groups, it is read back by all tasks,
+# provided that the many small files of counts beside it do not use up their shares.
+SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "50000"}
+_CHEAP_OPENING = {"spark.sql.files.openCostInBytes": "64k"}
 
 
 def start_tagged(orders: DataFrame, handle: BatchHandler, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a query that hands `handle` each batch with its rows' `rejection_reason`."""
+
+    def tag(rows: DataFrame, firsts: DataFrame, batch_id: int) -> None:
+        handle(tag_rejected(mark_all_but(rows, firsts, "row_id"), ORDER_RULES), batch_id)
+
+    return start_with_firsts(orders, tag, checkpoint, every)
+
+
+def start_with_firsts(
+    orders: DataFrame, handle: Callable[[DataFrame, DataFrame, int], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Start a query that hands `handle` each stored batch, the `row_id` of its rows that are no copies, and its id."""
     counts = orders.groupBy("order_id").agg(F.count("*").alias(_SEEN))
 
-    def tag(updates: DataFrame, batch_id: int) -> None:
+    def find_firsts(updates: DataFrame, batch_id: int) -> None:
         # Staging advances the state exactly once, whether `handle` reads the batch twice or never.
-        batch = materialize(updates)
+        with session_settings(updates.sparkSession, SHORT_ROW_GROUPS):
+            batch = materialize(updates)
         ids = batch.groupBy("order_id").agg(
             F.min("row_id").alias("row_id"), (F.count("row_id") == F.max(_SEEN)).alias("is_new")
         )
         rows = batch.where(F.col(_SEEN).isNull()).drop(_SEEN)
-        marked = mark_all_but(rows, never_broadcast(ids.where("is_new")), "row_id")
-        handle(tag_rejected(marked, ORDER_RULES), batch_id)
+        with session_settings(updates.sparkSession, _CHEAP_OPENING):
+            handle(rows, never_broadcast(ids.where("is_new")), batch_id)
 
-    return start_batches(orders.unionByName(counts, allowMissingColumns=True), tag, checkpoint, every, "update")
+    with_counts = orders.unionByName(counts, allowMissingColumns=True)
+    return start_batches(with_counts, find_firsts, checkpoint, every, "update")
