@@ -13,18 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderkiln.operators.dedup import mark_all_but
+from orderkiln.operators.bitsets import KeyFilter
 from orderkiln.operators.enrichment import silver_rows
 from orderkiln.operators.kpis import kpi_totals
-from orderkiln.operators.lookup import join_lookup, never_broadcast
-from orderkiln.operators.rules import ORDER_RULES
+from orderkiln.operators.lookup import never_broadcast
 from orderkiln.operators.screening import screen_dates
-from orderkiln.operators.validation import store_split, tag_rejected
+from orderkiln.operators.validation import split_table
 from orderkiln.plans.bronze import broken_records, bronze_load
 from orderkiln.plans.dead_letters import dead_letter_append
 from orderkiln.plans.gold import advance_gold
 from orderkiln.plans.silver import silver_load, warehouse_copy
-from orderkiln.runtime.scratch import materialize_sized
 from orderkiln.schemas import LONG, TEXT
 from orderkiln.sources.csv_files import read_export
 from orderkiln.sources.lake import Lake
@@ -56,8 +54,7 @@ def follow_folder(
 
     def refine(batch_id: int, now: datetime) -> None:
         bronze, silver = lake.bronze.partition("batch_id", batch_id).read(), lake.silver.batch(batch_id)
-        marked = mark_all_but(bronze, _first_of_new_ids(bronze, lake, batch_id), "row_id")
-        valid, rejected = store_split(tag_rejected(marked, ORDER_RULES), now)
+        valid, rejected = split_table(bronze, now, _first_of_new_ids(bronze, lake, batch_id))
         dead_letter_append(rejected, lake, batch_id)
         silver_load(silver_rows(valid, now), silver)
         warehouse_copy(silver.read_as_stored(), lake.warehouse.partition("batch_id", batch_id))
@@ -92,12 +89,12 @@ def _watch(
 
 
 def _first_of_new_ids(bronze: DataFrame, lake: Lake, batch_id: int) -> DataFrame:
-    """The first `row_id` of each id that no earlier batch has. Inside a struct, missing ids are equal."""
-    key = F.struct("order_id").alias("key")
-    firsts = materialize_sized(bronze.groupBy(key).agg(F.min("row_id").alias("row_id")))
+    """The first `row_id` of each id that no earlier batch has. Missing ids are equal."""
     earlier = lake.table("bronze", {"order_id": TEXT, "batch_id": LONG}).read().where(F.col("batch_id") < batch_id)
-    seen = join_lookup(earlier.select(key), firsts, ["key"], "left_semi").distinct()
-    return never_broadcast(firsts.rows.join(never_broadcast(seen), "key", "left_anti"))
+    seen = KeyFilter(bronze, "order_id").narrow(earlier, "order_id").select("order_id", F.lit(False).alias("is_new"))
+    ids = bronze.select("order_id", "row_id", F.lit(True).alias("is_new")).unionByName(seen, allowMissingColumns=True)
+    firsts = ids.groupBy("order_id").agg(F.min("row_id").alias("row_id"), F.every("is_new").alias("is_new"))
+    return never_broadcast(firsts.where("is_new"))
 
 
 def arrival_report(lake: Lake) -> DataFrame:
