@@ -74,7 +74,8 @@ def parse_number(text: Column, kind: DataType) -> Column:
 
 def parse_day_first_date(text: Column) -> Column:
     """Read day/month/year, as in '5/3/2021'; null unless it is exactly that and a real day."""
-    iso = F.array_join(F.reverse(F.split(text, "/")), "-")
+    day, day_and_month, year = (F.substring_index(text, "/", count) for count in (1, 2, -1))
+    iso = F.concat_ws("-", year, F.substring_index(day_and_month, "/", -1), day)
     return F.when(text.rlike(_DAY_FIRST_DATE), iso).try_cast("date")
 
 

@@ -48,11 +48,15 @@ def reject_non_numeric(column: str, missing_too: bool = True) -> Rule:
 
 
 def reject_out_of_range(column: str, low: int, high: int) -> Rule:
-    """Reject a number below `low` or above `high`. The bounds pass, and so does no number."""
+    """Reject a number below `low` or above `high`. The bounds pass, and so does no number.
+
+    It goes by the distance from the middle, because Spark would read the text again for each bound.
+    """
+    middle, reach = (low + high) / 2, (high - low) / 2
     return Rule(
         f"invalid {column} (outside {low}-{high})",
         column,
-        lambda rows: ~typed_value(rows, column, NUMBERS[column]).between(low, high),
+        lambda rows: F.abs(typed_value(rows, column, NUMBERS[column]).cast("double") - middle) > reach,
     )
 
 
