@@ -1,11 +1,12 @@
 """Window functions over groups that may be too large for one task.
 
 Rows are range-partitioned by group and order, which cuts a large group into consecutive slices
-of even size. Each function runs inside a slice and is then corrected by a value carried over
+of bounded size. Each function runs inside a slice and is then corrected by a value carried over
 from the group's other slices. Only the first and the last group of a slice can continue in
 another, so the table of carried values has at most two rows per slice and is safe to broadcast.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 from orderkiln.runtime.scratch import materialize
 
+# One task sorts and buffers a whole slice, so more rows make more slices, not larger ones.
+ROWS_PER_SLICE = 250_000
+
 _SLICE = "_slice"
 _WHOLE = "_whole"
 
@@ -94,12 +98,12 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """Group rows by `keys`, or all together without keys.
 
-        `order_by` is ascending and must be unique within a group. Spark reads `rows` twice, first
-        to sample the ranges, so costly row-wise steps belong in `prepare`, which runs once.
+        `order_by` is ascending and must be unique within a group. `rows` are first counted and
+        sampled for the ranges, so costly row-wise steps belong in `prepare`, which runs once.
         """
         if not keys:
             rows, keys = rows.withColumn(_WHOLE, F.lit(True)), [_WHOLE]
-        ranged = rows.repartitionByRange(*keys, *order_by).transform(prepare)
+        ranged = _in_ranges(rows, [*keys, *order_by]).transform(prepare)
         last_slice = Observation()
         numbered = ranged.withColumn(_SLICE, F.spark_partition_id())
         sliced = materialize(numbered.observe(last_slice, F.max(_SLICE).alias("id")))
@@ -142,3 +146,12 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
         return self.sliced.drop(_SLICE, _WHOLE)
+
+
+def _in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Consecutive ranges of about `ROWS_PER_SLICE` rows at most, whatever the session's shuffle settings."""
+    needed = math.ceil(rows.count() / ROWS_PER_SLICE)
+    if needed <= 1:
+        return rows.repartitionByRange(*columns)
+    # Adaptive execution, which goes by compressed bytes, merges no ranges whose number is given.
+    return rows.repartitionByRange(max(needed, rows.sparkSession.sparkContext.defaultParallelism), *columns)

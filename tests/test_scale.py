@@ -67,6 +67,16 @@ def test_sliced_window_functions_equal_plain_ones(spark, as_if_large, keys):
     assert largest_task_share(groups.with_columns(a=running_total("row_id")).rows) < 0.15
 
 
+@pytest.mark.parametrize("n_rows", [1_600_000, 3_200_000])
+def test_more_rows_make_more_slices_and_not_larger_ones(spark, n_rows):
+    numbered = OrderedGroups.of(spark.range(n_rows), [], ["id"]).with_columns(number=running_total(F.lit(1))).rows
+    misnumbered = F.count_if(F.col("number") != F.col("id") + 1)
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), misnumbered).collect()
+    _, sizes, errors = zip(*tasks)
+    assert (sum(sizes), sum(errors)) == (n_rows, 0)
+    assert max(sizes) < 375_000
+
+
 def test_components_of_long_chains_and_large_groups(spark):
     draw = random.Random(3)
     chain = draw.sample(range(1000, 2000), 100)
