@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderkiln.llm.columns import let
-from orderkiln.llm.minhash import LineSimilarity
+from orderkiln.llm.minhash import LineSimilarity, distinct_lines
 from orderkiln.llm.pairs import tiled_join
 from orderkiln.llm.tables import store
 from orderkiln.llm.union_find import components
+from orderkiln.operators.bitsets import KeyFilter
 from orderkiln.operators.lookup import never_broadcast
 
 _SPACE = " \t\x0b\x0c\r"
@@ -36,20 +37,19 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     those names. All other columns pass through.
     """
     lines = _lines(docs)
-    members = _bucket_members(lines, similarity)
-    firsts = lines.groupBy("id").agg(F.min(F.struct(*_PLACE, "line")).alias("first"))
-    reach = members.groupBy("id").agg(F.sum("count").alias("reach"))
-    is_candidate = F.col("reach").isNotNull()
-    firsts = firsts.join(reach, "id", "left").select("id", "reach", "first.*")
-    firsts = store(firsts.withColumn("line", F.when(is_candidate, F.col("line"))))
-
-    candidates = store(firsts.where(is_candidate))
+    signed = store(similarity.band_keys(lines))
+    members = _bucket_members(signed)
+    reach = store(members.groupBy("id").agg(F.sum("count").alias("reach")))
+
+    # Few lines share a bucket, so reading theirs again is cheaper than storing the text of all.
+    candidates = store(distinct_lines(KeyFilter(reach, "id").narrow(lines, "id")).join(reach, "id"))
     winners = (
         candidates.join(components(_links(candidates, members, similarity)), "id", "left")
         .groupBy(F.coalesce("root", "id"))
         .agg(F.min(F.struct(*_PLACE)).alias("first"))
     )
-    return _keep_lines(docs, winners.select("first.*").union(firsts.where(~is_candidate).select(*_PLACE)))
+    alone = signed.join(reach, "id", "left_anti")
+    return _keep_lines(docs, winners.select("first.*").union(alone.select(*_PLACE)))
 
 
 def _row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
@@ -90,11 +90,11 @@ def _keep_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
     return numbered.select(F.inline(F.transform(F.array(F.split("doc.text", "\n")), rewrite)))
 
 
-def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _bucket_members(signed: DataFrame) -> DataFrame:
     """`id`, `bucket` and the bucket's `count` of distinct lines, for the buckets that have several."""
-    banded = similarity.band_keys(lines).select("id", F.explode_outer("buckets").alias("bucket"))
+    banded = signed.select("id", F.explode_outer("buckets").alias("bucket"))
     shared = store(banded.groupBy("bucket").count().where(F.col("count") > 1))
-    return store(banded.join(shared, "bucket"))
+    return store(KeyFilter(shared, "bucket").narrow(banded, "bucket").join(shared, "bucket"))
 
 
 def _links(candidates: DataFrame, members: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -149,7 +149,9 @@ def _open_pairs(members: DataFrame, to_hubs: DataFrame, texts: DataFrame, simila
 
 def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each shingle flips one bit, so two sets differ in at least as many shingles as bits."""
-    shingles = texts.select("id", F.explode(F.array_distinct(similarity.shingles(F.col("line")))).alias("shingle"))
+    # As a column of its own the set is built by compiled code. An inner explode would build it again for a filter.
+    sets = texts.select("id", F.array_distinct(similarity.shingles(F.col("line"))).alias("shingles"))
+    shingles = sets.select("id", F.explode_outer("shingles").alias("shingle"))
     placed = shingles.select("id", F.pmod("shingle", F.lit(64 * len(_BITMAP))).alias("bit"))
     words = [
         F.expr(f"coalesce(bit_xor(shiftleft(1L, bit & 63)) FILTER (WHERE shiftright(bit, 6) = {n}), 0) AS {name}")

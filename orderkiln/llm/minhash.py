@@ -5,6 +5,7 @@ hashes, for which the array functions use hash tables without an object per elem
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -12,15 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderkiln.llm.columns import let
-from orderkiln.llm.tables import store
-from orderkiln.operators.lookup import join_lookup
+from orderkiln.operators.lookup import never_broadcast
 
 _CODE_POINT_BYTES = 4
 # Lines with more characters per bin seldom leave a bin empty. This decides the cost, never the signature.
 _DENSE_CHARS = 6
 _LOWEST_IN_BIN = "bigint(min(hash) FILTER (WHERE bin = {n}))"
-# Bit 32 ranks the shingles of other bins after every 32-bit hash of the bin's own.
-_LOWEST_OF_ALL = "min(if(bin = {n}, hash, shiftrightunsigned(xxhash64({n}, hash), 1) | 4294967296L))"
 
 
 @dataclass(frozen=True)
@@ -44,41 +42,55 @@ class LineSimilarity:
         return math.ceil(math.log(1 - self.recall) / math.log(miss)) if miss else 1
 
     def band_keys(self, lines: DataFrame) -> DataFrame:
-        """For each distinct `id` of a `line`, the `buckets` of its signature, one per band.
+        """The `distinct_lines`, each `line` replaced by the `buckets` of its signature, one per band.
 
         The signature is a one-permutation MinHash (Shrivastava and Li, 2014): every shingle is
         hashed once and falls into one bin, and each bin keeps its lowest hash. An empty bin takes
         the lowest of all shingles under a permutation of its own, so that one shingle cannot spoil
-        all bands of a short line. Long lines pay for those permutations only if they need them.
+        all bands of a short line. A line pays only for the permutations of its empty bins.
+
+        All steps go by `id`, so they share one shuffle, and a line is signed once however often it occurs.
         """
-        is_long = F.length("line") > _DENSE_CHARS * self.bands * self.band_rows
-        dense = store(self._banded(lines.where(is_long), _LOWEST_IN_BIN))
-        gapped = dense.where(F.col("buckets").isNull()).select("id")
-        again = join_lookup(lines.where(is_long).select("id", "line"), gapped, ["id"], "left_semi")
-        sparse = store(self._banded(lines.where(~is_long).select("id", "line").unionByName(again), _LOWEST_OF_ALL))
-        return dense.where(F.col("buckets").isNotNull()).union(sparse)
-
-    def _banded(self, lines: DataFrame, lowest: str) -> DataFrame:
-        """`id` and the `buckets` of the bins that the aggregate fills, or null if one stays empty."""
+        distinct = distinct_lines(lines)
+        binned = distinct.join(never_broadcast(self._binned(distinct)), "id")
+        filled = F.when(F.col("is_full"), F.col("bins")).otherwise(self._filled(F.col("bins"), F.col("line")))
+        bins = [F.get("bins", n) for n in range(self.bands * self.band_rows)]
+        keys = [F.xxhash64(F.lit(band), *bins[band :: self.bands]) for band in range(self.bands)]
+        return binned.withColumn("bins", filled).withColumn("buckets", F.array(*keys)).drop("line", "bins", "is_full")
+
+    def _binned(self, lines: DataFrame) -> DataFrame:
+        """`id`, the lowest hash in each of the `bins`, null in an empty one, and `is_full` if none is empty."""
         n_bins = self.bands * self.band_rows
-        bins = [f"bin_{n}" for n in range(n_bins)]
         encoded = lines.select("id", _code_points(F.col("line")).alias("code_points"))
         starts = encoded.select("*", F.explode(self._starts(F.col("code_points"))).alias("start"))
         hashed = starts.select("id", F.hash(self._shingle_at(F.col("code_points"), F.col("start"))).alias("hash"))
-        signatures = (
-            hashed.withColumn("bin", F.pmod("hash", F.lit(n_bins)))
-            .groupBy("id")
-            .agg(*[F.expr(lowest.format(n=n)).alias(name) for n, name in enumerate(bins)])
+        lowest = [_LOWEST_IN_BIN.format(n=n) for n in range(n_bins)]
+        bins = F.array(*map(F.expr, lowest)).alias("bins")
+        is_full = F.expr(" AND ".join(f"{value} IS NOT NULL" for value in lowest)).alias("is_full")
+        # This is pmod without its branch on the sign, and without a null check in every aggregate.
+        number = F.coalesce((F.col("hash").cast("long") + n_bins * 2**31) % n_bins, F.lit(0))
+        return hashed.withColumn("bin", number).groupBy("id").agg(bins, is_full)
+
+    def _filled(self, bins: Column, line: Column) -> Column:
+        """The bins, each empty one with the lowest of the line's shingles under its own permutation."""
+
+        def borrowed(hashes: Column, n: Column) -> Column:
+            return F.array_min(F.transform(hashes, lambda hashed: F.shiftrightunsigned(F.xxhash64(n, hashed), 1)))
+
+        every = self._hashes(line, F.hash)
+        repeats_itself = F.length(line) > _DENSE_CHARS * self.bands * self.band_rows
+        return let(
+            F.when(repeats_itself, F.array_distinct(every)).otherwise(every),
+            lambda hashes: F.transform(bins, lambda lowest, n: F.coalesce(lowest, borrowed(hashes, n))),
         )
-        is_full = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in bins))
-        keys = [F.xxhash64(F.lit(band), *bins[band :: self.bands]) for band in range(self.bands)]
-        return signatures.select("id", F.when(is_full, F.array(*keys)).alias("buckets"))
 
     def shingles(self, line: Column) -> Column:
         """The hashes of a line's shingles, with repeats. A shorter line is one shingle."""
+        return self._hashes(line, F.xxhash64)
 
+    def _hashes(self, line: Column, hashed: Callable[[Column], Column]) -> Column:
         def hashes(encoded: Column) -> Column:
-            return F.transform(self._starts(encoded), lambda start: F.xxhash64(self._shingle_at(encoded, start)))
+            return F.transform(self._starts(encoded), lambda start: hashed(self._shingle_at(encoded, start)))
 
         return let(_code_points(line), hashes)
 
@@ -106,6 +118,12 @@ class LineSimilarity:
         return F.substring(encoded, start, _CODE_POINT_BYTES * self.shingle_chars)
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per `id`, which stands for a line and is never null: the lowest by the other columns, in their order."""
+    others = [name for name in lines.columns if name != "id"]
+    return lines.groupBy("id").agg(F.min(F.struct(*others)).alias("first")).select("id", "first.*")
+
+
 def _code_points(line: Column) -> Column:
     """In a fixed-width encoding a shingle is found without walking the line from its start."""
     return F.encode(line, "UTF-32")

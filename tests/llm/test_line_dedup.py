@@ -3,9 +3,13 @@
 import itertools
 import string
 
+from pyspark.sql import functions as F
+
 from orderkiln.llm.line_dedup import dedup_lines
 from orderkiln.llm.minhash import LineSimilarity
+from orderkiln.llm.tables import store
 from orderkiln.schemas import LONG, TEXT
+from tests.costs import recorded_stages, shuffled_rows
 from tests.llm.corpus import Writer, documents, lowest_reachable
 from tests.support import frame, physical_plan, rows_of
 
@@ -70,6 +74,28 @@ def test_banding_keeps_its_recall_on_short_and_on_repetitive_lines(spark):
     assert min(recalls) >= 0.985, recalls
 
 
+def test_signing_reads_the_lines_once_and_shuffles_each_distinct_one_once(spark, as_if_large):
+    writer = Writer()
+    lines = [writer.text(size) for size in range(1, 101)]
+    rows = [{"id": n, "line": line} for n, line in enumerate(lines)] * 5
+    table = store(frame(spark, {"id": LONG, "line": TEXT}, rows).coalesce(1))
+    with recorded_stages(spark) as stages:
+        signed = LineSimilarity().band_keys(table).collect()
+    assert sorted(row.id for row in signed) == list(range(len(lines)))
+    assert sum(stage.inputRecords() for stage in stages) == len(rows)
+    assert shuffled_rows(stages) == len(lines)
+
+
+def test_a_signature_holds_the_lowest_hashes_of_all_shingles(spark):
+    writer = Writer()
+    lines = ["", "ok", "naïve 🙂 漢字 line", "=" * 3000, writer.text(9) * 60, *map(writer.text, range(1, 200, 3))]
+    rows = [{"id": n, "shingle": shingle} for n, line in enumerate(lines) for shingle in shingles(line)]
+    hashed = frame(spark, {"id": LONG, "shingle": TEXT}, rows).withColumn("h", F.hash(F.encode("shingle", "UTF-32")))
+    lowest = "coalesce(min(h) FILTER (WHERE pmod(h, 36) = {0}), min(shiftrightunsigned(xxhash64({0}, h), 1)))"
+    keys = [F.xxhash64(F.lit(band), *[F.expr(lowest.format(n)) for n in range(band, 36, 9)]) for band in range(9)]
+    assert buckets(spark, lines) == [set(plain) for _, plain in rows_of(hashed.groupBy("id").agg(F.array(*keys)))]
+
+
 def test_verification_is_exact_at_the_threshold_and_with_repeated_shingles(spark):
     letters = "abcdefghijklmnopqrstuvwxyzäöü🙂漢字"
     lines = [letters[-size:] for size in (1, 7, 8, 11, 12, 26, 27, 32)] + ["ab" * 5, "ab" * 500, "\0", "\0" * 9]
